@@ -1,0 +1,94 @@
+"""Running views of transactions, kept in Spark's state store and mirrored to tables.
+
+Each batch emits the whole new value of the keys it changed, so writing it twice is harmless.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from blockmill.functions import amounts, times
+from blockmill.operators.frames import summarise, union_all
+from blockmill.sinks.table import BucketedTable, Buckets
+from blockmill.streaming.runner import StreamSettings, start
+
+
+def hourly_table(spark: SparkSession, path: str) -> BucketedTable:
+    schema = (
+        "hour_start timestamp, transactions bigint, creations bigint, senders bigint, "
+        "value_wei decimal(38,0), max_gas_price decimal(20,0)"
+    )
+    return BucketedTable(spark, path, schema, Buckets.by_time("hour_start", days=365))
+
+
+def track_hours(
+    transactions: DataFrame, table: BucketedTable, settings: StreamSettings
+) -> StreamingQuery:
+    """Keep each UTC hour's totals up to date. A repeated row counts once, however late it is."""
+    # A stream can't count distinct values. So each row states two facts, "this transaction
+    # happened" and "this sender was active", and one deduplication serves both.
+    facts = transactions.selectExpr(
+        f"{times.utc_hour('datetime')} AS hour_start",
+        "stack(2, true, hash, false, lower(from_address)) AS (is_transaction, subject)",
+        "to_address IS NULL AS creates",
+        "value",
+        "gas_price",
+    ).dropDuplicates(["hour_start", "is_transaction", "subject"])
+    hours = summarise(
+        facts,
+        ["hour_start"],
+        transactions="count_if(is_transaction)",
+        creations="count_if(is_transaction AND creates)",
+        senders="count_if(NOT is_transaction)",
+        value_wei=amounts.total("IF(is_transaction, value, NULL)"),
+        max_gas_price="max(IF(is_transaction, gas_price, NULL))",
+    )
+    return _mirror(hours, ["hour_start"], table, settings)
+
+
+def outcome_table(spark: SparkSession, path: str) -> BucketedTable:
+    schema = (
+        "hash string, block_number bigint, datetime timestamp, outcome string, "
+        "gas_used decimal(20,0), effective_gas_price decimal(20,0)"
+    )
+    return BucketedTable(spark, path, schema, Buckets.by_height("block_number"))
+
+
+def match_receipts(
+    transactions: DataFrame,
+    receipts: DataFrame,
+    table: BucketedTable,
+    settings: StreamSettings,
+    max_seconds_apart: int = 3_600,
+) -> StreamingQuery:
+    """Keep each transaction's outcome: 'unmatched' at first, then 'succeeded' or 'failed'.
+
+    An outer join of two streams would hold back unmatched rows until a watermark passed, and drop
+    late receipts. Grouping both streams by hash reports at once and corrects later.
+    """
+    sent = transactions.selectExpr("hash", "true AS sent", "block_number", "datetime")
+    executed = receipts.selectExpr(
+        "transaction_hash AS hash",
+        "datetime AS receipt_time",
+        "status",
+        "gas_used",
+        "effective_gas_price",
+    )
+    sides = union_all([sent, executed])
+    merged = summarise(sides, ["hash"], **{name: f"max({name})" for name in sides.columns[1:]})
+    leeway = f"INTERVAL {max_seconds_apart} SECONDS"
+    matched = f"receipt_time BETWEEN datetime - {leeway} AND datetime + {leeway}"
+    outcomes = merged.where("sent").selectExpr(
+        "hash",
+        "block_number",
+        "datetime",
+        f"IF({matched}, IF(status, 'succeeded', 'failed'), 'unmatched') AS outcome",
+        f"IF({matched}, gas_used, NULL) AS gas_used",
+        f"IF({matched}, effective_gas_price, NULL) AS effective_gas_price",
+    )
+    return _mirror(outcomes, ["hash", "block_number"], table, settings)
+
+
+def _mirror(
+    updates: DataFrame, keys: list[str], table: BucketedTable, settings: StreamSettings
+) -> StreamingQuery:
+    return start(updates, lambda rows, _: table.replace(rows.select(*keys), rows), settings)
