@@ -10,8 +10,9 @@ from blockmill.operators.similarity import similar_sets
 _HLL_BITS = 14
 # Rank error below 0.1 percent.
 _KLL_SIZE = 4096
-# Counts are off by at most 0.035 percent of all rows.
+# With this many tracked items, a count is off by at most that share of all rows.
 _TRACKED = 10_000
+_COUNT_ERROR = 3.5 / _TRACKED
 _MERGE_TASKS = 256
 
 
@@ -61,21 +62,24 @@ def heavy_recipients(transactions: DataFrame, min_share: float = 0.005) -> DataF
     recipients = transactions.where("to_address IS NOT NULL").selectExpr(
         RECIPIENT, f"spark_partition_id() % {_MERGE_TASKS} AS merger"
     )
-    # Sketches are merged in two levels, so no task receives one from every input split.
+    # Sketches are merged in two levels, so no task receives one from every input split. The second
+    # level is a single group, because Spark's ungrouped merge fails on an empty partition.
     partial = summarise(
         recipients,
         ["merger"],
         sketch=f"approx_top_k_accumulate(recipient, {_TRACKED})",
         total="count(*)",
+        everything=f"merger div {_MERGE_TASKS}",
     )
     merged = summarise(
-        partial, [], sketch=f"approx_top_k_combine(sketch, {_TRACKED})", total="sum(total)"
+        partial,
+        ["everything"],
+        sketch=f"approx_top_k_combine(sketch, {_TRACKED})",
+        total="sum(total)",
     )
-    cutoff = 0.9 * min_share
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {_TRACKED}))")
-        .where(f"count >= {cutoff}D * total")
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {_TRACKED}))")
+        .where(f"count >= {min_share - _COUNT_ERROR}D * total")
         .selectExpr("item AS address", "count AS estimated_count")
     )
 

@@ -40,13 +40,14 @@ def segments(transactions: DataFrame, count: int = 5, seed: int = 1) -> DataFram
     sent = distinct_by(
         transactions, "hash", SENDER, RECIPIENT, "value", "gas", f"{HAS_CALL_DATA} AS is_call"
     )
-    senders, size = scratch.store_and_measure(
-        summarise(sent, ["sender"], transactions="count(*)", **_SEGMENT_FEATURES), "count(*)"
+    senders = scratch.store(
+        summarise(sent, ["sender"], transactions="count(*)", **_SEGMENT_FEATURES)
     )
-    if not size:
+    varying = _standardised(senders, list(_SEGMENT_FEATURES))
+    if not varying:
         return senders.selectExpr("sender", "transactions", "0 AS segment", "0D AS distance")
-    names = list(_SEGMENT_FEATURES)
-    scaled = senders.selectExpr("sender", "transactions", *_standardised(senders, names))
+    names = list(varying)
+    scaled = senders.withColumns({name: F.expr(sql) for name, sql in varying.items()})
     points = scaled.withColumn("features", array_to_vector(F.array(*names)))
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     assigned = model.transform(points)
@@ -58,15 +59,16 @@ def segments(transactions: DataFrame, count: int = 5, seed: int = 1) -> DataFram
     )
 
 
-def _standardised(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    """Select list scaling each column to mean 0 and variance 1, or to 0 if it is constant."""
+def _standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """SQL scaling each column to mean 0 and variance 1. Constant ones add to no distance."""
     moments = rows.selectExpr(
-        *(f"struct(avg({name}), stddev_pop({name}), min({name}) = max({name}))" for name in names)
+        *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in names)
     ).first()
-    return [
-        f"0D AS {name}" if constant else f"({name} - {mean}D) / {deviation}D AS {name}"
-        for name, (mean, deviation, constant) in zip(names, moments, strict=True)
-    ]
+    return {
+        name: f"({name} - {mean}D) / {deviation}D"
+        for name, (mean, deviation, varies) in zip(names, moments, strict=True)
+        if varies
+    }
 
 
 def anomaly_scores(transactions: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -49,4 +49,4 @@ def _expand(sql: str) -> str:
         text = (_SQL_FOLDER / "shared" / f"{match[1]}.sql").read_text("utf-8")
         return _expand(text.replace(":argument", match[2])).strip()
 
-    return re.sub(r"\{\{(\w+) ?(.*?)}}", shared, sql)
+    return re.sub(r"\{\{(\w+) ?(.*?)}}", shared, sql, flags=re.DOTALL)

@@ -4,6 +4,7 @@ Files are handled as rows of `file_path`, `write_id` and `file_text`, whether th
 folder or from a table or stream of file writes.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ UNREADABLE = "problem IN ('empty', 'not_json', 'wrong_type')"
 KEYLESS = "problem = 'no_key'"
 READABLE = "(problem IS NULL OR problem IN ('no_key', 'no_height', 'no_time'))"
 
+_PACKED_PATH = r"^([^/]+)/block_bucket=[^/]+/([^/.]+)[^/]*\z"
+_PACKED_ORDER = rf'"{ARRIVAL}":\[(-?\d+)[-,\d]*]}}\z'
 _TIME_PATTERN = r"^([0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
@@ -36,36 +39,40 @@ def current_files(writes: DataFrame) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, line_per_record: bool = False) -> DataFrame:
     """The record texts in a landing folder, with the time of writing as `write_id`.
 
-    Files directly in an entity's folder hold one record each, or one per line if `line_per_record`
-    is set. Packed files in its bucket folders always hold one per line, and are reported under
-    their own name without the bucket. Spark doesn't list files of zero bytes.
+    Loose files hold one record each, or one per line if `line_per_record` is set. Packed files in
+    an entity's bucket folders always hold one per line, and count as `<entity>/<name>.json` in any
+    compression. Spark doesn't list files of zero bytes.
     """
     texts = [empty_frame(spark, FILE_SCHEMA)]
     for entity in ENTITIES:
-        if SharedPath(spark, f"{folder}/{entity.name}").exists():
-            texts += _read_entity_folder(spark, folder, entity, line_per_record)
+        root = SharedPath(spark, f"{folder}/{entity.name}")
+        if root.exists():
+            texts += _read_entity_folder(spark, root, line_per_record)
     return union_all(texts)
 
 
-def _read_entity_folder(
-    spark: SparkSession, folder: str, entity: Entity, line_per_record: bool
-) -> list[DataFrame]:
+def _read_entity_folder(spark: SparkSession, root: SharedPath, lines: bool) -> list[DataFrame]:
+    levels_above = len(re.split("/+", root.uri())) - 1
+    encoded = f"regexp_replace(_metadata.file_path, '^([^/]*/+){{{levels_above}}}', '')"
+    path = f"url_decode(replace({encoded}, '+', '%2B'))"
+    # A filter on a file's path is applied to the listing, so each file is only opened once.
+    is_packed = f"{encoded} RLIKE r'{_PACKED_PATH}'"
     written = "unix_micros(_metadata.file_modification_time)"
     # Packing rewrites files, so a packed record carries the order it was first written in.
-    carried = rf"""try_cast(regexp_extract(value, r'"{ARRIVAL}":\[(-?\d+)[-,\d]*]}}\z', 1) AS bigint)"""
-    layouts = [
-        (f"/{entity.name}/[^/]+", not line_per_record, written),
-        (f"/{entity.name}/block_bucket=[^/]+/[^/]+", False, f"coalesce({carried}, {written})"),
-    ]
+    carried = f"try_cast(regexp_extract(right(value, 100), r'{_PACKED_ORDER}', 1) AS bigint)"
+
+    def read(whole_files: bool) -> DataFrame:
+        return spark.read.text(str(root), wholetext=whole_files, recursiveFileLookup=True)
+
+    loose = read(not lines).where(f"NOT {is_packed}")
+    packed = read(False).where(f"{is_packed} AND value != ''")
     return [
-        spark.read.text(f"{folder}/{entity.name}", wholetext=whole, recursiveFileLookup=True)
-        .where(rf"_metadata.file_path RLIKE r'{place}\z'")
-        .selectExpr(
-            f"concat('{entity.name}/', url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_path",
-            f"{write_id} AS write_id",
+        loose.selectExpr(f"{path} AS file_path", f"{written} AS write_id", "value AS file_text"),
+        packed.selectExpr(
+            f"regexp_replace({path}, r'{_PACKED_PATH}', '$1/$2.json') AS file_path",
+            f"coalesce({carried}, {written}) AS write_id",
             "value AS file_text",
-        )
-        for place, whole, write_id in layouts
+        ),
     ]
 
 

@@ -1,13 +1,13 @@
 """Starting a stream that hands each micro-batch to batch code."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blockmill import scratch
+from blockmill.session import temporary_settings
 
 # State grows with the chain, so it is kept on disk, and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -47,7 +47,8 @@ def start(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _settings(spark, {**_STATE_SETTINGS, **_local_state_partitions(spark)}):
+    # A query copies the session's settings when it starts.
+    with temporary_settings(spark, {**_STATE_SETTINGS, **_local_state_partitions(spark)}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -57,19 +58,3 @@ def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
     if not context.master.startswith("local"):
         return {}
     return {key: str(min(int(spark.conf.get(key)), context.defaultParallelism))}
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be restored right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
