@@ -10,10 +10,7 @@ TRANSFER_TOPIC = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523
 ZERO_ADDRESS = "0x" + "0" * 40
 
 _LOG_KEY = ["transaction_hash", "log_position"]
-_LOG_SHAPE = (
-    "struct<address: variant, data: variant, logIndex: variant, removed: variant, "
-    "topics: array<variant>>"
-)
+_LOG_MEMBERS = "address {text}, data {text}, logIndex {text}, removed {flag}, topics array<{text}>"
 _WORD_DIGITS = 64
 
 
@@ -28,7 +25,7 @@ def events(receipts: DataFrame) -> DataFrame:
         "lower(address) AS address",
         *(f"lower(get(topics, {index})) AS topic{index}" for index in range(4)),
         "lower(data) AS log_data",
-        "removed",
+        "removed IS TRUE AS removed",
     )
     return flat.dropDuplicates(_LOG_KEY)
 
@@ -92,23 +89,33 @@ def _logs(receipts: DataFrame) -> DataFrame:
     Logs are decoded where they are read, so removing repeats shuffles them without their JSON.
     """
     place = ["transaction_hash", "block_number", "transaction_index", "datetime"]
-    opened = compute_once(
-        receipts.selectExpr(*place, "posexplode(logs) AS (log_position, text)"),
-        log=documents.member(documents.parse_document("text"), sql_type=_LOG_SHAPE),
-    )
-    return compute_once(
-        opened,
-        address=documents.as_string("log.address"),
-        data=documents.as_string("log.data"),
-        log_index=documents.as_string("log.logIndex"),
-        removed=f"{documents.as_boolean('log.removed')} IS TRUE",
-        topics=f"transform(log.topics, topic -> {documents.as_string('topic')})",
+    texts = receipts.selectExpr(*place, "posexplode(logs) AS (log_position, text)")
+    quick = documents.parse_object("text", _LOG_MEMBERS.format(text="string", flag="boolean"))
+    strings = "concat(array(log.address, log.data, log.logIndex), log.topics)"
+    members = f"""IF(
+        forall({strings}, item -> {documents.is_surely_string("item")}),
+        array(struct(log.address, log.data, log.logIndex, log.removed, log.topics)),
+        {_exactly_read_log("text")})"""
+    return compute_once(texts, log=quick).selectExpr(
+        *place, "log_position", f"inline({members}) AS (address, data, log_index, removed, topics)"
     )
 
 
+def _exactly_read_log(text: str) -> str:
+    shape = f"struct<{_LOG_MEMBERS.format(text='variant', flag='variant')}>"
+    members = documents.member(documents.parse_document(text), sql_type=shape)
+    return f"""transform(array({members}), sent -> struct(
+        {documents.as_string("sent.address")} AS address,
+        {documents.as_string("sent.data")} AS data,
+        {documents.as_string("sent.logIndex")} AS logIndex,
+        {documents.as_boolean("sent.removed")} AS removed,
+        transform(sent.topics, topic -> {documents.as_string("topic")}) AS topics))"""
+
+
 def _transfers(receipts: DataFrame, condition: str, payload: str) -> DataFrame:
     """The distinct, intact transfer logs of successful receipts that meet a further condition."""
-    intact = f"""address IS NOT NULL AND NOT removed AND lower(get(topics, 0)) = '{TRANSFER_TOPIC}'
+    intact = f"""address IS NOT NULL AND removed IS NOT TRUE
+        AND lower(get(topics, 0)) = '{TRANSFER_TOPIC}'
         AND forall(topics, topic -> {quantities.is_hex_data("topic", _WORD_DIGITS)})"""
     transfers = _logs(receipts.where("status")).where(f"{condition} AND {intact}")
     return transfers.selectExpr(

@@ -46,9 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Fetch a range of heights and land it as typed JSON records."""
-    counts = indexer.index_range(
-        _source(spark, args), _landing(spark, args), args.start, args.count, args.run_id, _rules(args)
-    )
+    source, landing = _source(spark, args), _landing(spark, args)
+    counts = indexer.index_range(source, landing, args.start, args.count, args.run_id, _rules(args))
     print(
         f"Processed {counts.blocks} blocks, {counts.transactions} transactions and "
         f"{counts.receipts} receipts; rejected {counts.rejected} heights"
@@ -168,7 +167,11 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
 
 
 def _rules(args: Namespace) -> DecodeRules:
-    return DecodeRules(frozenset(args.optional), not args.null_if_invalid, not args.null_if_no_block)
+    return DecodeRules(
+        optional_fields=frozenset(args.optional),
+        zero_if_invalid=not args.null_if_invalid,
+        borrow_first_time=not args.null_if_no_block,
+    )
 
 
 def _stream_settings(args: Namespace) -> StreamSettings:

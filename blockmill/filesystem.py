@@ -33,9 +33,6 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def file_count(self) -> int:
-        return self._fs.getContentSummary(self._path).getFileCount()
-
     def touch(self) -> None:
         """Create an empty marker file, and any folders above it."""
         self._fs.create(self._path).close()

@@ -1,17 +1,36 @@
 """Strict, type-aware access to JSON text.
 
-`from_json` turns numbers into strings and can't tell an absent member from a null one, so
-validation goes through variants, which keep each value's JSON type.
+There are two parsers. `parse_object` is fast, but turns any JSON value into a string where the
+schema asks for one. `parse_document` keeps each value's JSON type, at about three times the cost.
+Nearly every string on a chain starts with `0x`, which no other JSON type can, so callers parse with
+the first and only turn to the second for the few documents that leave a doubt.
+
+Both of Spark's parsers stop after the first value and ignore what follows. Text is therefore parsed
+as the list `[text, seal]`, and counts only if the seal comes back as the second element. The seal
+is the text's own hash, so no text can contain it.
 """
 
+_STRICT_SYNTAX = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
+
+def parse_object(text: str, fields: str) -> str:
+    """A struct of these fields; null unless the text is exactly one JSON object that fits them."""
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""from_json(
+        concat('{{"parts":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}'),
+        'parts array<struct<{fields}, _seal: string>>, fault string',
+        map({_STRICT_SYNTAX}, 'columnNameOfCorruptRecord', 'fault'))"""
+    intact = f"whole -> whole.fault IS NULL AND get(whole.parts, 1)._seal = {seal}"
+    return f"get(filter(array({sealed}), {intact}), 0).parts[0]"
 
-def parse_document(text: str) -> str:
-    """Parse text for use with `member`; null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as `[text, seal]`, and counts only if the seal comes back as the second element. The seal
-    is the text's own hash, so no text can contain it.
-    """
+def is_surely_string(text: str) -> str:
+    """Whether a string from `parse_object` can only have been a JSON string."""
+    return f"(startswith({text}, '0x') IS TRUE)"
+
+
+def parse_document(text: str) -> str:
+    """Parse text for use with `member`; null unless it is exactly one JSON value."""
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     intact = f"document -> try_variant_get(document, '$[1]', 'bigint') = {seal}"

@@ -1,7 +1,7 @@
 """Decoding of the node's hex quantities.
 
 A valid quantity is an optional lower-case `0x`, an optional `+`, then hex digits of either case
-and nothing else. Spark's `conv` accepts far more, so it only ever sees digits a pattern let through.
+and nothing else. Spark's `conv` accepts far more, so it only sees digits a pattern let through.
 """
 
 _PREFIX = r"^(?:0x)?\+?"
@@ -24,7 +24,8 @@ def is_hex_data(text: str, digits: int) -> str:
 
 def needs_top_bit(text: str) -> str:
     """Whether the quantity lies from 2^63 to 2^64-1: decodable, but too large for a bigint."""
-    return rf"({text} RLIKE r'{_PREFIX}0*[89a-fA-F]{_DIGIT}{{15}}\z')"
+    pattern = rf"{_PREFIX}0*[89a-fA-F]{_DIGIT}{{15}}\z"
+    return f"(octet_length({text}) >= 16 AND {text} RLIKE r'{pattern}')"
 
 
 def hex_digits(text: str, bits: int) -> str:

@@ -46,9 +46,10 @@ def fixed_portions(start: int, count: int, size: int) -> list[Portion]:
 
 
 def even_portions(fetched: DataFrame, count: int) -> list[Portion]:
-    """Cut the span of the responses' heights into up to `count` equal parts that cover any height."""
-    low, high = fetched.selectExpr("min(requested_number)", "max(requested_number)").first()
-    cuts = set() if low is None else {low + (high - low) * part // count for part in range(1, count)}
+    """Up to `count` portions that cover all heights, and equal parts of the responses' span."""
+    ends = (f"coalesce({end}(requested_number), 0)" for end in ("min", "max"))
+    low, high = fetched.selectExpr(*ends).first()
+    cuts = {low + (high - low) * part // count for part in range(1, count)}
     bounds = sorted({0, *cuts, _HIGHEST_HEIGHT + 1})
     return [Portion(first, end - 1) for first, end in pairwise(bounds)]
 
@@ -71,7 +72,7 @@ class Backfill:
     def run(self, max_portions: int | None = None) -> bool:
         """Continue the backfill, landing at most `max_portions`. Returns whether it is complete."""
         self._check_same_portions()
-        waiting = [portion for portion in self.portions if not self._mark("landed", portion).exists()]
+        waiting = [each for each in self.portions if not self._mark("landed", each).exists()]
         if not waiting:
             return True
         for portion in self.portions:

@@ -16,7 +16,7 @@ def _hex_fields(entity: Entity) -> list[str]:
 
 
 def quantity_profile(parsed: DataFrame) -> DataFrame:
-    """Per hex field of the accepted responses: its totals, and what 64-bit decoding turns into 0."""
+    """Per hex field of the accepted responses: totals, and what 64-bit decoding turns into 0."""
     fields = [(entity.name, name) for entity in ENTITIES for name in _hex_fields(entity)]
 
     def numbered(entity: Entity, record: str) -> str:
@@ -49,9 +49,12 @@ def quantity_profile(parsed: DataFrame) -> DataFrame:
         total=amounts.total("value"),
         largest="coalesce(max(value), 0)",
     )
-    entities, names = (", ".join(f"'{text}'" for text in column) for column in zip(*fields))
+    entities = ", ".join(f"'{entity}'" for entity, _ in fields)
+    names = ", ".join(f"'{name}'" for _, name in fields)
     return profile.selectExpr(
-        f"array({entities})[field] AS entity", f"array({names})[field] AS field_name", "* EXCEPT (field)"
+        f"array({entities})[field] AS entity",
+        f"array({names})[field] AS field_name",
+        "* EXCEPT (field)",
     )
 
 
@@ -61,7 +64,7 @@ def schema_profile(responses: DataFrame) -> DataFrame:
     Shows why heights are rejected, and which members the declared schemas don't `know`.
     """
     kinds = f"""transform(map_entries(record), member ->
-        named_struct('field_name', member.key, 'json_type', {documents.json_type("member.value")}))"""
+        struct(member.key AS field_name, {documents.json_type("member.value")} AS json_type))"""
 
     def shapes(entity: Entity, objects: str) -> str:
         described = f"named_struct('entity', '{entity.name}', 'members', {kinds})"
@@ -113,7 +116,7 @@ def schema_profile(responses: DataFrame) -> DataFrame:
 
 
 def call_report(calls: DataFrame) -> DataFrame:
-    """Per day and method: calls, failures, retries, bytes, and the latency of the answered calls."""
+    """Per day and method: calls, failures, retries, bytes, and the latency of answered calls."""
     first_calls = summarise(calls, REQUEST_KEY, first_call_id="min(call_id)")
     measured = calls.selectExpr(
         *REQUEST_KEY,

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockmill.entities import ARRIVAL, BLOCKS, Entity, Field, Kind
-from blockmill.functions import quantities
+from blockmill.functions import documents, quantities
 from blockmill.ingest.responses import ACCEPTED, DEFAULT_RULES, RESPONSE_KEY, DecodeRules
 from blockmill.operators.frames import lookup, summarise
 
 NAMED_BLOCK_KEY = [*RESPONSE_KEY, "block_number"]
+ORDER_OF_ARRIVAL = f"array(run_id, requested_number, list_position) AS {ARRIVAL}"
 
 
 def wire_records(parsed: DataFrame, entity: Entity) -> DataFrame:
@@ -21,7 +22,21 @@ def wire_records(parsed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def typed_records(parsed: DataFrame, entity: Entity, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
+def text_records(parsed: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's records under their column names, with every value as the node wrote it."""
+    columns = []
+    for field in entity.wire_fields:
+        value = f"record.`{field.wire}`"
+        if field.kind is Kind.LOG_LIST:
+            value = documents.compact_texts(value)
+        if field.kind is not Kind.TRANSACTION_LIST:
+            columns.append(f"{value} AS {field.column}")
+    return wire_records(parsed, entity).selectExpr(*RESPONSE_KEY, "list_position", *columns)
+
+
+def typed_records(
+    parsed: DataFrame, entity: Entity, rules: DecodeRules = DEFAULT_RULES
+) -> DataFrame:
     """Decode an entity's records into their table columns, without a shuffle.
 
     `datetime` is the time of the block that a record came with, and `in_own_block` tells whether
@@ -30,13 +45,13 @@ def typed_records(parsed: DataFrame, entity: Entity, rules: DecodeRules = DEFAUL
     """
     names_own_block = "true"
     if entity is not BLOCKS:
-        named, own = quantities.to_signed("record.blockNumber"), quantities.to_signed("block.number")
+        named, own = map(quantities.to_signed, ("record.blockNumber", "block.number"))
         names_own_block = f"(record.blockNumber = block.number OR {named} = {own})"
     return wire_records(parsed, entity).selectExpr(
         *(f"{_decoded(field, rules)} AS {field.column}" for field in entity.fields),
         *RESPONSE_KEY,
         "list_position",
-        f"array(run_id, requested_number, list_position) AS {ARRIVAL}",
+        ORDER_OF_ARRIVAL,
         f"{names_own_block} AS in_own_block",
     )
 
@@ -54,6 +69,8 @@ def _decoded(field: Field, rules: DecodeRules) -> str:
             return quantities.to_time("block.timestamp")
         case Kind.TRANSACTION_LIST:
             return "transactions.hash"
+        case Kind.LOG_LIST:
+            return documents.compact_texts(text)
         case _:
             return text
 

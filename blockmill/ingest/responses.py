@@ -4,6 +4,7 @@ A height is accepted only as a whole: one fault in either answer, down to one fi
 transaction, rejects its block, transactions and receipts together.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ RESPONSE_KEY = ["run_id", "requested_number"]
 ACCEPTED = "(stage IS NULL)"
 
 _RAW_COLUMNS = ("block_body", "block_error", "receipts_body", "receipts_error")
+_RECORD_COLUMNS = ("block", "transactions", "receipts")
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class DecodeRules:
         if unknown:
             raise ValueError(f"These fields can't be made optional: {', '.join(sorted(unknown))}")
 
-    def allows_missing(self, field: Field) -> bool:
+    def may_omit(self, field: Field) -> bool:
         return field.optional or field.wire in self.optional_fields
 
 
@@ -72,14 +74,13 @@ def parse_responses(responses: DataFrame, rules: DecodeRules = DEFAULT_RULES) ->
                 WHEN receipts_failure IS NOT NULL THEN 'receipts' END AS stage""",
         "coalesce(block_failure, receipts_failure) AS reason",
         *(f"IF({failed}, {column}, NULL) AS {column}" for column in _RAW_COLUMNS),
-        *(f"IF({failed}, NULL, {part}) AS {part}" for part in ("block", "transactions", "receipts")),
+        *(f"IF({failed}, NULL, {column}) AS {column}" for column in _RECORD_COLUMNS),
     )
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Each rejected response once, with why it failed and what the node sent."""
-    rejected = parsed.where(f"NOT {ACCEPTED}")
-    return rejected.select(*RESPONSE_KEY, "stage", "reason", *_RAW_COLUMNS).dropDuplicates(RESPONSE_KEY)
+    return distinct_responses(parsed.where(f"NOT {ACCEPTED}"), "stage", "reason", *_RAW_COLUMNS)
 
 
 def distinct_responses(parsed: DataFrame, *expressions: str) -> DataFrame:
@@ -87,30 +88,30 @@ def distinct_responses(parsed: DataFrame, *expressions: str) -> DataFrame:
     return parsed.selectExpr(*RESPONSE_KEY, *expressions).dropDuplicates(RESPONSE_KEY)
 
 
-def with_block(rows: DataFrame, body: str, error: str, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
+def with_block(
+    rows: DataFrame, body: str, error: str, rules: DecodeRules = DEFAULT_RULES
+) -> DataFrame:
     """Add `block`, `transactions` and `block_failure` from the answer to a block call."""
     header = ", ".join(
-        f"'{field.wire}', {_wire_value(field, '_result')}"
+        f"_result.`{field.wire}`"
         for field in BLOCKS.wire_fields
         if field.kind is not Kind.TRANSACTION_LIST
     )
-    return compute_once(
-        _with_result(rows, body, _shape(BLOCKS)),
-        block_failure=_failure(body, error, _well_formed(BLOCKS, "_result", rules)),
-        block=f"named_struct({header})",
-        transactions=_wire_records(TRANSACTIONS, "_result.transactions"),
-    ).drop("_document", "_result")
+    return _with_result(rows, body, error, BLOCKS, rules).selectExpr(
+        *rows.columns,
+        "_failure AS block_failure",
+        f"struct({header}) AS block",
+        "_result.transactions",
+    )
 
 
 def with_receipts(
     rows: DataFrame, body: str, error: str, rules: DecodeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add `receipts` and `receipts_failure` from the answer to a receipts call."""
-    return compute_once(
-        _with_result(rows, body, f"array<{_shape(RECEIPTS)}>"),
-        receipts_failure=_failure(body, error, _all_well_formed(RECEIPTS, "_result", rules)),
-        receipts=_wire_records(RECEIPTS, "_result"),
-    ).drop("_document", "_result")
+    return _with_result(rows, body, error, RECEIPTS, rules).withColumnsRenamed(
+        {"_failure": "receipts_failure", "_result": "receipts"}
+    )
 
 
 def unwrap_calls(calls: DataFrame) -> DataFrame:
@@ -133,15 +134,71 @@ def unwrap_calls(calls: DataFrame) -> DataFrame:
         "outcome",
         """CASE WHEN outcome != 'ok' THEN NULL WHEN _members >= 0 THEN 'object'
                 WHEN _elements >= 0 THEN 'array' ELSE 'scalar' END AS result_type""",
-        "bigint(CASE result_type WHEN 'object' THEN _members WHEN 'array' THEN _elements END) AS result_size",
+        "IF(result_type != 'scalar', bigint(greatest(_members, _elements)), NULL) AS result_size",
         f"IF(outcome = 'no_result', {documents.as_bigint('_code')}, NULL) AS error_code",
         f"IF(outcome = 'no_result', {documents.as_string('_message')}, NULL) AS error_message",
     )
 
 
-def _with_result(rows: DataFrame, body: str, shape: str) -> DataFrame:
-    opened = compute_once(rows, _document=documents.parse_document(body))
-    return compute_once(opened, _result=documents.member("_document", ".result", shape))
+@dataclass(frozen=True)
+class _Validator:
+    """The shape of a result and the test that it is well-formed, for one of the two parsers."""
+
+    scalar_type: str
+    is_string: Callable[[str], str]
+    is_missing: Callable[[str], str]
+    rules: DecodeRules
+
+    def shape(self, entity: Entity) -> str:
+        """The type of one block, or of a list of transactions or receipts."""
+        lists = {Kind.TEXT_LIST: f"array<{self.scalar_type}>", Kind.LOG_LIST: "array<variant>"}
+        if entity is BLOCKS:
+            lists[Kind.TRANSACTION_LIST] = self.shape(TRANSACTIONS)
+        members = ", ".join(
+            f"`{field.wire}`: {lists.get(field.kind, self.scalar_type)}"
+            for field in entity.wire_fields
+        )
+        return f"struct<{members}>" if entity is BLOCKS else f"array<struct<{members}>>"
+
+    def well_formed(self, entity: Entity, value: str) -> str:
+        """True for a well-formed value of that shape; false or null for anything else."""
+        record = value if entity is BLOCKS else "record"
+        checks = " AND ".join(
+            self._check(field, f"{record}.`{field.wire}`") for field in entity.wire_fields
+        )
+        return checks if entity is BLOCKS else f"forall({value}, record -> {checks})"
+
+    def _check(self, field: Field, value: str) -> str:
+        valid = self.is_string(value)
+        match field.kind:
+            case Kind.TRANSACTION_LIST:
+                return self.well_formed(TRANSACTIONS, value)
+            case Kind.TEXT_LIST:
+                return f"forall({value}, item -> {self.is_string('item')})"
+            case Kind.LOG_LIST:
+                return f"{value} IS NOT NULL"
+            case Kind.POSITION:
+                valid += f" AND NOT {quantities.needs_top_bit(f'string({value})')}"
+        return f"({self.is_missing(value)} OR {valid})" if self.rules.may_omit(field) else valid
+
+
+def _with_result(
+    rows: DataFrame, body: str, error: str, entity: Entity, rules: DecodeRules
+) -> DataFrame:
+    """Add the call's `_result` and `_failure`. Only a doubtful body is parsed a second time."""
+    quick = _Validator("string", documents.is_surely_string, "{} IS NULL".format, rules)
+    exact = _Validator("variant", documents.is_string, documents.is_missing, rules)
+    envelope = documents.parse_object(body, f"result: {quick.shape(entity)}")
+    typed = documents.member("_document", ".result", exact.shape(entity))
+    passes = f"exists(array({typed}), typed -> {exact.well_formed(entity, 'typed')})"
+    verdict = f"""coalesce(
+        {_envelope_failure(body, error)},
+        IF(_result IS NOT NULL AND {passes}, NULL, 'bad_record'))"""
+    failure = f"""IF(
+        {error} IS NULL AND {quick.well_formed(entity, "_result")},
+        NULL,
+        transform(array({documents.parse_document(body)}), _document -> {verdict})[0])"""
+    return compute_once(compute_once(rows, _result=f"{envelope}.result"), _failure=failure)
 
 
 def _envelope_failure(body: str, error: str) -> str:
@@ -152,58 +209,3 @@ def _envelope_failure(body: str, error: str) -> str:
         WHEN {result} IS NULL THEN 'no_result'
         WHEN is_variant_null({result}) THEN 'null_result'
     END"""
-
-
-def _failure(body: str, error: str, well_formed: str) -> str:
-    reason = f"coalesce({_envelope_failure(body, error)}, 'bad_record')"
-    return f"IF({error} IS NULL AND {well_formed}, NULL, {reason})"
-
-
-def _shape(entity: Entity) -> str:
-    """The type that picks a record's known members, each still with its JSON type."""
-    nested = {Kind.TEXT_LIST: "array<variant>", Kind.LOG_LIST: "array<variant>"}
-    if entity is BLOCKS:
-        nested[Kind.TRANSACTION_LIST] = f"array<{_shape(TRANSACTIONS)}>"
-    members = (f"`{field.wire}`: {nested.get(field.kind, 'variant')}" for field in entity.wire_fields)
-    return f"struct<{', '.join(members)}>"
-
-
-def _all_well_formed(entity: Entity, records: str, rules: DecodeRules) -> str:
-    return f"forall({records}, record -> {_well_formed(entity, 'record', rules)})"
-
-
-def _well_formed(entity: Entity, record: str, rules: DecodeRules) -> str:
-    """True for a well-formed record; false or null for anything else."""
-    return " AND ".join(
-        _field_well_formed(field, f"{record}.`{field.wire}`", rules) for field in entity.wire_fields
-    )
-
-
-def _field_well_formed(field: Field, value: str, rules: DecodeRules) -> str:
-    match field.kind:
-        case Kind.TRANSACTION_LIST:
-            return _all_well_formed(TRANSACTIONS, value, rules)
-        case Kind.TEXT_LIST:
-            return f"forall({value}, item -> {documents.is_string('item')})"
-        case Kind.LOG_LIST:
-            return f"{value} IS NOT NULL"
-        case Kind.POSITION:
-            too_large = quantities.needs_top_bit(f"CAST({value} AS string)")
-            valid = f"({documents.is_string(value)} AND NOT {too_large})"
-        case _:
-            valid = documents.is_string(value)
-    return f"({documents.is_missing(value)} OR {valid})" if rules.allows_missing(field) else valid
-
-
-def _wire_records(entity: Entity, records: str) -> str:
-    members = ", ".join(
-        f"'{field.wire}', {_wire_value(field, 'record')}" for field in entity.wire_fields
-    )
-    return f"transform({records}, record -> named_struct({members}))"
-
-
-def _wire_value(field: Field, record: str) -> str:
-    value = f"{record}.`{field.wire}`"
-    if field.kind is Kind.LOG_LIST:
-        return documents.compact_texts(value)
-    return f"CAST({value} AS {'array<string>' if field.kind is Kind.TEXT_LIST else 'string'})"

@@ -12,6 +12,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle tasks. Naming it keeps Spark from coalescing a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -47,16 +52,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with one row per key.
 
     Adaptive execution broadcasts the table if it proves small, and otherwise splits hot keys over
     many tasks. It can only split a join whose inputs both come straight from a shuffle, which an
     input just grouped by the same keys doesn't. Null-safe equality partitions differently from a
-    grouping, so it gives both inputs a shuffle of their own. Null keys still match nothing.
+    grouping, so it gives both inputs a shuffle of their own.
     """
-    present = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    if not match_nulls:
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    joined = rows.join(table.where(present).withColumnsRenamed(renamed), F.expr(condition), how)
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())

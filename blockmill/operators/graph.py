@@ -5,9 +5,10 @@ more than their edges, and each iteration is stored, so a lost executor repeats
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockmill import scratch
-from blockmill.operators.frames import lookup, summarise, union_all
+from blockmill.operators.frames import lookup, shuffle_partitions, summarise, union_all
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -105,7 +106,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     chains = forest_roots(summarise(ways_in, ["node"], parent=only_way))
     junctions = chains.where("depth = 0").selectExpr("node AS target")
     into_junctions = lookup(edges, junctions, ["target"], "left_semi")
-    shortcuts = lookup(into_junctions, chains.withColumnRenamed("node", "source"), ["source"], "inner")
+    chain_ends = chains.withColumnRenamed("node", "source")
+    shortcuts = lookup(into_junctions, chain_ends, ["source"], "inner")
     links = scratch.store(summarise(shortcuts, ["root", "target"], length="min(depth) + 1"))
     routes = _shortest_routes(links, origins).selectExpr("node AS root", "route")
     return lookup(chains, routes, ["root"], "inner").selectExpr(
@@ -133,26 +135,46 @@ def _shortest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
     return best
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The `score` of every `node` of a graph whose distinct edges have a `weight`.
+def pagerank(
+    edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = 100_000
+) -> DataFrame:
+    """The `score` of every `node` of a graph whose distinct, stored edges have a `weight`.
 
-    Nodes without outgoing edges pass their score evenly to all nodes.
+    Nodes without outgoing edges pass their score evenly to all nodes. The edges are partitioned
+    once, with those of a hub salted into shards, so that an iteration only moves scores.
     """
-    ends = edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, weight)")
-    nodes, size = scratch.store_and_measure(
-        summarise(ends, ["node"], outgoing="sum(weight)"), "count(*)"
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    degrees = summarise(ends, ["node"], outgoing="sum(weight)", degree="count(weight)")
+    nodes, (size, edge_count) = scratch.store_and_measure(degrees, "array(count(*), sum(degree))")
+    if not size:
+        return nodes.selectExpr("node", "0D AS score")
+    shard, shards = ["source", "shard"], f"(1 + degree div {edges_per_shard})"
+    sharded = (
+        lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
+        .selectExpr("source", f"pmod(xxhash64(target), {shards}) AS shard", "target", "weight")
+        .repartition(min(shuffle_partitions(edges), 1 + edge_count // edges_per_shard), *shard)
+        .sortWithinPartitions(*shard)
+        .persist()
     )
-    scores = nodes.selectExpr("node", "outgoing", f"1D / {max(size, 1)} AS score")
-    for _ in range(iterations if size else 0):
-        rates = scores.where("outgoing > 0").selectExpr("node AS source", "score / outgoing AS rate")
-        passed = lookup(edges, rates, ["source"], "inner").selectExpr(
-            "target AS node", "0L AS outgoing", f"{damping}D * rate * weight AS score"
-        )
-        every_node = passed.unionByName(nodes.selectExpr("node", "outgoing", "0D AS score"))
-        received, mass = scratch.store_and_measure(
-            summarise(every_node, ["node"], outgoing="sum(outgoing)", score="sum(score)"),
-            "sum(score)",
-        )
-        # Scores add up to 1, so whatever didn't travel along an edge is shared evenly.
-        scores = received.withColumn("score", received["score"] + (1 - mass) / size)
-    return scores.drop("outgoing")
+    scores = nodes.selectExpr("*", f"1D / {size} AS score")
+    try:
+        for _ in range(iterations):
+            rates = scores.where("degree > 0").selectExpr(
+                "node AS source",
+                f"explode(sequence(0, {shards} - 1)) AS shard",
+                "score / outgoing AS rate",
+            )
+            passed = sharded.join(rates, shard).selectExpr("target AS node", "rate", "weight")
+            totals = summarise(
+                union_all([nodes, passed]),
+                ["node"],
+                outgoing="max(outgoing)",
+                degree="max(degree)",
+                score=f"{damping}D * coalesce(sum(rate * weight), 0)",
+            )
+            received, mass = scratch.store_and_measure(totals, "sum(score)")
+            # Scores add up to 1, so whatever didn't travel along an edge is shared evenly.
+            scores = received.withColumn("score", F.expr(f"score + {(1 - mass) / size}D"))
+    finally:
+        sharded.unpersist()
+    return scores.select("node", "score")

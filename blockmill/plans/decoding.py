@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blockmill import scratch
-from blockmill.entities import BLOCKS, RECEIPTS, TRANSACTIONS, Entity, Kind
+from blockmill.entities import BLOCKS, RECEIPTS, TRANSACTIONS, Entity
 from blockmill.functions import quantities
 from blockmill.ingest import profiles, records, reports, responses
 from blockmill.ingest.responses import ACCEPTED, RESPONSE_KEY, distinct_responses
@@ -145,13 +145,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_sent(parsed: DataFrame, entity: Entity) -> DataFrame:
-    members = (
-        f"record.`{field.wire}` AS {field.column}"
-        for field in entity.wire_fields
-        if field.kind is not Kind.TRANSACTION_LIST
-    )
-    sent = records.wire_records(parsed, entity)
-    return sent.selectExpr(*_RECORD_KEY, *members).dropDuplicates(_RECORD_KEY)
+    return records.text_records(parsed, entity).dropDuplicates(_RECORD_KEY)
 
 
 def _time_columns(entity: Entity) -> list[str]:

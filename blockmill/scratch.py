@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 from blockmill.filesystem import OwnFolder
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Small row groups let the next job split a file over several tasks.
+    "parquet.block.size": str(32 * 2**20),
+}
+
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -83,4 +89,4 @@ def write_and_measure(rows: DataFrame, path: str, aggregate: str) -> Any:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)

@@ -58,10 +58,35 @@ def record_documents(rows: DataFrame, entity: Entity, *more: str) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class PackedRecords(BucketedTable):
-    """One entity's records as line-per-record JSON files, in a folder per range of heights."""
+    """One entity's records as line-per-record JSON files, in a folder per range of heights.
+
+    A hash can turn up again at any height, and looking for it would parse every file. So the first
+    merge into existing records lists their keys in Parquet, and each later write extends the list.
+    """
 
     entity: Entity
 
+    @property
+    def _keys(self) -> BucketedTable:
+        schema = f"{self.entity.key} string, {self.entity.height} bigint"
+        return BucketedTable(self.spark, f"{self.path}/_keys/list", schema, self.buckets)
+
+    @property
+    def _keys_complete(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_keys/complete")
+
+    def _buckets_holding(self, keys: DataFrame) -> set[int]:
+        if not self._keys_complete.exists():
+            self._keys.overwrite(self.read())
+            self._keys_complete.touch()
+        return self._keys._buckets_holding(keys)
+
+    def _save(self, rows: DataFrame, mode: str, only_given_buckets: bool = False) -> None:
+        # Keys go first: a listed key without a record only costs a look into its bucket.
+        if self._keys_complete.exists():
+            self._keys._save(rows, mode, only_given_buckets)
+        super()._save(rows, mode, only_given_buckets)
+
     def _load(self) -> DataFrame:
         declared, typed = [], []
         for field in self.entity.fields:
@@ -112,7 +137,7 @@ class Landing:
         )
 
     def write(self, entity: Entity, records: DataFrame) -> None:
-        """Land typed records. The last arrival of a key replaces the others; nothing else changes."""
+        """Land typed records. The last arrival of a key replaces the others; the rest stays."""
         if not self.file_per_record:
             self.packed(entity).keep_latest(records, entity.landing_key)
             return

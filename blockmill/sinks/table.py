@@ -34,12 +34,19 @@ class Buckets:
 
     @classmethod
     def by_time(cls, source: str, days: int) -> Buckets:
-        return cls("time_bucket", source, times.period_number("{}", days * times.SECONDS_PER_DAY))
+        """Periods of that many days. Rows without a time go to bucket -1."""
+        period = times.period_number("{}", days * times.SECONDS_PER_DAY)
+        return cls("time_bucket", source, f"coalesce({period}, -1)")
 
     @property
     def expression(self) -> str:
         return self.template.format(self.source)
 
+    @property
+    def collected(self) -> str:
+        """Aggregate: the buckets that the rows belong in."""
+        return f"collect_set({self.expression})"
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -81,16 +88,23 @@ class BucketedTable:
         """The buckets that rows belong in: at most one number per folder of the table."""
         return _distinct_values(rows, self.buckets.expression)
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table. Fails if its folder exists."""
+        self._save(rows, "errorifexists")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._save(rows, "overwrite")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that isn't in its bucket yet. Rows of one key must be copies."""
-        new = rows.dropDuplicates(list(keys))
-        if self._open():
-            new = new.join(self.read(self.buckets_of(rows)), list(keys), "left_anti")
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
+        """Add one row for each key that isn't in its bucket yet, and return the rows' buckets.
+
+        Rows with equal keys must be copies.
+        """
+        buckets = self.buckets_of(rows)
+        new = rows.dropDuplicates(list(keys)).join(self.read(buckets), list(keys), "left_anti")
         self._save(new, "append")
+        return buckets
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the stored rows that match one of the distinct `keys`, and add `rows`.
@@ -98,9 +112,12 @@ class BucketedTable:
         If nothing matches, the rows are appended and no bucket is rewritten. Both frames are read
         more than once, so pass stored ones.
         """
-        if holding := self._buckets_holding(keys):
-            self._swap(holding, keys, rows)
-        elif rows is not None:
+        holding = self._buckets_holding(keys)
+        if rows is None:
+            self._swap(holding, keys, empty_frame(self.spark, self.schema))
+        elif holding:
+            self._swap(holding | self.buckets_of(rows), keys, rows)
+        else:
             self._save(rows, "append")
 
     def upsert(self, rows: DataFrame, key: str) -> None:
@@ -108,46 +125,51 @@ class BucketedTable:
 
         The change takes effect as a whole, and leaves each bucket it touches in one sorted run.
         """
-        incoming = scratch.store(last_per_key(self._conform(rows), [key], ARRIVAL))
+        incoming, receiving = self._store_last_arrivals(rows, key)
         keys = incoming.select(key)
-        self._swap(self._buckets_holding(keys), keys, incoming)
+        if receiving:
+            self._swap(receiving | self._buckets_holding(keys), keys, incoming)
 
     def keep_latest(self, rows: DataFrame, key: str) -> None:
         """Keep the last arrival of each key among these rows and the stored ones.
 
-        The order of calls doesn't matter, and repeating one changes nothing.
+        The order of calls doesn't matter, and repeating one changes nothing. If all keys are new,
+        the rows are appended and no bucket is rewritten.
         """
-        incoming = last_per_key(self._conform(rows), [key], ARRIVAL)
-        if self._open():
-            incoming = scratch.store(incoming)
-            keys = incoming.select(key)
-            if holding := self._buckets_holding(keys):
-                rivals = lookup(self.read(holding), keys, [key], "left_semi")
-                winners = last_per_key(incoming.unionByName(rivals), [key], ARRIVAL)
-                touched = holding | self.buckets_of(incoming)
-                self._rewrite(touched, self._without(touched, keys).unionByName(winners))
-                return
-        self._save(incoming, "append")
+        if not self._open():
+            self._save(last_per_key(self._conform(rows), [key], ARRIVAL), "append")
+            return
+        incoming, receiving = self._store_last_arrivals(rows, key)
+        keys = incoming.select(key)
+        if not receiving:
+            return
+        if holding := self._buckets_holding(keys):
+            rivals = _join_keys(self.read(holding), keys, "left_semi")
+            winners = last_per_key(incoming.unionByName(rivals), [key], ARRIVAL)
+            self._swap(holding | receiving, keys, winners)
+        else:
+            self._save(incoming, "append")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
+    def _store_last_arrivals(self, rows: DataFrame, key: str) -> tuple[DataFrame, set[int]]:
+        last = last_per_key(self._conform(rows), [key], ARRIVAL)
+        stored, buckets = scratch.store_and_measure(last, self.buckets.collected)
+        return stored, set(buckets)
+
     def _buckets_holding(self, keys: DataFrame) -> set[int]:
         """Reads only the key columns, and only the keys' own buckets where the keys tell them."""
         if not self._open():
             return set()
         searched = self.buckets_of(keys) if self.buckets.source in keys.columns else None
-        matches = lookup(self.read_with_bucket(searched), keys, keys.columns, "left_semi")
+        matches = _join_keys(self.read_with_bucket(searched), keys, "left_semi")
         return _distinct_values(matches, self.buckets.column)
 
-    def _without(self, buckets: set[int], keys: DataFrame) -> DataFrame:
-        return lookup(self.read(buckets), keys, keys.columns, "left_anti")
-
-    def _swap(self, holding: set[int], keys: DataFrame, rows: DataFrame | None) -> None:
-        if rows is None:
-            self._rewrite(holding, self._without(holding, keys))
-        elif touched := holding | self.buckets_of(rows):
-            self._rewrite(touched, self._without(touched, keys).unionByName(self._conform(rows)))
+    def _swap(self, buckets: set[int], keys: DataFrame, rows: DataFrame) -> None:
+        if buckets:
+            kept = _join_keys(self.read(buckets), keys, "left_anti")
+            self._rewrite(buckets, kept.unionByName(self._conform(rows)))
 
     def _rewrite(self, buckets: set[int], rows: DataFrame) -> None:
         """Make `rows` the content of `buckets`.
@@ -156,9 +178,7 @@ class BucketedTable:
         is therefore staged beside the table and marked ready first, and can be published again.
         """
         change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
-        filled = scratch.write_and_measure(
-            rows, f"{change}/rows", f"collect_set({self.buckets.expression})"
-        )
+        filled = scratch.write_and_measure(rows, f"{change}/rows", self.buckets.collected)
         for bucket in buckets.difference(filled):
             (change / f"emptied/{bucket}").touch()
         ready = OwnFolder(self.spark, f"{change}/ready")
@@ -208,13 +228,17 @@ class BucketedTable:
         return rows.write.format("parquet")
 
 
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup(rows, keys, keys.columns, how, match_nulls=True)
+
+
 def _distinct_values(rows: DataFrame, expression: str) -> set[int]:
     return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
 
 
 def write_sorted(rows: DataFrame, path: str, sort_by: Sequence[str]) -> DataFrame:
-    """Write rows as a table bucketed by the height in the first sort column, and read it back."""
+    """Write a new table, bucketed by the height in the first sort column, and read it back."""
     buckets = Buckets.by_height(sort_by[0])
     table = BucketedTable(rows.sparkSession, path, rows.schema.toDDL(), buckets, sort_by)
-    table.overwrite(rows)
+    table.create(rows)
     return table.read()

@@ -80,7 +80,9 @@ class Warehouse:
     def read(self) -> Tables:
         return {entity: self.table(entity).read() for entity in ENTITIES}
 
-    def for_each(self, job: Callable[[Entity], T], entities: Iterable[Entity] = ENTITIES) -> list[T]:
+    def for_each(
+        self, job: Callable[[Entity], T], entities: Iterable[Entity] = ENTITIES
+    ) -> list[T]:
         """Run a job for each entity, side by side."""
         return run_together(self.spark, (partial(job, entity) for entity in entities))
 

@@ -77,7 +77,7 @@ def _read_entity_folder(spark: SparkSession, root: SharedPath, lines: bool) -> l
 
 
 def parse_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Type and judge every file in one pass.
+    """Type and check every file in one pass.
 
     Adds `entity`, one struct column per entity with the typed record, and `problem`: the first of
     'ignored_path', 'empty', 'not_json', 'wrong_type', 'no_key', 'no_height' and 'no_time' that
@@ -85,20 +85,20 @@ def parse_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     """
     kept = [column for column in files.columns if column != "file_text"]
     placed = files.selectExpr("*", f"{entity_of_path(entities)} AS entity")
-    opened = compute_once(placed, **{f"_{each.name}": _members(each) for each in entities})
-    typed = compute_once(opened, **{each.name: _typed_record(each) for each in entities})
+    quick = compute_once(placed, **{f"_quick_{each.name}": _quick_parse(each) for each in entities})
+    typed = compute_once(quick, **{f"_{each.name}": _reading(each) for each in entities})
     by_entity = " ".join(f"WHEN entity = '{each.name}' THEN {_problem(each)}" for each in entities)
     problem = f"""CASE
         WHEN entity IS NULL THEN 'ignored_path'
         WHEN coalesce(file_text, '') = '' THEN 'empty'
         {by_entity}
     END"""
-    return compute_once(typed, problem=problem).selectExpr(
+    return typed.selectExpr(
         *kept,
         "entity",
-        "problem",
+        f"{problem} AS problem",
         "IF(problem IS NULL, NULL, file_text) AS file_text",
-        *(each.name for each in entities),
+        *(f"_{each.name}.record AS {each.name}" for each in entities),
     )
 
 
@@ -119,26 +119,69 @@ def scan_records(files: DataFrame, entity: Entity) -> DataFrame:
     return readable_records(parse_files(files_of(files, [entity]), [entity]), entity)
 
 
-def _members(entity: Entity) -> str:
-    shape = ", ".join(f"`{field.landed}`: variant" for field in entity.fields)
-    members = documents.member(documents.parse_document("file_text"), sql_type=f"struct<{shape}>")
-    return f"IF(entity = '{entity.name}', {members}, NULL)"
+def _quick_parse(entity: Entity) -> str:
+    # Unlike a decimal, a bigint takes nothing but a bare integer. Larger ones get the second parse.
+    types = {Kind.QUANTITY: "bigint", Kind.TIME: "string", Kind.LOG_LIST: "array<variant>"}
+    members = ", ".join(
+        f"`{field.landed}`: {types.get(field.kind, field.sql_type)}" for field in entity.fields
+    )
+    return f"IF(entity = '{entity.name}', {documents.parse_object('file_text', members)}, NULL)"
+
+
+def _reading(entity: Entity) -> str:
+    """A struct of the typed `record` and whether it is `mistyped`; null without a JSON object."""
+    quick = {field: f"_quick_{entity.name}.`{field.landed}`" for field in entity.fields}
+    certain = " AND ".join(
+        f"({value} IS NULL OR {check})"
+        for field, value in quick.items()
+        if (check := _certainty(field.kind, value))
+    )
+    values = ", ".join(f"{_quick_value(f, value)} AS {f.column}" for f, value in quick.items())
+    return f"""CASE
+        WHEN _quick_{entity.name} IS NOT NULL AND {certain}
+            THEN struct(struct({values}) AS record, false AS mistyped)
+        WHEN entity = '{entity.name}' THEN {_exact_reading(entity)}
+    END"""
+
+
+def _certainty(kind: Kind, value: str) -> str | None:
+    """What shows that a quickly parsed value is of its column's type, if the parser doesn't."""
+    match kind:
+        case Kind.TEXT:
+            return documents.is_surely_string(value)
+        case Kind.TEXT_LIST | Kind.TRANSACTION_LIST:
+            return f"forall({value}, item -> {documents.is_surely_string('item')})"
+        case Kind.QUANTITY | Kind.POSITION:
+            return f"{value} >= 0"
+        case Kind.TIME:
+            return f"{_time(value)} IS NOT NULL"
+    return None
 
 
-def _member(entity: Entity, field: Field) -> str:
-    return f"_{entity.name}.`{field.landed}`"
+def _quick_value(field: Field, value: str) -> str:
+    if field.kind is Kind.LOG_LIST:
+        return documents.compact_texts(value)
+    return f"try_cast({value} AS {field.sql_type})"
 
 
-def _typed_record(entity: Entity) -> str:
+def _exact_reading(entity: Entity) -> str:
+    shape = ", ".join(f"`{field.landed}`: variant" for field in entity.fields)
+    members = documents.member(documents.parse_document("file_text"), sql_type=f"struct<{shape}>")
     values = ", ".join(
-        f"'{field.column}', {_typed_value(field.kind, _member(entity, field))}"
+        f"{_exact_value(field.kind, f'sent.`{field.landed}`')} AS {field.column}"
         for field in entity.fields
     )
-    return f"IF(_{entity.name} IS NULL, NULL, named_struct({values}))"
+    mistyped = " OR ".join(
+        f"record.{field.column} IS NULL AND NOT {documents.is_missing(f'sent.`{field.landed}`')}"
+        for field in entity.fields
+    )
+    judged = f"record -> struct(record AS record, {mistyped} AS mistyped)"
+    reading = f"sent -> transform(array(struct({values})), {judged})[0]"
+    return f"get(transform(array_compact(array({members})), {reading}), 0)"
 
 
-def _typed_value(kind: Kind, value: str) -> str:
-    """The JSON value as its column's type; null if it is missing or of another type."""
+def _exact_value(kind: Kind, value: str) -> str:
+    """A variant as its column's type; null if it is missing or of another type."""
     match kind:
         case Kind.TEXT:
             return documents.as_string(value)
@@ -149,8 +192,7 @@ def _typed_value(kind: Kind, value: str) -> str:
         case Kind.FLAG:
             return documents.as_boolean(value)
         case Kind.TIME:
-            text = f"CAST({value} AS string)"
-            return f"IF({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp), NULL)"
+            return _time(f"string({value})")
         case Kind.TEXT_LIST | Kind.TRANSACTION_LIST:
             all_text = f"forall({documents.as_list(value)}, item -> {documents.is_string('item')})"
             return f"IF({all_text}, try_cast({value} AS array<string>), NULL)"
@@ -158,16 +200,16 @@ def _typed_value(kind: Kind, value: str) -> str:
             return documents.compact_texts(documents.as_list(value))
 
 
+def _time(text: str) -> str:
+    return f"IF({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp), NULL)"
+
+
 def _problem(entity: Entity) -> str:
-    record = entity.name
-    wrong_type = " OR ".join(
-        f"({record}.{field.column} IS NULL AND NOT {documents.is_missing(_member(entity, field))})"
-        for field in entity.fields
-    )
+    reading = f"_{entity.name}"
     return f"""CASE
-        WHEN _{record} IS NULL THEN 'not_json'
-        WHEN {wrong_type} THEN 'wrong_type'
-        WHEN {record}.{entity.key} IS NULL THEN 'no_key'
-        WHEN {record}.{entity.height} IS NULL THEN 'no_height'
-        WHEN {record}.datetime IS NULL THEN 'no_time'
+        WHEN {reading} IS NULL THEN 'not_json'
+        WHEN {reading}.mistyped THEN 'wrong_type'
+        WHEN {reading}.record.{entity.key} IS NULL THEN 'no_key'
+        WHEN {reading}.record.{entity.height} IS NULL THEN 'no_height'
+        WHEN {reading}.record.datetime IS NULL THEN 'no_time'
     END"""

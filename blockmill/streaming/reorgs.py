@@ -61,8 +61,7 @@ class ReorgMonitor:
         return start(sightings, lambda rows, _: self._update(rows), settings)
 
     def _update(self, sightings: DataFrame) -> None:
-        self._sightings.append_new(sightings, RESPONSE_KEY)
+        buckets = self._sightings.append_new(sightings, RESPONSE_KEY)
         heights = sightings.select("requested_number").distinct()
-        nearby = self._sightings.read(self._sightings.buckets_of(sightings))
-        history = lookup(nearby, heights, ["requested_number"], "left_semi")
+        history = lookup(self._sightings.read(buckets), heights, heights.columns, "left_semi")
         self.alerts.replace(heights, scratch.store(find_changes(history)))

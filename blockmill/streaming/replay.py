@@ -10,6 +10,9 @@ from blockmill.sources.dataset import Dataset
 
 DEFAULT_BATCHES = 3
 
+# Small row groups let all tasks share a batch that consists of only a few files.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class ReplayedDataset(Dataset):
     """A `Dataset` whose tables arrive as streams of about `batches` micro-batches, in any order."""
@@ -24,7 +27,8 @@ class ReplayedDataset(Dataset):
         if len(rows.inputFiles()) < max(self.batches, 2):
             folder = scratch.new_path(self.spark, table)
             rows_per_file = math.ceil(rows.count() / self.batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         return _stream_folder(self.spark, folder, schema, self.batches)
 
 

@@ -1,4 +1,4 @@
-"""Writing records back out as line-per-record JSON, from small files or from the tables."""
+"""Writing records to a new folder as line-per-record JSON, from small files or from tables."""
 
 from functools import partial
 
@@ -21,7 +21,7 @@ def compact(files: DataFrame, target: Landing) -> None:
     """Pack every readable file into `target`, one line each, and quarantine the others there."""
 
     def write(entity: Entity, records: DataFrame) -> None:
-        target.packed(entity).overwrite(records)
+        target.packed(entity).create(records)
 
     quarantine = Journal(target.spark, f"{target.folder}/quarantine", QUARANTINE_SCHEMA)
     with scratch.scope(target.spark):
@@ -63,7 +63,7 @@ def export_tables(tables: Tables, target: Landing) -> DataFrame:
             record_documents(rows, entity, f"{packed.buckets.expression} AS {bucket}")
         )
         lines = documents.select("json_text", bucket).hint("rebalance", bucket)
-        lines.write.partitionBy(bucket).mode("overwrite").text(packed.path)
+        lines.write.partitionBy(bucket).text(packed.path)
         return documents.drop(bucket)
 
     return union_all(run_together(target.spark, (partial(export, entity) for entity in tables)))

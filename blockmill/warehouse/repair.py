@@ -89,8 +89,7 @@ def remove_stale_forks(warehouse: Warehouse) -> DataFrame:
         places = table.read().select(*place).distinct()
         off_chain = lookup(places, by_hash, [entity.block_hash], "left_anti")
         stale, buckets = scratch.store_and_measure(
-            lookup(off_chain, by_height, [entity.height], "inner"),
-            f"collect_set({table.buckets.expression})",
+            lookup(off_chain, by_height, [entity.height], "inner"), table.buckets.collected
         )
         rows = scratch.store(lookup(table.read(buckets), stale, place, "inner"))
         warehouse.set_aside(entity, rows)

@@ -65,6 +65,16 @@ def test_a_later_run_replaces_by_key_and_deletes_nothing(landing, file_per_recor
         assert landed == [("0xmoves", 35), ("0xstays", 1)]
 
 
+def test_a_merge_finds_moved_keys_without_parsing_other_buckets(landing):
+    land(landing, response(1, 1, "0xearly"))
+    land(landing, response(2, 11, "0xmoves"))
+    (early,) = Path(landing.folder, "transactions/block_bucket=0").glob("*.json")
+    # Damage made up for the test: reading this bucket would fail from here on.
+    early.write_text("{")
+    land(landing, response(3, 21, "0xmoves"))
+    assert rows_of(landing.packed(TRANSACTIONS).read([1, 2]), "block_number") == [(21,)]
+
+
 @pytest.mark.parametrize("pattern", ["receipt_0xt1.json", "block_bucket=0/*.json"])
 def test_landed_json_has_bare_integers_explicit_nulls_and_real_logs(landing, pattern):
     logs = [{"topics": [], "address": "é"}, None]

@@ -194,7 +194,8 @@ def test_pagerank(spark, edges):
         for source, target, weight in weighted:
             passed[target] += scores[source] * weight / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * passed[node] for node in nodes}
-    ranked = graph.pagerank(frame(spark, "source int, target int, weight bigint", weighted), 7, 0.85)
+    links = frame(spark, "source int, target int, weight bigint", weighted)
+    ranked = graph.pagerank(links, iterations=7, damping=0.85, edges_per_shard=4)
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores, rel=1e-9)
 
 
