@@ -125,6 +125,13 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(changes, args)
 
 
+def _tidy(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that streams leave in the tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    merged = warehouse.for_each(lambda entity: warehouse.table(entity).merge_small_files())
+    print(f"Rewrote {sum(map(len, merged))} buckets")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Pack a landing folder's files into large ones in another folder."""
     target = Landing(spark, args.target)
@@ -142,6 +149,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.all_queries()[args.name](spark, args.warehouse), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement on raw_blocks, raw_transactions and raw_receipts."""
+    for entity, table in Dataset(spark, args.warehouse).tables.items():
+        table.createOrReplaceTempView(entity.table)
+    _deliver(spark.sql(args.statement), args)
+
+
 def _node(args: Namespace) -> Node:
     if not args.node_url:
         raise SystemExit("Give the node's address with --node-url or RPC_URL")
@@ -200,9 +214,11 @@ def _parser() -> ArgumentParser:
         _stream: [*streaming, _stream_options],
         _follow: [*streaming, _start_option, _node_options, _follow_options],
         _repair: [_warehouse_option, _repair_options, _output_option],
+        _tidy: [_warehouse_option],
         _compact: [_landing_option, _target_option],
         _export: [_warehouse_option, _target_option],
         _query: [_warehouse_option, _query_options, _output_option],
+        _sql: [_warehouse_option, _sql_options, _output_option],
     }
     parser = ArgumentParser(prog="blockmill", description="Index and analyse an EVM chain.")
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -293,6 +309,10 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new Parquet folder for the result; else its top is shown")
 
 
+def _sql_options(parser: ArgumentParser) -> None:
+    parser.add_argument("statement")
+
+
 def _query_options(parser: ArgumentParser) -> None:
     queries = catalog.all_queries()
     parser.add_argument("name", choices=queries, metavar="NAME")

@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether the path, taken as a glob pattern, matches anything."""
+        return bool(self._fs.globStatus(self._path))
+
     def uri(self) -> str:
         """The absolute form, which means the same on every machine of the cluster."""
         return self._fs.makeQualified(self._path).toUri().toString()

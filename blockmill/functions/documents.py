@@ -1,7 +1,7 @@
 """Strict, type-aware access to JSON text.
 
 There are two parsers. `parse_object` is fast, but turns any JSON value into a string where the
-schema asks for one. `parse_document` keeps each value's JSON type, at about three times the cost.
+schema asks for one. `parse_document` keeps each value's JSON type, at about twice the cost.
 Nearly every string on a chain starts with `0x`, which no other JSON type can, so callers parse with
 the first and only turn to the second for the few documents that leave a doubt.
 
@@ -10,6 +10,8 @@ as the list `[text, seal]`, and counts only if the seal comes back as the second
 is the text's own hash, so no text can contain it.
 """
 
+from blockmill.functions.binding import let
+
 _STRICT_SYNTAX = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
@@ -20,8 +22,8 @@ def parse_object(text: str, fields: str) -> str:
         concat('{{"parts":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}'),
         'parts array<struct<{fields}, _seal: string>>, fault string',
         map({_STRICT_SYNTAX}, 'columnNameOfCorruptRecord', 'fault'))"""
-    intact = f"whole -> whole.fault IS NULL AND get(whole.parts, 1)._seal = {seal}"
-    return f"get(filter(array({sealed}), {intact}), 0).parts[0]"
+    intact = f"sealed.fault IS NULL AND get(sealed.parts, 1)._seal = {seal}"
+    return let("sealed", sealed, f"IF({intact}, sealed.parts[0], NULL)")
 
 
 def is_surely_string(text: str) -> str:
@@ -33,8 +35,8 @@ def parse_document(text: str) -> str:
     """Parse text for use with `member`; null unless it is exactly one JSON value."""
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    intact = f"document -> try_variant_get(document, '$[1]', 'bigint') = {seal}"
-    return f"get(filter(array({sealed}), {intact}), 0)"
+    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
+    return let("sealed", sealed, f"IF({intact}, sealed, NULL)")
 
 
 def member(document: str, path: str = "", sql_type: str = "variant") -> str:

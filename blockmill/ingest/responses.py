@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS, Entity, Field, Kind
 from blockmill.functions import documents, quantities
+from blockmill.functions.binding import let
 from blockmill.operators.frames import compute_once
 
 RESPONSE_KEY = ["run_id", "requested_number"]
@@ -190,14 +191,14 @@ def _with_result(
     exact = _Validator("variant", documents.is_string, documents.is_missing, rules)
     envelope = documents.parse_object(body, f"result: {quick.shape(entity)}")
     typed = documents.member("_document", ".result", exact.shape(entity))
-    passes = f"exists(array({typed}), typed -> {exact.well_formed(entity, 'typed')})"
+    passes = let("typed", typed, exact.well_formed(entity, "typed"))
     verdict = f"""coalesce(
         {_envelope_failure(body, error)},
         IF(_result IS NOT NULL AND {passes}, NULL, 'bad_record'))"""
     failure = f"""IF(
         {error} IS NULL AND {quick.well_formed(entity, "_result")},
         NULL,
-        transform(array({documents.parse_document(body)}), _document -> {verdict})[0])"""
+        {let("_document", documents.parse_document(body), verdict)})"""
     return compute_once(compute_once(rows, _result=f"{envelope}.result"), _failure=failure)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from blockmill.entities import ARRIVAL, Entity, Kind
 from blockmill.filesystem import SharedPath
@@ -75,11 +75,11 @@ class PackedRecords(BucketedTable):
     def _keys_complete(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/_keys/complete")
 
-    def _buckets_holding(self, keys: DataFrame) -> set[int]:
+    def _buckets_holding(self, keys: DataFrame, searched: set[int] | None = None) -> set[int]:
         if not self._keys_complete.exists():
             self._keys.overwrite(self.read())
             self._keys_complete.touch()
-        return self._keys._buckets_holding(keys)
+        return self._keys._buckets_holding(keys, searched)
 
     def _save(self, rows: DataFrame, mode: str, only_given_buckets: bool = False) -> None:
         # Keys go first: a listed key without a record only costs a look into its bucket.
@@ -87,16 +87,15 @@ class PackedRecords(BucketedTable):
             self._keys._save(rows, mode, only_given_buckets)
         super()._save(rows, mode, only_given_buckets)
 
-    def _load(self) -> DataFrame:
+    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
         declared, typed = [], []
         for field in self.entity.fields:
             name, is_logs = f"`{field.landed}`", field.kind is Kind.LOG_LIST
             declared.append(f"{name} {'array<variant>' if is_logs else field.sql_type}")
             typed.append(f"{documents.compact_texts(name) if is_logs else name} AS {field.column}")
         schema = f"{', '.join(declared)}, {ARRIVAL} array<bigint>, {self.buckets.column} bigint"
-        reader = self.spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS)
-        rows = reader.option("pathGlobFilter", "part-*").json(self.path)
-        return rows.selectExpr(*typed, ARRIVAL, self.buckets.column)
+        reader = reader.options(mode="FAILFAST", pathGlobFilter="part-*", **_JSON_OPTIONS)
+        return reader.schema(schema).json(folders).selectExpr(*typed, ARRIVAL, self.buckets.column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         landed = {}

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,7 @@ class BucketedTable:
         """The table's rows, or only those of some buckets. A missing table is empty."""
         return self.read_with_bucket(buckets).drop(self.buckets.column)
 
-    def read_from(self, lowest: str) -> DataFrame:
+    def read_from(self, lowest: int | str) -> DataFrame:
         """The rows whose bucketed column is at least a SQL constant, skipping earlier buckets."""
         buckets = self.buckets
         return (
@@ -77,12 +77,13 @@ class BucketedTable:
         )
 
     def read_with_bucket(self, buckets: Collection[int] | None = None) -> DataFrame:
-        if not self._open():
-            return empty_frame(self.spark, f"{self.schema}, {self.buckets.column} bigint")
-        rows = self._load()
-        if buckets is None:
-            return rows
-        return rows.where(f"{self.buckets.column} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        """Like `read`, with the partition column. Files of other buckets aren't even listed."""
+        folders = self.path
+        if buckets is not None:
+            folders += f"/{self.buckets.column}={{{','.join(map(str, sorted(buckets)))}}}"
+        if self._open() and SharedPath(self.spark, folders).matches_any():
+            return self._load(self.spark.read.option("basePath", self.path), folders)
+        return empty_frame(self.spark, f"{self.schema}, {self.buckets.column} bigint")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that rows belong in: at most one number per folder of the table."""
@@ -130,11 +131,12 @@ class BucketedTable:
         if receiving:
             self._swap(receiving | self._buckets_holding(keys), keys, incoming)
 
-    def keep_latest(self, rows: DataFrame, key: str) -> None:
+    def keep_latest(self, rows: DataFrame, key: str, only_nearby: bool = False) -> None:
         """Keep the last arrival of each key among these rows and the stored ones.
 
         The order of calls doesn't matter, and repeating one changes nothing. If all keys are new,
-        the rows are appended and no bucket is rewritten.
+        the rows are appended and no bucket is rewritten. Where keys can't move far, `only_nearby`
+        looks for them in the rows' own and the adjacent buckets instead of the whole table.
         """
         if not self._open():
             self._save(last_per_key(self._conform(rows), [key], ARRIVAL), "append")
@@ -143,13 +145,25 @@ class BucketedTable:
         keys = incoming.select(key)
         if not receiving:
             return
-        if holding := self._buckets_holding(keys):
+        nearby = {bucket + step for bucket in receiving for step in (-1, 0, 1)}
+        if holding := self._buckets_holding(keys, nearby if only_nearby else None):
             rivals = _join_keys(self.read(holding), keys, "left_semi")
             winners = last_per_key(incoming.unionByName(rivals), [key], ARRIVAL)
             self._swap(holding | receiving, keys, winners)
         else:
             self._save(incoming, "append")
 
+    def merge_small_files(self, max_files: int = 16, small_bytes: int = 16 * 2**20) -> set[int]:
+        """Rewrite, as one sorted run, each bucket that appends left with too many small files."""
+        bucket = self.buckets.column
+        if not self._open():
+            return set()
+        small = self.read_with_bucket().where(f"_metadata.file_size < {small_bytes}")
+        files = small.select(bucket, "_metadata.file_name").distinct().groupBy(bucket).count()
+        if crowded := _distinct_values(files.where(f"count > {max_files}"), bucket):
+            self._rewrite(crowded, self.read(crowded))
+        return crowded
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
@@ -158,11 +172,12 @@ class BucketedTable:
         stored, buckets = scratch.store_and_measure(last, self.buckets.collected)
         return stored, set(buckets)
 
-    def _buckets_holding(self, keys: DataFrame) -> set[int]:
+    def _buckets_holding(self, keys: DataFrame, searched: set[int] | None = None) -> set[int]:
         """Reads only the key columns, and only the keys' own buckets where the keys tell them."""
         if not self._open():
             return set()
-        searched = self.buckets_of(keys) if self.buckets.source in keys.columns else None
+        if self.buckets.source in keys.columns:
+            searched = self.buckets_of(keys)
         matches = _join_keys(self.read_with_bucket(searched), keys, "left_semi")
         return _distinct_values(matches, self.buckets.column)
 
@@ -179,6 +194,9 @@ class BucketedTable:
         """
         change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
         filled = scratch.write_and_measure(rows, f"{change}/rows", self.buckets.collected)
+        if not buckets.issuperset(filled):
+            change.remove()
+            raise ValueError(f"{self.path} was written with buckets of another size")
         for bucket in buckets.difference(filled):
             (change / f"emptied/{bucket}").touch()
         ready = OwnFolder(self.spark, f"{change}/ready")
@@ -220,9 +238,8 @@ class BucketedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(bucket).mode(mode).save(self.path)
 
-    def _load(self) -> DataFrame:
-        schema = f"{self.schema}, {self.buckets.column} bigint"
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
+        return reader.schema(f"{self.schema}, {self.buckets.column} bigint").parquet(folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

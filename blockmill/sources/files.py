@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockmill.entities import ARRIVAL, ENTITIES, Entity, Field, Kind
+from blockmill.entities import ARRIVAL, ENTITIES, Entity
 from blockmill.filesystem import SharedPath
-from blockmill.functions import documents
 from blockmill.operators.frames import compute_once, empty_frame, last_per_key, union_all
+from blockmill.sources import record_text
 
 FILE_SCHEMA = "file_path string, write_id bigint, file_text string"
 
@@ -22,13 +22,6 @@ READABLE = "(problem IS NULL OR problem IN ('no_key', 'no_height', 'no_time'))"
 
 _PACKED_PATH = r"^([^/]+)/block_bucket=[^/]+/([^/.]+)[^/]*\z"
 _PACKED_ORDER = rf'"{ARRIVAL}":\[(-?\d+)[-,\d]*]}}\z'
-_TIME_PATTERN = r"^([0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-
-
-def entity_of_path(entities: Sequence[Entity] = ENTITIES) -> str:
-    """The entity of a record file, `<entity>/<name>.json`; null for any other `file_path`."""
-    names = "|".join(entity.name for entity in entities)
-    return rf"nullif(regexp_extract(file_path, r'^({names})/[^/]*\.json\z', 1), '')"
 
 
 def current_files(writes: DataFrame) -> DataFrame:
@@ -84,9 +77,13 @@ def parse_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     applies, or null. `file_text` is only kept where there is a problem.
     """
     kept = [column for column in files.columns if column != "file_text"]
-    placed = files.selectExpr("*", f"{entity_of_path(entities)} AS entity")
-    quick = compute_once(placed, **{f"_quick_{each.name}": _quick_parse(each) for each in entities})
-    typed = compute_once(quick, **{f"_{each.name}": _reading(each) for each in entities})
+    members, readings = {}, {}
+    for each in entities:
+        text = f"IF(entity = '{each.name}', file_text, NULL)"
+        members[f"_{each.name}_members"] = record_text.quick_members(each, text)
+        readings[f"_{each.name}"] = record_text.reading(each, text, f"_{each.name}_members")
+    placed = files.selectExpr("*", f"{_entity_of_path(entities)} AS entity")
+    typed = compute_once(compute_once(placed, **members), **readings)
     by_entity = " ".join(f"WHEN entity = '{each.name}' THEN {_problem(each)}" for each in entities)
     problem = f"""CASE
         WHEN entity IS NULL THEN 'ignored_path'
@@ -119,89 +116,10 @@ def scan_records(files: DataFrame, entity: Entity) -> DataFrame:
     return readable_records(parse_files(files_of(files, [entity]), [entity]), entity)
 
 
-def _quick_parse(entity: Entity) -> str:
-    # Unlike a decimal, a bigint takes nothing but a bare integer. Larger ones get the second parse.
-    types = {Kind.QUANTITY: "bigint", Kind.TIME: "string", Kind.LOG_LIST: "array<variant>"}
-    members = ", ".join(
-        f"`{field.landed}`: {types.get(field.kind, field.sql_type)}" for field in entity.fields
-    )
-    return f"IF(entity = '{entity.name}', {documents.parse_object('file_text', members)}, NULL)"
-
-
-def _reading(entity: Entity) -> str:
-    """A struct of the typed `record` and whether it is `mistyped`; null without a JSON object."""
-    quick = {field: f"_quick_{entity.name}.`{field.landed}`" for field in entity.fields}
-    certain = " AND ".join(
-        f"({value} IS NULL OR {check})"
-        for field, value in quick.items()
-        if (check := _certainty(field.kind, value))
-    )
-    values = ", ".join(f"{_quick_value(f, value)} AS {f.column}" for f, value in quick.items())
-    return f"""CASE
-        WHEN _quick_{entity.name} IS NOT NULL AND {certain}
-            THEN struct(struct({values}) AS record, false AS mistyped)
-        WHEN entity = '{entity.name}' THEN {_exact_reading(entity)}
-    END"""
-
-
-def _certainty(kind: Kind, value: str) -> str | None:
-    """What shows that a quickly parsed value is of its column's type, if the parser doesn't."""
-    match kind:
-        case Kind.TEXT:
-            return documents.is_surely_string(value)
-        case Kind.TEXT_LIST | Kind.TRANSACTION_LIST:
-            return f"forall({value}, item -> {documents.is_surely_string('item')})"
-        case Kind.QUANTITY | Kind.POSITION:
-            return f"{value} >= 0"
-        case Kind.TIME:
-            return f"{_time(value)} IS NOT NULL"
-    return None
-
-
-def _quick_value(field: Field, value: str) -> str:
-    if field.kind is Kind.LOG_LIST:
-        return documents.compact_texts(value)
-    return f"try_cast({value} AS {field.sql_type})"
-
-
-def _exact_reading(entity: Entity) -> str:
-    shape = ", ".join(f"`{field.landed}`: variant" for field in entity.fields)
-    members = documents.member(documents.parse_document("file_text"), sql_type=f"struct<{shape}>")
-    values = ", ".join(
-        f"{_exact_value(field.kind, f'sent.`{field.landed}`')} AS {field.column}"
-        for field in entity.fields
-    )
-    mistyped = " OR ".join(
-        f"record.{field.column} IS NULL AND NOT {documents.is_missing(f'sent.`{field.landed}`')}"
-        for field in entity.fields
-    )
-    judged = f"record -> struct(record AS record, {mistyped} AS mistyped)"
-    reading = f"sent -> transform(array(struct({values})), {judged})[0]"
-    return f"get(transform(array_compact(array({members})), {reading}), 0)"
-
-
-def _exact_value(kind: Kind, value: str) -> str:
-    """A variant as its column's type; null if it is missing or of another type."""
-    match kind:
-        case Kind.TEXT:
-            return documents.as_string(value)
-        case Kind.QUANTITY:
-            return documents.as_unsigned(value)
-        case Kind.POSITION:
-            return f"IF({documents.as_bigint(value)} >= 0, try_cast({value} AS bigint), NULL)"
-        case Kind.FLAG:
-            return documents.as_boolean(value)
-        case Kind.TIME:
-            return _time(f"string({value})")
-        case Kind.TEXT_LIST | Kind.TRANSACTION_LIST:
-            all_text = f"forall({documents.as_list(value)}, item -> {documents.is_string('item')})"
-            return f"IF({all_text}, try_cast({value} AS array<string>), NULL)"
-        case Kind.LOG_LIST:
-            return documents.compact_texts(documents.as_list(value))
-
-
-def _time(text: str) -> str:
-    return f"IF({text} RLIKE r'{_TIME_PATTERN}', try_cast({text} AS timestamp), NULL)"
+def _entity_of_path(entities: Sequence[Entity]) -> str:
+    """The entity of a record file, `<entity>/<name>.json`; null for any other `file_path`."""
+    names = "|".join(entity.name for entity in entities)
+    return rf"nullif(regexp_extract(file_path, r'^({names})/[^/]*\.json\z', 1), '')"
 
 
 def _problem(entity: Entity) -> str:

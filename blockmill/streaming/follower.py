@@ -6,7 +6,6 @@ and receipts. Rolled-back rows move to the warehouse's `removed_` tables.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,9 @@ from blockmill import scratch
 from blockmill.entities import ARRIVAL, BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS, Entity
 from blockmill.functions import quantities
 from blockmill.ingest import records, responses
-from blockmill.ingest.responses import DEFAULT_RULES, DecodeRules
+from blockmill.ingest.responses import ACCEPTED, DEFAULT_RULES, DecodeRules
 from blockmill.operators.frames import lookup, summarise, union_all
 from blockmill.operators.graph import forest_roots
-from blockmill.session import run_together
 from blockmill.sinks.warehouse import Warehouse, stamp
 from blockmill.sources.rpc import ResponseSource
 from blockmill.streaming.runner import StreamSettings, start
@@ -60,45 +58,49 @@ class Follower:
         )
 
     def _apply(self, parsed: DataFrame, batch: str) -> None:
+        self.warehouse.rejects.write(batch, responses.rejects(parsed))
+        lowest = parsed.where(ACCEPTED).selectExpr("min(requested_number)").first()[0]
+        if lowest is None:
+            return
+        # Every record carries its block's hash, so that block's height is its own.
         incoming = {
-            entity: stamp(records.typed_records(parsed, entity, self.rules), batch)
+            entity: stamp(records.typed_records(parsed, entity, self.rules), batch).withColumn(
+                entity.height, F.col("requested_number")
+            )
             for entity in ENTITIES
         }
-        stale = self._stale_blocks(incoming[BLOCKS])
-        jobs = [partial(self._write, entity, rows, stale) for entity, rows in incoming.items()]
-        keep_rejects = partial(self.warehouse.rejects.write, batch, responses.rejects(parsed))
-        run_together(self.warehouse.spark, [*jobs, keep_rejects])
+        stale = self._stale_blocks(incoming[BLOCKS], lowest)
+        self.warehouse.for_each(lambda entity: self._write(entity, incoming[entity], lowest, stale))
         # Stale blocks go last: until then, a replay of this batch finds the same ones again.
         if stale is not None:
             self.warehouse.table(BLOCKS).replace(stale)
 
-    def _write(self, entity: Entity, rows: DataFrame, stale: DataFrame | None) -> None:
+    def _write(self, entity: Entity, rows: DataFrame, lowest: int, stale: DataFrame | None) -> None:
+        """Touches only the table's newest buckets, and merely appends unless a block is stale."""
         table = self.warehouse.table(entity)
+        record = list(dict.fromkeys([entity.key, entity.block_hash]))
         if stale is not None:
-            hashes, stored = stale.toDF(entity.block_hash), table.read()
-            known = stored.unionByName(rows.select(*stored.columns))
-            losing = lookup(known, hashes, hashes.columns, "left_semi")
-            distinct = losing.dropDuplicates([entity.key, entity.block_hash])
-            self.warehouse.set_aside(entity, scratch.store(distinct))
-            rows = lookup(rows, hashes, hashes.columns, "left_anti")
+            places, recent = stale.toDF(entity.height, entity.block_hash), table.read_from(lowest)
+            known = recent.unionByName(rows.select(*recent.columns))
+            losing = lookup(known, places, places.columns, "left_semi")
+            self.warehouse.set_aside(entity, scratch.store(losing.dropDuplicates(record)))
+            rows = lookup(rows, places, places.columns, "left_anti")
             if entity is not BLOCKS:
-                table.replace(hashes)
-        table.keep_latest(rows, entity.key)
+                table.replace(places)
+        unseen = rows.join(table.read_from(lowest), record, "left_anti")
+        table.keep_latest(unseen, entity.key, only_nearby=True)
 
-    def _stale_blocks(self, incoming: DataFrame) -> DataFrame | None:
-        """The `hash` of each stored or incoming block to roll back; None if there is none."""
-        lowest = incoming.selectExpr("min(number)").first()[0]
-        if lowest is None:
-            return None
+    def _stale_blocks(self, incoming: DataFrame, lowest: int) -> DataFrame | None:
+        """`number` and `hash` of each stored or incoming block to roll back, if there is any."""
         header = ["hash", "number", "parent_hash"]
-        stored = self.warehouse.table(BLOCKS).read_from(str(lowest))
+        stored = self.warehouse.table(BLOCKS).read_from(lowest)
         sightings = union_all(
             rows.selectExpr(*header, f"struct({ARRIVAL}, {fresh} AS fresh, hash) AS seen")
             for rows, fresh in ((stored, False), (incoming, True))
         )
         blocks = summarise(sightings, header, seen="max(seen)", fresh="bool_or(seen.fresh)")
         verdicts = summarise(blocks, ["number"], latest="max(seen)", refetched="bool_or(fresh)")
-        judged, first_replaced = scratch.store_and_measure(
+        marked, first_replaced = scratch.store_and_measure(
             lookup(blocks, verdicts, ["number"]).selectExpr(
                 *header, "seen", "IF(refetched AND seen < latest, latest, NULL) AS replaced_by"
             ),
@@ -106,20 +108,20 @@ class Follower:
         )
         if first_replaced is None:
             return None
-        return scratch.store(_with_descendants(judged.where(f"number >= {first_replaced}")))
+        return scratch.store(_with_descendants(marked.where(f"number >= {first_replaced}")))
 
 
-def _with_descendants(judged: DataFrame) -> DataFrame:
+def _with_descendants(marked: DataFrame) -> DataFrame:
     """Replaced blocks, and their descendants that were last seen before the replacement."""
-    links = with_parent(judged, "hash").selectExpr(
+    links = with_parent(marked, "hash").selectExpr(
         "hash AS node", "IF(replaced_by IS NULL, parent.hash, NULL) AS parent"
     )
-    replaced = judged.where("replaced_by IS NOT NULL").selectExpr("hash AS root", "replaced_by")
+    replaced = marked.where("replaced_by IS NOT NULL").selectExpr("hash AS root", "replaced_by")
     return (
         lookup(forest_roots(links), replaced, ["root"], "inner")
-        .join(judged.selectExpr("hash AS node", "seen"), "node")
+        .join(marked.selectExpr("hash AS node", "number", "seen"), "node")
         .where("seen < replaced_by")
-        .selectExpr("node AS hash")
+        .selectExpr("number", "node AS hash")
     )
 
 

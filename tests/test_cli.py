@@ -32,6 +32,8 @@ def test_from_environment_settings_to_a_queried_warehouse(
     assert main(["build", *warehouse, "--mode", "incremental"]) == 1
     assert main(["query", "latest_blocks", *warehouse, "--output", f"{tmp_path}/out"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "number") == [(7,), (8,), (9,)]
+    assert main(["sql", "SELECT upper(hash) FROM raw_transactions", *warehouse]) == 0
+    assert "0XT1" in capsys.readouterr().out
 
 
 def test_a_non_numeric_setting_lands_nothing(recorded, tmp_path, capsys):

@@ -190,7 +190,10 @@ def test_a_replaced_block_takes_its_descendants_with_it(inbox, warehouse):
     def job():
         return Follower(warehouse).follow_responses(inbox.stream("rpc_responses"), inbox.settings)
 
-    inbox.deliver("rpc_responses", [response(1, n, f"0xt{n}") for n in (8, 9, 10, 11, 20)], job)
+    inbox.deliver("rpc_responses", [response(0, n, f"0xt{n}") for n in (8, 9, 10)], job)
+    first_files = set(warehouse.table(RECEIPTS).read().inputFiles())
+    inbox.deliver("rpc_responses", [response(1, n, f"0xt{n}") for n in (10, 11, 20)], job)
+    assert first_files < set(warehouse.table(RECEIPTS).read().inputFiles())
     mismatched = response(2, 10, receipts=[chain.wire_receipt("0xt9", 9)])
     inbox.deliver("rpc_responses", [fork_response(2, 9, "0xnew", "0xb8", "0xt10"), mismatched], job)
     assert rows_of(chain_state(warehouse)) == [

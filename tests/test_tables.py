@@ -1,5 +1,6 @@
 """Bucketed tables, journals and the scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -88,6 +89,22 @@ def test_a_change_that_stops_while_swapping_buckets_is_completed(spark, table, m
     assert content(table) == [(2, "bystander", 1), (4, "b", 2), (5, "a", 3)]
 
 
+def test_small_files_are_merged_where_there_are_many(spark, table):
+    for height in (3, 2, 1, 11):
+        table.keep_latest(versions(spark, (height, str(height), 1)), "key")
+    before = content(table)
+    assert table.merge_small_files(max_files=2) == {0}
+    assert (content(table), len(files_in(table, 0))) == (before, 1)
+
+
+def test_a_change_with_another_bucket_size_is_refused(spark, table):
+    table.overwrite(versions(spark, (1, "a", 1), (31, "b", 1), (32, "c", 1)))
+    coarser = replace(table, buckets=Buckets.by_height("height", 1000))
+    with pytest.raises(ValueError, match="another size"):
+        coarser.replace(frame(spark, "key string", [("b",)]))
+    assert len(content(table)) == 3
+
+
 def test_reading_from_a_height_skips_earlier_buckets(spark, table):
     table.overwrite(versions(spark, (1, "a", 1), (24, "b", 1), (25, "c", 1)))
     assert rows_of(table.read_from("25"), "key") == [("c",)]
