@@ -186,20 +186,21 @@ class _Validator:
 def _with_result(
     rows: DataFrame, body: str, error: str, entity: Entity, rules: DecodeRules
 ) -> DataFrame:
-    """Add the call's `_result` and `_failure`. Only a doubtful body is parsed a second time."""
+    """Add the call's `_result` and `_failure`. Only a doubtful body is parsed more than once."""
     quick = _Validator("string", documents.is_surely_string, "{} IS NULL".format, rules)
     exact = _Validator("variant", documents.is_string, documents.is_missing, rules)
-    envelope = documents.parse_object(body, f"result: {quick.shape(entity)}")
+    shape, document = quick.shape(entity), documents.parse_document(body)
+    result = f"""coalesce(
+        {documents.parse_object(body, f"result: {shape}")}.result,
+        {documents.member(document, ".result", shape)})"""
     typed = documents.member("_document", ".result", exact.shape(entity))
     passes = let("typed", typed, exact.well_formed(entity, "typed"))
-    verdict = f"""coalesce(
-        {_envelope_failure(body, error)},
-        IF(_result IS NOT NULL AND {passes}, NULL, 'bad_record'))"""
+    verdict = f"coalesce({_envelope_failure(body, error)}, IF({passes}, NULL, 'bad_record'))"
     failure = f"""IF(
         {error} IS NULL AND {quick.well_formed(entity, "_result")},
         NULL,
-        {let("_document", documents.parse_document(body), verdict)})"""
-    return compute_once(compute_once(rows, _result=f"{envelope}.result"), _failure=failure)
+        {let("_document", document, verdict)})"""
+    return compute_once(compute_once(rows, _result=result), _failure=failure)
 
 
 def _envelope_failure(body: str, error: str) -> str:

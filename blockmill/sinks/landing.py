@@ -60,32 +60,23 @@ def record_documents(rows: DataFrame, entity: Entity, *more: str) -> DataFrame:
 class PackedRecords(BucketedTable):
     """One entity's records as line-per-record JSON files, in a folder per range of heights.
 
-    A hash can turn up again at any height, and looking for it would parse every file. So the first
-    merge into existing records lists their keys in Parquet, and each later write extends the list.
+    A hash can turn up again at any height, and looking for it would parse every file. So merges
+    keep a list of the keys in Parquet, and parse a bucket again only after its files have changed.
     """
 
     entity: Entity
 
-    @property
-    def _keys(self) -> BucketedTable:
-        schema = f"{self.entity.key} string, {self.entity.height} bigint"
-        return BucketedTable(self.spark, f"{self.path}/_keys/list", schema, self.buckets)
-
-    @property
-    def _keys_complete(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_keys/complete")
-
-    def _buckets_holding(self, keys: DataFrame, searched: set[int] | None = None) -> set[int]:
-        if not self._keys_complete.exists():
-            self._keys.overwrite(self.read())
-            self._keys_complete.touch()
-        return self._keys._buckets_holding(keys, searched)
-
-    def _save(self, rows: DataFrame, mode: str, only_given_buckets: bool = False) -> None:
-        # Keys go first: a listed key without a record only costs a look into its bucket.
-        if self._keys_complete.exists():
-            self._keys._save(rows, mode, only_given_buckets)
-        super()._save(rows, mode, only_given_buckets)
+    def _read_keys(self, buckets: Collection[int] | None) -> DataFrame:
+        key, height = self.entity.key, self.entity.height
+        schema = f"{key} string, {height} bigint, {ARRIVAL} array<bigint>, file string"
+        keys = BucketedTable(self.spark, f"{self.path}/_keys/list", schema, self.buckets)
+        # Both sets have one name per file, like the listing that Spark makes for any scan.
+        listed = {file for (file,) in keys.read(buckets).select("file").distinct().collect()}
+        present = {path.rpartition("=")[2] for path in self.read(buckets).inputFiles()}
+        if changed := {int(file.partition("/")[0]) for file in listed ^ present}:
+            file = "substring_index(input_file_name(), '=', -1) AS file"
+            keys.overwrite_buckets(changed, self.read(changed).selectExpr("*", file))
+        return keys.read_with_bucket(buckets)
 
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
         declared, typed = [], []

@@ -16,7 +16,10 @@ from blockmill.filesystem import OwnFolder, SharedPath
 from blockmill.functions import times
 from blockmill.operators.frames import empty_frame, last_per_key, lookup
 
-HEIGHTS_PER_BUCKET = 1_000_000
+HEIGHTS_PER_BUCKET = 100_000
+
+# Beyond this many buckets, listing the whole table is quicker than looking up their folders.
+_MAX_NAMED_FOLDERS = 500
 
 
 @dataclass(frozen=True)
@@ -76,14 +79,19 @@ class BucketedTable:
             .drop(buckets.column)
         )
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match one of the distinct, stored `keys`."""
+        return _join_keys(self.read(self._buckets_holding(keys)), keys, "left_semi")
+
     def read_with_bucket(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """Like `read`, with the partition column. Files of other buckets aren't even listed."""
-        folders = self.path
-        if buckets is not None:
-            folders += f"/{self.buckets.column}={{{','.join(map(str, sorted(buckets)))}}}"
-        if self._open() and SharedPath(self.spark, folders).matches_any():
-            return self._load(self.spark.read.option("basePath", self.path), folders)
-        return empty_frame(self.spark, f"{self.schema}, {self.buckets.column} bigint")
+        """Like `read`, with the partition column."""
+        bucket, wanted = self.buckets.column, ",".join(map(str, buckets or ()))
+        by_name = buckets is not None and len(buckets) <= _MAX_NAMED_FOLDERS
+        folders = f"{self.path}/{bucket}={{{wanted}}}" if by_name else self.path
+        if not (self._open() and SharedPath(self.spark, folders).matches_any()):
+            return empty_frame(self.spark, f"{self.schema}, {bucket} bigint")
+        rows = self._load(self.spark.read.option("basePath", self.path), folders)
+        return rows if buckets is None else rows.where(f"{bucket} IN ({wanted})")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that rows belong in: at most one number per folder of the table."""
@@ -97,6 +105,26 @@ class BucketedTable:
         """Replace the whole table."""
         self._save(rows, "overwrite")
 
+    def overwrite_buckets(self, buckets: set[int], rows: DataFrame) -> None:
+        """Make `rows`, which may be derived from the table itself, the content of `buckets`.
+
+        Spark swaps bucket folders one by one, so a stop in between could lose one. The new content
+        is therefore staged beside the table and marked ready first, and can be published again.
+        """
+        change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
+        filled = scratch.write_and_measure(
+            self._conform(rows), f"{change}/rows", self.buckets.collected
+        )
+        if not buckets.issuperset(filled):
+            change.remove()
+            raise ValueError(f"{self.path} was written with buckets of another size")
+        for bucket in buckets.difference(filled):
+            (change / f"emptied/{bucket}").touch()
+        ready = OwnFolder(self.spark, f"{change}/ready")
+        self._publish(change)
+        ready.remove()
+        change.remove()
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
         """Add one row for each key that isn't in its bucket yet, and return the rows' buckets.
 
@@ -134,24 +162,30 @@ class BucketedTable:
     def keep_latest(self, rows: DataFrame, key: str, only_nearby: bool = False) -> None:
         """Keep the last arrival of each key among these rows and the stored ones.
 
-        The order of calls doesn't matter, and repeating one changes nothing. If all keys are new,
-        the rows are appended and no bucket is rewritten. Where keys can't move far, `only_nearby`
-        looks for them in the rows' own and the adjacent buckets instead of the whole table.
+        The order of calls doesn't matter, and repeating one changes nothing. Unless a stored row is
+        outdated, the new rows are appended and no bucket is rewritten. Where keys can't move far,
+        `only_nearby` looks for them in the rows' own and the adjacent buckets, not in all.
         """
         if not self._open():
             self._save(last_per_key(self._conform(rows), [key], ARRIVAL), "append")
             return
         incoming, receiving = self._store_last_arrivals(rows, key)
-        keys = incoming.select(key)
         if not receiving:
             return
         nearby = {bucket + step for bucket in receiving for step in (-1, 0, 1)}
-        if holding := self._buckets_holding(keys, nearby if only_nearby else None):
-            rivals = _join_keys(self.read(holding), keys, "left_semi")
-            winners = last_per_key(incoming.unionByName(rivals), [key], ARRIVAL)
-            self._swap(holding | receiving, keys, winners)
+        stored = self._read_keys(nearby if only_nearby or key == self.buckets.source else None)
+        offers = incoming.selectExpr(key, f"{ARRIVAL} AS offered")
+        contests, outdated = scratch.store_and_measure(
+            lookup(stored, offers, [key], "inner").selectExpr(
+                key, self.buckets.column, f"({ARRIVAL} >= offered) IS TRUE AS stands"
+            ),
+            f"collect_set(IF(stands, NULL, {self.buckets.column}))",
+        )
+        winners = incoming.join(contests.where("stands").select(key).distinct(), key, "left_anti")
+        if outdated:
+            self._swap(receiving.union(outdated), winners.select(key), winners)
         else:
-            self._save(incoming, "append")
+            self._save(winners, "append")
 
     def merge_small_files(self, max_files: int = 16, small_bytes: int = 16 * 2**20) -> set[int]:
         """Rewrite, as one sorted run, each bucket that appends left with too many small files."""
@@ -161,7 +195,7 @@ class BucketedTable:
         small = self.read_with_bucket().where(f"_metadata.file_size < {small_bytes}")
         files = small.select(bucket, "_metadata.file_name").distinct().groupBy(bucket).count()
         if crowded := _distinct_values(files.where(f"count > {max_files}"), bucket):
-            self._rewrite(crowded, self.read(crowded))
+            self.overwrite_buckets(crowded, self.read(crowded))
         return crowded
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -172,37 +206,22 @@ class BucketedTable:
         stored, buckets = scratch.store_and_measure(last, self.buckets.collected)
         return stored, set(buckets)
 
-    def _buckets_holding(self, keys: DataFrame, searched: set[int] | None = None) -> set[int]:
+    def _read_keys(self, buckets: Collection[int] | None) -> DataFrame:
+        """At least the keys, arrivals and buckets of the rows. Parquet prunes the rest."""
+        return self.read_with_bucket(buckets)
+
+    def _buckets_holding(self, keys: DataFrame) -> set[int]:
         """Reads only the key columns, and only the keys' own buckets where the keys tell them."""
         if not self._open():
             return set()
-        if self.buckets.source in keys.columns:
-            searched = self.buckets_of(keys)
+        searched = self.buckets_of(keys) if self.buckets.source in keys.columns else None
         matches = _join_keys(self.read_with_bucket(searched), keys, "left_semi")
         return _distinct_values(matches, self.buckets.column)
 
     def _swap(self, buckets: set[int], keys: DataFrame, rows: DataFrame) -> None:
         if buckets:
             kept = _join_keys(self.read(buckets), keys, "left_anti")
-            self._rewrite(buckets, kept.unionByName(self._conform(rows)))
-
-    def _rewrite(self, buckets: set[int], rows: DataFrame) -> None:
-        """Make `rows` the content of `buckets`.
-
-        Spark swaps bucket folders one by one, so a stop in between could lose one. The new content
-        is therefore staged beside the table and marked ready first, and can be published again.
-        """
-        change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
-        filled = scratch.write_and_measure(rows, f"{change}/rows", self.buckets.collected)
-        if not buckets.issuperset(filled):
-            change.remove()
-            raise ValueError(f"{self.path} was written with buckets of another size")
-        for bucket in buckets.difference(filled):
-            (change / f"emptied/{bucket}").touch()
-        ready = OwnFolder(self.spark, f"{change}/ready")
-        self._publish(change)
-        ready.remove()
-        change.remove()
+            self.overwrite_buckets(buckets, kept.unionByName(self._conform(rows)))
 
     def _publish(self, change: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{change}/rows")

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockmill import scratch
 from blockmill.analytics.columns import RECIPIENT, SENDER
-from blockmill.functions import amounts
-from blockmill.operators.frames import lookup, summarise, union_all
+from blockmill.functions import amounts, times
+from blockmill.operators.frames import summarise
 from blockmill.operators.ordered import with_island_start
 from blockmill.sinks.table import BucketedTable, Buckets
 from blockmill.streaming.runner import StreamSettings, start
@@ -36,7 +36,7 @@ class BurstTracker:
     """Keeps a table of `bursts`, and beside it a slim history from which they can be recomputed.
 
     Session windows can't be reopened once a watermark has passed, so the state lives in tables. A
-    batch recomputes only its own senders, and only over the time that its rows can reach.
+    batch recomputes only the bursts that lie close to its own rows.
     """
 
     spark: SparkSession
@@ -61,31 +61,40 @@ class BurstTracker:
         return BucketedTable(self.spark, f"{self.folder}/history", schema, buckets)
 
     def start(self, transactions: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        sent = transactions.selectExpr("hash", SENDER, RECIPIENT, "datetime", "value")
+        timed = transactions.where("datetime IS NOT NULL")
+        sent = timed.selectExpr("hash", SENDER, RECIPIENT, "datetime", "value")
         return start(sent, lambda rows, _: self._update(rows), settings)
 
     def _update(self, sent: DataFrame) -> None:
-        self._history.append_new(sent, ["hash"])
-        arrived, earliest = scratch.store_and_measure(
-            summarise(sent, ["sender"], since="min(datetime)", until="max(datetime)"),
-            "min(unix_micros(since))",
-        )
+        earliest = sent.selectExpr("min(unix_seconds(datetime))").first()[0]
         if earliest is None:
             return
-        pause = f"INTERVAL {self.max_pause_seconds} SECONDS"
-        recent = self.bursts.read_from(f"timestamp_micros({earliest}) - {pause}")
-        touched, earliest_start = scratch.store_and_measure(
-            lookup(recent, arrived, ["sender"], "inner")
-            .where(f"burst_end >= since - {pause} AND burst_start <= until + {pause}")
-            .select("sender", "burst_start", "burst_end"),
-            f"least(min(unix_micros(burst_start)), {earliest})",
-        )
-        spans = union_all([arrived, touched.toDF("sender", "since", "until")])
-        reach = summarise(spans, ["sender"], since="min(since)", until="max(until)")
-        history = self._history.read_from(f"timestamp_micros({earliest_start})")
-        affected = (
-            lookup(history, reach, ["sender"], "inner")
-            .where("datetime BETWEEN since AND until")
-            .select(*sent.columns)
+        self._history.append_new(sent, ["hash"])
+        touched, buckets = self._bursts_near(sent, earliest)
+        members = (
+            _by_hour(self._history.read(buckets), "datetime", "datetime")
+            .join(_by_hour(touched, "burst_start", "burst_end"), ["sender", "hour"])
+            .where("datetime BETWEEN burst_start AND burst_end")
         )
+        affected = sent.unionByName(members.select(*sent.columns)).distinct()
         self.bursts.replace(touched, scratch.store(find_bursts(affected, self.max_pause_seconds)))
+
+    def _bursts_near(self, sent: DataFrame, earliest: int) -> tuple[DataFrame, set[int]]:
+        """The stored bursts that new rows may extend, and the buckets that hold their history."""
+        pause = f"INTERVAL {self.max_pause_seconds} SECONDS"
+        reached = _by_hour(sent, f"datetime - {pause}", f"datetime + {pause}")
+        hours = reached.select("sender", "hour").distinct()
+        recent = self.bursts.read_from(f"timestamp_seconds({earliest}) - {pause}")
+        near = _by_hour(recent, "burst_start", "burst_end").join(hours, hours.columns, "left_semi")
+        first, last = map(self._history.buckets.template.format, ("burst_start", "burst_end"))
+        touched, buckets = scratch.store_and_measure(
+            near.select("sender", "burst_start", "burst_end").distinct(),
+            f"flatten(collect_set(sequence({first}, {last})))",
+        )
+        return touched, set(buckets)
+
+
+def _by_hour(rows: DataFrame, since: str, until: str) -> DataFrame:
+    """A row for each `hour` of a span. Joining on it pairs a row only with bursts close to it."""
+    first, last = (times.period_number(time, times.SECONDS_PER_HOUR) for time in (since, until))
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS hour")

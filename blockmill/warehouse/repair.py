@@ -20,8 +20,7 @@ def remove_repeats(warehouse: Warehouse) -> DataFrame:
     def repair(entity: Entity) -> DataFrame:
         table = warehouse.table(entity)
         repeated = scratch.store(_repeated_keys(table.read(), entity))
-        copies = lookup(table.read(), repeated.select(entity.key), [entity.key], "left_semi")
-        table.upsert(copies, entity.key)
+        table.upsert(table.read_matching(repeated.select(entity.key)), entity.key)
         if not _repeated_keys(table.read(), entity).isEmpty():
             raise RuntimeError(f"{table.path} still repeats keys; is another job writing to it?")
         return repeated.selectExpr(
@@ -48,25 +47,24 @@ def restore_block_times(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
     def repair(entity: Entity) -> DataFrame:
         table = warehouse.table(entity)
         record = [entity.key, "block_hash"]
-        claims = table.read().selectExpr(
-            *record, "block_number AS old_number", "datetime AS old_datetime"
+        claim = [*record, "block_number", "datetime"]
+        wrong, buckets = scratch.store_and_measure(
+            lookup(table.read().select(*claim), truth, ["block_hash"], "inner")
+            .where("NOT (block_number <=> true_number AND datetime <=> true_time)")
+            .distinct(),
+            table.buckets.collected,
         )
-        wrong = scratch.store(
-            lookup(claims, truth, ["block_hash"], "inner")
-            .where("NOT (old_number <=> true_number AND old_datetime <=> true_time)")
-            .dropDuplicates(record)
-        )
-        corrected = lookup(table.read(), wrong, record, "inner").withColumns(
-            {"block_number": F.col("true_number"), "datetime": F.col("true_time")}
-        )
-        table.replace(wrong.select(*record), scratch.store(corrected))
-        read_back = lookup(table.read(), wrong, record, "inner")
+        rows = lookup(table.read(buckets), wrong, claim, "inner", match_nulls=True)
+        corrections = {"block_number": F.col("true_number"), "datetime": F.col("true_time")}
+        table.replace(wrong.select(*claim), scratch.store(rows.withColumns(corrections)))
+        before = summarise(wrong, record, old="min(struct(block_number, datetime))")
+        read_back = lookup(table.read(), before, record, "inner", match_nulls=True)
         return read_back.selectExpr(
             f"'{entity.name}' AS entity",
             f"{entity.key} AS record_key",
-            "old_number",
+            "old.block_number AS old_number",
             "block_number AS new_number",
-            "old_datetime",
+            "old.datetime AS old_datetime",
             "datetime AS new_datetime",
         ).distinct()
 

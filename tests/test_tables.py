@@ -70,6 +70,9 @@ def test_keep_latest_ignores_late_older_rows_and_appends_new_keys(spark, table):
     first_files = files_in(table, 0)
     table.keep_latest(versions(spark, (2, "b", 1)), "key")
     assert set(first_files) < set(files_in(table, 0))
+    settled_files = files_in(table, 0)
+    table.keep_latest(versions(spark, (3, "a", 4), (2, "b", 1)), "key")
+    assert files_in(table, 0) == settled_files
     table.keep_latest(versions(spark, (31, "a", 4), (32, "b", 2)), "key")
     assert content(table) == [(1, "a", 5), (32, "b", 2)]
 
