@@ -6,6 +6,7 @@ from blockmill import scratch
 from blockmill.analytics.columns import GENESIS_ADDRESS
 from blockmill.operators import graph
 from blockmill.operators.frames import distinct_by, lookup, summarise
+from blockmill.operators.pagerank import pagerank
 
 
 def successful_payments(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def importance(payments: DataFrame, iterations: int = 20, damping: float = 0.85)
     """Each address's PageRank, weighted by the number of payments, and its number of payers."""
     edges = _edges(payments)
     payers = summarise(edges.withColumnRenamed("target", "node"), ["node"], payers="count(*)")
-    ranked = graph.pagerank(edges, iterations, damping).join(payers, "node", "left")
+    ranked = pagerank(edges, iterations, damping).join(payers, "node", "left")
     return ranked.selectExpr("node AS address", "score", "coalesce(payers, 0) AS payers")
 
 

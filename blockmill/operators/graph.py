@@ -5,10 +5,9 @@ more than their edges, and each iteration is stored, so a lost executor repeats
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blockmill import scratch
-from blockmill.operators.frames import lookup, shuffle_partitions, summarise, union_all
+from blockmill.operators.frames import lookup, summarise, union_all
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -43,18 +42,27 @@ def _jump(nodes: DataFrame, jumps: DataFrame) -> DataFrame:
 def subtree_maxima(nodes: DataFrame) -> DataFrame:
     """For a forest of `node`, `parent` and `value`: each node's greatest value at or below it.
 
-    Each iteration passes the values up along a pointer and then doubles the pointer's reach.
+    Leaves hand their value to their parent and drop out. Among the other nodes, each iteration
+    passes the values up along a pointer and then doubles the pointer's reach.
     """
-    state = nodes.select("node", "parent", "value")
-    while True:
-        state, pointing = scratch.store_and_measure(state, "count(parent)")
-        if not pointing:
-            return state.drop("parent")
+    own_and_handed = nodes.selectExpr(
+        "stack(2, node, parent, parent, NULL) AS (node, parent)", "value"
+    ).where("node IS NOT NULL")
+    folded, pointing = scratch.store_and_measure(
+        summarise(
+            own_and_handed, ["node"], parent="max(parent)", value="max(value)", leaf="count(*) = 1"
+        ),
+        "count_if(NOT leaf AND parent IS NOT NULL)",
+    )
+    state = folded.where("NOT leaf")
+    while pointing:
         linked = state.where("parent IS NOT NULL")
         doubled = lookup(state, linked.selectExpr("node AS parent", "parent AS next"), ["parent"])
-        passed_up = linked.selectExpr("parent AS node", "value")
-        both = union_all([doubled.drop("parent"), passed_up])
-        state = summarise(both, ["node"], parent="max(next)", value="max(value)")
+        both = union_all([doubled, linked.selectExpr("parent AS node", "value")])
+        state, pointing = scratch.store_and_measure(
+            summarise(both, ["node"], parent="max(next)", value="max(value)"), "count(parent)"
+        )
+    return union_all([state, folded.where("leaf")]).select("node", "value")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -133,48 +141,3 @@ def _shortest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
         )
         best, improved = scratch.store_and_measure(chosen, "count_if(improved)")
     return best
-
-
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float, edges_per_shard: int = 100_000
-) -> DataFrame:
-    """The `score` of every `node` of a graph whose distinct, stored edges have a `weight`.
-
-    Nodes without outgoing edges pass their score evenly to all nodes. The edges are partitioned
-    once, with those of a hub salted into shards, so that an iteration only moves scores.
-    """
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    degrees = summarise(ends, ["node"], outgoing="sum(weight)", degree="count(weight)")
-    nodes, (size, edge_count) = scratch.store_and_measure(degrees, "array(count(*), sum(degree))")
-    if not size:
-        return nodes.selectExpr("node", "0D AS score")
-    shard, shards = ["source", "shard"], f"(1 + degree div {edges_per_shard})"
-    sharded = (
-        lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
-        .selectExpr("source", f"pmod(xxhash64(target), {shards}) AS shard", "target", "weight")
-        .repartition(min(shuffle_partitions(edges), 1 + edge_count // edges_per_shard), *shard)
-        .sortWithinPartitions(*shard)
-        .persist()
-    )
-    scores = nodes.selectExpr("*", f"1D / {size} AS score")
-    try:
-        for _ in range(iterations):
-            rates = scores.where("degree > 0").selectExpr(
-                "node AS source",
-                f"explode(sequence(0, {shards} - 1)) AS shard",
-                "score / outgoing AS rate",
-            )
-            passed = sharded.join(rates, shard).selectExpr("target AS node", "rate", "weight")
-            totals = summarise(
-                union_all([nodes, passed]),
-                ["node"],
-                outgoing="max(outgoing)",
-                degree="max(degree)",
-                score=f"{damping}D * coalesce(sum(rate * weight), 0)",
-            )
-            received, mass = scratch.store_and_measure(totals, "sum(score)")
-            # Scores add up to 1, so whatever didn't travel along an edge is shared evenly.
-            scores = received.withColumn("score", F.expr(f"score + {(1 - mass) / size}D"))
-    finally:
-        sharded.unpersist()
-    return scores.select("node", "score")

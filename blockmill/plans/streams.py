@@ -7,9 +7,10 @@ from blockmill.entities import ARRIVAL
 from blockmill.operators.frames import union_all
 from blockmill.sinks.warehouse import Warehouse
 from blockmill.sources.dataset import Dataset
-from blockmill.streaming import activity, loading
+from blockmill.streaming import loading, outcomes
 from blockmill.streaming.bursts import BurstTracker
 from blockmill.streaming.follower import Follower, chain_state
+from blockmill.streaming.hours import HourlyTotals
 from blockmill.streaming.reorgs import ReorgMonitor
 from blockmill.streaming.replay import ReplayedDataset, replay_in_order
 from blockmill.streaming.runner import StreamSettings
@@ -44,17 +45,17 @@ def follow_chain_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly transaction totals, kept up to date from a stream with repeated and late rows."""
-    table = activity.hourly_table(spark, scratch.new_path(spark, "hours"))
+    totals = HourlyTotals(spark, scratch.new_path(spark, "hours"))
     transactions = ReplayedDataset(spark, data_dir).transactions
-    activity.track_hours(transactions, table, _settings(spark)).awaitTermination()
-    return table.read()
+    totals.start(transactions, _settings(spark)).awaitTermination()
+    return totals.hours.read()
 
 
 def stream_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed transactions matched with streamed receipts, flagging those that never get one."""
-    table = activity.outcome_table(spark, scratch.new_path(spark, "outcomes"))
+    table = outcomes.outcome_table(spark, scratch.new_path(spark, "outcomes"))
     data = ReplayedDataset(spark, data_dir)
-    query = activity.match_receipts(data.transactions, data.receipts, table, _settings(spark))
+    query = outcomes.match_receipts(data.transactions, data.receipts, table, _settings(spark))
     query.awaitTermination()
     return table.read()
 

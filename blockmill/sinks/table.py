@@ -119,20 +119,23 @@ class BucketedTable:
             change.remove()
             raise ValueError(f"{self.path} was written with buckets of another size")
         for bucket in buckets.difference(filled):
-            (change / f"emptied/{bucket}").touch()
+            if SharedPath(self.spark, self._folder(bucket)).exists():
+                (change / f"emptied/{bucket}").touch()
         ready = OwnFolder(self.spark, f"{change}/ready")
         self._publish(change)
         ready.remove()
         change.remove()
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
+    def append_new(self, rows: DataFrame, keys: list[str]) -> set[int]:
         """Add one row for each key that isn't in its bucket yet, and return the rows' buckets.
 
         Rows with equal keys must be copies.
         """
         buckets = self.buckets_of(rows)
-        new = rows.dropDuplicates(list(keys)).join(self.read(buckets), list(keys), "left_anti")
-        self._save(new, "append")
+        distinct = rows.dropDuplicates(keys)
+        # The buckets dwarf a batch, so they are narrowed to its keys instead of being shuffled.
+        known = _join_keys(self.read(buckets), distinct.select(keys), "left_semi")
+        self._save(distinct.join(known, keys, "left_anti"), "append")
         return buckets
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
@@ -143,12 +146,18 @@ class BucketedTable:
         """
         holding = self._buckets_holding(keys)
         if rows is None:
-            self._swap(holding, keys, empty_frame(self.spark, self.schema))
+            self.replace_within(holding, keys, empty_frame(self.spark, self.schema))
         elif holding:
-            self._swap(holding | self.buckets_of(rows), keys, rows)
+            self.replace_within(holding | self.buckets_of(rows), keys, rows)
         else:
             self._save(rows, "append")
 
+    def replace_within(self, buckets: set[int], keys: DataFrame, rows: DataFrame) -> None:
+        """Like `replace`, in one step, where the matches and `rows` all lie in `buckets`."""
+        if buckets:
+            kept = _join_keys(self.read(buckets), keys, "left_anti")
+            self.overwrite_buckets(buckets, kept.unionByName(self._conform(rows)))
+
     def upsert(self, rows: DataFrame, key: str) -> None:
         """The last arrival of each key replaces all stored rows of that key, or is added.
 
@@ -157,7 +166,7 @@ class BucketedTable:
         incoming, receiving = self._store_last_arrivals(rows, key)
         keys = incoming.select(key)
         if receiving:
-            self._swap(receiving | self._buckets_holding(keys), keys, incoming)
+            self.replace_within(receiving | self._buckets_holding(keys), keys, incoming)
 
     def keep_latest(self, rows: DataFrame, key: str, only_nearby: bool = False) -> None:
         """Keep the last arrival of each key among these rows and the stored ones.
@@ -183,7 +192,7 @@ class BucketedTable:
         )
         winners = incoming.join(contests.where("stands").select(key).distinct(), key, "left_anti")
         if outdated:
-            self._swap(receiving.union(outdated), winners.select(key), winners)
+            self.replace_within(receiving.union(outdated), winners.select(key), winners)
         else:
             self._save(winners, "append")
 
@@ -218,17 +227,14 @@ class BucketedTable:
         matches = _join_keys(self.read_with_bucket(searched), keys, "left_semi")
         return _distinct_values(matches, self.buckets.column)
 
-    def _swap(self, buckets: set[int], keys: DataFrame, rows: DataFrame) -> None:
-        if buckets:
-            kept = _join_keys(self.read(buckets), keys, "left_anti")
-            self.overwrite_buckets(buckets, kept.unionByName(self._conform(rows)))
-
     def _publish(self, change: SharedPath) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{change}/rows")
         self._save(rows, "overwrite", only_given_buckets=True)
         for bucket in (change / "emptied").names():
-            folder = f"{self.path}/{self.buckets.column}={int(bucket)}"
-            self._writer(rows.limit(0)).mode("overwrite").save(folder)
+            self._writer(rows.limit(0)).mode("overwrite").save(self._folder(int(bucket)))
+
+    def _folder(self, bucket: int) -> str:
+        return f"{self.path}/{self.buckets.column}={bucket}"
 
     def _open(self) -> bool:
         """Complete any interrupted change, and tell whether the table exists."""

@@ -13,7 +13,7 @@ from blockmill.operators.ordered import with_island_start
 from blockmill.sinks.table import BucketedTable, Buckets
 from blockmill.streaming.runner import StreamSettings, start
 
-_DAYS_PER_BUCKET = 30
+_DAYS_PER_BUCKET = 7
 
 
 def find_bursts(sent: DataFrame, max_pause_seconds: int) -> DataFrame:

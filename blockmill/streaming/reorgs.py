@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blockmill import scratch
 from blockmill.ingest.responses import ACCEPTED, RESPONSE_KEY, parse_responses
 from blockmill.operators.frames import lookup
 from blockmill.operators.ordered import with_previous
@@ -64,4 +63,4 @@ class ReorgMonitor:
         buckets = self._sightings.append_new(sightings, RESPONSE_KEY)
         heights = sightings.select("requested_number").distinct()
         history = lookup(self._sightings.read(buckets), heights, heights.columns, "left_semi")
-        self.alerts.replace(heights, scratch.store(find_changes(history)))
+        self.alerts.replace_within(buckets, heights, find_changes(history))

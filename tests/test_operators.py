@@ -16,6 +16,7 @@ from blockmill.operators.ordered import (
     with_island_start,
     with_previous,
 )
+from blockmill.operators.pagerank import pagerank
 from blockmill.operators.similarity import similar_sets
 from tests.support.chain import frame
 from tests.support.comparing import rows_of
@@ -195,10 +196,15 @@ def test_pagerank(spark, edges):
             passed[target] += scores[source] * weight / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * passed[node] for node in nodes}
     links = frame(spark, "source int, target int, weight bigint", weighted)
-    ranked = graph.pagerank(links, iterations=7, damping=0.85, edges_per_shard=4)
+    ranked = pagerank(links, iterations=7, damping=0.85, links_per_shard=4)
     assert dict(rows_of(ranked, "node", "score")) == pytest.approx(scores, rel=1e-9)
 
 
+def test_pagerank_of_a_ring_is_even(spark):
+    ring = frame(spark, "source int, target int, weight bigint", [(1, 2, 1), (2, 1, 5)])
+    assert dict(pagerank(ring, 2, 0.85).collect()) == pytest.approx({1: 0.5, 2: 0.5})
+
+
 def test_similar_sets_finds_exactly_the_similar_pairs(spark):
     chance = random.Random(5)
     sets = {

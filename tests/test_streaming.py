@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS
 from blockmill.sources.chain_head import HeadReader, head_runs
 from blockmill.sources.node import Node
-from blockmill.streaming import activity, loading
+from blockmill.streaming import loading, outcomes
 from blockmill.streaming.bursts import BurstTracker
 from blockmill.streaming.follower import Follower, chain_state
+from blockmill.streaming.hours import HourlyTotals
 from blockmill.streaming.reorgs import ReorgMonitor
 from blockmill.streaming.replay import ReplayedDataset, replay_in_order
 from blockmill.streaming.runner import StreamSettings, start
@@ -118,10 +119,11 @@ def test_a_bad_write_erases_nothing_and_is_quarantined(inbox, warehouse):
 
 
 def test_hours_count_late_rows_and_repeats_once(spark, inbox, tmp_path):
-    table = activity.hourly_table(spark, str(tmp_path / "hours"))
+    totals = HourlyTotals(spark, str(tmp_path / "totals"))
+    table = totals.hours
 
     def job():
-        return activity.track_hours(inbox.stream("raw_transactions"), table, inbox.settings)
+        return totals.start(inbox.stream("raw_transactions"), inbox.settings)
 
     first = transaction("0xt1", from_address="0xA", datetime=at(0))
     inbox.deliver("raw_transactions", [first, transaction("0xt2", datetime=at(3600 * 10**4))], job)
@@ -135,11 +137,11 @@ def test_hours_count_late_rows_and_repeats_once(spark, inbox, tmp_path):
 
 
 def test_either_side_of_a_match_may_come_first(spark, inbox, tmp_path):
-    table = activity.outcome_table(spark, str(tmp_path / "outcomes"))
+    table = outcomes.outcome_table(spark, str(tmp_path / "outcomes"))
 
     def job():
         streams = inbox.stream("raw_transactions"), inbox.stream("raw_receipts")
-        return activity.match_receipts(*streams, table, inbox.settings)
+        return outcomes.match_receipts(*streams, table, inbox.settings)
 
     inbox.deliver("raw_receipts", [receipt("0xt1"), receipt("0xalone")], job)
     inbox.deliver("raw_transactions", [transaction("0xt1"), transaction("0xt2")], job)
