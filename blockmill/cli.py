@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from blockmill.entities import BLOCKS
+from blockmill.filesystem import SharedPath
 from blockmill.ingest import indexer
-from blockmill.ingest.backfill import Backfill, Portion, fixed_portions
+from blockmill.ingest.backfill import backfill_range
 from blockmill.ingest.responses import DecodeRules
 from blockmill.plans import catalog
 from blockmill.session import build_session
@@ -56,24 +57,17 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Index a long range in portions. Repeat the command to continue after a stop."""
-    source = _source(spark, args)
-    run_id = indexer.new_run_id() if args.run_id is None else args.run_id
-    _, start, count = runs.single_run(spark, run_id, args.start, args.count).first()
-
-    def fetch(portion: Portion) -> DataFrame:
-        heights = portion.last - portion.first + 1
-        return source.responses(runs.single_run(spark, run_id, portion.first, heights))
-
-    portions = fixed_portions(start, count, args.portion_size)
-    folder = f"{args.landing}/backfills/{start}+{count}"
-    backfill = Backfill(fetch, portions, _landing(spark, args), folder, _rules(args))
+    source, landing = _source(spark, args), _landing(spark, args)
+    backfill = backfill_range(
+        source, landing, args.start, args.count, args.portion_size, args.run_id, _rules(args)
+    )
     backfill.run()
     backfill.progress().groupBy("state").count().show()
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load the landing folder into the three tables."""
-    landed = files.read_folder(spark, args.landing, args.line_per_record)
+    landed = _landed_files(spark, args)
     modes = {"rebuild": load.rebuild, "upsert": load.upsert, "incremental": load.load_incrementally}
     modes[args.mode](landed, Warehouse(spark, args.warehouse), args.invocation_id)
 
@@ -135,7 +129,7 @@ def _tidy(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Pack a landing folder's files into large ones in another folder."""
     target = Landing(spark, args.target)
-    export.compact(files.read_folder(spark, args.landing), target)
+    export.compact(_landed_files(spark, args), target)
     export.packed_inventory(target).orderBy("entity", "block_bucket").show(truncate=False)
 
 
@@ -180,6 +174,13 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return Landing(spark, args.landing, args.file_per_record)
 
 
+def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    # A mistyped folder must not be taken for an empty one, which would empty the tables.
+    if not SharedPath(spark, args.landing).exists():
+        raise SystemExit(f"The landing folder {args.landing} doesn't exist")
+    return files.read_folder(spark, args.landing, args.line_per_record)
+
+
 def _rules(args: Namespace) -> DecodeRules:
     return DecodeRules(
         optional_fields=frozenset(args.optional),
@@ -202,7 +203,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     fetching = [_start_option, _range_options, _node_options, _rule_options, _landing_option]
-    building = [_warehouse_option, _load_options, _invocation_option]
+    building = [_warehouse_option, _mode_option, _layout_option, _invocation_option]
     streaming = [_warehouse_option, _rule_options, _trigger_options]
     commands: dict[Callable, list[Callable[[ArgumentParser], None]]] = {
         _index: fetching,
@@ -215,7 +216,7 @@ def _parser() -> ArgumentParser:
         _follow: [*streaming, _start_option, _node_options, _follow_options],
         _repair: [_warehouse_option, _repair_options, _output_option],
         _tidy: [_warehouse_option],
-        _compact: [_landing_option, _target_option],
+        _compact: [_landing_option, _layout_option, _target_option],
         _export: [_warehouse_option, _target_option],
         _query: [_warehouse_option, _query_options, _output_option],
         _sql: [_warehouse_option, _sql_options, _output_option],
@@ -270,8 +271,11 @@ def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the tables")
 
 
-def _load_options(parser: ArgumentParser) -> None:
+def _mode_option(parser: ArgumentParser) -> None:
     parser.add_argument("--mode", choices=["rebuild", "upsert", "incremental"], default="rebuild")
+
+
+def _layout_option(parser: ArgumentParser) -> None:
     parser.add_argument("--line-per-record", action="store_true", help="loose files are JSON Lines")
 
 

@@ -14,6 +14,8 @@ from blockmill.ingest.responses import ACCEPTED, DEFAULT_RULES, DecodeRules
 from blockmill.operators.frames import summarise
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.landing import Landing
+from blockmill.sources.rpc import ResponseSource
+from blockmill.sources.runs import single_run
 
 logger = logging.getLogger(__name__)
 
@@ -127,6 +129,30 @@ class Backfill:
         self._progress.write(portion.name, height_progress(parsed))
 
 
+def backfill_range(
+    source: ResponseSource,
+    landing: Landing,
+    start: int | str | None,
+    count: int | str | None,
+    portion_size: int,
+    run_id: int | None = None,
+    rules: DecodeRules = DEFAULT_RULES,
+) -> Backfill:
+    """The backfill of one range. It keeps its progress and its run id in the landing folder."""
+    spark = landing.spark
+    _, start, count = single_run(spark, 0, start, count).first()
+    folder = SharedPath(spark, f"{landing.folder}/backfills/{start}+{count}")
+    if not (folder / "run").names():
+        (folder / f"run/{indexer.new_run_id() if run_id is None else run_id}").touch()
+    (first_run_id,) = map(int, (folder / "run").names())
+
+    def fetch(portion: Portion) -> DataFrame:
+        heights = portion.last - portion.first + 1
+        return source.responses(single_run(spark, first_run_id, portion.first, heights))
+
+    return Backfill(fetch, fixed_portions(start, count, portion_size), landing, str(folder), rules)
+
+
 def height_progress(parsed: DataFrame) -> DataFrame:
     """Per height, its last accepted response, or its last response if none was accepted."""
     attempts = responses.distinct_responses(

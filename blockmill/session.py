@@ -20,6 +20,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A node's answer can be a megabyte, so the default batch of 4,096 rows may not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # JSON compresses tenfold and is costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Only hex text is lower-cased, and loading ICU's tables takes each JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -19,9 +19,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
-    if "dataset_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("datasets").split(",")
-        metafunc.parametrize("dataset_dir", names, indirect=True)
+    if "dataset" in metafunc.fixturenames:
+        metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","))
 
 
 @pytest.fixture(scope="session")
@@ -56,11 +55,15 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return chain.write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def dataset_dirs(pytestconfig: pytest.Config, awkward_dir, empty_dir, data_dir) -> dict[str, str]:
+    given = {name: str(data_dir / name) for name in pytestconfig.getoption("datasets").split(",")}
+    return {**given, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture
-def dataset_dir(request: pytest.FixtureRequest) -> str:
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(f"{request.param}_dir")
-    return str(request.getfixturevalue("data_dir") / request.param)
+def dataset_dir(dataset: str, dataset_dirs: dict[str, str]) -> str:
+    return dataset_dirs[dataset]
 
 
 @pytest.fixture

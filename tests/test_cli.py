@@ -3,7 +3,7 @@
 import pytest
 
 from blockmill.cli import main
-from tests.support.chain import response, wire_block, write_dataset
+from tests.support.chain import fork_response, frame, response, wire_block, write_dataset
 from tests.support.comparing import rows_of
 
 
@@ -36,6 +36,24 @@ def test_from_environment_settings_to_a_queried_warehouse(
     assert "0XT1" in capsys.readouterr().out
 
 
+def test_a_streamed_warehouse_can_be_repaired_exported_and_packed(spark, tmp_path, capsys):
+    forked = [response(1, 7), fork_response(2, 7, "0xlost", "0xb6", "0xt1"), response(1, 8, "0xt2")]
+    frame(spark, "rpc_responses", forked).write.parquet(f"{tmp_path}/inbox")
+    warehouse = ["--warehouse", f"{tmp_path}/warehouse"]
+    assert main(["stream", *warehouse, "--responses", f"{tmp_path}/inbox", "--once"]) == 0
+    assert main(["repair", "forks", *warehouse]) == 0
+    assert "0xlost" in capsys.readouterr().out
+    assert main(["tidy", *warehouse]) == 0
+    assert main(["export", *warehouse, "--target", f"{tmp_path}/export"]) == 0
+    assert main(["compact", "--landing", f"{tmp_path}/export", "--target", f"{tmp_path}/out"]) == 0
+    assert rows_of(spark.read.json(f"{tmp_path}/out/transactions"), "hash") == [("0xt2",)]
+
+
+def test_a_mistyped_landing_folder_empties_no_table(tmp_path):
+    with pytest.raises(SystemExit, match="doesn't exist"):
+        main(["load", "--landing", f"{tmp_path}/typo", "--warehouse", f"{tmp_path}/warehouse"])
+
+
 def test_a_non_numeric_setting_lands_nothing(recorded, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["index", *recorded, "--start", "latest", "--landing", f"{tmp_path}/raw"])
