@@ -4,11 +4,18 @@ Edges have the columns `source` and `target`. No step gathers a node's neighbour
 more than their edges, and each iteration is stored, so a lost executor repeats at most one of them.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from blockmill import scratch
 from blockmill.operators.frames import lookup, summarise, union_all
 
+_ITERATIONS_BEFORE_LEAPS = 8
+_CORRIDOR_WIDTH = 4
+# Leaps around a cycle would double until they overflow.
+_LONGEST_LEAP = 2**32
+
 
 def forest_roots(parents: DataFrame) -> DataFrame:
     """Follow `parent` from every `node` to a root, giving `node`, `root` and `depth`.
@@ -124,20 +131,47 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _shortest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Bellman-Ford over weighted links, extending only the routes that have just improved."""
+    """Bellman-Ford over weighted links, extending only the routes that have just improved.
+
+    A search that drags on is following a corridor of junctions, such as payments with refunds. From
+    then on each iteration adds leaps of twice the length. A leap is a real path and every link
+    stays in use, so leaps change how soon the answer is found, but not the answer.
+    """
     best = origins.distinct().selectExpr(
         "node", "named_struct('hops', 0L, 'origin', node) AS route", "true AS improved"
     )
-    improved = None
-    while improved != 0:
-        frontier = best.where("improved").selectExpr("node AS root", "route")
-        offers = lookup(links, frontier, ["root"], "inner").selectExpr(
-            "target AS node",
-            "named_struct('hops', route.hops + length, 'origin', route.origin) AS route",
-        )
-        candidates = union_all([best.selectExpr("node", "route", "route AS known"), offers])
-        chosen = summarise(
-            candidates, ["node"], route="min(route)", improved="NOT min(route) <=> min(known)"
-        )
-        best, improved = scratch.store_and_measure(chosen, "count_if(improved)")
+    leaps, leap_count = links, 0
+    for iteration in itertools.count(1):
+        best, improved = scratch.store_and_measure(_extend(best, links), "count_if(improved)")
+        if not improved:
+            break
+        if iteration == _ITERATIONS_BEFORE_LEAPS:
+            behind = best.where("NOT improved").selectExpr("node AS root")
+            ahead = lookup(links, behind, ["root"], "left_anti")
+            leaps, leap_count = scratch.store_and_measure(ahead, "count(*)")
+        if leap_count:
+            leaps, leap_count = scratch.store_and_measure(_doubled(leaps), "count(*)")
+            links = links.unionByName(leaps)
     return best
+
+
+def _extend(best: DataFrame, links: DataFrame) -> DataFrame:
+    frontier = best.where("improved").selectExpr("node AS root", "route")
+    offers = lookup(links, frontier, ["root"], "inner").selectExpr(
+        "target AS node",
+        "named_struct('hops', route.hops + length, 'origin', route.origin) AS route",
+    )
+    candidates = union_all([best.selectExpr("node", "route", "route AS known"), offers])
+    return summarise(
+        candidates, ["node"], route="min(route)", improved="NOT min(route) <=> min(known)"
+    )
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    """Two leaps in a row, among nodes with so few ways out that their number stays linear."""
+    narrow = leaps.groupBy("root").count().where(f"count <= {_CORRIDOR_WIDTH}").select("root")
+    corridor = lookup(leaps, narrow, ["root"], "left_semi")
+    onward = corridor.selectExpr("root AS target", "target AS beyond", "length AS further")
+    chained = corridor.join(onward, "target").where("root != beyond")
+    shortest = summarise(chained, ["root", "beyond"], length="min(length + further)")
+    return shortest.where(f"length <= {_LONGEST_LEAP}").withColumnRenamed("beyond", "target")

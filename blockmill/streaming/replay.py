@@ -45,5 +45,8 @@ def replay_in_order(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES)
 
 def _stream_folder(spark: SparkSession, folder: str, schema: str, batches: int) -> DataFrame:
     files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files // batches, 1))
-    return reader.parquet(folder)
+    # Evenly sized batches, unless so few files would then run out before the last one.
+    per_batch = math.ceil(files / batches)
+    if per_batch * (batches - 1) >= files:
+        per_batch = max(per_batch - 1, 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)

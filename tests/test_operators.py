@@ -182,6 +182,17 @@ def test_nearest_origins(spark, edges):
     assert rows_of(reached) == sorted((node, *route) for node, route in routes.items())
 
 
+def test_a_long_corridor_of_junctions_takes_few_iterations(spark, monkeypatch):
+    refunded = [edge for node in range(500) for edge in ((node, node + 1), (node + 1, node))]
+    extend, iterations = graph._extend, []
+    monkeypatch.setattr(graph, "_extend", lambda *args: iterations.append(1) or extend(*args))
+    reached = graph.nearest_origins(
+        frame(spark, "source int, target int", refunded), frame(spark, "node int", [(0,), (500,)])
+    )
+    assert rows_of(reached) == [(node, *min((node, 0), (500 - node, 500))) for node in range(501)]
+    assert len(iterations) < 25
+
+
 def test_pagerank(spark, edges):
     weighted = [(source, target, 1 + target % 3) for source, target in edges]
     outgoing = defaultdict(int)
