@@ -116,28 +116,34 @@ def with_receipts(
 
 
 def unwrap_calls(calls: DataFrame) -> DataFrame:
-    """Classify each call's envelope without judging the result's content.
+    """Classify each call's envelope without validating the result's content.
 
     Gives the `outcome`, the result's type and size if there is one, and the node's error code and
     message if it sent those instead.
     """
-    rows = compute_once(calls, _document=documents.parse_document("call_body"))
+
+    def result_size(container: str) -> str:
+        # Casting the content to empty structs counts it without copying it.
+        return f"nullif(size({documents.member('_document', '.result', container)}), -1)"
+
+    def of_error(path: str, read: Callable[[str], str]) -> str:
+        return f"IF(outcome = 'no_result', {read(documents.member('_document', path))}, NULL)"
+
     rows = compute_once(
-        rows,
-        outcome=f"coalesce({_envelope_failure('call_body', 'call_error')}, 'ok')",
-        _members=f"cardinality({documents.member('_document', '.result', 'map<string,variant>')})",
-        _elements=f"array_size({documents.member('_document', '.result', 'array<variant>')})",
-        _code=documents.member("_document", ".error.code"),
-        _message=documents.member("_document", ".error.message"),
+        compute_once(calls, _document=documents.parse_document("call_body")),
+        _members=result_size("map<string, struct<>>"),
+        _elements=result_size("array<struct<>>"),
     )
+    size = "coalesce(_members, _elements)"
+    outcome = f"coalesce({_envelope_failure('call_body', 'call_error')}, 'ok')"
     return rows.selectExpr(
         "call_id",
-        "outcome",
-        """CASE WHEN outcome != 'ok' THEN NULL WHEN _members >= 0 THEN 'object'
-                WHEN _elements >= 0 THEN 'array' ELSE 'scalar' END AS result_type""",
-        "IF(result_type != 'scalar', bigint(greatest(_members, _elements)), NULL) AS result_size",
-        f"IF(outcome = 'no_result', {documents.as_bigint('_code')}, NULL) AS error_code",
-        f"IF(outcome = 'no_result', {documents.as_string('_message')}, NULL) AS error_message",
+        f"IF(call_error IS NULL AND {size} IS NOT NULL, 'ok', {outcome}) AS outcome",
+        """CASE WHEN outcome != 'ok' THEN NULL WHEN _members IS NOT NULL THEN 'object'
+                WHEN _elements IS NOT NULL THEN 'array' ELSE 'scalar' END AS result_type""",
+        f"IF(outcome = 'ok', bigint({size}), NULL) AS result_size",
+        f"{of_error('.error.code', documents.as_bigint)} AS error_code",
+        f"{of_error('.error.message', documents.as_string)} AS error_message",
     )
 
 

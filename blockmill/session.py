@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-REQUIRED_SETTINGS = {
+SQL_DEFAULTS = {
     # A JSON object that repeats a member is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
@@ -24,11 +24,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # JSON compresses tenfold and is costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing the few dozen buckets of a merge isn't worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Only hex text is lower-cased, and loading ICU's tables takes each JVM several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site costs several gateway calls for every column operation.
@@ -39,16 +41,17 @@ RECOMMENDED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the library depends on to a session created elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    """Give a session the library's SQL defaults, except where it has a value of its own."""
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session for the library. Master and resources are left to `spark-submit`."""
-    merged = {**RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("blockmill").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("blockmill")
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 @contextmanager

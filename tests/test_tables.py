@@ -1,4 +1,4 @@
-"""Bucketed tables, journals and the scratch space."""
+"""Bucketed tables, journals, the scratch space and session settings."""
 
 from dataclasses import replace
 from pathlib import Path
@@ -9,7 +9,7 @@ import pytest
 
 from blockmill import scratch
 from blockmill.filesystem import OwnFolder, SharedPath
-from blockmill.session import run_together
+from blockmill.session import SQL_DEFAULTS, configure, run_together
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.table import BucketedTable, Buckets
 from tests.support.chain import frame
@@ -130,6 +130,13 @@ def test_a_scope_removes_what_its_jobs_stored_in_the_shared_folder(spark):
     assert not SharedPath(spark, path).exists()
 
 
+def test_defaults_do_not_override_a_sessions_own_settings(spark):
+    session, key = spark.newSession(), "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.set(key, "7")
+    configure(session)
+    assert {name: session.conf.get(name) for name in SQL_DEFAULTS} == {**SQL_DEFAULTS, key: "7"}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
