@@ -120,6 +120,31 @@ def test_identical_senders_share_one_segment(spark):
     assert rows_of(segments, "segment", "distance") == [(0, 0.0)] * 3
 
 
+def test_scores_are_distances_from_the_trimmed_norm(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    signals = duckdb_result(
+        """WITH sent AS (
+            SELECT *, lower(from_address) AS sender,
+                count(*) OVER (PARTITION BY sender, date_trunc('minute', datetime)) AS rate,
+                hash IN (SELECT transaction_hash FROM raw_receipts WHERE NOT status) AS failed
+            FROM (SELECT DISTINCT * FROM raw_transactions))
+        SELECT ln(count(*)), ln(max(rate)), ln(1 + count(DISTINCT lower(to_address))),
+            ln(count(*) / count(DISTINCT (lower(to_address), lower(input[:10])))),
+            count(*) FILTER (failed) / (count(*) + 5), ln(count(*) / count(DISTINCT nonce))
+        FROM sent GROUP BY sender ORDER BY sender""",
+        folder,
+    )
+    points = signals.to_pandas().to_numpy()
+
+    def distances(normal: np.ndarray) -> np.ndarray:
+        precision = np.linalg.inv(np.cov(normal.T, ddof=0) + 0.01 * np.eye(6))
+        centred = points - normal.mean(axis=0)
+        return np.sqrt((centred @ precision * centred).sum(axis=1))
+
+    scores = learning.unusual_senders(spark, folder).orderBy("sender").toPandas().score
+    assert np.allclose(scores, distances(points[distances(points) <= 4.74]))
+
+
 def test_planted_bots_get_the_highest_scores(spark, data_dir):
     flood = [transaction(f"0xf{index}", from_address="0xF", nonce=index) for index in range(900)]
     bids = [

@@ -1,5 +1,6 @@
 """Streams that are stopped after every delivery, get late rows, and repeat their last batch."""
 
+import random
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS
+from blockmill.plans import streams
 from blockmill.sources.chain_head import HeadReader, head_runs
 from blockmill.sources.node import Node
 from blockmill.streaming import loading, outcomes
@@ -210,6 +212,30 @@ def test_a_replaced_block_takes_its_descendants_with_it(inbox, warehouse):
     inbox.assert_replay_changes_nothing(job, lambda: chain_state(warehouse))
 
 
+def test_after_many_reorganisations_the_warehouse_holds_the_nodes_chain(spark, tmp_path):
+    chance = random.Random(3)
+    current = [(f"0xb{number}", 0) for number in range(6)]
+    stored_before = [block(number) for number in range(6)] * 2
+    ever_seen, answers = dict(zip(current, range(6), strict=True)), []
+    for run_id in range(1, 25):
+        # The node drops up to three blocks, then builds on what is left; its chain may get shorter.
+        del current[max(len(current) - chance.choice([0, 0, 1, 3]), 1) :]
+        for _ in range(chance.randint(1, 3)):
+            number = len(current)
+            keys = [f"0xt{number}-{index}" for index in range(chance.randrange(3))]
+            new = fork_response(run_id, number, f"0x{run_id}-{number}", current[-1][0], *keys)
+            answers += [new, new, response(run_id, number + 100, block_error="timed out")]
+            current.append((f"0x{run_id}-{number}", len(keys)))
+            ever_seen[current[-1]] = number
+    folder = chain.write_dataset(tmp_path, raw_blocks=stored_before, rpc_responses=answers)
+    state = streams.follow_chain_head(spark, folder)
+    assert rows_of(state.where("state = 'stored'")) == [
+        (number, name, "stored", size, size) for number, (name, size) in enumerate(current)
+    ]
+    lost = sorted((number, entry[0]) for entry, number in ever_seen.items() if entry not in current)
+    assert rows_of(state.where("state = 'rolled_back'"), "number", "hash") == lost
+
+
 def test_following_a_node_through_a_reorganisation(spark, inbox, warehouse, tmp_path):
     fake = FakeNode(tmp_path / "node")
 
