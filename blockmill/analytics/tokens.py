@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from blockmill.functions import amounts, documents, quantities
+from blockmill.functions.binding import let
 from blockmill.operators.frames import compute_once, summarise
 
 # The topic of Transfer(address,address,uint256), shared by the ERC-20 and ERC-721 standards.
@@ -94,22 +95,25 @@ def _logs(receipts: DataFrame) -> DataFrame:
     strings = "concat(array(log.address, log.data, log.logIndex), log.topics)"
     members = f"""IF(
         forall({strings}, item -> {documents.is_surely_string("item")}),
-        array(struct(log.address, log.data, log.logIndex, log.removed, log.topics)),
+        struct(log.address, log.data, log.logIndex, log.removed, log.topics),
         {_exactly_read_log("text")})"""
     return compute_once(texts, log=quick).selectExpr(
-        *place, "log_position", f"inline({members}) AS (address, data, log_index, removed, topics)"
+        *place,
+        "log_position",
+        f"inline(array({members})) AS (address, data, log_index, removed, topics)",
     )
 
 
 def _exactly_read_log(text: str) -> str:
     shape = f"struct<{_LOG_MEMBERS.format(text='variant', flag='variant')}>"
     members = documents.member(documents.parse_document(text), sql_type=shape)
-    return f"""transform(array({members}), sent -> struct(
+    typed = f"""struct(
         {documents.as_string("sent.address")} AS address,
         {documents.as_string("sent.data")} AS data,
         {documents.as_string("sent.logIndex")} AS logIndex,
         {documents.as_boolean("sent.removed")} AS removed,
-        transform(sent.topics, topic -> {documents.as_string("topic")}) AS topics))"""
+        transform(sent.topics, topic -> {documents.as_string("topic")}) AS topics)"""
+    return let("sent", members, typed)
 
 
 def _transfers(receipts: DataFrame, condition: str, payload: str) -> DataFrame:

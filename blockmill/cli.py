@@ -92,10 +92,15 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Ingest Parquet files of responses into the tables as they appear in a folder."""
-    stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(args.responses)
+    """Load landed files, or Parquet files of responses, into the tables as they appear."""
     warehouse, settings = Warehouse(spark, args.warehouse), _stream_settings(args)
-    loading.ingest_responses(stream, warehouse, settings, _rules(args)).awaitTermination()
+    if args.responses:
+        stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(args.responses)
+        query = loading.ingest_responses(stream, warehouse, settings, _rules(args))
+    else:
+        stream = files.watch_folder(spark, args.landing, args.line_per_record)
+        query = loading.load_file_writes(stream, warehouse, settings)
+    query.awaitTermination()
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -212,7 +217,7 @@ def _parser() -> ArgumentParser:
         _test: [_warehouse_option, _invocation_option],
         _build: [_landing_option, *building],
         _run: [*fetching, *building],
-        _stream: [*streaming, _stream_options],
+        _stream: [*streaming, _stream_options, _layout_option],
         _follow: [*streaming, _start_option, _node_options, _follow_options],
         _repair: [_warehouse_option, _repair_options, _output_option],
         _tidy: [_warehouse_option],
@@ -293,7 +298,9 @@ def _trigger_options(parser: ArgumentParser) -> None:
 
 
 def _stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--responses", required=True, help="folder to watch")
+    watched = parser.add_mutually_exclusive_group(required=True)
+    watched.add_argument("--landing", help="landing folder to watch")
+    watched.add_argument("--responses", help="folder of responses to watch")
 
 
 def _follow_options(parser: ArgumentParser) -> None:

@@ -37,6 +37,9 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty marker file, and any folders above it."""
         self._fs.create(self._path).close()
@@ -49,7 +52,7 @@ class OwnFolder(SharedPath):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -5,9 +5,10 @@ folder or from a table or stream of file writes.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from blockmill.entities import ARRIVAL, ENTITIES, Entity
 from blockmill.filesystem import SharedPath
@@ -40,11 +41,28 @@ def read_folder(spark: SparkSession, folder: str, line_per_record: bool = False)
     for entity in ENTITIES:
         root = SharedPath(spark, f"{folder}/{entity.name}")
         if root.exists():
-            texts += _read_entity_folder(spark, root, line_per_record)
+            texts += _entity_texts(lambda: spark.read, root, line_per_record)
     return union_all(texts)
 
 
-def _read_entity_folder(spark: SparkSession, root: SharedPath, lines: bool) -> list[DataFrame]:
+def watch_folder(spark: SparkSession, folder: str, line_per_record: bool = False) -> DataFrame:
+    """Like `read_folder`, as a stream of the files that appear. Each path is only read once."""
+
+    def reader() -> DataStreamReader:
+        # A packed file vanishes when its bucket is rewritten, and its records come in new files.
+        return spark.readStream.option("ignoreMissingFiles", True)
+
+    texts = []
+    for entity in ENTITIES:
+        root = SharedPath(spark, f"{folder}/{entity.name}")
+        root.make_folder()
+        texts += _entity_texts(reader, root, line_per_record)
+    return union_all(texts)
+
+
+def _entity_texts(
+    reader: Callable[[], DataFrameReader | DataStreamReader], root: SharedPath, lines: bool
+) -> list[DataFrame]:
     levels_above = len(re.split("/+", root.uri())) - 1
     encoded = f"regexp_replace(_metadata.file_path, '^([^/]*/+){{{levels_above}}}', '')"
     path = f"url_decode(replace({encoded}, '+', '%2B'))"
@@ -55,7 +73,7 @@ def _read_entity_folder(spark: SparkSession, root: SharedPath, lines: bool) -> l
     carried = f"try_cast(regexp_extract(right(value, 100), r'{_PACKED_ORDER}', 1) AS bigint)"
 
     def read(whole_files: bool) -> DataFrame:
-        return spark.read.text(str(root), wholetext=whole_files, recursiveFileLookup=True)
+        return reader().text(str(root), wholetext=whole_files, recursiveFileLookup=True)
 
     loose = read(not lines).where(f"NOT {is_packed}")
     packed = read(False).where(f"{is_packed} AND value != ''")

@@ -1,5 +1,6 @@
 """Starting a stream that hands each micro-batch to batch code."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ def start(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # A query copies the session's settings when it starts.
-    with temporary_settings(spark, {**_STATE_SETTINGS, **_local_state_partitions(spark)}):
+    # A query copies the session's settings when it starts, so only one may start at a time.
+    with _starting, temporary_settings(spark, _STATE_SETTINGS | _local_state_partitions(spark)):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 

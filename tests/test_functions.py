@@ -3,14 +3,16 @@
 import json
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from blockmill.functions import amounts, documents, quantities, times
 from blockmill.operators.frames import compute_once, summarise
 from tests.support.chain import U64_MAX, frame
 
-FEW_EXAMPLES = settings(max_examples=5, deadline=None, database=None)
+FEW_EXAMPLES = settings(
+    max_examples=5, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 def evaluate(spark, expression: str, texts) -> dict:

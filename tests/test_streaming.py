@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS
+from blockmill.ingest import indexer
 from blockmill.plans import streams
+from blockmill.sources import files
 from blockmill.sources.chain_head import HeadReader, head_runs
 from blockmill.sources.node import Node
 from blockmill.streaming import loading, outcomes
@@ -120,6 +122,24 @@ def test_a_bad_write_erases_nothing_and_is_quarantined(inbox, warehouse):
     )
 
 
+def test_a_watched_landing_folder_is_loaded_as_it_fills(spark, inbox, landing, warehouse):
+    def land_and_load(*responses: dict) -> None:
+        indexer.land_responses(chain.frame(spark, "rpc_responses", list(responses)), landing, "job")
+        stream = files.watch_folder(spark, landing.folder)
+        loading.load_file_writes(stream, warehouse, inbox.settings).awaitTermination()
+
+    land_and_load(response(1, 1, "0xstays", "0xmoves"))
+    Path(landing.folder, "blocks", "block_5.json").write_text(landed_text(block(5)))
+    land_and_load(response(2, 12, "0xmoves"))
+    stored = warehouse.read()
+    assert rows_of(stored[BLOCKS], "number") == [(1,), (5,), (12,)]
+    assert rows_of(stored[RECEIPTS], "block_number", "transaction_hash") == [
+        (1, "0xstays"),
+        (12, "0xmoves"),
+    ]
+    assert warehouse.quarantine.read().isEmpty()
+
+
 def test_hours_count_late_rows_and_repeats_once(spark, inbox, tmp_path):
     totals = HourlyTotals(spark, str(tmp_path / "totals"))
     table = totals.hours
