@@ -1,6 +1,7 @@
 WITH {{distinct_tables}},
 roles AS (
-    SELECT lower(from_address) AS address, lower(to_address) AS other, true AS sends, value, datetime
+    SELECT lower(from_address) AS address, lower(to_address) AS other, true AS sends, value,
+        datetime
     FROM transactions
     UNION ALL
     SELECT lower(to_address), lower(from_address), false, value, datetime

@@ -1,8 +1,10 @@
 WITH {{distinct_tables}},
 lists AS (
     SELECT hash, number, list_distinct(transaction_hashes) AS wanted,
-        coalesce((SELECT list(t.hash) FROM transactions AS t WHERE block_hash = blocks.hash), []) AS sent,
-        coalesce((SELECT list(transaction_hash) FROM receipts WHERE block_hash = blocks.hash), []) AS executed
+        coalesce((SELECT list(t.hash) FROM transactions AS t WHERE block_hash = blocks.hash), [])
+            AS sent,
+        coalesce((SELECT list(transaction_hash) FROM receipts WHERE block_hash = blocks.hash), [])
+            AS executed
     FROM blocks
 ),
 counts AS (

@@ -1,6 +1,7 @@
 WITH {{distinct_tables}},
 tips AS (
-    SELECT hash, number, base_fee_per_gas, (effective_gas_price - base_fee_per_gas)::DECIMAL(38, 0) AS tip,
+    SELECT hash, number, base_fee_per_gas,
+        (effective_gas_price - base_fee_per_gas)::DECIMAL(38, 0) AS tip,
         sum(r.gas_used) OVER (PARTITION BY hash ORDER BY effective_gas_price) AS held,
         sum(r.gas_used) OVER (PARTITION BY hash) AS total
     FROM blocks JOIN receipts AS r ON block_hash = hash

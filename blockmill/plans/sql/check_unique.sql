@@ -1,2 +1,3 @@
 WITH {{data_tests raw}}
-SELECT table_name, column_name, failures, failing_rows, passed FROM results WHERE test_name = 'unique'
+SELECT table_name, column_name, failures, failing_rows, passed FROM results
+WHERE test_name = 'unique'

@@ -1,5 +1,6 @@
 WITH {{distinct_tables}}
-SELECT r.transaction_hash, lower(r.contract_address) AS contract_address, lower(r.from_address) AS creator,
+SELECT r.transaction_hash, lower(r.contract_address) AS contract_address,
+    lower(r.from_address) AS creator,
     r.block_number, r.datetime AS created_at,
     length(regexp_replace(creation.input, '^0x', '')) // 2 AS code_bytes,
     count(later.hash) AS calls, count(DISTINCT lower(later.from_address)) AS callers,

@@ -1,6 +1,7 @@
 WITH {{records rpc_responses}},
 named AS (
-    SELECT run_id, requested_number, 'transactions' AS entity, list_position, hash AS record_key, block_number
+    SELECT run_id, requested_number, 'transactions' AS entity, list_position, hash AS record_key,
+        block_number
     FROM decoded_transactions
     UNION ALL
     SELECT run_id, requested_number, 'receipts', list_position, transaction_hash, block_number

@@ -8,4 +8,5 @@ SELECT file_path, entity, datetime,
     verdict <> 'newer' AND NOT key_stored AS lost
 FROM readable
 JOIN marks USING (entity)
-LEFT JOIN (SELECT DISTINCT entity, record_key, true AS is_stored FROM stored) USING (entity, record_key)
+LEFT JOIN (SELECT DISTINCT entity, record_key, true AS is_stored FROM stored)
+    USING (entity, record_key)

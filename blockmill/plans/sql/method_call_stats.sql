@@ -8,4 +8,5 @@ methods AS (
     WHERE t.to_address IS NOT NULL AND regexp_matches(input, '^0x[0-9a-fA-F]{8}')
     GROUP BY ALL
 )
-SELECT * EXCLUDE (needed), needed[(succeeded + 1) // 2] AS median_gas, needed[-1] AS max_gas FROM methods
+SELECT * EXCLUDE (needed), needed[(succeeded + 1) // 2] AS median_gas, needed[-1] AS max_gas
+FROM methods

@@ -1,7 +1,9 @@
 WITH {{records rpc_responses}},
-sent AS (SELECT block_number, count(*) AS txs, sum(value) AS value FROM landed_transactions GROUP BY ALL),
+sent AS (SELECT block_number, count(*) AS txs, sum(value) AS value FROM landed_transactions
+    GROUP BY ALL),
 executed AS (
-    SELECT block_number, count(*) AS receipts, count(*) FILTER (NOT status) AS failed, sum(len(logs)) AS logs
+    SELECT block_number, count(*) AS receipts, count(*) FILTER (NOT status) AS failed,
+        sum(len(logs)) AS logs
     FROM landed_receipts GROUP BY ALL
 )
 SELECT block_number, hash AS block_hash, gas_used AS block_gas_used,

@@ -8,4 +8,5 @@ SELECT run_id, requested_number, greatest(b.sent_at, r.sent_at) AS fetched_at,
     r.call_body AS receipts_body,
     CASE WHEN r.call_id IS NULL THEN 'missing' ELSE r.call_error END AS receipts_error
 FROM (FROM last_calls WHERE rpc_method = 'eth_getBlockByNumber') AS b
-FULL JOIN (FROM last_calls WHERE rpc_method = 'eth_getBlockReceipts') AS r USING (run_id, requested_number)
+FULL JOIN (FROM last_calls WHERE rpc_method = 'eth_getBlockReceipts') AS r
+    USING (run_id, requested_number)

@@ -6,7 +6,8 @@ steps AS (
         unhex(nullif(regexp_extract(logs_bloom, '^0x([0-9a-fA-F]{512})$', 1), ''))::BIT AS bits
     FROM receipts
 )
-SELECT hash, number, count(block_hash) AS receipts, coalesce(sum(steps.gas_used), 0) AS receipts_gas,
+SELECT hash, number, count(block_hash) AS receipts,
+    coalesce(sum(steps.gas_used), 0) AS receipts_gas,
     receipts_gas = blocks.gas_used AS gas_matches, count(*) FILTER (broken) AS broken_steps,
     CASE WHEN count(bits) = count(block_hash) THEN
         unhex(nullif(regexp_extract(logs_bloom, '^0x([0-9a-fA-F]{512})$', 1), ''))::BIT

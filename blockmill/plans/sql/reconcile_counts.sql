@@ -1,6 +1,7 @@
 WITH {{records rpc_responses}}
 SELECT 'blocks' AS entity, (SELECT count(*) FROM accepted) AS original,
-    (SELECT count(*) FROM typed_blocks) AS transformed, (SELECT count(*) FROM landed_blocks) AS landed
+    (SELECT count(*) FROM typed_blocks) AS transformed,
+    (SELECT count(*) FROM landed_blocks) AS landed
 UNION ALL
 SELECT 'transactions', (SELECT count(*) FROM sent_transactions),
     (SELECT count(*) FROM typed_transactions), (SELECT count(*) FROM landed_transactions)

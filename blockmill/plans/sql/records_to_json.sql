@@ -3,9 +3,11 @@ SELECT 'blocks' AS entity, hash AS record_key, 'blocks/block_' || number || '.js
     json_object(
         'base_fee_per_gas', base_fee_per_gas::UBIGINT, 'difficulty', difficulty::UBIGINT,
         'extra_data', extra_data, 'gas_limit', gas_limit::UBIGINT, 'gas_used', gas_used::UBIGINT,
-        'hash', hash, 'logs_bloom', logs_bloom, 'miner', miner, 'mix_hash', mix_hash, 'nonce', nonce,
+        'hash', hash, 'logs_bloom', logs_bloom, 'miner', miner, 'mix_hash', mix_hash, 'nonce',
+        nonce,
         'number', number, 'parent_hash', parent_hash, 'receipts_root', receipts_root,
-        'sha3_uncles', sha3_uncles, 'size', size, 'state_root', state_root, 'datetime', {{landed_time}},
+        'sha3_uncles', sha3_uncles, 'size', size, 'state_root', state_root, 'datetime',
+        {{landed_time}},
         'total_difficulty', total_difficulty::UBIGINT, 'transaction_hashes', transaction_hashes,
         'transactions_root', transactions_root, 'uncles', uncles)::VARCHAR AS json_text
 FROM blocks
@@ -21,7 +23,8 @@ FROM transactions
 UNION ALL
 SELECT 'receipts', transaction_hash, 'receipts/receipt_' || transaction_hash || '.json',
     left(json_object(
-        'block_hash', block_hash, 'block_number', block_number, 'contract_address', contract_address,
+        'block_hash', block_hash, 'block_number', block_number, 'contract_address',
+        contract_address,
         'cumulative_gas_used', cumulative_gas_used::UBIGINT,
         'effective_gas_price', effective_gas_price::UBIGINT, 'from', from_address,
         'gas_used', gas_used::UBIGINT)::VARCHAR, -1)

@@ -8,6 +8,7 @@ checked AS MATERIALIZED (SELECT *, {{block_fault}} AS failure FROM answers)
 SELECT run_id, requested_number, tries, failure,
     CASE WHEN failure IS NULL THEN {{u64 block_json ->> '$.result.number'}} END::BIGINT AS number,
     CASE WHEN failure IS NULL THEN block_json ->> '$.result.hash' END AS hash,
-    CASE WHEN failure IS NULL THEN json_array_length(block_json, '$.result.transactions') END::INTEGER
+    CASE WHEN failure IS NULL THEN json_array_length(block_json,
+        '$.result.transactions') END::INTEGER
         AS transactions
 FROM checked

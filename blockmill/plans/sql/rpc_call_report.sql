@@ -8,7 +8,8 @@ days AS (
         count(*) FILTER (failed) AS failures,
         count(*) FILTER (is_retry) AS retries,
         coalesce(sum(strlen(call_body)), 0)::BIGINT AS body_bytes,
-        list(elapsed_ms ORDER BY elapsed_ms) FILTER (NOT failed AND elapsed_ms IS NOT NULL) AS latencies
+        list(elapsed_ms ORDER BY elapsed_ms) FILTER (NOT failed AND elapsed_ms IS NOT NULL)
+            AS latencies
     FROM calls GROUP BY ALL
 )
 SELECT * EXCLUDE (latencies),

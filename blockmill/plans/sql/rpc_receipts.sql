@@ -6,5 +6,6 @@ answers AS MATERIALIZED (
 ),
 checked AS MATERIALIZED (SELECT *, {{receipts_fault}} AS failure FROM answers)
 SELECT run_id, requested_number, tries, failure,
-    CASE WHEN failure IS NULL THEN json_array_length(receipts_json, '$.result') END::INTEGER AS receipts
+    CASE WHEN failure IS NULL THEN json_array_length(receipts_json, '$.result') END::INTEGER
+        AS receipts
 FROM checked

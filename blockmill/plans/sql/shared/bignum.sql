@@ -2,7 +2,8 @@
 list_reduce(
     list_transform(
         string_split(
-            unhex(nullif(regexp_extract(:argument, '^(?:0x)?\+?([0-9a-fA-F]+)$', 1), ''))::BIT::VARCHAR,
+            unhex(nullif(regexp_extract(:argument, '^(?:0x)?\+?([0-9a-fA-F]+)$', 1),
+                ''))::BIT::VARCHAR,
             ''),
         lambda digit: digit::BIGNUM),
     lambda total, digit: total + total + digit)

@@ -2,7 +2,8 @@
 CASE
     {{envelope_fault block}}
     WHEN {{all_strings json_type(block_json -> '$.result', [
-            'difficulty', 'extraData', 'gasLimit', 'gasUsed', 'hash', 'logsBloom', 'miner', 'mixHash',
+            'difficulty', 'extraData', 'gasLimit', 'gasUsed', 'hash', 'logsBloom', 'miner',
+            'mixHash',
             'nonce', 'number', 'parentHash', 'receiptsRoot', 'sha3Uncles', 'size', 'stateRoot',
             'timestamp', 'totalDifficulty', 'transactionsRoot'])}}
         AND coalesce(json_type(block_json, '$.result.baseFeePerGas'), 'NULL') IN ('NULL', 'VARCHAR')
@@ -15,7 +16,8 @@ CASE
                 'blockHash', 'blockNumber', 'chainId', 'from', 'gas', 'gasPrice', 'hash', 'input',
                 'nonce', 'r', 's', 'transactionIndex', 'type', 'v', 'value'])}}
             AND coalesce(json_type(tx, 'to'), 'NULL') IN ('NULL', 'VARCHAR')
-            AND {{has_positions json_extract_string(tx, ['blockNumber', 'transactionIndex', 'type'])}}
+            AND {{has_positions json_extract_string(tx,
+                ['blockNumber', 'transactionIndex', 'type'])}}
         ) IS NOT TRUE)) = 0
     THEN NULL
     ELSE 'bad_record'

@@ -32,6 +32,7 @@ results AS (
         coalesce(sum(copies) FILTER (value IS NOT NULL AND copies > 1), 0)::BIGINT AS failing_rows,
         failures = 0 AS passed
     FROM (SELECT table_name, test_name, unnest(column_names) AS column_name FROM tests)
-    LEFT JOIN (SELECT *, count(*) AS copies FROM tested GROUP BY ALL) USING (table_name, column_name)
+    LEFT JOIN (SELECT *, count(*) AS copies FROM tested GROUP BY ALL)
+        USING (table_name, column_name)
     GROUP BY table_name, column_name, test_name
 )

@@ -1,7 +1,8 @@
 -- The outcome of each recorded request after at most three tries.
 tried AS (
     SELECT *, call_error IS NOT NULL OR call_body IS NULL AS failed,
-        row_number() OVER (PARTITION BY run_id, requested_number, rpc_method ORDER BY call_id) AS tries
+        row_number() OVER (PARTITION BY run_id, requested_number, rpc_method ORDER BY call_id)
+            AS tries
     FROM rpc_calls
     QUALIFY tries <= 3
 ),

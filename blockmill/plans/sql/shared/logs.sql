@@ -15,7 +15,8 @@ transfers AS MATERIALIZED (
     WHERE status AND json_type(log, '$.address') = 'VARCHAR'
         AND (log -> '$.removed')::VARCHAR IS DISTINCT FROM 'true'
         AND lower(topics[1]) = '0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef'
-        AND len(list_filter(topics, lambda word: regexp_full_match(word, '0x[0-9a-fA-F]{64}'))) = len(topics)
+        AND len(list_filter(topics,
+            lambda word: regexp_full_match(word, '0x[0-9a-fA-F]{64}'))) = len(topics)
 ),
 fungible AS MATERIALIZED (
     SELECT *, {{bignum log ->> '$.data'}} AS amount

@@ -9,7 +9,8 @@ CASE
             AND coalesce(json_type(item, 'to'), 'NULL') IN ('NULL', 'VARCHAR')
             AND coalesce(json_type(item, 'contractAddress'), 'NULL') IN ('NULL', 'VARCHAR')
             AND json_type(item, 'logs') = 'ARRAY'
-            AND {{has_positions json_extract_string(item, ['blockNumber', 'transactionIndex', 'type'])}}
+            AND {{has_positions json_extract_string(item,
+                ['blockNumber', 'transactionIndex', 'type'])}}
         ) IS NOT TRUE)) = 0
     THEN NULL
     ELSE 'bad_record'

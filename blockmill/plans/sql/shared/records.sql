@@ -64,7 +64,8 @@ decoded_receipts AS (
         {{u64 item ->> 'effectiveGasPrice'}} AS effective_gas_price,
         item ->> 'from' AS from_address,
         {{u64 item ->> 'gasUsed'}} AS gas_used,
-        list_transform(json_extract(item, '$.logs[*]'), lambda log: json_normalize(log)::VARCHAR) AS logs,
+        list_transform(json_extract(item, '$.logs[*]'), lambda log: json_normalize(log)::VARCHAR)
+            AS logs,
         item ->> 'logsBloom' AS logs_bloom,
         {{u64 item ->> 'status'}} = 1 AS status,
         item ->> 'to' AS to_address,
@@ -97,5 +98,6 @@ landed_transactions AS (
 landed_receipts AS (
     FROM typed_receipts
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_hash ORDER BY run_id DESC, requested_number DESC, list_position DESC) = 1
+        PARTITION BY transaction_hash
+        ORDER BY run_id DESC, requested_number DESC, list_position DESC) = 1
 )

@@ -1,8 +1,10 @@
 -- Each run with its decoded settings, and each height of the valid ones.
 settings AS (
     SELECT run_id,
-        try_cast(regexp_extract(coalesce(start_setting, '1'), '^\+?([0-9]+)$', 1) AS UBIGINT)::HUGEINT AS start_number,
-        try_cast(regexp_extract(coalesce(count_setting, '1'), '^\+?([0-9]+)$', 1) AS UBIGINT)::HUGEINT AS height_count
+        try_cast(regexp_extract(coalesce(start_setting, '1'), '^\+?([0-9]+)$', 1)
+            AS UBIGINT)::HUGEINT AS start_number,
+        try_cast(regexp_extract(coalesce(count_setting, '1'), '^\+?([0-9]+)$', 1)
+            AS UBIGINT)::HUGEINT AS height_count
     FROM ingest_runs
 ),
 valid_runs AS (

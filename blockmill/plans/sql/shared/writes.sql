@@ -1,7 +1,8 @@
 -- Each row of a table of file writes with its first problem, and the typed readable ones.
 declared(entity, kind, names) AS (
     VALUES
-        ('blocks', 'u64', ['base_fee_per_gas', 'difficulty', 'gas_limit', 'gas_used', 'total_difficulty']),
+        ('blocks', 'u64', ['base_fee_per_gas', 'difficulty', 'gas_limit', 'gas_used',
+            'total_difficulty']),
         ('blocks', 'bigint', ['number', 'size']),
         ('blocks', 'text', ['extra_data', 'hash', 'logs_bloom', 'miner', 'mix_hash', 'nonce',
             'parent_hash', 'receipts_root', 'sha3_uncles', 'state_root', 'transactions_root']),
@@ -13,14 +14,16 @@ declared(entity, kind, names) AS (
         ('transactions', 'time', ['datetime']),
         ('receipts', 'u64', ['cumulative_gas_used', 'effective_gas_price', 'gas_used']),
         ('receipts', 'bigint', ['block_number', 'transaction_index', 'tx_type']),
-        ('receipts', 'text', ['block_hash', 'contract_address', 'from', 'logs_bloom', 'to', 'transaction_hash']),
+        ('receipts', 'text', ['block_hash', 'contract_address', 'from', 'logs_bloom', 'to',
+            'transaction_hash']),
         ('receipts', 'flag', ['status']),
         ('receipts', 'list', ['logs']),
         ('receipts', 'time', ['datetime'])
 ),
 documents AS MATERIALIZED (
     SELECT *,
-        nullif(regexp_extract(file_path, '^(blocks|transactions|receipts)/[^/]*\.json$', 1), '') AS entity,
+        nullif(regexp_extract(file_path, '^(blocks|transactions|receipts)/[^/]*\.json$', 1), '')
+            AS entity,
         CASE WHEN json_valid(file_text) THEN file_text END::JSON AS doc
     FROM :argument
 ),
@@ -44,7 +47,8 @@ mistyped AS (
 files AS MATERIALIZED (
     SELECT *,
         doc ->> (CASE entity WHEN 'receipts' THEN 'transaction_hash' ELSE 'hash' END) AS record_key,
-        try_cast(doc ->> (CASE entity WHEN 'blocks' THEN 'number' ELSE 'block_number' END) AS BIGINT) AS height,
+        try_cast(doc ->> (CASE entity WHEN 'blocks' THEN 'number' ELSE 'block_number' END)
+            AS BIGINT) AS height,
         doc ->> (CASE entity WHEN 'blocks' THEN 'hash' ELSE 'block_hash' END) AS block_hash,
         try_strptime(doc ->> 'datetime', '%Y-%m-%dT%H:%M:%SZ') AT TIME ZONE 'UTC' AS datetime,
         CASE
@@ -114,7 +118,8 @@ file_receipts AS (
         doc ->> 'from' AS from_address,
         (doc ->> 'gas_used')::DECIMAL(20, 0) AS gas_used,
         CASE WHEN json_type(doc, 'logs') = 'ARRAY'
-            THEN list_transform(json_extract(doc, '$.logs[*]'), lambda log: json_normalize(log)::VARCHAR)
+            THEN list_transform(json_extract(doc, '$.logs[*]'),
+                lambda log: json_normalize(log)::VARCHAR)
         END AS logs,
         doc ->> 'logs_bloom' AS logs_bloom,
         (doc ->> 'status')::BOOLEAN AS status,

@@ -7,6 +7,8 @@ steps AS (
     WINDOW runs AS (PARTITION BY requested_number ORDER BY run_id)
 )
 SELECT * EXCLUDE (old_list, new_list),
-    len(list_distinct(list_filter(old_list, lambda tx: NOT list_contains(new_list, tx)))) AS dropped_transactions,
-    len(list_distinct(list_filter(new_list, lambda tx: NOT list_contains(old_list, tx)))) AS added_transactions
+    len(list_distinct(list_filter(old_list, lambda tx: NOT list_contains(new_list, tx))))
+        AS dropped_transactions,
+    len(list_distinct(list_filter(new_list, lambda tx: NOT list_contains(old_list, tx))))
+        AS added_transactions
 FROM steps WHERE old_hash <> new_hash

@@ -15,7 +15,8 @@ items AS (
     SELECT requested_number, 'blocks' AS entity, block_json -> '$.result' AS item
     FROM opened WHERE block_error IS NULL
     UNION ALL
-    SELECT requested_number, 'transactions', unnest(json_extract(block_json, '$.result.transactions[*]'))
+    SELECT requested_number, 'transactions',
+        unnest(json_extract(block_json, '$.result.transactions[*]'))
     FROM opened WHERE block_error IS NULL
     UNION ALL
     SELECT requested_number, 'receipts', unnest(json_extract(receipts_json, '$.result[*]'))
@@ -24,10 +25,12 @@ items AS (
 members AS (
     SELECT requested_number, entity, records,
         unnest(json_keys(item)) AS field_name, unnest(json_type(item, '$.*')) AS kind
-    FROM (SELECT *, count(*) OVER (PARTITION BY entity) AS records FROM items WHERE json_type(item) = 'OBJECT')
+    FROM (SELECT *, count(*) OVER (PARTITION BY entity) AS records FROM items
+        WHERE json_type(item) = 'OBJECT')
 )
 SELECT entity, field_name,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number'
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(kind)
     END AS json_type,
     count(*) AS occurrences, records,

@@ -104,7 +104,8 @@ class Landing:
     """Holds one record per block number, transaction hash and receipt's transaction hash.
 
     Records are packed into large files unless `file_per_record` asks for `block_<number>.json`,
-    `tx_<hash>.json` and `receipt_<hash>.json`, which only suits short ranges.
+    `tx_<hash>.json` and `receipt_<hash>.json`, which only suits short ranges. Such a file is simply
+    overwritten by the next job that lands its key, so keep to one layout per folder.
     """
 
     spark: SparkSession

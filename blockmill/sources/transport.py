@@ -1,5 +1,6 @@
 """The code that talks to a node from inside Spark tasks."""
 
+import base64
 import http.client
 import sys
 import time
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from queue import SimpleQueue
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,6 +49,10 @@ class HttpConnection:
         self._connection = kind(parts.hostname, parts.port, timeout=timeout_seconds)
         self._target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
         self._timeout_seconds = timeout_seconds
+        self._headers = {"Content-Type": "application/json"}
+        if parts.username is not None:
+            login = unquote(f"{parts.username}:{parts.password or ''}")
+            self._headers["Authorization"] = f"Basic {base64.b64encode(login.encode()).decode()}"
 
     def post(self, request_body: str) -> str:
         try:
@@ -61,8 +66,7 @@ class HttpConnection:
 
     def _exchange(self, request_body: str) -> tuple[int, bytes]:
         deadline = time.monotonic() + self._timeout_seconds
-        headers = {"Content-Type": "application/json"}
-        self._connection.request("POST", self._target, request_body.encode(), headers)
+        self._connection.request("POST", self._target, request_body.encode(), self._headers)
         with self._connection.getresponse() as response:
             pieces = []
             # The socket's timeout covers silence; the deadline covers an answer that trickles in.

@@ -1,5 +1,6 @@
 """The not-null and uniqueness tests that each entity declares for its table."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from blockmill.operators.frames import summarise, union_all
 from blockmill.sinks.warehouse import Warehouse
 from blockmill.sources.dataset import Tables
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DataTestReport:
@@ -53,4 +56,7 @@ def run_data_tests(warehouse: Warehouse, invocation_id: str) -> DataTestReport:
     )
     warehouse.test_results.write(invocation_id, results)
     kept = warehouse.test_results.read_entry(invocation_id)
-    return DataTestReport(kept, kept.where("NOT passed").count())
+    failed = kept.where("NOT passed").count()
+    if failed:
+        logger.warning("%d data tests failed; see %s", failed, warehouse.test_results.path)
+    return DataTestReport(kept, failed)

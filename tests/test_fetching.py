@@ -1,5 +1,6 @@
 """Run settings, the HTTP connection, and fetching from a node."""
 
+import base64
 import http.client
 import io
 import json
@@ -113,6 +114,13 @@ def test_http_connection_posts_json_and_is_kept_alive(socket):
     assert json.loads(socket.sent.split(b"\r\n\r\n")[-1])["method"] == "eth_blockNumber"
 
 
+def test_a_login_in_the_address_becomes_basic_authentication(socket):
+    socket.answers = [http_answer(200, b"{}")]
+    # The login is made up for the test.
+    HttpConnection("http://reader:p%40ss@node.invalid", timeout_seconds=5).post("{}")
+    assert b"Authorization: Basic " + base64.b64encode(b"reader:p@ss") in socket.sent
+
+
 @pytest.mark.parametrize(
     "answer, seconds, error",
     [
