@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -259,9 +260,12 @@ class BucketedTable:
             )
         else:
             rows = rows.hint("rebalance", bucket)
-        overwrite_mode = "dynamic" if only_given_buckets else "static"
-        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(bucket).mode(mode).save(self.path)
+        options = {
+            "partitionOverwriteMode": "dynamic" if only_given_buckets else "static",
+            # Under the shared default id, this job would also commit what a killed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        self._writer(rows).options(**options).partitionBy(bucket).mode(mode).save(self.path)
 
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
         return reader.schema(f"{self.schema}, {self.buckets.column} bigint").parquet(folders)

@@ -92,6 +92,15 @@ def test_a_change_that_stops_while_swapping_buckets_is_completed(spark, table, m
     assert content(table) == [(2, "bystander", 1), (4, "b", 2), (5, "a", 3)]
 
 
+def test_an_append_that_was_killed_before_its_commit_doubles_nothing(spark, table):
+    table.keep_latest(versions(spark, (1, "a", 1)), "key")
+    finished_task = Path(table.path, "_temporary/0/task_202403010000_0001_m_000000/block_bucket=0")
+    finished_task.mkdir(parents=True)
+    pq.write_table(versions(spark, (2, "b", 1)).toArrow(), finished_task / "part-00000.parquet")
+    table.keep_latest(versions(spark, (2, "b", 1)), "key")
+    assert content(table) == [(1, "a", 1), (2, "b", 1)]
+
+
 def test_small_files_are_merged_where_there_are_many(spark, table):
     for height in (3, 2, 1, 11):
         table.keep_latest(versions(spark, (height, str(height), 1)), "key")
