@@ -146,7 +146,7 @@ class Landing:
         """The landed records of an entity, read with its declared schema."""
         if self.file_per_record:
             return files.scan_records(self.files(), entity)
-        return self.packed(entity).read()
+        return self.packed(entity).peek()
 
     def files(self) -> DataFrame:
         """The landed texts in either layout, ready for a warehouse load."""

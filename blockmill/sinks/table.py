@@ -56,8 +56,8 @@ class Buckets:
 class BucketedTable:
     """A folder per bucket, with files sorted by `sort_by`. Any Parquet reader can query it.
 
-    Changes rewrite only the buckets they touch. One job at a time may work on a table through this
-    class; it first completes a change that an earlier job was stopped in the middle of.
+    Changes rewrite only the buckets they touch. One job at a time may work on a table, and it first
+    completes a change that an earlier job was stopped in the middle of. Others may only `peek`.
     """
 
     spark: SparkSession
@@ -66,6 +66,12 @@ class BucketedTable:
     buckets: Buckets
     sort_by: Sequence[str] = ()
 
+    def peek(self) -> DataFrame:
+        """The rows as they lie in the folder now. Never writes, so it can't disturb a writer."""
+        if not SharedPath(self.spark, self.path).exists():
+            return empty_frame(self.spark, self.schema)
+        return self._load(self.spark.read, self.path).drop(self.buckets.column)
+
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or only those of some buckets. A missing table is empty."""
         return self.read_with_bucket(buckets).drop(self.buckets.column)

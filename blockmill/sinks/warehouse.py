@@ -78,7 +78,8 @@ class Warehouse:
         return Journal(self.spark, f"{self.folder}/test_results.parquet", TEST_RESULT_SCHEMA)
 
     def read(self) -> Tables:
-        return {entity: self.table(entity).read() for entity in ENTITIES}
+        """The three tables, for a job that doesn't change them."""
+        return {entity: self.table(entity).peek() for entity in ENTITIES}
 
     def for_each(
         self, job: Callable[[Entity], T], entities: Iterable[Entity] = ENTITIES

@@ -87,6 +87,7 @@ def test_a_change_that_stops_while_swapping_buckets_is_completed(spark, table, m
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BucketedTable, "_publish", lose_a_bucket_and_stop)
         table.upsert(versions(spark, (3, "a", 2), (4, "b", 2)), "key")
+    assert rows_of(table.peek(), "height") == [(11,)]
     assert content(table) == [(2, "bystander", 1), (3, "a", 2), (4, "b", 2)]
     table.upsert(versions(spark, (5, "a", 3)), "key")
     assert content(table) == [(2, "bystander", 1), (4, "b", 2), (5, "a", 3)]
