@@ -2,6 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+PORTION_BYTES = 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,3 +97,17 @@ def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 def runs(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """An Arrow column of lists as values and offsets. A null list is an empty run."""
     return column.flatten(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+
+
+def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
+    """Cut a batch into stretches of at most `max_bytes`. A longer text stands alone, uncut."""
+    if pa.types.is_list(texts.type):
+        sizes = texts.value_lengths().fill_null(0).to_numpy() * texts.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    offsets = offsets_of(sizes)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
+        yield slice(start, end)
+        start = end

@@ -1,16 +1,13 @@
-"""Byte-pair encoding and decoding of whole texts, with a tokenizer file's vocabulary.
+"""Byte-pair encoding and decoding of whole texts, with the vocabulary of a tokenizer file.
 
-The file's own normaliser and pre-tokeniser cut text into words, so that every Unicode table is the
-one the vocabulary was made with. Merging is done by `bpe_merges`, once for each distinct word of a
-partition. Nothing is shuffled.
+`bpe_words` cuts text into words, and `bpe_merges` merges the distinct words of a partition through
+an index of pair occurrences. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -21,14 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
 from blockmill.llm import arrays, tasks, words
 from blockmill.llm.bpe_merges import MergeTable
+from blockmill.llm.bpe_words import WordCutter
 
 _PORTION_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 24 * 2**20
+_CHUNKS_PER_CUT = 2**14
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -38,102 +40,71 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> Path:
-    """A tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """What tasks need of a byte-level BPE file. It is sent with each job: a few megabytes."""
 
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
+    cutter: WordCutter
     special_ids: dict[str, int]
-    # By code point: the id of a symbol inside a word (row 0) and at its end (row 1).
-    symbol_ids: np.ndarray
+    # The id of each byte inside a word (row 0) and at its end (row 1).
+    byte_ids: np.ndarray
     merges: MergeTable
     spellings: pa.Array
     separator: bytes
 
     @classmethod
     def load(cls, path: str | Path) -> Vocabulary:
+        """Read a file in the JSON format of `tokenizers`. Unsupported ones raise ValueError."""
         source = Path(path).read_text(encoding="utf-8")
-        description, tokenizer = json.loads(source), Tokenizer.from_str(source)
-        _require_supported(description)
-        model, alphabet = description["model"], _byte_alphabet()
+        description = json.loads(source)
+        model, decoder = description["model"], description["decoder"]
+        variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
+        if model.get("type", "BPE") != "BPE" or any(map(model.get, variants)):
+            raise ValueError("Only plain BPE models are supported")
+        if decoder and decoder["type"] != "ByteLevel":
+            raise ValueError("This decoder is not supported")
+        cutter = WordCutter.of(description, Tokenizer.from_str(source).normalizer)
+
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
-
-        symbol_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
-        for symbol in alphabet:
-            symbol_ids[:, ord(symbol)] = ids[symbol], ids[symbol + suffix]
+        alphabet, byte_ids = _byte_alphabet(), np.zeros((2, 256), np.int64)
+        for symbol, byte in alphabet.items():
+            byte_ids[:, byte] = ids[symbol], ids[symbol + suffix]
         pairs = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
         merges = MergeTable.of([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
-        restores_bytes = description["decoder"] is not None
         spellings = [None] * (max([*ids.values(), *special_ids.values()]) + 1)
         for token, number in (ids | special_ids).items():
-            is_bytes = restores_bytes and token not in special_ids
+            is_bytes = decoder and token not in special_ids
             spellings[number] = bytes(map(alphabet.get, token)) if is_bytes else token.encode()
-        return cls(
-            tokenizer.normalizer,
-            tokenizer.pre_tokenizer,
-            special_ids,
-            symbol_ids,
-            merges,
-            pa.array(spellings, pa.large_binary()),
-            b"" if restores_bytes else b" ",
-        )
-
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The bytes of each list of ids. Null and unknown ids are skipped."""
+        spelled = pa.array(spellings, pa.large_binary())
+        return cls(cutter, special_ids, byte_ids, merges, spelled, b"" if decoder else b" ")
+
+    def decode(self, token_ids: pa.Array) -> list[str]:
+        """The text of each list of ids."""
         values, offsets = arrays.runs(token_ids)
         ids = values.fill_null(-1).to_numpy()
         spelled = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
         if spelled.null_count:
             known = spelled.is_valid().to_numpy(zero_copy_only=False)
             offsets = arrays.offsets_of(arrays.sum_runs(known, offsets))
-        return words.join(spelled.drop_null(), offsets, self.separator)
-
-
-def _require_supported(description: dict) -> None:
-    model, cutter = description["model"], description["pre_tokenizer"] or {}
-    last_step = cutter.get("pretokenizers", [cutter])[-1]
-    modifiers = ("single_word", "lstrip", "rstrip")
-    unsupported = {
-        "models other than BPE": model.get("type", "BPE") != "BPE",
-        "dropout": model.get("dropout"),
-        "subword prefixes": model.get("continuing_subword_prefix"),
-        "ignored merges": model.get("ignore_merges"),
-        "symbols other than bytes": last_step.get("type") != "ByteLevel",
-        "an added first space": last_step.get("add_prefix_space"),
-        "this decoder": (description["decoder"] or {}).get("type", "ByteLevel") != "ByteLevel",
-        "added tokens that depend on their surroundings": any(
-            any(map(token.get, modifiers))
-            or re.search(r"\s", token["content"])
-            or (token["normalized"] and description["normalizer"])
-            for token in description["added_tokens"]
-        ),
-    }
-    if found := [feature for feature, used in unsupported.items() if used]:
-        raise ValueError(f"Not supported: {', '.join(found)}")
+        joined = words.join(spelled.drop_null(), offsets, self.separator)
+        return [each.decode("utf-8", "replace") for each in joined.to_pylist()]
 
 
 class Encoder:
     """Encodes the texts of a partition, remembering the ids of the chunks that it has met.
 
-    A chunk is a word with the white space before it. No token reaches across two of them.
+    A chunk is a run of text with the white space before it. No token reaches across two of them.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        specials = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        # White space is cut by what follows it, so chunks can't start before more of it (these
-        # bytes start all of Unicode's) or before a special token.
-        unsure = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *(s.encode()[0] for s in specials)])
-        self._starts_word = ~words.byte_set(unsure)
+        # White space is cut by what follows it, so no chunk starts before more of it (these bytes
+        # start all of Unicode's) or before a special token.
+        unsure = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+        unsure += [token.encode()[0] for token in vocabulary.special_ids]
+        self._starts_word = ~words.byte_set(bytes(unsure))
         self._forget()
 
     def _forget(self) -> None:
@@ -148,67 +119,71 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         codes, chunks = words.number(words.strings(data, cuts))
-        ids, offsets = arrays.runs(self._ids_of(chunks).take(codes))
-        return arrays.lists(ids, offsets[np.searchsorted(cuts, text_offsets)])
+        return _gathered(self._ids_of(chunks), codes, np.searchsorted(cuts, text_offsets))
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
         if self._chunks.nbytes + self._chunk_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
-        unseen = np.flatnonzero(places < 0)
+        places = np.full(len(chunks) + 1, -1)
+        met_again = pc.index_in(self._chunks, chunks).fill_null(len(chunks)).to_numpy()
+        places[met_again] = np.arange(len(self._chunks))
+        unseen = np.flatnonzero(places[:-1] < 0)
         places[unseen] = len(self._chunks) + np.arange(len(unseen))
         new = chunks.take(unseen)
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._chunk_ids = pa.concat_arrays([self._chunk_ids, self._encode_chunks(new)])
-        return self._chunk_ids.take(places)
+        return self._chunk_ids.take(places[:-1])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        normalizer, cut = self.vocabulary.normalizer, self.vocabulary.pre_tokenizer.pre_tokenize_str
-        normalize = normalizer.normalize_str if normalizer is not None else str
-        special_places = {token: n for n, token in enumerate(self.vocabulary.special_ids)}
-        word_places: dict[str, int] = {}
-        places, bounds = [], [0]
-        for chunk in chunks.to_numpy(zero_copy_only=False):
-            for part in self._special.split(chunk):
-                if part in special_places:
-                    places.append(special_places[part])
-                    continue
-                for word, _ in cut(normalize(part)):
-                    next_place = len(special_places) + len(word_places)
-                    places.append(word_places.setdefault(word, next_place))
-            bounds.append(len(places))
-        specials = [[number] for number in self.vocabulary.special_ids.values()]
-        merged = self._merge(list(word_places))
-        table = pa.concat_arrays([pa.array(specials, merged.type), merged])
-        ids, offsets = arrays.runs(table.take(np.array(places, np.int64)))
-        return arrays.lists(ids, offsets[bounds])
-
-    def _merge(self, distinct_words: list[str]) -> pa.ListArray:
-        offsets = arrays.offsets_of(np.fromiter(map(len, distinct_words), np.int64))
-        points = np.frombuffer("".join(distinct_words).encode("utf-32-le"), np.uint32)
-        ends_word = np.zeros(len(points), np.int8)
+        cutter, word_lists = self.vocabulary.cutter, pa.list_(pa.large_string())
+        cut, specials = [pa.array([], word_lists)], []
+        for start in range(0, len(chunks), _CHUNKS_PER_CUT):
+            texts = chunks[start : start + _CHUNKS_PER_CUT].to_numpy(zero_copy_only=False).tolist()
+            cut.append(pa.array(cutter.cut(texts), word_lists))
+            specials += [[self.vocabulary.special_ids[s]] for s in cutter.special_tokens(texts)]
+        found, offsets = arrays.runs(pa.concat_arrays(cut))
+        numbered = found.dictionary_encode()
+        merged = self._merge(numbered.dictionary)
+        places = numbered.indices.fill_null(-1).to_numpy().copy()
+        places[places < 0] = len(merged) + np.arange(len(specials))
+        table = pa.concat_arrays([merged, pa.array(specials, merged.type)])
+        return _gathered(table, places, offsets)
+
+    def _merge(self, distinct_words: pa.Array) -> pa.ListArray:
+        data, offsets = words.utf8(distinct_words)
+        ends_word = np.zeros(len(data), np.int8)
         ends_word[offsets[1:] - 1] = 1
-        symbols = self.vocabulary.symbol_ids[ends_word, points]
+        symbols = self.vocabulary.byte_ids[ends_word, data]
         ids, offsets = self.vocabulary.merges.apply(symbols, offsets)
         return arrays.lists(ids.astype(np.int32), offsets)
 
 
+def _gathered(table: pa.ListArray, places: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each run of places, the lists of `table` at these places, joined into one."""
+    ids, id_offsets = arrays.runs(table.take(places))
+    return arrays.lists(ids, id_offsets[offsets])
+
+
 class _EncodingTask:
     """Each task unpickles its own copy, so the encoder lasts for one partition."""
 
     def __init__(self, vocabulary: Vocabulary, decodes: bool):
-        self.vocabulary, self.decodes, self.encoder = vocabulary, decodes, None
+        self.encoder, self.decodes = Encoder(vocabulary), decodes
 
     def __call__(self, texts: pa.Array) -> tasks.Columns:
-        self.encoder = self.encoder or Encoder(self.vocabulary)
         token_ids = self.encoder.encode(texts)
-        decoded = _decode(self.vocabulary, token_ids) if self.decodes else {}
+        decoded = _decode(self.encoder.vocabulary, token_ids) if self.decodes else {}
         return {"token_ids": token_ids, **decoded}
 
 
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, text: str, decodes: bool) -> DataFrame:
+    task, texts = _EncodingTask(vocabulary, decodes), F.make_valid_utf8(tasks.named(text))
+    schema = "token_ids array<int>" + (", decoded string" if decodes else "")
+    return tasks.with_computed(docs, task, [texts], schema, _PORTION_BYTES)
+
+
 def _decode(vocabulary: Vocabulary, token_ids: pa.Array) -> tasks.Columns:
-    raw = vocabulary.decode(token_ids).to_pylist()
-    return {"decoded": [each.decode("utf-8", "replace") for each in raw]}
+    return {"decoded": vocabulary.decode(token_ids)}
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -217,8 +192,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     A special token written in a text gets its id. Null and empty texts have no ids, and invalid
     UTF-8 is read as U+FFFD. Rows are encoded one by one, whatever their other columns hold.
     """
-    task = _EncodingTask(vocabulary, decodes=False)
-    return _over_texts(docs, task, text, "token_ids array<int>")
+    return _encoded(docs, vocabulary, text, decodes=False)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -233,10 +207,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """`encode` and then `decode` in one Python worker, to see what a model is given of a text."""
-    task = _EncodingTask(vocabulary, decodes=True)
-    return _over_texts(docs, task, text, "token_ids array<int>, decoded string")
-
-
-def _over_texts(docs: DataFrame, task: Callable, text: str, schema: str) -> DataFrame:
-    texts = F.make_valid_utf8(tasks.named(text))
-    return tasks.with_computed(docs, task, [texts], schema, _PORTION_BYTES)
+    return _encoded(docs, vocabulary, text, decodes=True)

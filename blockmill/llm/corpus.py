@@ -8,20 +8,25 @@ from blockmill.session import configure
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def configure_for_text(spark: SparkSession) -> SparkSession:
+    """Give a session the defaults that text jobs need, except where it has a value of its own."""
+    # A batch is held by the JVM and by Python at once, and 10,000 texts can be any size.
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(8 * 10**6))
+    return configure(spark)
+
+
 def fold(folds: int, doc_id: str = "doc_id") -> Column:
     """A document's fold, from 0 to `folds` - 1: the CRC-32 of its id as text, modulo `folds`."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
 class Corpus:
-    """Reads the tables of a folder, and gives the session the defaults that text jobs need."""
+    """Reads the tables of a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = configure_for_text(spark)
         self.folder = folder
-        # A batch is held by the JVM and by Python at once, and 10,000 texts can be any size.
-        if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-            spark.conf.set(_ARROW_BATCH_BYTES, str(8 * 10**6))
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

@@ -1,15 +1,34 @@
 """Ready-made queries. Each applies one operator to a whole table of a `Corpus` folder."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockmill.llm import bpe, packing, quality, search, sharding
-from blockmill.llm.corpus import Corpus
+from blockmill.llm import (
+    bpe,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality,
+    search,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
+from blockmill.llm.corpus import Corpus, fold
+from blockmill.llm.words import WORD_PATTERN
 
 SHARDS = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def statement(query: str) -> str:
+    """SQL for DuckDB that states the result of the named query, where `sql/` has it."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text("utf-8")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into bins of 2,048 words, with copies apart and sources mixed."""
     return packing.pack_words(Corpus(spark, folder).documents)
@@ -20,6 +39,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(Corpus(spark, folder).documents.select("doc_id", "text")).drop("text")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn languages from three quarters of the documents, and label all of them word by word."""
+    docs = Corpus(spark, folder).documents.withColumn("held_out", fold(4) == 2)
+    model = language.train(docs.where("NOT held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load(bpe.tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
@@ -56,3 +82,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "CAST(NULL AS INT) AS grown_shard",
         "byte_offset",
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from four fifths of the documents, and score all of them."""
+    corpus, held_out = Corpus(spark, folder), fold(5) == 0
+    docs = corpus.documents.select("doc_id", held_out.alias("held_out"), "text")
+    model = toxicity.train_from_labels(docs.where("NOT held_out"), corpus.labels.where(~held_out))
+    return toxicity.classify(docs, model).drop("text")
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every line that equals an earlier one, or is long and within two edits of one."""
+    docs = Corpus(spark, folder).documents.select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document holds, and give a digest of the rest."""
+    docs = Corpus(spark, folder).documents.select("doc_id", "text")
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and keep one of each."""
+    return near_dedup.find_near_duplicates(Corpus(spark, folder).documents)

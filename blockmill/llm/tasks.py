@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,11 +11,14 @@ from pyspark.sql.types import StructType
 
 from blockmill import scratch
 from blockmill.llm import arrays
+from blockmill.operators.frames import lookup, shuffle_partitions
 from blockmill.session import temporary_settings
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-PORTION_BYTES = 2**20
+DOCUMENT_KEY = ("doc_id", "version")
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def quoted(name: str) -> str:
@@ -28,18 +30,30 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut a batch into stretches of at most `max_bytes`. A longer text stands alone, uncut."""
-    if pa.types.is_list(texts.type):
-        sizes = texts.value_lengths().fill_null(0).to_numpy() * texts.type.value_type.byte_width
-    else:
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    offsets = arrays.offsets_of(sizes)
-    start = 0
-    while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
-        yield slice(start, end)
-        start = end
+def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each row's `text` and `DOCUMENT_KEY`, and all else in a struct `row`, safe from new names.
+
+    The version is a hash of the text, which tells apart rows that share an id and aren't copies.
+    """
+    return docs.select(
+        F.struct("*").withField(quoted(text), F.lit(False)).alias("row"),
+        named(doc_id).cast("long").alias("doc_id"),
+        F.hash(named(text)).alias("version"),
+        named(text).alias("text"),
+    )
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join `identified` documents to at most one row each. A hash join spares sorting the texts."""
+    return lookup(docs, findings.hint("shuffle_hash"), DOCUMENT_KEY, how)
+
+
+def restored(docs: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """The rows that were `identified`, with their text and other named columns filled in."""
+    row = F.col("row")
+    for name, value in changes.items():
+        row = row.withField(quoted(name), value)
+    return docs.select(row.alias("row")).select("row.*")
 
 
 def with_computed(
@@ -47,7 +61,7 @@ def with_computed(
     kernel: Callable[..., Columns],
     inputs: Sequence[Column],
     schema: str,
-    max_bytes: int = PORTION_BYTES,
+    max_bytes: int = arrays.PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from one Arrow array per input.
 
@@ -61,7 +75,7 @@ def with_computed(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for portion in portions(columns[0], max_bytes):
+            for portion in arrays.portions(columns[0], max_bytes):
                 result = kernel(*(column[portion] for column in columns))
                 values = [_as_array(result[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(values, fields=fields)
@@ -94,8 +108,8 @@ def map_groups(
             results = [pa.RecordBatch.from_pydict(kernel(each), result_schema) for each in groups]
             yield from pa.Table.from_batches(results, result_schema).combine_chunks().to_batches()
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    dealt = rows.repartition(shuffle_partitions(rows), *keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
 def _finished_groups(
@@ -116,6 +130,5 @@ def _finished_groups(
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free its shuffle files at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(rows.sparkSession, cleanup):
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return scratch.store(rows)
