@@ -116,6 +116,8 @@ class Encoder:
         data, text_offsets = words.utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = words.WHITE_SPACE[data[:-1]] & self._starts_word[data[1:]]
+        # What follows the last byte of a text belongs to another one.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         codes, chunks = words.number(words.strings(data, cuts))
