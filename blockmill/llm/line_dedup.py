@@ -4,6 +4,8 @@ Everything here is DataFrame and SQL code, so no Python runs on executors. Equal
 to their first occurrence before `edit_join` compares them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def remove_repeated_lines(
     if not 0 <= max_edits <= MAX_EDITS or pairs_per_entry < 1:
         raise ValueError(f"Edits must number 0 to {MAX_EDITS}, and pairs per entry at least 1")
     keyed = tasks.identified(docs, doc_id, text)
+    search = partial(_removals, keyed, max_edits, min_length, pairs_per_entry)
+    removals = tasks.store_outcome(docs.sparkSession, search)
+    return _without(tasks.with_findings(keyed, removals, "left"), text)
+
+
+def _removals(keyed: DataFrame, max_edits: int, min_length: int, pairs_per_entry: int) -> DataFrame:
+    """For each document that loses any, the numbers of its `removed` lines."""
     lines = _lines(keyed)
     described = edit_join.with_segment_keys(lines, max_edits, min_length)
     distinct = tasks.store(
@@ -51,10 +60,7 @@ def remove_repeated_lines(
     firsts = distinct.where("is_repeated").selectExpr(*_DIGEST, "place AS first")
     exact = lookup(lines, firsts.hint("shuffle_hash"), _DIGEST, "inner").where("first < place")
     places = union_all([exact.select("place.*"), near.select("place.*")])
-    removals = tasks.store(
-        summarise(places, tasks.DOCUMENT_KEY, removed="sort_array(collect_set(line_number))")
-    )
-    return _without(tasks.with_findings(keyed, removals, "left"), text)
+    return summarise(places, tasks.DOCUMENT_KEY, removed="sort_array(collect_set(line_number))")
 
 
 def _lines(keyed: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@
 Every comparison first estimates the similarity from the sketches, and confirms it on the full sets.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def find_near_duplicates(
     and are all kept if that id is their component's. `shingles_per_block` only bounds a task.
     """
     texts = tasks.identified(docs, doc_id, text).select("doc_id", "text")
+    search = partial(_verdicts, texts, likeness, shingles_per_block)
+    return tasks.store_outcome(docs.sparkSession, search)
+
+
+def _verdicts(texts: DataFrame, likeness: Likeness, shingles_per_block: int) -> DataFrame:
     sketched = tasks.store(
         tasks.with_computed(texts, likeness.sketch, [F.col("text")], _SKETCH).drop("text")
     )

@@ -11,6 +11,8 @@ them would take quadratic time. For such a *contested* anchor, a hit is extended
 earliest block that goes on in the same way, for each way to go on. These are found by hash.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,7 @@ def remove_repeated_passages(
         raise ValueError("A passage must have at least one word")
     anchors, keyed = Anchors(min_words), tasks.identified(docs, doc_id, text)
     texts = keyed.where("doc_id IS NOT NULL").drop("row")
-    blocks = _blocks(texts, anchors)
-    hits = tasks.store(_hits(texts, blocks, anchors))
-    seeds = tasks.store(_seeds(texts, blocks, hits, anchors))
-    excerpts = tasks.store(_excerpts(texts, seeds, anchors))
+    excerpts = tasks.store_outcome(docs.sparkSession, partial(_search, texts, anchors))
     extended = tasks.with_computed(
         tasks.with_findings(keyed, excerpts, "left"),
         anchors.extend,
@@ -60,6 +59,12 @@ def remove_repeated_passages(
     return tasks.restored(extended, {text: F.col("text"), **added})
 
 
+def _search(texts: DataFrame, anchors: Anchors) -> DataFrame:
+    blocks = _blocks(texts, anchors)
+    hits = tasks.store(_hits(texts, blocks, anchors))
+    return _excerpts(texts, tasks.store(_seeds(texts, blocks, hits, anchors)), anchors)
+
+
 def _blocks(texts: DataFrame, anchors: Anchors) -> DataFrame:
     hashed = tasks.with_computed(texts, anchors.blocks, [F.col("text")], "anchors array<long>")
     stored = tasks.store(hashed.drop("text"))

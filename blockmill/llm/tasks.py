@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -132,3 +132,12 @@ def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free its shuffle files at once."""
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return scratch.store(rows)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `steps` gives, and remove all the tables that it stored on the way."""
+    path = scratch.new_path(spark, "outcome")
+    with scratch.scope(spark), temporary_settings(spark, _FREE_SHUFFLE_FILES):
+        outcome = steps()
+        outcome.write.parquet(path)
+    return spark.read.schema(outcome.schema).parquet(path)
