@@ -1,7 +1,10 @@
 """Small corpora for the tests. All of their texts are made up."""
 
 import random
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "zu", "an", "or", "é", "ül"]
@@ -13,6 +16,18 @@ CLASHING_NAMES = [
     *("length", "label", "a.b", "odd`name"),
 ]
 
+_SCHEMAS = {
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+        "n_chars": pa.int64(),
+    },
+    "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+}
+
 
 def words(count: int, seed: object, syllables: list[str] = SYLLABLES) -> list[str]:
     chance = random.Random(str(seed))
@@ -23,6 +38,13 @@ def prose(count: int, seed: object, syllables: list[str] = SYLLABLES) -> str:
     return " ".join(words(count, seed, syllables))
 
 
+def insulting(count: int, seed: object) -> str:
+    """Prose with three made-up words that stand for insults."""
+    chance = random.Random(str(seed))
+    mixed = words(count - 3, seed) + chance.sample(["grumph", "snarkle", "blorg", "fwip", "drek"], 3)
+    return " ".join(chance.sample(mixed, count))
+
+
 def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
 
@@ -38,3 +60,17 @@ def assert_clashing_columns_kept(rows: list) -> None:
 
 def split_words(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
+
+
+def write_corpus(folder: Path, documents=(), labels=(), embeddings=()) -> str:
+    """A corpus folder with these rows. Documents are given without their `n_chars`."""
+    tables = {
+        "documents": [(*row, len(row[1] or "")) for row in documents],
+        "labels": labels,
+        "embeddings": embeddings,
+    }
+    for name, rows in tables.items():
+        named = [dict(zip(_SCHEMAS[name], row, strict=True)) for row in rows]
+        table = pa.Table.from_pylist(named, pa.schema(_SCHEMAS[name]))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
