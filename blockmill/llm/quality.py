@@ -3,10 +3,14 @@
 Prose compresses to a ratio that depends mostly on its length. Text far below that ratio repeats
 itself, and text far above it is noise, such as encoded binaries. The ratios of fixed chunks catch
 documents whose bad parts hide behind good ones, or cancel each other out.
+
+Noise has the same ratio everywhere, but what counts as repetitive depends on language and genre. So
+the default bands are wide, and `calibrate` raises their lower limits to suit a corpus.
 """
 
+import math
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +18,16 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockmill.llm import arrays, tasks
 from blockmill.llm.words import Words, byte_set, number
+from blockmill.operators.frames import summarise
 
+# The sizes in bytes at which calibrated bands start: four for each doubling of the length.
+_LENGTH_CLASSES = (0, *(math.ceil(2 ** (step / 4)) for step in range(24, 125)))
+# Near copies can make a length class look more uniform than prose ever is.
+_LEAST_RELATIVE_SPREAD = 0.02
 _SYMBOLS = byte_set(b"#*$%&|<>")
 _SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -77,6 +87,47 @@ class _Compression(NamedTuple):
     fault: str | None
 
 
+def calibrate(
+    docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", spreads: float = 3.0
+) -> QualityRules:
+    """The rules, with each lower limit raised to `spreads` interquartile ranges below the median.
+
+    The quartiles of a length are exact to a thousandth, over all distinct texts of about that
+    length. The fewer these are, the more room the limit leaves. Null and empty texts take no part.
+    Languages of different scripts compress differently, so calibrate and judge them separately.
+    """
+    texts = docs.select(tasks.named(text).alias("text")).where("text != ''")
+    measure = partial(_class_and_ratio, rules.level)
+    measured = tasks.with_computed(texts, measure, [F.col("text")], "from_bytes long, ratio double")
+    classes = summarise(
+        measured.select(F.xxhash64("text"), "from_bytes", "ratio").distinct(),
+        ["from_bytes"],
+        texts="count(*)",
+        quartiles="percentile(ratio, array(0.25, 0.5, 0.75))",
+    )
+    limits = {}
+    for from_bytes, count, (lower, median, upper) in classes.collect():
+        spread = max(upper - lower, _LEAST_RELATIVE_SPREAD * median)
+        limits[from_bytes] = median - spread * spreads * (1 + 2 / math.sqrt(count))
+    bands = []
+    for start in sorted({*_LENGTH_CLASSES, *(band.from_bytes for band in rules.bands)}):
+        _, lowest, highest = rules.band(start)
+        bands.append(Band(start, max(lowest, limits.get(_length_class(start), 0.0)), highest))
+    return replace(rules, bands=tuple(bands))
+
+
+def _length_class(size: int) -> int:
+    return _LENGTH_CLASSES[bisect_right(_LENGTH_CLASSES, size) - 1]
+
+
+def _class_and_ratio(level: int, texts: pa.Array) -> tasks.Columns:
+    compressor, raw = zstandard.ZstdCompressor(level=level), texts.cast(pa.binary()).to_pylist()
+    return {
+        "from_bytes": [_length_class(len(each)) for each in raw],
+        "ratio": [round(len(compressor.compress(each)) / len(each), 3) for each in raw],
+    }
+
+
 def judge(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """Add each whole text's measures, `kept`, and the `reason` of the first rule that it breaks.
 

@@ -35,8 +35,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each document's repetition and compression, and say whether it is kept."""
-    return quality.judge(Corpus(spark, folder).documents.select("doc_id", "text")).drop("text")
+    """Judge each document's repetition and compression, by bands calibrated on all of them."""
+    docs = Corpus(spark, folder).documents.select("doc_id", "text")
+    return quality.judge(docs, quality.calibrate(docs)).drop("text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

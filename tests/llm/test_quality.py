@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from blockmill.llm.corpus import Corpus
-from blockmill.llm.quality import Band, QualityRules, judge
+from blockmill.llm.quality import Band, QualityRules, calibrate, judge
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
@@ -83,17 +84,27 @@ def test_limits_depend_on_the_length(spark):
         QualityRules(bands=(Band(10, 0.0, 1.0),))
 
 
-def test_the_bands_keep_what_people_judged_to_be_good(spark, data_dir):
-    corpus = Corpus(spark, str(data_dir / "sf0.01"))
-    judged = judge(corpus.documents)
+def test_calibrated_bands_keep_good_documents_and_reject_bad_ones(spark, data_dir):
+    corpus = Corpus(spark, str(data_dir / "sf0.1"))
+    judged = judge(corpus.documents, calibrate(corpus.documents))
     assert "Exchange" not in plan_of(judged)
-    good = judged.join(corpus.labels, "doc_id").where("quality = 1 AND NOT base_failed")
-    assert good.selectExpr("avg(int(kept))").first()[0] > 0.98
+    labelled = judged.where("NOT base_failed").select("doc_id", "kept").join(corpus.labels, "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[1] > 0.995 and kept[0] < 0.8
+
+
+def test_copies_do_not_move_the_calibration(spark):
+    rows = [(n, prose(300, n)) for n in range(200)] + [(200, prose(240, 0).replace(" ", " | "))]
+    once, often = (calibrate(documents(spark, rows + rows[-1:] * copies)) for copies in (0, 300))
+    assert once == often
+    assert rows_of(judge(documents(spark, rows), once).where("NOT kept"), "doc_id") == [(200,)]
+    assert judge(documents(spark, rows)).where("NOT kept").isEmpty()
 
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(None, prose(60, 1))] * 2, (3, prose(400_000, "long"))]
-    result = judge(with_clashing_columns(documents(spark, rows), "kept", "n_words"))
+    docs = with_clashing_columns(documents(spark, rows), "kept", "n_words", "ratio")
+    result = judge(docs, calibrate(docs))
     assert_clashing_columns_kept(result.collect())
     assert rows_of(result, "doc_id", "n_words", "isnull(compression_ratio)", "reason") == [
         *[(None, 60, False, None)] * 2,
@@ -104,4 +115,5 @@ def test_odd_rows(spark):
 
 
 def test_empty_table(spark):
-    assert judge(documents(spark, [])).collect() == []
+    docs = documents(spark, [])
+    assert judge(docs, calibrate(docs)).collect() == []
