@@ -1,6 +1,7 @@
 """The ready-made corpus queries, against DuckDB and the tokenizers library."""
 
 import hashlib
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,3 +49,9 @@ def test_token_digests_equal_those_of_the_tokenizers_library(spark, folder):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
     assert rows_of(queries.token_digests(spark, folder)) == sorted(expected)
+
+
+def test_shards_carry_the_checksum_of_each_text(spark, folder):
+    rows = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    expected = sorted((row["doc_id"], zlib.crc32((row["text"] or "").encode())) for row in rows)
+    assert rows_of(queries.document_shards(spark, folder), "doc_id", "text_crc32") == expected
