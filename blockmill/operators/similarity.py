@@ -1,69 +1,103 @@
 """Finding similar sets without comparing every pair."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from blockmill import scratch
-from blockmill.operators.frames import lookup, summarise
-from blockmill.operators.ordered import OrderedGroups, earlier
+from blockmill.operators.frames import lookup, shuffle_partitions, summarise
 
-# Theta sketches are exact up to 2^12 members, and within about 0.02 of the similarity beyond.
-_SKETCH_BITS = 12
-_SKETCH_MARGIN = 0.05
-_EPSILON = 1e-9
+_ROWS_PER_BAND = 4
+_MISS_CHANCE = 1e-3
+_MEMBERS_PER_CHUNK = 1_024
+_ROWS_PER_SALT = 256
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Pairs of sets whose Jaccard similarity reaches `threshold`.
+    """Pairs of sets whose Jaccard similarity reaches `threshold`, which lies above 0.
 
-    Takes rows of `set_id` and `member`, and gives `id_a` < `id_b`, `size_a`, `size_b` and
-    `similarity`. Candidates are found by prefix filtering, which misses none; their similarity is
-    measured on fixed-size sketches, so a huge set costs no more than a medium one.
+    Takes rows of `set_id` and `member`, and gives `id_a` < `id_b`, `size_a`, `size_b` and the exact
+    `similarity`. Equal sets are searched as one. Candidates share a band of MinHash values, which
+    all but one in a thousand pairs at the threshold do.
     """
-    members = scratch.store(memberships.distinct())
-    sketch = f"theta_sketch_agg(xxhash64(member), {_SKETCH_BITS})"
+    members = scratch.store(memberships.selectExpr("set_id", "xxhash64(member) AS member").distinct())
+    content = "struct(count(*) AS size, bit_xor(member) AS low, bit_xor(xxhash64(member)) AS high)"
     sets = scratch.store(
-        summarise(members, ["set_id"], size="count(*)", sketch=sketch).where(f"size >= {min_size}")
+        summarise(members, ["set_id"], content=content).where(f"content.size >= {min_size}")
     )
-    pairs = _candidates(lookup(members, sets.drop("sketch"), ["set_id"], "inner"), threshold)
+    classes = summarise(sets, ["content"], leader="min(set_id)", twins="count(*) > 1")
+    leaders = classes.selectExpr("leader AS set_id", "content.size")
+    members = scratch.store(lookup(members, leaders, ["set_id"], "inner"))
+
+    links = _measured(candidate_pairs(members, threshold), members)
+    within = classes.where("twins").selectExpr("leader AS leader_a", "leader AS leader_b", "1D")
+    pairs = scratch.store(links.where(f"similarity >= {threshold}D").union(within))
+    followers = scratch.store(lookup(sets, classes, ["content"], "inner"))
     for side in "ab":
-        described = sets.toDF(f"id_{side}", f"size_{side}", f"sketch_{side}")
-        pairs = lookup(pairs, described, [f"id_{side}"], "inner")
-    shared = "least(theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)), size_a, size_b)"
-    margin = f"IF(greatest(size_a, size_b) > {2**_SKETCH_BITS}, {_SKETCH_MARGIN}D, 0D)"
+        leader, described = f"leader_{side}", f"struct(set_id, content.size) AS {side}"
+        pairs = _salted_join(pairs, followers.selectExpr(f"leader AS {leader}", described), leader)
+    return pairs.where("leader_a != leader_b OR a < b").selectExpr(
+        "least(a, b).set_id AS id_a",
+        "greatest(a, b).set_id AS id_b",
+        "least(a, b).size AS size_a",
+        "greatest(a, b).size AS size_b",
+        "similarity",
+    )
+
+
+def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """From `set_id`, `size` and `member`: each `small` and `large` set that share a band."""
+    per_band = min(threshold**_ROWS_PER_BAND, 1 - _MISS_CHANCE)
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-per_band))
+    # Minima are taken over chunks first, so a set of any size is never gathered in one row.
+    chunk = f"pmod(member, ceil(size / {_MEMBERS_PER_CHUNK})) AS chunk"
+    chunks = summarise(
+        members.selectExpr("struct(size, set_id) AS owner", "member", chunk).repartition(
+            shuffle_partitions(members), "owner", "chunk"
+        ),
+        ["owner", "chunk"],
+        members="collect_list(member)",
+    )
+    minima = ", ".join(
+        f"min(array_min(transform(members, member -> xxhash64(member, band, {row}))))"
+        for row in range(_ROWS_PER_BAND)
+    )
+    banded = chunks.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    entries = scratch.store(summarise(banded, ["owner", "band"], bucket=f"xxhash64(band, {minima})"))
+    small, large = (entries.selectExpr("bucket", f"owner AS {side}") for side in ("small", "large"))
     return (
-        pairs.selectExpr("id_a", "id_b", "size_a", "size_b", f"{shared} AS shared")
-        .selectExpr("* EXCEPT (shared)", "shared / (size_a + size_b - shared) AS similarity")
-        .where(f"similarity >= {threshold}D - {margin}")
+        _salted_join(small, large, "bucket", min_rows=2)
+        .where(f"small < large AND small.size / large.size >= {threshold}D")
+        .select("small", "large")
+        .distinct()
     )
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Prefix and position filtering (Xiao et al., WWW 2008).
+def _measured(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The exact similarity of each pair, from looking up the smaller set in the larger one."""
+    members = members.select("set_id", "member")
+    offered = _salted_join(pairs.selectExpr("*", "small.set_id"), members, "set_id")
+    asked = offered.selectExpr("small", "large", "large.set_id", "member")
+    shared = lookup(asked, members, members.columns, "left_semi")
+    return summarise(
+        shared, ["small", "large"], similarity="count(*) / (small.size + large.size - count(*))"
+    ).selectExpr("small.set_id AS leader_a", "large.set_id AS leader_b", "similarity")
+
+
+def _salted_join(left: DataFrame, right: DataFrame, key: str, min_rows: int = 1) -> DataFrame:
+    """Join on the keys that `right` has at least `min_rows` of, spreading each over many tasks.
 
-    With each set's members ordered from rare to popular, two similar sets must share one of their
-    first few. A member of very many sets comes last in each of them, and so pairs none of them.
+    Adaptive execution goes by the size of the inputs, so it misses a small key with a large output.
     """
-    popularity = summarise(members, ["member"], popularity="count(*)")
-    ranked = OrderedGroups.of(
-        lookup(members, popularity, ["member"]), ["set_id"], ["popularity", "member"]
-    ).with_aggregates(skipped=earlier("sum", "1"))
-    # `rest` counts a member and those after it: the most that two sets share if it is their first.
-    prefixes = scratch.store(
-        ranked.rows.where("popularity > 1")
-        .selectExpr("member", "set_id", "size", "size - coalesce(skipped, 0) AS rest")
-        .where(f"rest >= {threshold - _EPSILON}D * size")
-    )
-    share = threshold / (1 + threshold) - _EPSILON
-    entry = "struct(size, set_id, rest)"
-    return (
-        prefixes.where(f"rest >= {2 * share}D * size")
-        .selectExpr("member", f"{entry} AS small")
-        .join(prefixes.selectExpr("member", f"{entry} AS large"), "member")
-        .where("small < large")
-        .where(f"least(small.rest, large.rest) >= {share}D * (small.size + large.size)")
-        .selectExpr(
-            "least(small.set_id, large.set_id) AS id_a",
-            "greatest(small.set_id, large.set_id) AS id_b",
+    counts = summarise(right, [key], n="count(*)").where(f"n >= {min_rows}")
+    salts = counts.selectExpr(key, f"ceil(n / {_ROWS_PER_SALT}) AS salts")
+    sides = (
+        lookup(side, salts, [key], "inner")
+        .selectExpr(*side.columns, f"{salt} AS salt")
+        .repartition(shuffle_partitions(side), key, "salt")
+        for side, salt in (
+            (left, "explode(sequence(0, salts - 1))"),
+            (right, f"pmod(xxhash64({', '.join(right.columns)}), salts)"),
         )
-        .distinct()
     )
+    return next(sides).join(next(sides), [key, "salt"]).drop("salt")

@@ -17,7 +17,7 @@ from blockmill.operators.ordered import (
     with_previous,
 )
 from blockmill.operators.pagerank import pagerank
-from blockmill.operators.similarity import similar_sets
+from blockmill.operators.similarity import candidate_pairs, similar_sets
 from tests.support.chain import frame
 from tests.support.comparing import rows_of
 from tests.support.sessions import plan_of, spread_out
@@ -237,3 +237,19 @@ def test_similarity_of_large_sets_is_estimated_closely(spark):
     rows = [(name, member) for name, span in spans.items() for member in range(*span)]
     pairs = similar_sets(frame(spark, "set_id string, member int", rows), 0.5, 5)
     assert rows_of(pairs) == [("a", "b", 30_000, 30_000, pytest.approx(0.5, abs=0.04))]
+
+
+def test_sets_that_draw_on_one_small_pool_give_few_candidates(spark):
+    chance = random.Random(6)
+    rows = [(name, 8, member) for name in range(2000) for member in chance.sample(range(200), 8)]
+    members = frame(spark, "set_id int, size bigint, member bigint", rows)
+    assert candidate_pairs(members, 0.5).count() < 12_000
+
+
+def test_equal_sets_are_searched_once_and_all_reported(spark):
+    sets = {name: range(6 if name < 300 else 9) for name in range(303)}
+    rows = [(name, member) for name, members in sets.items() for member in members]
+    pairs = similar_sets(frame(spark, "set_id int, member int", rows), 0.5, 5)
+    assert rows_of(pairs, "id_a", "id_b", "similarity") == [
+        (a, b, len(sets[a]) / len(sets[b])) for a, b in combinations(sets, 2)
+    ]
