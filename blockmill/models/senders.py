@@ -101,6 +101,7 @@ def _signals(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
         SENDER,
         RECIPIENT,
         f"xxhash64(lower(to_address), {SELECTOR}) AS called",
+        "chain_id",
         "nonce",
         f"{times.period_number('datetime', 60)} AS minute",
     )
@@ -111,7 +112,7 @@ def _signals(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
         failed="count(failed)",
         recipients="count(DISTINCT recipient)",
         distinct_calls="count(DISTINCT called)",
-        nonces="greatest(count(DISTINCT nonce), 1)",
+        nonces="count(DISTINCT struct(chain_id, nonce))",
     )
     minutes = summarise(sent, ["sender", "minute"], sent="count(*)")
     peaks = summarise(minutes, ["sender"], busiest_minute="max(sent)")

@@ -130,7 +130,8 @@ def test_scores_are_distances_from_the_trimmed_norm(spark, data_dir):
             FROM (SELECT DISTINCT * FROM raw_transactions))
         SELECT ln(count(*)), ln(max(rate)), ln(1 + count(DISTINCT lower(to_address))),
             ln(count(*) / count(DISTINCT (lower(to_address), lower(input[:10])))),
-            count(*) FILTER (failed) / (count(*) + 5), ln(count(*) / count(DISTINCT nonce))
+            count(*) FILTER (failed) / (count(*) + 5),
+            ln(count(*) / count(DISTINCT (chain_id, nonce)))
         FROM sent GROUP BY sender ORDER BY sender""",
         folder,
     )
@@ -159,3 +160,18 @@ def test_planted_bots_get_the_highest_scores(spark, data_dir):
         "0xf": "repetition",
     }
     assert 2 <= sum(row.unusual for row in scores) <= len(scores) / 10
+
+
+def test_each_chain_has_its_own_nonces(spark, data_dir):
+    def sent(sender: str, nonces: list[tuple[int, int]]) -> list[dict]:
+        return [
+            transaction(f"{sender}{n}", 100 * n, from_address=sender, chain_id=chain, nonce=nonce)
+            for n, (chain, nonce) in enumerate(nonces)
+        ]
+
+    on_one = sent("0xone", [(1, nonce) for nonce in range(6)])
+    on_two = sent("0xtwo", [(chain, nonce) for chain in (1, 2) for nonce in range(3)])
+    data = Dataset(spark, str(data_dir / "sf0.01"))
+    everything = data.transactions.unionByName(frame(spark, "raw_transactions", on_one + on_two))
+    scores = dict(senders.anomaly_scores(everything, data.receipts).select("sender", "score").collect())
+    assert scores["0xtwo"] == scores["0xone"]
