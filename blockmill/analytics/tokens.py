@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from blockmill.analytics.columns import SENDER
 from blockmill.functions import amounts, documents, quantities
 from blockmill.functions.binding import let
 from blockmill.operators.frames import compute_once, summarise
@@ -63,11 +64,49 @@ def fungible_balances(receipts: DataFrame) -> DataFrame:
     )
 
 
+def swaps(receipts: DataFrame) -> DataFrame:
+    """Each pool that, on balance, took exactly one token and gave exactly one in a transaction.
+
+    Amounts are exact, and `price` is what the pool gave for each unit that it took.
+    """
+    transfers = _fungible_transfers(receipts.where("array_size(logs) > 1"), "sender")
+    # The distinct transfers of a receipt came in one row, so one shuffle can serve both groupings.
+    transfers = transfers.repartition("transaction_hash")
+    receipt = ["transaction_hash", "block_number", "datetime", "sender"]
+    sides = transfers.selectExpr("*", "stack(2, to_address, 1, from_address, -1) AS (pool, sign)")
+    limbs = summarise(
+        sides.where(f"pool != '{ZERO_ADDRESS}' AND NOT pool <=> sender"),
+        [*receipt, "pool", "token"],
+        **{limb: amounts.total(f"sign * {limb}") for limb in amounts.LIMBS},
+    )
+    flows = compute_once(limbs, flow=amounts.limbs_to_text()).where("flow != '0'")
+    pools = summarise(
+        flows.selectExpr("*", "startswith(flow, '-') AS gave", "ltrim('-', flow) AS amount"),
+        [*receipt, "pool"],
+        is_swap="count(*) = 2 AND count_if(gave) = 1",
+        taken="min(struct(gave, token, amount))",
+        given="max(struct(gave, token, amount))",
+    )
+    return pools.where("is_swap").selectExpr(
+        "transaction_hash",
+        "pool",
+        "block_number",
+        "datetime",
+        "sender AS trader",
+        "taken.token AS token_in",
+        "taken.amount AS amount_in",
+        "given.token AS token_out",
+        "given.amount AS amount_out",
+        "double(given.amount) / double(taken.amount) AS price",
+    )
+
+
 def unique_token_owners(receipts: DataFrame) -> DataFrame:
     """The holder of every unique token that wasn't burnt by its last move."""
     order = "struct(block_number, transaction_index, transaction_hash, log_position)"
+    moves = _transfers(receipts, "array_size(topics) = 4", "lower(topics[3]) AS token_id")
     tokens = summarise(
-        _transfers(receipts, "array_size(topics) = 4", "lower(topics[3]) AS token_id"),
+        moves.dropDuplicates(_LOG_KEY),
         ["token", "token_id"],
         last_move=f"max_by(struct(to_address, block_number, datetime), {order})",
         moves="count(*)",
@@ -89,8 +128,9 @@ def _logs(receipts: DataFrame) -> DataFrame:
 
     Logs are decoded where they are read, so removing repeats shuffles them without their JSON.
     """
-    place = ["transaction_hash", "block_number", "transaction_index", "datetime"]
-    texts = receipts.selectExpr(*place, "posexplode(logs) AS (log_position, text)")
+    place = ["transaction_hash", "block_number", "transaction_index", "datetime", "sender"]
+    sent = receipts.selectExpr("*", SENDER)
+    texts = sent.selectExpr(*place, "posexplode(logs) AS (log_position, text)")
     quick = documents.parse_object("text", _LOG_MEMBERS.format(text="string", flag="boolean"))
     strings = "concat(array(log.address, log.data, log.logIndex), log.topics)"
     members = f"""IF(
@@ -116,8 +156,8 @@ def _exactly_read_log(text: str) -> str:
     return let("sent", members, typed)
 
 
-def _transfers(receipts: DataFrame, condition: str, payload: str) -> DataFrame:
-    """The distinct, intact transfer logs of successful receipts that meet a further condition."""
+def _transfers(receipts: DataFrame, condition: str, *payload: str) -> DataFrame:
+    """The intact transfer logs of successful receipts that meet a further condition."""
     intact = f"""address IS NOT NULL AND removed IS NOT TRUE
         AND lower(get(topics, 0)) = '{TRANSFER_TOPIC}'
         AND forall(topics, topic -> {quantities.is_hex_data("topic", _WORD_DIGITS)})"""
@@ -130,11 +170,12 @@ def _transfers(receipts: DataFrame, condition: str, payload: str) -> DataFrame:
         "lower(address) AS token",
         "concat('0x', lower(right(topics[1], 40))) AS from_address",
         "concat('0x', lower(right(topics[2], 40))) AS to_address",
-        payload,
-    ).dropDuplicates(_LOG_KEY)
+        *payload,
+    )
 
 
-def _fungible_transfers(receipts: DataFrame) -> DataFrame:
+def _fungible_transfers(receipts: DataFrame, *more: str) -> DataFrame:
+    """The distinct transfers with an amount, in limbs."""
     has_amount = f"array_size(topics) = 3 AND {quantities.is_hex_data('data', _WORD_DIGITS)}"
-    transfers = _transfers(receipts, has_amount, "substr(data, 3) AS digits")
-    return compute_once(transfers, **amounts.split_limbs("digits"))
+    transfers = _transfers(receipts, has_amount, "substr(data, 3) AS digits", *more)
+    return compute_once(transfers.dropDuplicates(_LOG_KEY), **amounts.split_limbs("digits"))

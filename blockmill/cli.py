@@ -10,23 +10,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockmill.entities import BLOCKS
+from blockmill.entities import ARRIVAL, BLOCKS
 from blockmill.filesystem import SharedPath
 from blockmill.ingest import indexer
 from blockmill.ingest.backfill import backfill_range
 from blockmill.ingest.responses import DecodeRules
+from blockmill.ingest.run_log import RunLog
 from blockmill.plans import catalog
 from blockmill.session import build_session
 from blockmill.sinks.landing import Landing
 from blockmill.sinks.warehouse import Warehouse
 from blockmill.sources import files, rpc, runs
-from blockmill.sources.chain_head import HeadReader, head_runs
+from blockmill.sources.chain_head import HeadReader
 from blockmill.sources.dataset import RESPONSE_SCHEMA, Dataset
 from blockmill.sources.node import Node
-from blockmill.sources.recorded import RecordedResponses
+from blockmill.sources.recorded import RecordedCalls, RecordedResponses
 from blockmill.streaming import loading
 from blockmill.streaming.follower import Follower
-from blockmill.streaming.runner import StreamSettings
+from blockmill.streaming.runner import StreamSettings, watch_parquet
 from blockmill.warehouse import export, load, repair
 from blockmill.warehouse.data_tests import run_data_tests
 
@@ -48,7 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Fetch a range of heights and land it as typed JSON records."""
     source, landing = _source(spark, args), _landing(spark, args)
-    counts = indexer.index_range(source, landing, args.start, args.count, args.run_id, _rules(args))
+    counts = indexer.index_range(
+        source, landing, args.start, args.count, args.run_id, _rules(args), _run_log(spark, args)
+    )
     print(
         f"Processed {counts.blocks} blocks, {counts.transactions} transactions and "
         f"{counts.receipts} receipts; rejected {counts.rejected} heights"
@@ -57,9 +60,9 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Index a long range in portions. Repeat the command to continue after a stop."""
-    source, landing = _source(spark, args), _landing(spark, args)
+    source, landing, log = _source(spark, args), _landing(spark, args), _run_log(spark, args)
     backfill = backfill_range(
-        source, landing, args.start, args.count, args.portion_size, args.run_id, _rules(args)
+        source, landing, args.start, args.count, args.portion_size, args.run_id, _rules(args), log
     )
     backfill.run()
     backfill.progress().groupBy("state").count().show()
@@ -95,11 +98,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Load landed files, or Parquet files of responses, into the tables as they appear."""
     warehouse, settings = Warehouse(spark, args.warehouse), _stream_settings(args)
     if args.responses:
-        stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(args.responses)
+        stream = watch_parquet(spark, args.responses, RESPONSE_SCHEMA)
         query = loading.ingest_responses(stream, warehouse, settings, _rules(args))
     else:
-        stream = files.watch_folder(spark, args.landing, args.line_per_record)
-        query = loading.load_file_writes(stream, warehouse, settings)
+        query = loading.load_folder(args.landing, warehouse, settings, args.line_per_record)
     query.awaitTermination()
 
 
@@ -107,9 +109,9 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     """Follow a node's newest blocks into the tables, rolling back reorganised ones."""
     node = _node(args)
     _, start, _ = runs.single_run(spark, 0, args.start, None).first()
-    new_runs = head_runs(spark, HeadReader(node.connect, start, args.recheck))
+    reader = HeadReader(node.connect, start, args.recheck, args.batch_size)
     follower = Follower(Warehouse(spark, args.warehouse), _rules(args))
-    follower.follow_node(new_runs, node, _stream_settings(args)).awaitTermination()
+    follower.follow_node(reader, node, _stream_settings(args))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -145,13 +147,21 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a warehouse or another folder of tables."""
-    _deliver(catalog.all_queries()[args.name](spark, args.warehouse), args)
+    query = catalog.all_queries()[args.name]
+    if args.output and "target" in inspect.signature(query).parameters:
+        query(spark, args.warehouse, target=args.output)
+    else:
+        _deliver(query(spark, args.warehouse), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement on raw_blocks, raw_transactions and raw_receipts."""
-    for entity, table in Dataset(spark, args.warehouse).tables.items():
-        table.createOrReplaceTempView(entity.table)
+    if args.heights:
+        tables = Warehouse(spark, args.warehouse).read(tuple(args.heights))
+    else:
+        tables = Dataset(spark, args.warehouse).tables
+    for entity, table in tables.items():
+        table.drop(ARRIVAL).createOrReplaceTempView(entity.table)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -167,12 +177,19 @@ def _node(args: Namespace) -> Node:
     )
 
 
-def _source(spark: SparkSession, args: Namespace) -> rpc.ResponseSource:
+def _source(spark: SparkSession, args: Namespace) -> rpc.ResponseSource | rpc.Endpoint:
     if not args.recorded:
         return _node(args)
     if args.run_id is None:
         raise SystemExit("--recorded needs the --run-id whose answers to use")
-    return RecordedResponses(Dataset(spark, args.recorded).responses)
+    recorded = Dataset(spark, args.recorded)
+    if args.run_log:
+        return RecordedCalls(recorded.calls, args.max_tries)
+    return RecordedResponses(recorded.responses)
+
+
+def _run_log(spark: SparkSession, args: Namespace) -> RunLog | None:
+    return RunLog(spark, args.run_log) if args.run_log else None
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
@@ -248,7 +265,8 @@ def _start_option(parser: ArgumentParser) -> None:
 def _range_options(parser: ArgumentParser) -> None:
     parser.add_argument("--count", default=os.getenv("COUNT"), help="heights ($COUNT, or 1)")
     parser.add_argument("--run-id", type=int, help="later runs win; by default the current time")
-    parser.add_argument("--recorded", help="folder whose rpc_responses stand in for the node")
+    parser.add_argument("--recorded", help="folder whose recorded answers stand in for the node")
+    parser.add_argument("--run-log", help="folder in which to record the run, calls and responses")
     parser.add_argument("--file-per-record", action="store_true", help="don't pack records")
 
 
@@ -304,8 +322,9 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 
 def _follow_options(parser: ArgumentParser) -> None:
-    default = HeadReader.recheck
-    parser.add_argument("--recheck", type=int, default=default, help="past heights to fetch again")
+    add = parser.add_argument
+    add("--recheck", type=int, default=HeadReader.recheck, help="past heights to fetch again")
+    add("--batch-size", type=int, default=HeadReader.max_heights, help="new heights per batch")
 
 
 def _repair_options(parser: ArgumentParser) -> None:
@@ -321,7 +340,9 @@ def _output_option(parser: ArgumentParser) -> None:
 
 
 def _sql_options(parser: ArgumentParser) -> None:
-    parser.add_argument("statement")
+    add = parser.add_argument
+    add("statement")
+    add("--heights", type=int, nargs=2, metavar=("FIRST", "LAST"), help="read only these heights")
 
 
 def _query_options(parser: ArgumentParser) -> None:

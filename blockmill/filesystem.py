@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The URI of every file in the listing that Spark already holds for a scan, as `value`."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
 class SharedPath:
@@ -27,6 +36,11 @@ class SharedPath:
         """Whether the path, taken as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))
 
+    def matches(self) -> list[SharedPath]:
+        """What the path, taken as a glob pattern, matches."""
+        found = self._fs.globStatus(self._path) or []
+        return [SharedPath(self._spark, status.getPath().toString()) for status in found]
+
     def uri(self) -> str:
         """The absolute form, which means the same on every machine of the cluster."""
         return self._fs.makeQualified(self._path).toUri().toString()
@@ -44,6 +58,11 @@ class SharedPath:
         """Create an empty marker file, and any folders above it."""
         self._fs.create(self._path).close()
 
+    def rename(self, target: SharedPath) -> None:
+        """Give a file a path that nothing has yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Couldn't rename {self} to {target}")
+
 
 class OwnFolder(SharedPath):
     """A folder that this process creates. It is the only kind of path the library can remove."""

@@ -8,12 +8,24 @@ the first and only turn to the second for the few documents that leave a doubt.
 Both of Spark's parsers stop after the first value and ignore what follows. Text is therefore parsed
 as the list `[text, seal]`, and counts only if the seal comes back as the second element. The seal
 is the text's own hash, so no text can contain it.
+
+A variant rewrites some numbers, such as `1.0`, and sorts keys by UTF-16 unit instead of code point.
+The rare documents where that matters are `protected` first, which `compact_texts` undoes.
 """
 
 from blockmill.functions.binding import let
 
 _STRICT_SYNTAX = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+# The last UTF-16 unit. Followed by a, b or n it marks itself, a higher character, or a number.
+_MARK = r"\uFFFF"
+_PROTECTIONS = (
+    (r"\x{FFFF}|\\u[fF]{4}", f"{_MARK}a"),
+    (r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]", f"{_MARK}b$0"),
+    (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)', f'$1"{_MARK}n$2"'),
+)
+
 
 def parse_object(text: str, fields: str) -> str:
     """A struct of these fields; null unless the text is exactly one JSON object that fits them."""
@@ -68,14 +80,14 @@ def as_bigint(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
 
 
-def as_unsigned(value: str) -> str:
-    """A bare JSON integer from 0 to 2^64-1 as decimal(20,0); otherwise null."""
+def as_unsigned(value: str, token: str) -> str:
+    """A bare JSON integer from 0 to 2^64-1 as decimal(20,0); otherwise null. `token` is its text."""
     number = f"try_cast({value} AS decimal(20,0))"
     # Integers beyond a bigint are parsed as decimals. So is `1.0`, which must not pass.
-    return f"""CASE
+    return rf"""CASE
         WHEN {as_bigint(value)} >= 0 THEN {number}
-        WHEN schema_of_variant({value}) LIKE 'DECIMAL(%,0)'
-            AND {number} BETWEEN {2**63} AND {2**64 - 1} THEN {number}
+        WHEN schema_of_variant({value}) LIKE 'DECIMAL%' AND {token} RLIKE r'^[0-9]+\z'
+            AND {number} <= {2**64 - 1} THEN {number}
     END"""
 
 
@@ -97,6 +109,24 @@ def json_type(value: str) -> str:
     END"""
 
 
+def needs_protection(text: str) -> str:
+    """False only where a variant is sure to keep the text's numbers and to sort its keys right."""
+    return rf"""({text} RLIKE r'{_FRAGILE_NUMBER}'
+        OR contains({text}, r'\u') OR octet_length({text}) != length({text}))"""
+
+
+def protected(text: str) -> str:
+    """Like `parse_document`, with numbers as marked strings and keys that sort by code point."""
+    # Without escaped backslashes, every backslash starts an escape.
+    text = rf"replace({text}, r'\\', r'\u005c')"
+    for pattern, replacement in _PROTECTIONS:
+        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
+    return let("marked", text, parse_document("marked"))
+
+
 def compact_texts(values: str) -> str:
-    """Each variant of an array as compact JSON with sorted keys."""
-    return f"transform({values}, element -> to_json(element))"
+    """Each variant of an array, `protected` or not, as compact JSON with sorted keys."""
+    unquoted = f"""regexp_replace(text, '"{_MARK}n([^"]*)"', '$1')"""
+    restored = f"replace(replace({unquoted}, '{_MARK}b', ''), '{_MARK}a', '{_MARK}')"
+    texts = f"transform({values}, element -> to_json(element))"
+    return f"transform({texts}, text -> IF(contains(text, '{_MARK}'), {restored}, text))"

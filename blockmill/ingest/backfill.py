@@ -3,19 +3,23 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from blockmill import scratch
+from blockmill.entities import ARRIVAL, BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS, Entity
 from blockmill.filesystem import SharedPath
 from blockmill.ingest import indexer, records, responses
 from blockmill.ingest.responses import ACCEPTED, DEFAULT_RULES, DecodeRules
-from blockmill.operators.frames import summarise
+from blockmill.ingest.run_log import RunLog
+from blockmill.operators.frames import summarise, union_all
+from blockmill.session import run_together
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.landing import Landing
-from blockmill.sources.rpc import ResponseSource
-from blockmill.sources.runs import single_run
+from blockmill.sources.rpc import Endpoint, ResponseSource
+from blockmill.sources.runs import single_run, starting_run
 
 logger = logging.getLogger(__name__)
 
@@ -23,10 +27,16 @@ PROGRESS_SCHEMA = (
     "requested_number bigint, state string, attempts bigint, run_id bigint, block_hash string, "
     "tx_count bigint, receipt_count bigint"
 )
+_HEADER_SCHEMA = (
+    "run_id bigint, requested_number bigint, block_number bigint, datetime timestamp, "
+    "named array<bigint>, misplaced boolean"
+)
+_IN_PLACE = "(in_own_block AND block_number = requested_number)"
+_STRAYS = "strays"
 _HIGHEST_HEIGHT = 2**63 - 1
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Portion:
     """The heights from `first` to `last`, both included."""
 
@@ -58,11 +68,11 @@ def even_portions(fetched: DataFrame, count: int) -> list[Portion]:
 
 @dataclass(frozen=True)
 class Backfill:
-    """Fetches and lands portions one by one, marking each finished step in `folder`.
+    """Fetches and lands portions in ascending order, marking each finished one in `folder`.
 
-    All portions are fetched and parsed before the first is landed, because a record may take its
-    time from a block in another portion. The landed records therefore equal those of a single
-    ingest. Every step replaces its own output, so one that was cut short is simply done again.
+    A record that names another height than it was fetched for may take its time from a block of a
+    later portion. Such strays are kept aside and landed last, so the landed records equal those of
+    a single ingest. Every step replaces its own output, so one that was cut short is done again.
     """
 
     fetch: Callable[[Portion], DataFrame]
@@ -73,16 +83,21 @@ class Backfill:
 
     def run(self, max_portions: int | None = None) -> bool:
         """Continue the backfill, landing at most `max_portions`. Returns whether it is complete."""
-        self._check_same_portions()
-        waiting = [each for each in self.portions if not self._mark("landed", each).exists()]
-        if not waiting:
-            return True
-        for portion in self.portions:
-            self._once("parsed", portion, self._parse)
-        self._once("timed", Portion(self.portions[0].first, self.portions[-1].last), self._time)
-        for portion in waiting[:max_portions]:
-            self._once("landed", portion, self._land)
-        return max_portions is None or len(waiting) <= max_portions
+        done = SharedPath(self.landing.spark, f"{self.folder}/done")
+        finished = set(done.names())
+        if finished - {_STRAYS, *(portion.name for portion in self.portions)}:
+            raise ValueError(f"{self.folder} belongs to a backfill with other portions")
+        waiting = sorted(portion for portion in self.portions if portion.name not in finished)
+        steps = {portion.name: partial(self._land, portion) for portion in waiting[:max_portions]}
+        is_complete = len(steps) == len(waiting)
+        if is_complete and _STRAYS not in finished:
+            steps[_STRAYS] = self._land_strays
+        for name, step in steps.items():
+            with scratch.scope(self.landing.spark):
+                step()
+            (done / name).touch()
+            logger.info("Landed %s", name)
+        return is_complete
 
     def progress(self) -> DataFrame:
         """One row per height of the landed portions: 'loaded' or 'rejected', and by which run."""
@@ -92,51 +107,56 @@ class Backfill:
     def _progress(self) -> Journal:
         return Journal(self.landing.spark, f"{self.folder}/progress", PROGRESS_SCHEMA)
 
-    def _mark(self, step: str, portion: Portion) -> SharedPath:
-        return SharedPath(self.landing.spark, f"{self.folder}/done/{step}/{portion.name}")
-
-    def _check_same_portions(self) -> None:
-        begun = SharedPath(self.landing.spark, f"{self.folder}/done/parsed").names()
-        if set(begun) - {portion.name for portion in self.portions}:
-            raise ValueError(f"{self.folder} belongs to a backfill with other portions")
-
-    def _once(self, step: str, portion: Portion, work: Callable[[Portion], None]) -> None:
-        if self._mark(step, portion).exists():
-            return
-        with scratch.scope(self.landing.spark):
-            work(portion)
-        self._mark(step, portion).touch()
-        logger.info("Heights %s are %s", portion.name, step)
-
-    def _parsed(self, portions: Sequence[Portion]) -> DataFrame:
-        paths = (f"{self.folder}/parsed/{portion.name}" for portion in portions)
-        return self.landing.spark.read.parquet(*paths)
-
-    def _parse(self, portion: Portion) -> None:
-        parsed = responses.parse_responses(self.fetch(portion), self.rules)
-        parsed.write.mode("overwrite").parquet(f"{self.folder}/parsed/{portion.name}")
+    @property
+    def _headers(self) -> Journal:
+        return Journal(self.landing.spark, f"{self.folder}/headers", _HEADER_SCHEMA)
 
-    def _time(self, _: Portion) -> None:
-        borrowed = records.borrowed_times(self._parsed(self.portions), self.rules)
-        borrowed.write.mode("overwrite").parquet(f"{self.folder}/borrowed_times")
+    def _strays(self, entity: Entity) -> Journal:
+        schema = f"{entity.schema}, {ARRIVAL} array<bigint>, run_id bigint, requested_number bigint"
+        return Journal(self.landing.spark, f"{self.folder}/stray_{entity.name}", schema)
 
     def _land(self, portion: Portion) -> None:
-        parsed = self._parsed([portion])
-        borrowed = portion.of(self.landing.spark.read.parquet(f"{self.folder}/borrowed_times"))
-        indexer.land_parsed(
-            parsed, borrowed, self.landing, f"backfill-{portion.name}", rules=self.rules
-        )
+        parsed = scratch.store(responses.parse_responses(self.fetch(portion), self.rules))
+        headers = records.block_headers(parsed)
+        # An earlier answer about one of these heights gives its time to the records that name it.
+        misplaced = self._headers.read().where(f"misplaced AND requested_number < {portion.first}")
+        borrowed = scratch.store(records.borrowed_among(union_all([headers, misplaced]), self.rules))
+
+        def land(entity: Entity) -> None:
+            typed = records.typed_records(parsed, entity, self.rules)
+            if entity is not BLOCKS:
+                self._strays(entity).write(portion.name, typed.where(f"NOT {_IN_PLACE}"))
+                typed = records.with_borrowed_times(typed.where(_IN_PLACE), borrowed)
+            self.landing.write(entity, typed)
+
+        marked = headers.selectExpr("*", "block_number != requested_number AS misplaced")
+        rejects = responses.rejects(parsed, self.rules)
+        side_records = [
+            partial(self._headers.write, portion.name, marked),
+            partial(self.landing.rejects.write, f"backfill-{portion.name}", rejects),
+        ]
+        run_together(self.landing.spark, [*(partial(land, each) for each in ENTITIES), *side_records])
         self._progress.write(portion.name, height_progress(parsed))
 
+    def _land_strays(self) -> None:
+        def land(entity: Entity) -> None:
+            strays = self._strays(entity).read()
+            if not strays.isEmpty():
+                borrowed = records.borrowed_among(self._headers.read(), self.rules)
+                self.landing.write(entity, records.with_borrowed_times(strays, borrowed))
+
+        run_together(self.landing.spark, (partial(land, each) for each in (TRANSACTIONS, RECEIPTS)))
+
 
 def backfill_range(
-    source: ResponseSource,
+    source: ResponseSource | Endpoint,
     landing: Landing,
     start: int | str | None,
     count: int | str | None,
     portion_size: int,
     run_id: int | None = None,
     rules: DecodeRules = DEFAULT_RULES,
+    log: RunLog | None = None,
 ) -> Backfill:
     """The backfill of one range. It keeps its progress and its run id in the landing folder."""
     spark = landing.spark
@@ -145,6 +165,9 @@ def backfill_range(
     if not (folder / "run").names():
         (folder / f"run/{indexer.new_run_id() if run_id is None else run_id}").touch()
     (first_run_id,) = map(int, (folder / "run").names())
+    if log:
+        log.record_starts(starting_run(spark, first_run_id, start, count))
+        source = log.recording(source)
 
     def fetch(portion: Portion) -> DataFrame:
         heights = portion.last - portion.first + 1

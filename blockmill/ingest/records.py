@@ -84,13 +84,22 @@ def borrowed_times(parsed: DataFrame, rules: DecodeRules = DEFAULT_RULES) -> Dat
     isn't simply the response's own block. A healthy node causes no such rows, so the wide records
     normally get their times without being shuffled.
     """
+    return borrowed_among(block_headers(parsed), rules)
+
+
+def block_headers(parsed: DataFrame) -> DataFrame:
+    """Per accepted response: its block's number and time, and the numbers that its records name."""
     named = "array_union(transactions.blockNumber, receipts.blockNumber)"
-    headers = parsed.where(ACCEPTED).selectExpr(
+    return parsed.where(ACCEPTED).selectExpr(
         *RESPONSE_KEY,
         f"{quantities.to_signed('block.number')} AS block_number",
         f"{quantities.to_time('block.timestamp')} AS datetime",
         f"array_distinct(transform({named}, text -> {quantities.to_signed('text')})) AS named",
     )
+
+
+def borrowed_among(headers: DataFrame, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
+    """`borrowed_times`, from the `block_headers` of the responses."""
     first = "min(struct(requested_number, block_number, datetime))"
     first_by_number = summarise(headers, ["run_id", "block_number"], first_named=first)
     first_by_run = summarise(headers, ["run_id"], first_of_run=first)
@@ -113,8 +122,10 @@ def timed_records(
 ) -> DataFrame:
     """`typed_records` with the time of the block they name, given the run's `borrowed_times`."""
     records = typed_records(parsed, entity, rules)
-    if entity is BLOCKS:
-        return records
+    return records if entity is BLOCKS else with_borrowed_times(records, borrowed)
+
+
+def with_borrowed_times(records: DataFrame, borrowed: DataFrame) -> DataFrame:
     exceptions = borrowed.selectExpr("*", "true AS borrows")
     return (
         lookup(records, exceptions, NAMED_BLOCK_KEY)

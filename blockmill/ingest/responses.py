@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS, Entity, Field, Kind
 from blockmill.functions import documents, quantities
 from blockmill.functions.binding import let
+from blockmill.ingest.faults import response_faults
 from blockmill.operators.frames import compute_once
 
 RESPONSE_KEY = ["run_id", "requested_number"]
@@ -59,29 +60,40 @@ def _dispensable_fields() -> set[str]:
 DEFAULT_RULES = DecodeRules()
 
 
-def parse_responses(responses: DataFrame, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
+def parse_responses(
+    responses: DataFrame, rules: DecodeRules = DEFAULT_RULES, must_agree: bool = False
+) -> DataFrame:
     """Parse both bodies of each response once, without a shuffle.
 
     Accepted rows hold the still hex-encoded `block`, `transactions` and `receipts`. Rejected rows
     hold the failing `stage`, its `reason`, and the raw bodies and errors. If both calls fail, the
-    block call is reported.
+    block call is reported. `must_agree` also rejects, at the stage 'pairing', answers about another
+    height or about two blocks, as when the chain moves between the calls.
     """
     rows = with_block(responses, "block_body", "block_error", rules)
     rows = with_receipts(rows, "receipts_body", "receipts_error", rules)
-    failed = "coalesce(block_failure, receipts_failure) IS NOT NULL"
+    stages = ["block", "receipts"]
+    if must_agree:
+        named_blocks = "concat(transactions.blockHash, receipts.blockHash)"
+        misfit = f"""CASE
+            WHEN {quantities.to_signed("block.number")} != requested_number THEN 'other_height'
+            WHEN exists({named_blocks}, named -> named != block.hash) THEN 'other_block' END"""
+        rows, stages = compute_once(rows, pairing_failure=misfit), [*stages, "pairing"]
+    first_failing = " ".join(f"WHEN {each}_failure IS NOT NULL THEN '{each}'" for each in stages)
+    reason = f"coalesce({', '.join(f'{each}_failure' for each in stages)})"
     return rows.selectExpr(
         *RESPONSE_KEY,
-        """CASE WHEN block_failure IS NOT NULL THEN 'block'
-                WHEN receipts_failure IS NOT NULL THEN 'receipts' END AS stage""",
-        "coalesce(block_failure, receipts_failure) AS reason",
-        *(f"IF({failed}, {column}, NULL) AS {column}" for column in _RAW_COLUMNS),
-        *(f"IF({failed}, NULL, {column}) AS {column}" for column in _RECORD_COLUMNS),
+        f"CASE {first_failing} END AS stage",
+        f"{reason} AS reason",
+        *(f"IF({reason} IS NULL, NULL, {column}) AS {column}" for column in _RAW_COLUMNS),
+        *(f"IF({reason} IS NULL, {column}, NULL) AS {column}" for column in _RECORD_COLUMNS),
     )
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """Each rejected response once, with why it failed and what the node sent."""
-    return distinct_responses(parsed.where(f"NOT {ACCEPTED}"), "stage", "reason", *_RAW_COLUMNS)
+def rejects(parsed: DataFrame, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
+    """Each rejected response once, with why it failed, what the node sent, and its `faults`."""
+    rejected = distinct_responses(parsed.where(f"NOT {ACCEPTED}"), "stage", "reason", *_RAW_COLUMNS)
+    return rejected.selectExpr("*", f"{response_faults(rules.may_omit)} AS faults")
 
 
 def distinct_responses(parsed: DataFrame, *expressions: str) -> DataFrame:
@@ -110,8 +122,19 @@ def with_receipts(
     rows: DataFrame, body: str, error: str, rules: DecodeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Add `receipts` and `receipts_failure` from the answer to a receipts call."""
-    return _with_result(rows, body, error, RECEIPTS, rules).withColumnsRenamed(
-        {"_failure": "receipts_failure", "_result": "receipts"}
+    exact = documents.member(documents.protected(body), ".result", "array<struct<logs: variant>>")
+    members = ", ".join(
+        f"{documents.as_list('exact.logs')} AS logs"
+        if field.kind is Kind.LOG_LIST
+        else f"sent.`{field.wire}` AS `{field.wire}`"
+        for field in RECEIPTS.wire_fields
+    )
+    with_exact_logs = f"zip_with(_result, {exact}, (sent, exact) -> struct({members}))"
+    is_fragile = f"_failure IS NULL AND {documents.needs_protection(body)}"
+    return _with_result(rows, body, error, RECEIPTS, rules).selectExpr(
+        *rows.columns,
+        "_failure AS receipts_failure",
+        f"IF({is_fragile}, {with_exact_logs}, _result) AS receipts",
     )
 
 

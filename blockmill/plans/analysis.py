@@ -8,10 +8,11 @@ from blockmill.sinks.table import write_sorted
 from blockmill.sources.dataset import Dataset
 
 
-def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_transactions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Build the wide transaction table, with outcome, block producer and exact fees."""
     enriched = chain.enrich_transactions(Dataset(spark, data_dir).tables)
-    return write_sorted(enriched, scratch.new_path(spark, "enriched"), ["block_number", "hash"])
+    order = ["block_number", "hash"]
+    return write_sorted(enriched, target or scratch.new_path(spark, "enriched"), order)
 
 
 def daily_chain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,11 @@ def contract_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.deployments(data.transactions, data.receipts)
 
 
-def event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_logs(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Build a table of events that can be searched by contract and topic."""
     events = tokens.events(Dataset(spark, data_dir).receipts)
     order = ["block_number", "transaction_hash", "log_position"]
-    return write_sorted(events, scratch.new_path(spark, "events"), order)
+    return write_sorted(events, target or scratch.new_path(spark, "events"), order)
 
 
 def token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,11 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.fungible_balances(Dataset(spark, data_dir).receipts)
 
 
+def token_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools that took one token and gave another in a transaction, with amounts and price."""
+    return tokens.swaps(Dataset(spark, data_dir).receipts)
+
+
 def nft_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current owner of every unique token."""
     return tokens.unique_token_owners(Dataset(spark, data_dir).receipts)

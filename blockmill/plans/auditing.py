@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockmill.entities import ENTITIES
+from blockmill.entities import BLOCKS, ENTITIES
 from blockmill.sources.dataset import Dataset
 from blockmill.warehouse import coverage, data_tests, forks, integrity, inventory
 
@@ -21,7 +21,7 @@ def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest blocks."""
-    return inventory.highest_blocks(Dataset(spark, data_dir).blocks)
+    return inventory.highest_blocks(Dataset(spark, data_dir).top_of(BLOCKS, inventory.LATEST_ROWS))
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,12 @@ def complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped height with the call that failed and why. Their raw answers are stored too."""
-    journal = Landing(spark, scratch.new_path(spark, "landing")).rejects
-    journal.write("report", responses.rejects(_parsed(spark, data_dir)))
-    return journal.read().select(*RESPONSE_KEY, "stage", "reason")
+    return _stored_rejects(spark, data_dir).select(*RESPONSE_KEY, "stage", "reason")
+
+
+def rejected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that makes an answer a bad record, as it is stored with the rejected height."""
+    return _stored_rejects(spark, data_dir).selectExpr(*RESPONSE_KEY, "inline(faults)")
 
 
 def parse_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +147,12 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.parse_responses(Dataset(spark, data_dir).responses)
 
 
+def _stored_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    journal = Landing(spark, scratch.new_path(spark, "landing")).rejects
+    journal.write("report", responses.rejects(_parsed(spark, data_dir)))
+    return journal.read()
+
+
 def _as_sent(parsed: DataFrame, entity: Entity) -> DataFrame:
     return records.text_records(parsed, entity).dropDuplicates(_RECORD_KEY)
 

@@ -9,7 +9,7 @@ from blockmill.sinks.landing import Landing
 from blockmill.sinks.warehouse import Warehouse, stamp
 from blockmill.sources import files
 from blockmill.sources.dataset import Dataset
-from blockmill.warehouse import build, export, load
+from blockmill.warehouse import build, diff, export, load
 
 
 def scan_blocks_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.select("file_path", "write_id", "run_id", "reason")
 
 
+def landing_warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that are only landed, only stored, or differ between the two, and in what."""
+    return diff.landed_against_stored(_files(spark, data_dir), Dataset(spark, data_dir).tables)
+
+
 def stamp_invocation(spark: SparkSession, data_dir: str, load_id: str = "load-1") -> DataFrame:
     """Every record that a load would write, with the one id that all three tables would share."""
     parsed = scratch.store(files.parse_files(_files(spark, data_dir)))

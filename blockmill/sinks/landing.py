@@ -5,19 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from blockmill.entities import ARRIVAL, Entity, Kind
+from blockmill.entities import ARRIVAL, RECEIPTS, Entity, Kind
 from blockmill.filesystem import SharedPath
 from blockmill.functions import documents
-from blockmill.operators.frames import last_per_key
+from blockmill.ingest.faults import FAULTS
+from blockmill.operators.frames import compute_once, last_per_key
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.record_files import FileWriter
 from blockmill.sinks.table import HEIGHTS_PER_BUCKET, BucketedTable, Buckets
-from blockmill.sources import files
+from blockmill.sources import files, record_text
 
 REJECT_SCHEMA = (
     "run_id bigint, requested_number bigint, stage string, reason string, block_body string, "
-    "block_error string, receipts_body string, receipts_error string"
+    f"block_error string, receipts_body string, receipts_error string, faults {FAULTS}"
 )
 
 # The landing format: explicit nulls, and UTC times like "2024-03-01T09:30:00Z".
@@ -26,16 +28,17 @@ _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
     "timeZone": "UTC",
 }
+_JSON_OPTIONS_SQL = ", ".join(f'"{key}", "{value}"' for key, value in _JSON_OPTIONS.items())
 
 
-def record_json(entity: Entity) -> str:
-    """A typed row as one compact JSON object. Logs are embedded as they are stored, unquoted."""
-    options = ", ".join(f'"{key}", "{value}"' for key, value in _JSON_OPTIONS.items())
-    members = ", ".join(
+def record_json(entity: Entity, *more: str) -> str:
+    """A typed row and `more` columns as compact JSON. Logs are embedded as stored, unquoted."""
+    members = [
         f"'{field.landed}', {'NULL' if field.kind is Kind.LOG_LIST else field.column}"
         for field in entity.fields
-    )
-    text = f"to_json(named_struct({members}), map({options}))"
+    ]
+    members += [f"'{column}', {column}" for column in more]
+    text = f"to_json(named_struct({', '.join(members)}), map({_JSON_OPTIONS_SQL}))"
     for field in entity.fields:
         if field.kind is Kind.LOG_LIST:
             # Quotes inside strings are escaped, so this text can only be the member itself.
@@ -58,45 +61,56 @@ def record_documents(rows: DataFrame, entity: Entity, *more: str) -> DataFrame:
 
 @dataclass(frozen=True, kw_only=True)
 class PackedRecords(BucketedTable):
-    """One entity's records as line-per-record JSON files, in a folder per range of heights.
-
-    A hash can turn up again at any height, and looking for it would parse every file. So merges
-    keep a list of the keys in Parquet, and parse a bucket again only after its files have changed.
-    """
+    """One entity's records as line-per-record JSON files, in a folder per range of heights."""
 
     entity: Entity
 
-    def _read_keys(self, buckets: Collection[int] | None) -> DataFrame:
-        key, height = self.entity.key, self.entity.height
-        schema = f"{key} string, {height} bigint, {ARRIVAL} array<bigint>, file string"
-        keys = BucketedTable(self.spark, f"{self.path}/_keys/list", schema, self.buckets)
-        # Both sets have one name per file, like the listing that Spark makes for any scan.
-        listed = {file for (file,) in keys.read(buckets).select("file").distinct().collect()}
-        present = {path.rpartition("=")[2] for path in self.read(buckets).inputFiles()}
-        if changed := {int(file.partition("/")[0]) for file in listed ^ present}:
-            file = "substring_index(input_file_name(), '=', -1) AS file"
-            keys.overwrite_buckets(changed, self.read(changed).selectExpr("*", file))
-        return keys.read_with_bucket(buckets)
+    @property
+    def _members(self) -> str:
+        fields = (
+            f"`{field.landed}` {'array<variant>' if field.kind is Kind.LOG_LIST else field.sql_type}"
+            for field in self.entity.fields
+        )
+        return f"{', '.join(fields)}, {ARRIVAL} array<bigint>"
 
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
-        declared, typed = [], []
-        for field in self.entity.fields:
-            name, is_logs = f"`{field.landed}`", field.kind is Kind.LOG_LIST
-            declared.append(f"{name} {'array<variant>' if is_logs else field.sql_type}")
-            typed.append(f"{documents.compact_texts(name) if is_logs else name} AS {field.column}")
-        schema = f"{', '.join(declared)}, {ARRIVAL} array<bigint>, {self.buckets.column} bigint"
-        reader = reader.options(mode="FAILFAST", pathGlobFilter="part-*", **_JSON_OPTIONS)
-        return reader.schema(schema).json(folders).selectExpr(*typed, ARRIVAL, self.buckets.column)
+        records = self._parse(reader.option("pathGlobFilter", "part-*"), folders)
+        return records.toDF(*self.entity.columns, ARRIVAL, self.buckets.column)
+
+    def _parse(self, reader: DataFrameReader, folders: str) -> DataFrame:
+        reader = reader.options(mode="FAILFAST", **_JSON_OPTIONS)
+        return reader.schema(f"{self._members}, {self.buckets.column} bigint").json(folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        landed = {}
-        for field in self.entity.fields:
-            value = field.column
-            if field.kind is Kind.LOG_LIST:
-                value = f"transform({value}, log -> coalesce(try_parse_json(log), log::variant))"
-            landed[field.column] = f"{value} AS `{field.landed}`"
-        rows = rows.selectExpr(*(landed.get(column, column) for column in rows.columns))
-        return rows.write.format("json").options(**_JSON_OPTIONS)
+        landed = {field.column: field.landed for field in self.entity.fields}
+        return rows.withColumnsRenamed(landed).write.format("json").options(**_JSON_OPTIONS)
+
+
+class PackedReceipts(PackedRecords):
+    """Spark's JSON files would rewrite some numbers in logs, so these lines are handled as text."""
+
+    def _parse(self, reader: DataFrameReader, folders: str) -> DataFrame:
+        bucket = self.buckets.column
+        lines = reader.schema(f"value string, {bucket} bigint").text(folders)
+        record = f"from_json(value, '{self._members}', map('mode', 'FAILFAST', {_JSON_OPTIONS_SQL}))"
+        logs = F.expr(record_text.log_texts("logs", "value"))
+        parsed = compute_once(lines, record=record).select("record.*", bucket, "value")
+        return parsed.withColumn("logs", logs).drop("value")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # A stored log that isn't JSON is landed as a string, and none may break its line.
+        is_json = f"{documents.parse_document('log')} IS NOT NULL"
+        on_one_line = r"replace(replace(log, '\n', ' '), '\r', ' ')"
+        logs = f"transform(logs, log -> IF({is_json}, {on_one_line}, to_json(log::variant)))"
+        lines = rows.withColumn("logs", F.expr(logs)).withColumn(
+            "line", F.expr(record_json(self.entity, ARRIVAL))
+        )
+        return lines.drop(*self.entity.columns, ARRIVAL).write.format("text")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        super()._write(rows, mode)
+        for file in SharedPath(self.spark, f"{self.path}/*=*/part-*.txt").matches():
+            file.rename(SharedPath(self.spark, f"{str(file).removesuffix('.txt')}.json"))
 
 
 @dataclass(frozen=True)
@@ -119,7 +133,8 @@ class Landing:
         return Journal(self.spark, f"{self.folder}/rejected_heights", REJECT_SCHEMA)
 
     def packed(self, entity: Entity) -> PackedRecords:
-        return PackedRecords(
+        layout = PackedReceipts if entity is RECEIPTS else PackedRecords
+        return layout(
             self.spark,
             f"{self.folder}/{entity.name}",
             f"{entity.schema}, {ARRIVAL} array<bigint>",

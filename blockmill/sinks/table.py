@@ -5,7 +5,7 @@ from __future__ import annotations
 import secrets
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from blockmill.entities import ARRIVAL
 from blockmill.filesystem import OwnFolder, SharedPath
 from blockmill.functions import times
 from blockmill.operators.frames import empty_frame, last_per_key, lookup
+from blockmill.sinks.key_index import KeyIndex
 
 HEIGHTS_PER_BUCKET = 100_000
+HEIGHT_BUCKET = "block_bucket"
 
 # Beyond this many buckets, listing the whole table is quicker than looking up their folders.
 _MAX_NAMED_FOLDERS = 500
@@ -34,7 +36,7 @@ class Buckets:
     @classmethod
     def by_height(cls, source: str, heights: int = HEIGHTS_PER_BUCKET) -> Buckets:
         """Ranges of that many heights. Rows without a height go to bucket -1."""
-        return cls("block_bucket", source, f"coalesce(({{}}) div {heights}, -1)")
+        return cls(HEIGHT_BUCKET, source, f"coalesce(({{}}) div {heights}, -1)")
 
     @classmethod
     def by_time(cls, source: str, days: int) -> Buckets:
@@ -56,8 +58,11 @@ class Buckets:
 class BucketedTable:
     """A folder per bucket, with files sorted by `sort_by`. Any Parquet reader can query it.
 
-    Changes rewrite only the buckets they touch. One job at a time may work on a table, and it first
-    completes a change that an earlier job was stopped in the middle of. Others may only `peek`.
+    Changes rewrite only the buckets that lose a row, and add files to the others. Keys that don't
+    tell their bucket are found through a `KeyIndex`, which is built when it is first needed.
+
+    One job at a time may work on a table, and it first completes a change that an earlier job was
+    stopped in the middle of. Others may only `peek`.
     """
 
     spark: SparkSession
@@ -66,11 +71,19 @@ class BucketedTable:
     buckets: Buckets
     sort_by: Sequence[str] = ()
 
-    def peek(self) -> DataFrame:
-        """The rows as they lie in the folder now. Never writes, so it can't disturb a writer."""
+    def peek(self, between: tuple[int, int] | None = None) -> DataFrame:
+        """The rows as they lie in the folder now. Never writes, so it can't disturb a writer.
+
+        `between` gives the ends of a range of the bucketed column; other buckets aren't opened.
+        """
         if not SharedPath(self.spark, self.path).exists():
             return empty_frame(self.spark, self.schema)
-        return self._load(self.spark.read, self.path).drop(self.buckets.column)
+        rows, buckets = self._load(self.spark.read, self.path), self.buckets
+        if between:
+            first, last = (F.expr(buckets.template.format(end)) for end in between)
+            rows = rows.where(F.col(buckets.column).between(first, last))
+            rows = rows.where(F.col(buckets.source).between(*between))
+        return rows.drop(buckets.column)
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or only those of some buckets. A missing table is empty."""
@@ -88,7 +101,7 @@ class BucketedTable:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match one of the distinct, stored `keys`."""
-        return _join_keys(self.read(self._buckets_holding(keys)), keys, "left_semi")
+        return _join_keys(self.read(self._buckets_to_search(keys)), keys, "left_semi")
 
     def read_with_bucket(self, buckets: Collection[int] | None = None) -> DataFrame:
         """Like `read`, with the partition column."""
@@ -109,29 +122,19 @@ class BucketedTable:
         self._save(rows, "errorifexists")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._save(rows, "overwrite")
+        """Replace the whole table. The old one stays readable until the new one is written."""
+        if self._open():
+            self._change(rows, replaced=self._bucket_folders(), extended=None)
+        else:
+            self.create(rows)
 
     def overwrite_buckets(self, buckets: set[int], rows: DataFrame) -> None:
-        """Make `rows`, which may be derived from the table itself, the content of `buckets`.
+        """Make `rows`, which may be derived from the table itself, the content of `buckets`."""
+        self._change(rows, replaced=buckets, extended=set())
 
-        Spark swaps bucket folders one by one, so a stop in between could lose one. The new content
-        is therefore staged beside the table and marked ready first, and can be published again.
-        """
-        change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
-        filled = scratch.write_and_measure(
-            self._conform(rows), f"{change}/rows", self.buckets.collected
-        )
-        if not buckets.issuperset(filled):
-            change.remove()
-            raise ValueError(f"{self.path} was written with buckets of another size")
-        for bucket in buckets.difference(filled):
-            if SharedPath(self.spark, self._folder(bucket)).exists():
-                (change / f"emptied/{bucket}").touch()
-        ready = OwnFolder(self.spark, f"{change}/ready")
-        self._publish(change)
-        ready.remove()
-        change.remove()
+    def append(self, rows: DataFrame) -> None:
+        self._index(rows)
+        self._save(rows, "append")
 
     def append_new(self, rows: DataFrame, keys: list[str]) -> set[int]:
         """Add one row for each key that isn't in its bucket yet, and return the rows' buckets.
@@ -142,7 +145,7 @@ class BucketedTable:
         distinct = rows.dropDuplicates(keys)
         # The buckets dwarf a batch, so they are narrowed to its keys instead of being shuffled.
         known = _join_keys(self.read(buckets), distinct.select(keys), "left_semi")
-        self._save(distinct.join(known, keys, "left_anti"), "append")
+        self.append(distinct.join(known, keys, "left_anti"))
         return buckets
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
@@ -155,53 +158,53 @@ class BucketedTable:
         if rows is None:
             self.replace_within(holding, keys, empty_frame(self.spark, self.schema))
         elif holding:
-            self.replace_within(holding | self.buckets_of(rows), keys, rows)
+            self._exchange(holding, keys, self.buckets_of(rows), rows)
         else:
-            self._save(rows, "append")
+            self.append(rows)
 
     def replace_within(self, buckets: set[int], keys: DataFrame, rows: DataFrame) -> None:
         """Like `replace`, in one step, where the matches and `rows` all lie in `buckets`."""
         if buckets:
-            kept = _join_keys(self.read(buckets), keys, "left_anti")
-            self.overwrite_buckets(buckets, kept.unionByName(self._conform(rows)))
+            self._exchange(buckets, keys, set(), rows)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """The last arrival of each key replaces all stored rows of that key, or is added.
 
-        The change takes effect as a whole, and leaves each bucket it touches in one sorted run.
+        The change takes effect as a whole.
         """
         incoming, receiving = self._store_last_arrivals(rows, key)
         keys = incoming.select(key)
         if receiving:
-            self.replace_within(receiving | self._buckets_holding(keys), keys, incoming)
+            self._exchange(self._buckets_holding(keys), keys, receiving, incoming)
 
-    def keep_latest(self, rows: DataFrame, key: str, only_nearby: bool = False) -> None:
-        """Keep the last arrival of each key among these rows and the stored ones.
+    def keep_latest(self, rows: DataFrame, key: str) -> None:
+        """Keep the last arrival of each key among these rows and the stored ones, at any height.
 
-        The order of calls doesn't matter, and repeating one changes nothing. Unless a stored row is
-        outdated, the new rows are appended and no bucket is rewritten. Where keys can't move far,
-        `only_nearby` looks for them in the rows' own and the adjacent buckets, not in all.
+        The order of calls doesn't matter, and repeating one changes nothing. Only buckets that have
+        held one of the keys are read, and only those with an outdated row are rewritten.
         """
         if not self._open():
-            self._save(last_per_key(self._conform(rows), [key], ARRIVAL), "append")
+            self.append(last_per_key(self._conform(rows), [key], ARRIVAL))
             return
         incoming, receiving = self._store_last_arrivals(rows, key)
         if not receiving:
             return
-        nearby = {bucket + step for bucket in receiving for step in (-1, 0, 1)}
-        stored = self._read_keys(nearby if only_nearby or key == self.buckets.source else None)
+        searched = self._buckets_to_search(incoming.select(key))
+        if not searched:
+            self.append(incoming)
+            return
         offers = incoming.selectExpr(key, f"{ARRIVAL} AS offered")
         contests, outdated = scratch.store_and_measure(
-            lookup(stored, offers, [key], "inner").selectExpr(
+            lookup(self.read_with_bucket(searched), offers, [key], "inner").selectExpr(
                 key, self.buckets.column, f"({ARRIVAL} >= offered) IS TRUE AS stands"
             ),
             f"collect_set(IF(stands, NULL, {self.buckets.column}))",
         )
         winners = incoming.join(contests.where("stands").select(key).distinct(), key, "left_anti")
         if outdated:
-            self.replace_within(receiving.union(outdated), winners.select(key), winners)
+            self._exchange(set(outdated), winners.select(key), receiving, winners)
         else:
-            self._save(winners, "append")
+            self.append(winners)
 
     def merge_small_files(self, max_files: int = 16, small_bytes: int = 16 * 2**20) -> set[int]:
         """Rewrite, as one sorted run, each bucket that appends left with too many small files."""
@@ -222,23 +225,76 @@ class BucketedTable:
         stored, buckets = scratch.store_and_measure(last, self.buckets.collected)
         return stored, set(buckets)
 
-    def _read_keys(self, buckets: Collection[int] | None) -> DataFrame:
-        """At least the keys, arrivals and buckets of the rows. Parquet prunes the rest."""
-        return self.read_with_bucket(buckets)
-
-    def _buckets_holding(self, keys: DataFrame) -> set[int]:
-        """Reads only the key columns, and only the keys' own buckets where the keys tell them."""
+    def _buckets_to_search(self, keys: DataFrame) -> set[int]:
+        """The keys' own buckets where the keys tell them, or else those that an index names."""
         if not self._open():
             return set()
-        searched = self.buckets_of(keys) if self.buckets.source in keys.columns else None
-        matches = _join_keys(self.read_with_bucket(searched), keys, "left_semi")
-        return _distinct_values(matches, self.buckets.column)
+        if self.buckets.source in keys.columns:
+            return self.buckets_of(keys)
+        index = self._key_index(keys.columns[0])
+        if not index.exists():
+            index.add(self.read_with_bucket(), self.buckets.column)
+        return _distinct_values(index.matches(keys), "bucket")
+
+    def _buckets_holding(self, keys: DataFrame) -> set[int]:
+        searched = self.read_with_bucket(self._buckets_to_search(keys))
+        return _distinct_values(_join_keys(searched, keys, "left_semi"), self.buckets.column)
+
+    def _key_index(self, column: str) -> KeyIndex:
+        return KeyIndex(self.spark, f"{self.path}/_indexes/{column}", column)
+
+    def _index(self, rows: DataFrame) -> None:
+        """Add rows that are about to be written to every index of the table."""
+        columns = SharedPath(self.spark, f"{self.path}/_indexes").names()
+        for index in filter(KeyIndex.exists, map(self._key_index, columns)):
+            index.add(rows, self.buckets.expression)
+
+    def _exchange(
+        self, holding: set[int], keys: DataFrame, receiving: set[int], rows: DataFrame
+    ) -> None:
+        kept = _join_keys(self.read(holding), keys, "left_anti")
+        self._change(kept.unionByName(self._conform(rows)), holding, receiving)
+
+    def _change(self, rows: DataFrame, replaced: set[int], extended: set[int] | None) -> None:
+        """Let `rows` replace some buckets and be added to others; to any if `extended` is None.
+
+        Spark swaps bucket folders one by one, so a stop in between could lose one. The rows are
+        therefore staged in their final layout and marked ready first, and can be published again.
+        """
+        change = OwnFolder(self.spark, f"{self.path}/_changes/{uuid.uuid4().hex}")
+        staged = replace(self, path=f"{change}/rows")
+        try:
+            staged.create(rows)
+            if extended is not None and not staged._bucket_folders() <= replaced | extended:
+                raise ValueError(f"{self.path} was written with buckets of another size")
+        except Exception:
+            change.remove()
+            raise
+        for bucket in replaced & self._bucket_folders():
+            (change / f"replaced/{bucket}").touch()
+        self._index(staged.peek())
+        ready = OwnFolder(self.spark, f"{change}/ready")
+        self._publish(change)
+        ready.remove()
+        change.remove()
 
     def _publish(self, change: SharedPath) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{change}/rows")
-        self._save(rows, "overwrite", only_given_buckets=True)
-        for bucket in (change / "emptied").names():
-            self._writer(rows.limit(0)).mode("overwrite").save(self._folder(int(bucket)))
+        """Spark overwrites the replaced buckets. The files of the others only have to move."""
+        staged = replace(self, path=f"{change}/rows")
+        filled, replaced = staged._bucket_folders(), set(map(int, (change / "replaced").names()))
+        if filled & replaced:
+            self._write(staged.read_with_bucket(filled & replaced), "overwrite")
+        for bucket in replaced - filled:
+            nothing = empty_frame(self.spark, self.schema)
+            self._writer(nothing).mode("overwrite").save(self._folder(bucket))
+        for bucket in filled - replaced:
+            source, target = (SharedPath(self.spark, each._folder(bucket)) for each in (staged, self))
+            target.make_folder()
+            for name in source.names():
+                (source / name).rename(target / name)
+
+    def _bucket_folders(self) -> set[int]:
+        return set(bucket_folders(SharedPath(self.spark, self.path), self.buckets.column))
 
     def _folder(self, bucket: int) -> str:
         return f"{self.path}/{self.buckets.column}={bucket}"
@@ -253,7 +309,7 @@ class BucketedTable:
                 (changes / name / "published").touch()
         return SharedPath(self.spark, self.path).exists()
 
-    def _save(self, rows: DataFrame, mode: str, only_given_buckets: bool = False) -> None:
+    def _save(self, rows: DataFrame, mode: str) -> None:
         bucket = self.buckets.column
         rows = self._conform(rows).selectExpr("*", f"{self.buckets.expression} AS {bucket}")
         if self.sort_by:
@@ -262,16 +318,21 @@ class BucketedTable:
                 rows.withColumn("_origin", F.spark_partition_id())
                 .repartitionByRange(bucket, *self.sort_by, "_origin")
                 .drop("_origin")
-                .sortWithinPartitions(bucket, *self.sort_by)
             )
         else:
             rows = rows.hint("rebalance", bucket)
+        self._write(rows, mode)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write each task's rows in order. Overwriting spares the buckets that get no row."""
+        bucket = self.buckets.column
         options = {
-            "partitionOverwriteMode": "dynamic" if only_given_buckets else "static",
+            "partitionOverwriteMode": "dynamic",
             # Under the shared default id, this job would also commit what a killed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        self._writer(rows).options(**options).partitionBy(bucket).mode(mode).save(self.path)
+        writer = self._writer(rows.sortWithinPartitions(bucket, *self.sort_by))
+        writer.options(**options).partitionBy(bucket).mode(mode).save(self.path)
 
     def _load(self, reader: DataFrameReader, folders: str) -> DataFrame:
         return reader.schema(f"{self.schema}, {self.buckets.column} bigint").parquet(folders)
@@ -280,6 +341,12 @@ class BucketedTable:
         return rows.write.format("parquet")
 
 
+def bucket_folders(table: SharedPath, column: str = HEIGHT_BUCKET) -> list[int]:
+    """The buckets that a table has a folder for, in ascending order."""
+    names = (name.partition("=") for name in table.names())
+    return sorted(int(value) for key, _, value in names if key == column)
+
+
 def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(rows, keys, keys.columns, how, match_nulls=True)
 

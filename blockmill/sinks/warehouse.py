@@ -77,9 +77,9 @@ class Warehouse:
     def test_results(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/test_results.parquet", TEST_RESULT_SCHEMA)
 
-    def read(self) -> Tables:
-        """The three tables, for a job that doesn't change them."""
-        return {entity: self.table(entity).peek() for entity in ENTITIES}
+    def read(self, heights: tuple[int, int] | None = None) -> Tables:
+        """The three tables, or the buckets with a range of `heights`, for a job that only reads."""
+        return {entity: self.table(entity).peek(heights) for entity in ENTITIES}
 
     def for_each(
         self, job: Callable[[Entity], T], entities: Iterable[Entity] = ENTITIES

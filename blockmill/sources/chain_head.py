@@ -29,14 +29,15 @@ class HeadReader(SimpleDataSourceStreamReader):
     """Turns the growth of the chain into runs, one per micro-batch.
 
     Each run covers at most `max_heights` new heights, and asks again for the `recheck` heights
-    before them, which is how reorganisations up to that depth are noticed. The offset holds the
-    next height, so a restarted stream continues from there.
+    before them, so that the usual short reorganisation needs no second fetch. The offset holds the
+    next height, so a restarted stream continues from there. `last` takes the place of the head.
     """
 
     connect: Callable[[], Connection]
     start: int
     recheck: int = 12
     max_heights: int = 10_000
+    last: int | None = None
 
     def initialOffset(self) -> dict:
         return {"next_height": self.start, "run_id": 0}
@@ -53,11 +54,15 @@ class HeadReader(SimpleDataSourceStreamReader):
         first = max(start["next_height"] - self.recheck, self.start)
         return iter([(end["run_id"], first, end["next_height"] - first)])
 
+    def poll(self) -> int:
+        """Ask the node for its newest height."""
+        with closing(self.connect()) as connection:
+            return int(json.loads(connection.post(_HEAD_REQUEST))["result"], 16)
+
     def _head(self) -> int:
-        """The node's newest height, or -1 while it gives none; the next trigger asks again."""
+        """The height to go up to, or -1 while the node gives none; the next trigger asks again."""
         try:
-            with closing(self.connect()) as connection:
-                return int(json.loads(connection.post(_HEAD_REQUEST))["result"], 16)
+            return self.poll() if self.last is None else self.last
         except (OSError, ValueError, KeyError, TypeError) as error:
             logger.warning("The node didn't give its newest height: %r", error)
             return -1

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from blockmill.entities import BLOCKS, ENTITIES, INVOCATION, RECEIPTS, TRANSACTIONS, Entity
+from blockmill.filesystem import SharedPath
 from blockmill.session import configure
+from blockmill.sinks.table import HEIGHT_BUCKET, bucket_folders
 
 Tables = Mapping[Entity, DataFrame]
 
@@ -41,6 +43,17 @@ class Dataset:
         rows = self._read(entity.table, f"{entity.schema}, {INVOCATION} string")
         return rows.selectExpr(*entity.columns, INVOCATION)
 
+    def top_of(self, entity: Entity, count: int) -> DataFrame:
+        """A part of the table that holds its `count` highest rows: few buckets, if it has any."""
+        buckets = bucket_folders(SharedPath(self.spark, self.path(entity.table)))
+        rows, taken = self._read(entity.table, f"{entity.schema}, {INVOCATION} string"), 1
+        while taken < len(buckets):
+            top = rows.where(f"{HEIGHT_BUCKET} >= {buckets[-taken]}")
+            if top.limit(count).count() == count:
+                return top
+            taken *= 2
+        return rows
+
     @property
     def tables(self) -> Tables:
         return {entity: self.table(entity) for entity in ENTITIES}

@@ -5,17 +5,17 @@ folder or from a table or stream of file writes.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
+from blockmill import scratch
 from blockmill.entities import ARRIVAL, ENTITIES, Entity
-from blockmill.filesystem import SharedPath
-from blockmill.operators.frames import compute_once, empty_frame, last_per_key, union_all
+from blockmill.filesystem import SharedPath, listed_paths
+from blockmill.operators.frames import compute_once, empty_frame, lookup, summarise, union_all
 from blockmill.sources import record_text
 
-FILE_SCHEMA = "file_path string, write_id bigint, file_text string"
+VERSION_SCHEMA = "path string, written bigint, size bigint"
 
 UNREADABLE = "problem IN ('empty', 'not_json', 'wrong_type')"
 KEYLESS = "problem = 'no_key'"
@@ -23,11 +23,19 @@ READABLE = "(problem IS NULL OR problem IN ('no_key', 'no_height', 'no_time'))"
 
 _PACKED_PATH = r"^([^/]+)/block_bucket=[^/]+/([^/.]+)[^/]*\z"
 _PACKED_ORDER = rf'"{ARRIVAL}":\[(-?\d+)[-,\d]*]}}\z'
+_WRITTEN = "unix_micros(_metadata.file_modification_time)"
+_PATH_CLASSES = 2**14
 
 
 def current_files(writes: DataFrame) -> DataFrame:
-    """What a folder holds after a history of writes: the last write of each path."""
-    return last_per_key(writes.drop("written_at"), ["file_path"], "write_id")
+    """What a folder holds after a history of writes: the last write of each path.
+
+    Paths that were written again are found from two narrow columns, so the texts aren't sorted.
+    """
+    paths = summarise(writes, ["file_path"], last_write="max(write_id)", writes="count(*)")
+    rewritten = scratch.store(paths.where("writes > 1").drop("writes"))
+    last = lookup(writes, rewritten, ["file_path"]).where("(write_id < last_write) IS NOT TRUE")
+    return last.drop("written_at", "last_write")
 
 
 def read_folder(spark: SparkSession, folder: str, line_per_record: bool = False) -> DataFrame:
@@ -35,56 +43,91 @@ def read_folder(spark: SparkSession, folder: str, line_per_record: bool = False)
 
     Loose files hold one record each, or one per line if `line_per_record` is set. Packed files in
     an entity's bucket folders always hold one per line, and count as `<entity>/<name>.json` in any
-    compression. Spark doesn't list files of zero bytes.
+    compression. A file of zero bytes has an empty text and the `write_id` 0.
     """
-    texts = [empty_frame(spark, FILE_SCHEMA)]
-    for entity in ENTITIES:
-        root = SharedPath(spark, f"{folder}/{entity.name}")
-        if root.exists():
-            texts += _entity_texts(lambda: spark.read, root, line_per_record)
+    texts = [_empty_texts(list_folder(spark, folder))]
+    for root in _entity_folders(spark, folder):
+        texts.append(_entity_texts(spark, root, line_per_record).select(texts[0].columns))
     return union_all(texts)
 
 
-def watch_folder(spark: SparkSession, folder: str, line_per_record: bool = False) -> DataFrame:
-    """Like `read_folder`, as a stream of the files that appear. Each path is only read once."""
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The version of every landed file: its `path`, when it was `written`, and its `size`."""
+    versions = [empty_frame(spark, VERSION_SCHEMA)]
+    for root in _entity_folders(spark, folder):
+        reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        files = reader.load(str(root), "binaryFile")
+        # Spark lists files of zero bytes, but leaves them out of every scan.
+        listed = listed_paths(files).selectExpr(f"{_relative(root, 'value')} AS path")
+        versions += [files.selectExpr(*_version(root)), listed]
+    known = {name: f"coalesce(max({name}), 0)" for name in ("written", "size")}
+    return summarise(union_all(versions), ["path"], **known)
 
-    def reader() -> DataStreamReader:
-        # A packed file vanishes when its bucket is rewritten, and its records come in new files.
-        return spark.readStream.option("ignoreMissingFiles", True)
 
-    texts = []
-    for entity in ENTITIES:
-        root = SharedPath(spark, f"{folder}/{entity.name}")
-        root.make_folder()
-        texts += _entity_texts(reader, root, line_per_record)
+def read_versions(folder: str, versions: DataFrame, line_per_record: bool = False) -> DataFrame:
+    """Like `read_folder`, for some stored rows of `list_folder`. Few other files are opened.
+
+    A file that has changed or gone meanwhile is left out; the next listing shows what became of it.
+    """
+    spark, path_class = versions.sparkSession, f"pmod(xxhash64(path), {_PATH_CLASSES})"
+    # Unlike a join, a filter on paths and times is applied to the listing.
+    first, last, classes = versions.selectExpr(
+        "min(written)", "max(written)", f"collect_set({path_class})"
+    ).first()
+    texts = [_empty_texts(versions)]
+    for root in _entity_folders(spark, folder) if classes else []:
+        likely = _entity_texts(spark, root, line_per_record, may_vanish=True).where(
+            f"written BETWEEN {first} AND {last} AND {path_class} IN ({','.join(map(str, classes))})"
+        )
+        texts.append(lookup(likely, versions, versions.columns, "left_semi").select(texts[0].columns))
     return union_all(texts)
 
 
-def _entity_texts(
-    reader: Callable[[], DataFrameReader | DataStreamReader], root: SharedPath, lines: bool
-) -> list[DataFrame]:
+def _entity_folders(spark: SparkSession, folder: str) -> list[SharedPath]:
+    roots = (SharedPath(spark, f"{folder}/{entity.name}") for entity in ENTITIES)
+    return [root for root in roots if root.exists()]
+
+
+def _relative(root: SharedPath, uri: str) -> str:
+    """A file's path from the landing folder on."""
     levels_above = len(re.split("/+", root.uri())) - 1
-    encoded = f"regexp_replace(_metadata.file_path, '^([^/]*/+){{{levels_above}}}', '')"
-    path = f"url_decode(replace({encoded}, '+', '%2B'))"
+    encoded = f"regexp_replace({uri}, '^([^/]*/+){{{levels_above}}}', '')"
+    return f"url_decode(replace({encoded}, '+', '%2B'))"
+
+
+def _version(root: SharedPath) -> list[str]:
+    path = _relative(root, "_metadata.file_path")
+    return [f"{path} AS path", f"{_WRITTEN} AS written", "_metadata.file_size AS size"]
+
+
+def _empty_texts(versions: DataFrame) -> DataFrame:
+    empty = versions.where("size = 0")
+    return empty.selectExpr("path AS file_path", "written AS write_id", "'' AS file_text")
+
+
+def _entity_texts(
+    spark: SparkSession, root: SharedPath, lines: bool, may_vanish: bool = False
+) -> DataFrame:
+    """The texts in an entity's folder, each with the version of its file."""
     # A filter on a file's path is applied to the listing, so each file is only opened once.
-    is_packed = f"{encoded} RLIKE r'{_PACKED_PATH}'"
-    written = "unix_micros(_metadata.file_modification_time)"
+    is_packed = f"path RLIKE r'{_PACKED_PATH}'"
     # Packing rewrites files, so a packed record carries the order it was first written in.
-    carried = f"try_cast(regexp_extract(right(value, 100), r'{_PACKED_ORDER}', 1) AS bigint)"
+    carried = f"try_cast(regexp_extract(right(file_text, 100), r'{_PACKED_ORDER}', 1) AS bigint)"
 
     def read(whole_files: bool) -> DataFrame:
-        return reader().text(str(root), wholetext=whole_files, recursiveFileLookup=True)
+        reader = spark.read.option("ignoreMissingFiles", may_vanish)
+        texts = reader.text(str(root), wholetext=whole_files, recursiveFileLookup=True)
+        return texts.selectExpr(*_version(root), "value AS file_text")
 
     loose = read(not lines).where(f"NOT {is_packed}")
-    packed = read(False).where(f"{is_packed} AND value != ''")
-    return [
-        loose.selectExpr(f"{path} AS file_path", f"{written} AS write_id", "value AS file_text"),
+    packed = read(False).where(f"{is_packed} AND file_text != ''")
+    return loose.selectExpr("*", "path AS file_path", "written AS write_id").union(
         packed.selectExpr(
-            f"regexp_replace({path}, r'{_PACKED_PATH}', '$1/$2.json') AS file_path",
-            f"coalesce({carried}, {written}) AS write_id",
-            "value AS file_text",
-        ),
-    ]
+            "*",
+            f"regexp_replace(path, r'{_PACKED_PATH}', '$1/$2.json')",
+            f"coalesce({carried}, written)",
+        )
+    )
 
 
 def parse_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:

@@ -29,7 +29,7 @@ def reading(entity: Entity, text: str, members: str) -> str:
         for field, value in quick.items()
         if (check := _certainty(field.kind, value))
     )
-    values = (f"{_quick_value(field, value)} AS {field.column}" for field, value in quick.items())
+    values = (f"{_quick_value(each, sent, text)} AS {each.column}" for each, sent in quick.items())
     return f"""IF(
         {members} IS NOT NULL AND {certain},
         struct(struct({", ".join(values)}) AS record, false AS mistyped),
@@ -50,35 +50,41 @@ def _certainty(kind: Kind, value: str) -> str | None:
     return None
 
 
-def _quick_value(field: Field, value: str) -> str:
+def _quick_value(field: Field, value: str, text: str) -> str:
     if field.kind is Kind.LOG_LIST:
-        return documents.compact_texts(value)
+        return log_texts(value, text)
     return f"try_cast({value} AS {field.sql_type})"
 
 
+def log_texts(logs: str, text: str) -> str:
+    """The `logs` that were parsed from a record's `text` as variants, as they are stored."""
+    exact = documents.member(documents.protected(text), ".logs", "array<variant>")
+    return documents.compact_texts(f"IF({documents.needs_protection(text)}, {exact}, {logs})")
+
+
 def _exact_reading(entity: Entity, text: str) -> str:
     shape = ", ".join(f"`{field.landed}`: variant" for field in entity.fields)
     members = documents.member(documents.parse_document(text), sql_type=f"struct<{shape}>")
-    values = ", ".join(
-        f"{_exact_value(field.kind, f'sent.`{field.landed}`')} AS {field.column}"
-        for field in entity.fields
-    )
+    amounts = (f"`{each.landed}`: string" for each in entity.fields if each.kind is Kind.QUANTITY)
+    tokens = documents.parse_object(text, ", ".join(amounts))
+    values = ", ".join(f"{_exact_value(field, text)} AS {field.column}" for field in entity.fields)
     mistyped = " OR ".join(
         f"record.{field.column} IS NULL AND NOT {documents.is_missing(f'sent.`{field.landed}`')}"
         for field in entity.fields
     )
     verdict = f"struct(record AS record, {mistyped} AS mistyped)"
-    checked = let("record", f"struct({values})", verdict)
+    checked = let("tokens", tokens, let("record", f"struct({values})", verdict))
     return let("sent", members, f"IF(sent IS NULL, NULL, {checked})")
 
 
-def _exact_value(kind: Kind, value: str) -> str:
-    """A variant as its column's type; null if it is missing or of another type."""
-    match kind:
+def _exact_value(field: Field, text: str) -> str:
+    """The variant that was `sent` as its column's type; null if it is missing or of another type."""
+    value = f"sent.`{field.landed}`"
+    match field.kind:
         case Kind.TEXT:
             return documents.as_string(value)
         case Kind.QUANTITY:
-            return documents.as_unsigned(value)
+            return documents.as_unsigned(value, f"tokens.`{field.landed}`")
         case Kind.POSITION:
             return f"IF({documents.as_bigint(value)} >= 0, try_cast({value} AS bigint), NULL)"
         case Kind.FLAG:
@@ -89,7 +95,7 @@ def _exact_value(kind: Kind, value: str) -> str:
             all_text = f"forall({documents.as_list(value)}, item -> {documents.is_string('item')})"
             return f"IF({all_text}, try_cast({value} AS array<string>), NULL)"
         case Kind.LOG_LIST:
-            return documents.compact_texts(documents.as_list(value))
+            return log_texts(documents.as_list(value), text)
 
 
 def _time(text: str) -> str:

@@ -4,5 +4,6 @@ Each takes streaming frames, a destination and `StreamSettings`, and returns the
 job started again with the same checkpoint resumes where it stopped, and every batch is written in
 a way that can be replayed.
 
-Backfills deliver rows that are years late, so no job uses a watermark.
+Backfills deliver rows that are years late, so no job uses a watermark. What a job must remember is
+kept in bucketed tables, and a batch reads only the buckets that concern it.
 """

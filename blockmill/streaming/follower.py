@@ -1,11 +1,14 @@
 """Keeping the warehouse at the head of a chain that sometimes reorganises.
 
-The latest answer about a height is the truth. A block that it replaces is rolled back, together
-with the blocks built on it that the node hasn't confirmed since, and with all their transactions
-and receipts. Rolled-back rows move to the warehouse's `removed_` tables.
+The latest answer about a height is the truth. A block that it replaces is *stale*, and so are the
+blocks built on that one which the node hasn't confirmed since. The tables hold one version of each
+record from the other blocks; all other versions wait in the `removed_` tables, and return if their
+block does. This follows from all answers so far, so batching and restarts don't change it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,115 +16,182 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockmill import scratch
 from blockmill.entities import ARRIVAL, BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS, Entity
-from blockmill.functions import quantities
 from blockmill.ingest import records, responses
 from blockmill.ingest.responses import ACCEPTED, DEFAULT_RULES, DecodeRules
 from blockmill.operators.frames import lookup, summarise, union_all
-from blockmill.operators.graph import forest_roots
+from blockmill.session import run_together
+from blockmill.sinks.table import BucketedTable, Buckets
 from blockmill.sinks.warehouse import Warehouse, stamp
+from blockmill.sources.chain_head import HeadReader, head_runs
 from blockmill.sources.rpc import ResponseSource
+from blockmill.sources.runs import wanted_heights
 from blockmill.streaming.runner import StreamSettings, start
-from blockmill.warehouse.forks import with_parent
+from blockmill.streaming.sightings import Sightings
 
 
 @dataclass(frozen=True)
 class Follower:
-    """Applies a node's answers to a warehouse, in the order they were fetched."""
+    """Applies a node's answers to a warehouse."""
 
     warehouse: Warehouse
     rules: DecodeRules = DEFAULT_RULES
 
-    def follow_node(
-        self, runs: DataFrame, node: ResponseSource, settings: StreamSettings
-    ) -> StreamingQuery:
-        """Fetch and apply a stream of runs, such as `head_runs` gives."""
+    def follow_node(self, reader: HeadReader, node: ResponseSource, settings: StreamSettings) -> None:
+        """Fetch and apply new heights for good; without an interval, up to the present head."""
 
-        def handle(batch_runs: DataFrame, batch: str) -> None:
-            self._apply(scratch.store(self._parse(node.responses(batch_runs))), batch)
+        def handle(runs: DataFrame, batch: str) -> None:
+            if not runs.isEmpty():
+                parsed = self._fetch(runs, node)
+                self._apply(parsed, batch)
+                self._queue_retries(parsed, batch)
 
-        return start(runs, handle, settings)
+        spark = self.warehouse.spark
+        if settings.interval:
+            start(head_runs(spark, reader), handle, settings).awaitTermination()
+            return
+        bounded = head_runs(spark, replace(reader, last=reader.poll()))
+        query = start(bounded, handle, replace(settings, interval="0 seconds"))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def follow_responses(self, stream: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Apply a stream of responses that something else fetches."""
         return start(self._parse(stream), self._apply, settings)
 
+    @property
+    def retries(self) -> BucketedTable:
+        """Heights that were rejected or lost their block, and the batches that they have waited.
+
+        Each is fetched again after 1, 2, 4, ... batches, until an answer is accepted.
+        """
+        path = f"{self.warehouse.folder}/heights_to_retry.parquet"
+        buckets = Buckets.by_height("number")
+        return BucketedTable(self.warehouse.spark, path, "number bigint, waited bigint", buckets)
+
     def _parse(self, fetched: DataFrame) -> DataFrame:
-        """Also rejects answers that don't fit together, as when the chain moves between calls."""
-        named_blocks = "concat(transactions.blockHash, receipts.blockHash)"
-        misfit = f"""CASE
-            WHEN {quantities.to_signed("block.number")} != requested_number THEN 'other_height'
-            WHEN exists({named_blocks}, named -> named != block.hash) THEN 'other_block' END"""
-        return (
-            responses.parse_responses(fetched, self.rules)
-            .withColumn("reason", F.expr(f"coalesce(reason, {misfit})"))
-            .withColumn("stage", F.expr("coalesce(stage, IF(reason IS NULL, NULL, 'pairing'))"))
+        return responses.parse_responses(fetched, self.rules, must_agree=True)
+
+    def _fetch(self, runs: DataFrame, node: ResponseSource) -> DataFrame:
+        """Fetch the runs and the due retries, and walk back until all links to the stored chain."""
+        run_id = runs.selectExpr("max(run_id)").first()[0]
+        due = self.retries.read().where("bit_count(waited) = 1").select("number")
+        wanted = wanted_heights(runs).toDF("number").union(due).distinct()
+        fetched = []
+        for step in count(1):
+            wanted, lowest = scratch.store_and_measure(wanted, "min(number)")
+            if lowest is None:
+                break
+            singles = wanted.selectExpr(f"{run_id}L", "number", "1L").toDF(*runs.columns)
+            fetched.append(scratch.store(self._parse(node.responses(singles))))
+            wanted = self._below_broken_links(union_all(fetched), lowest, depth=4**step)
+        return union_all(fetched)
+
+    def _below_broken_links(self, parsed: DataFrame, lowest: int, depth: int) -> DataFrame:
+        """The stored heights, not fetched yet, up to `depth` below a block with another parent."""
+        asked = parsed.selectExpr("requested_number AS number")
+        stored = self.warehouse.table(BLOCKS).read_from(max(lowest - depth, 0))
+        stored = stored.select("number", "hash").join(asked, "number", "left_anti")
+        parents = parsed.where(ACCEPTED).selectExpr(
+            "run_id", "requested_number - 1 AS number", "block.parentHash AS hash"
+        )
+        broken = parents.join(stored, "number", "left_semi").join(stored, stored.columns, "left_anti")
+        ranges = broken.selectExpr(
+            "run_id",
+            f"greatest(number + 1 - {depth}, 0) AS start_number",
+            "number + 1 - start_number AS height_count",
+        )
+        return wanted_heights(ranges).toDF("number").join(stored, "number", "left_semi")
+
+    def _queue_retries(self, parsed: DataFrame, batch: str) -> None:
+        heights = [
+            self.retries.read().selectExpr("number", "waited + 1 AS waited"),
+            parsed.selectExpr("requested_number AS number", f"{ACCEPTED} AS accepted"),
+            Sightings(self.warehouse).verdicts(batch).where("stale AND changed").select("number"),
+        ]
+        queue = summarise(
+            union_all(heights), ["number"], waited="coalesce(max(waited), 1)", done="any(accepted)"
         )
+        self.retries.overwrite(queue.where("done IS NOT TRUE"))
 
     def _apply(self, parsed: DataFrame, batch: str) -> None:
-        self.warehouse.rejects.write(batch, responses.rejects(parsed))
-        lowest = parsed.where(ACCEPTED).selectExpr("min(requested_number)").first()[0]
-        if lowest is None:
-            return
-        # Every record carries its block's hash, so that block's height is its own.
-        incoming = {
-            entity: stamp(records.typed_records(parsed, entity, self.rules), batch).withColumn(
-                entity.height, F.col("requested_number")
+        rejects = responses.rejects(parsed, self.rules)
+        jobs = [partial(self.warehouse.rejects.write, batch, rejects)]
+        sightings = Sightings(self.warehouse)
+        if sightings.add(records.typed_records(parsed, BLOCKS, self.rules), batch):
+            by_hash = summarise(
+                sightings.verdicts(batch), ["hash"], stale="any(stale)", changed="any(changed)"
             )
-            for entity in ENTITIES
+            verdicts, changes = scratch.store_and_measure(by_hash, "count_if(changed)")
+            for entity in ENTITIES:
+                # Every record carries its block's hash, so that block's height is its own.
+                typed = records.typed_records(parsed, entity, self.rules)
+                rows = stamp(typed, batch).withColumn(entity.height, F.col("requested_number"))
+                jobs.append(partial(self._place, entity, rows, verdicts, changes > 0))
+        run_together(self.warehouse.spark, jobs)
+
+    def _place(self, entity: Entity, rows: DataFrame, verdicts: DataFrame, changed: bool) -> None:
+        """Settle the keys of these rows, and of all records whose block has a new verdict.
+
+        A row enters its new table before it leaves the old one, so a replay finds all versions.
+        """
+        table, removed = self.warehouse.table(entity), self.warehouse.removed(entity)
+        verdicts = verdicts.withColumnRenamed("hash", entity.block_hash)
+        affected = [rows]
+        if changed:
+            blocks = verdicts.where("changed").select(entity.block_hash)
+            affected += [table.read_matching(blocks), removed.read_matching(blocks)]
+        keys = scratch.store(union_all(affected).select(entity.key).dropna().distinct())
+        versions = _versions(entity, rows, table.read_matching(keys), removed.read_matching(keys))
+        moves = {
+            "set_aside": "NOT belongs AND NOT is_removed",
+            "entering": "belongs AND NOT is_stored",
+            "leaving": "NOT belongs AND is_stored",
+            "restored": "belongs AND is_removed",
         }
-        stale = self._stale_blocks(incoming[BLOCKS], lowest)
-        self.warehouse.for_each(lambda entity: self._write(entity, incoming[entity], lowest, stale))
-        # Stale blocks go last: until then, a replay of this batch finds the same ones again.
-        if stale is not None:
-            self.warehouse.table(BLOCKS).replace(stale)
-
-    def _write(self, entity: Entity, rows: DataFrame, lowest: int, stale: DataFrame | None) -> None:
-        """Touches only the table's newest buckets, and merely appends unless a block is stale."""
-        table = self.warehouse.table(entity)
-        record = list(dict.fromkeys([entity.key, entity.block_hash]))
-        if stale is not None:
-            places, recent = stale.toDF(entity.height, entity.block_hash), table.read_from(lowest)
-            known = recent.unionByName(rows.select(*recent.columns))
-            losing = lookup(known, places, places.columns, "left_semi")
-            self.warehouse.set_aside(entity, scratch.store(losing.dropDuplicates(record)))
-            rows = lookup(rows, places, places.columns, "left_anti")
-            if entity is not BLOCKS:
-                table.replace(places)
-        unseen = rows.join(table.read_from(lowest), record, "left_anti")
-        table.keep_latest(unseen, entity.key, only_nearby=True)
-
-    def _stale_blocks(self, incoming: DataFrame, lowest: int) -> DataFrame | None:
-        """`number` and `hash` of each stored or incoming block to roll back, if there is any."""
-        header = ["hash", "number", "parent_hash"]
-        stored = self.warehouse.table(BLOCKS).read_from(lowest)
-        sightings = union_all(
-            rows.selectExpr(*header, f"struct({ARRIVAL}, {fresh} AS fresh, hash) AS seen")
-            for rows, fresh in ((stored, False), (incoming, True))
-        )
-        blocks = summarise(sightings, header, seen="max(seen)", fresh="bool_or(seen.fresh)")
-        verdicts = summarise(blocks, ["number"], latest="max(seen)", refetched="bool_or(fresh)")
-        marked, first_replaced = scratch.store_and_measure(
-            lookup(blocks, verdicts, ["number"]).selectExpr(
-                *header, "seen", "IF(refetched AND seen < latest, latest, NULL) AS replaced_by"
-            ),
-            "min(IF(replaced_by IS NULL, NULL, number))",
+        moving, counts = scratch.store_and_measure(
+            _with_winners(entity, versions, verdicts).where(" OR ".join(moves.values())),
+            f"struct({', '.join(f'count_if({sql}) AS {name}' for name, sql in moves.items())})",
         )
-        if first_replaced is None:
-            return None
-        return scratch.store(_with_descendants(marked.where(f"number >= {first_replaced}")))
+        moved = {name: moving.where(sql).select("record.*") for name, sql in moves.items()}
+        if counts.set_aside:
+            removed.append(moved["set_aside"])
+        if counts.leaving:
+            table.replace(moved["leaving"].select(_version_key(entity)), moved["entering"])
+        elif counts.entering:
+            table.append(moved["entering"])
+        if counts.restored:
+            removed.replace(moved["restored"].select(_version_key(entity)))
+
+
+def _version_key(entity: Entity) -> list[str]:
+    return list(dict.fromkeys([entity.key, entity.block_hash]))
+
+
+def _versions(entity: Entity, new: DataFrame, stored: DataFrame, removed: DataFrame) -> DataFrame:
+    """Per key and block, the `record` that arrived first, and the tables that have one."""
+    found = [
+        new.select(stored.columns),
+        stored.selectExpr("*", "true AS is_stored"),
+        removed.selectExpr("*", "true AS is_removed"),
+    ]
+    return summarise(
+        union_all(found),
+        _version_key(entity),
+        record=f"min_by(struct({', '.join(stored.columns)}), struct({ARRIVAL}))",
+        is_stored="count(is_stored) > 0",
+        is_removed="count(is_removed) > 0",
+    )
 
 
-def _with_descendants(marked: DataFrame) -> DataFrame:
-    """Replaced blocks, and their descendants that were last seen before the replacement."""
-    links = with_parent(marked, "hash").selectExpr(
-        "hash AS node", "IF(replaced_by IS NULL, parent.hash, NULL) AS parent"
-    )
-    replaced = marked.where("replaced_by IS NOT NULL").selectExpr("hash AS root", "replaced_by")
-    return (
-        lookup(forest_roots(links), replaced, ["root"], "inner")
-        .join(marked.selectExpr("hash AS node", "number", "seen"), "node")
-        .where("seen < replaced_by")
-        .selectExpr("number", "node AS hash")
+def _with_winners(entity: Entity, versions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add `belongs`: whether this is its key's newest version in a block that isn't stale."""
+    newness = f"IF(stale, NULL, struct(record.{ARRIVAL}, {entity.block_hash}))"
+    ranked = lookup(versions, verdicts, [entity.block_hash]).selectExpr("*", f"{newness} AS newness")
+    winners = summarise(ranked, [entity.key], newest="max(newness)")
+    return lookup(ranked, winners, [entity.key]).selectExpr(
+        "record", "is_stored", "is_removed", "(newness = newest) IS TRUE AS belongs"
     )
 
 

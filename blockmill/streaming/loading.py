@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blockmill import scratch
 from blockmill.entities import ENTITIES, Entity
 from blockmill.ingest import records, responses
 from blockmill.ingest.responses import DEFAULT_RULES, DecodeRules
 from blockmill.session import run_together
+from blockmill.sinks.journal import Journal
 from blockmill.sinks.warehouse import Warehouse, stamp
 from blockmill.sources import files
-from blockmill.streaming.runner import StreamSettings, start
+from blockmill.streaming.runner import StreamSettings, start, ticks
 from blockmill.warehouse import load
 
 
@@ -39,7 +41,7 @@ def ingest_responses(
 
     def handle(parsed: DataFrame, batch: str) -> None:
         jobs = [partial(merge, parsed, entity, batch) for entity in ENTITIES]
-        keep_rejects = partial(warehouse.rejects.write, batch, responses.rejects(parsed))
+        keep_rejects = partial(warehouse.rejects.write, batch, responses.rejects(parsed, rules))
         run_together(warehouse.spark, [*jobs, keep_rejects])
 
     return start(responses.parse_responses(stream, rules), handle, settings)
@@ -49,11 +51,34 @@ def load_file_writes(
     stream: DataFrame, warehouse: Warehouse, settings: StreamSettings
 ) -> StreamingQuery:
     """Merge each readable write of a record file by key, and quarantine the others."""
+    return start(files.parse_files(stream), partial(_merge_files, warehouse), settings)
+
+
+def load_folder(
+    folder: str, warehouse: Warehouse, settings: StreamSettings, line_per_record: bool = False
+) -> StreamingQuery:
+    """`load_file_writes` for a landing folder, which is listed at every trigger.
+
+    Spark's file source reads a path only once, and ignores files with an old time. So the listing
+    is compared with a table of the paths, times and sizes that were loaded, kept in the checkpoint.
+    """
+    spark = warehouse.spark
+    ledger = Journal(spark, f"{settings.checkpoint}/loaded_files", files.VERSION_SCHEMA)
+
+    def handle(_: DataFrame, batch: str) -> None:
+        listing, loaded = files.list_folder(spark, folder), ledger.read()
+        unseen = listing.join(loaded.where(F.col("entry") != batch), listing.columns, "left_anti")
+        unseen, count = scratch.store_and_measure(unseen, "count(*)")
+        if count:
+            parsed = files.parse_files(files.read_versions(folder, unseen, line_per_record))
+            _merge_files(warehouse, scratch.store(parsed), batch)
+            ledger.write(batch, unseen)
+
+    return start(ticks(spark), handle, settings)
 
-    def handle(parsed: DataFrame, batch: str) -> None:
-        def merge(entity: Entity, rows: DataFrame) -> None:
-            warehouse.table(entity).keep_latest(stamp(rows, batch), entity.key)
 
-        load.distribute(parsed, merge, warehouse.quarantine, batch, load.REFUSED_BY_MERGE)
+def _merge_files(warehouse: Warehouse, parsed: DataFrame, batch: str) -> None:
+    def merge(entity: Entity, rows: DataFrame) -> None:
+        warehouse.table(entity).keep_latest(stamp(rows, batch), entity.key)
 
-    return start(files.parse_files(stream), handle, settings)
+    load.distribute(parsed, merge, warehouse.quarantine, batch, load.REFUSED_BY_MERGE)

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blockmill.operators.frames import summarise, union_all
+from blockmill import scratch
+from blockmill.operators.frames import lookup, union_all
 from blockmill.sinks.table import BucketedTable, Buckets
 from blockmill.streaming.runner import StreamSettings, start
 
+_BUCKETS = Buckets.by_time("datetime", days=7)
+_SENT = ["hash", "block_number", "datetime"]
+_GAS = "gas_used decimal(20,0), effective_gas_price decimal(20,0)"
+
 
 def outcome_table(spark: SparkSession, path: str) -> BucketedTable:
-    schema = (
-        "hash string, block_number bigint, datetime timestamp, outcome string, "
-        "gas_used decimal(20,0), effective_gas_price decimal(20,0)"
-    )
-    return BucketedTable(spark, path, schema, Buckets.by_height("block_number"))
+    schema = f"hash string, block_number bigint, datetime timestamp, outcome string, {_GAS}"
+    return BucketedTable(spark, path, schema, _BUCKETS)
 
 
 def match_receipts(
@@ -26,31 +28,44 @@ def match_receipts(
     """Keep each transaction's outcome: 'unmatched' at first, then 'succeeded' or 'failed'.
 
     An outer join of two streams would hold back unmatched rows until a watermark passed, and drop
-    late receipts. Grouping both by hash in the state store reports at once and corrects later.
+    late receipts. Instead, both sides are kept in tables by time, and a batch meets only the weeks
+    within reach of its own rows. The stream itself has no state.
     """
-    sent = transactions.selectExpr("hash", "true AS sent", "block_number", "datetime")
-    executed = receipts.selectExpr(
-        "transaction_hash AS hash",
-        "datetime AS receipt_time",
-        "status",
-        "gas_used",
-        "effective_gas_price",
-    )
-    sides = union_all([sent, executed])
-    merged = summarise(sides, ["hash"], **{name: f"max({name})" for name in sides.columns[1:]})
+    schema = f"hash string, datetime timestamp, status boolean, {_GAS}"
+    executed = BucketedTable(table.spark, f"{table.path}/_history/receipts", schema, _BUCKETS)
     leeway = f"INTERVAL {max_seconds_apart} SECONDS"
+
+    def update(batch: DataFrame, _: str) -> None:
+        arrived = batch.where("sent IS NULL")
+        executed.append_new(arrived, ["hash"])
+        nearby = _buckets_within(batch, leeway)
+        hashes = batch.select("hash").distinct()
+        known = lookup(table.read(nearby), hashes, ["hash"], "left_semi")
+        sent = union_all([known, batch.where("sent")]).select(_SENT).distinct()
+        found = lookup(executed.read(nearby), hashes, ["hash"], "left_semi")
+        changed = scratch.store(_outcomes(sent, found, leeway).subtract(known))
+        table.replace(changed.select("hash", "datetime"), changed)
+
+    sides = [
+        transactions.selectExpr(*_SENT, "true AS sent"),
+        receipts.selectExpr(
+            "transaction_hash AS hash", "datetime", "status", "gas_used", "effective_gas_price"
+        ),
+    ]
+    return start(union_all(sides), update, settings)
+
+
+def _buckets_within(rows: DataFrame, leeway: str) -> set[int]:
+    ends = (_BUCKETS.template.format(f"datetime {sign} {leeway}") for sign in "-+")
+    spans = rows.selectExpr(*ends).distinct().collect()
+    return {bucket for first, last in spans for bucket in range(first, last + 1)}
+
+
+def _outcomes(sent: DataFrame, receipts: DataFrame, leeway: str) -> DataFrame:
     matched = f"receipt_time BETWEEN datetime - {leeway} AND datetime + {leeway}"
-    outcomes = merged.where("sent").selectExpr(
-        "hash",
-        "block_number",
-        "datetime",
+    return lookup(sent, receipts.withColumnRenamed("datetime", "receipt_time"), ["hash"]).selectExpr(
+        *_SENT,
         f"IF({matched}, IF(status, 'succeeded', 'failed'), 'unmatched') AS outcome",
         f"IF({matched}, gas_used, NULL) AS gas_used",
         f"IF({matched}, effective_gas_price, NULL) AS effective_gas_price",
     )
-
-    def write(changed: DataFrame, _: str) -> None:
-        # A batch emits the whole new row of each hash it changed, so writing it twice is harmless.
-        table.replace(changed.select("hash", "block_number"), changed)
-
-    return start(outcomes, write, settings)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockmill import scratch
 from blockmill.sources.dataset import Dataset
+from blockmill.streaming.runner import watch_parquet
 
 DEFAULT_BATCHES = 3
 
@@ -49,4 +50,4 @@ def _stream_folder(spark: SparkSession, folder: str, schema: str, batches: int)
     per_batch = math.ceil(files / batches)
     if per_batch * (batches - 1) >= files:
         per_batch = max(per_batch - 1, 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return watch_parquet(spark, folder, schema, maxFilesPerTrigger=per_batch)

@@ -1,6 +1,5 @@
 """Starting a stream that hands each micro-batch to batch code."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,17 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blockmill import scratch
-from blockmill.session import temporary_settings
 
-# State grows with the chain, so it is kept on disk, and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = threading.Lock()
+# By default, Spark ignores a file that is a week older than the newest one, as backfills can be.
+_ANY_AGE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -35,10 +26,9 @@ class StreamSettings:
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], settings: StreamSettings
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch's new or updated rows and a name that a replay repeats.
+    """Call `handle` with each micro-batch's rows and a name that a replay repeats.
 
-    The rows are stored first, so the handler may read them often, and it reads them in the
-    caller's session: Spark turns adaptive execution off in the session of a stateful stream.
+    The rows are stored first, so the handler may read them often, in the caller's session.
     """
     spark = stream.sparkSession
 
@@ -48,15 +38,15 @@ def start(
             handle(scratch.store(batch, reader=spark), f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # A query copies the session's settings when it starts, so only one may start at a time.
-    with _starting, temporary_settings(spark, _STATE_SETTINGS | _local_state_partitions(spark)):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
-
-
-def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Each partition opens its own state store, so one machine needs no more than it has cores."""
-    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {key: str(min(int(spark.conf.get(key)), context.defaultParallelism))}
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", settings.checkpoint).start()
+
+
+def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: object) -> DataFrame:
+    """A stream of the Parquet files that appear in a folder, however old they claim to be."""
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options).parquet(folder)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for jobs that look for their work themselves."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

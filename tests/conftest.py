@@ -8,6 +8,7 @@ from blockmill.session import build_session
 from blockmill.sinks.landing import Landing
 from blockmill.sinks.warehouse import Warehouse
 from tests.support import awkward, chain
+from tests.support.inbox import Inbox
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -74,3 +75,8 @@ def landing(spark: SparkSession, tmp_path: Path) -> Landing:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), heights_per_bucket=10)
+
+
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
+    return Inbox(spark, tmp_path)

@@ -24,3 +24,9 @@ def spread_out(spark: SparkSession, more: Mapping[str, str] | None = None) -> It
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; the final one if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """The rows that a collected frame without a shuffle read from its files."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -89,7 +89,7 @@ def test_only_bare_integers_within_64_bits_are_unsigned(spark):
         **{str(number): number for number in (0, 100, 2**63 - 1, 2**63, 10**19, U64_MAX)},
         **dict.fromkeys([str(2**64), "-1", "1.0", "1e3", '"1"', "true", "null", "9" * 50]),
     }
-    assert evaluate(spark, documents.as_unsigned("parse_json(text)"), expected) == expected
+    assert evaluate(spark, documents.as_unsigned("parse_json(text)", "text"), expected) == expected
 
 
 def test_logs_become_compact_json_with_sorted_keys(spark):

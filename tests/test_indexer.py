@@ -14,6 +14,7 @@ from blockmill.ingest.responses import DecodeRules
 from blockmill.sinks.landing import Landing
 from blockmill.sources.node import Node
 from blockmill.sources.recorded import NOT_RECORDED, RecordedResponses
+from blockmill.warehouse import load
 from tests.support.chain import (
     ABSENT,
     U64_MAX,
@@ -87,6 +88,40 @@ def test_landed_json_has_bare_integers_explicit_nulls_and_real_logs(landing, pat
     assert record["datetime"] == "2024-03-01T00:00:02Z"
 
 
+@pytest.mark.parametrize("file_per_record", [False, True])
+def test_logs_keep_their_numbers_and_sort_keys_by_code_point(landing, warehouse, file_per_record):
+    wave, smile, last = chr(0xFF5E), chr(0x1F600), chr(0xFFFF)
+    logs = {
+        '{"b": 1.0, "a": [1e400, -0, "1.50"]}': '{"a":[1e400,-0,"1.50"],"b":1.0}',
+        f" {2**200} ": str(2**200),
+        json.dumps({smile: 1, last: 2, wave: 3}): f'{{"{wave}":3,"{last}":2,"{smile}":1}}',
+        f'{{"{smile}": "{last}n7", "{wave}": null}}': f'{{"{wave}":null,"{smile}":"{last}n7"}}',
+        r'["\\", 2.50, "\\ud83d\" 1"]': r'["\\",2.50,"\\ud83d\" 1"]',
+    }
+    answer = response(1, 1, receipts=[wire_receipt("0xt1", logs=["?"])])
+    answer["receipts_body"] = answer["receipts_body"].replace('"?"', ",".join(logs))
+    landing = replace(landing, file_per_record=file_per_record)
+    land(landing, answer)
+    load.rebuild(landing.files(), warehouse, "load-1", [RECEIPTS])
+    assert landing.read(RECEIPTS).first().logs == list(logs.values())
+    assert warehouse.table(RECEIPTS).read().first().logs == list(logs.values())
+
+
+def test_a_reject_names_its_faulty_fields(landing):
+    sent = [wire_transaction("0xt1", to=None, gas="zz", chainId=ABSENT, type=hex(2**63)), "0xt2"]
+    header = wire_block(1, totalDifficulty=ABSENT, miner=None, uncles=[1], transactions=sent)
+    answers = [response(1, 1, block=header, receipts={}), response(1, 2, block_body="<html>")]
+    land(landing, *answers, optional_fields=frozenset({"chainId"}))
+    assert rows_of(landing.rejects.read(), "inline(faults)") == [
+        ("blocks", 0, "miner", "null"),
+        ("blocks", 0, "totalDifficulty", "missing"),
+        ("blocks", 0, "uncles", "wrong_type"),
+        ("receipts", -1, "", "wrong_type"),
+        ("transactions", 0, "type", "out_of_range"),
+        ("transactions", 1, "", "wrong_type"),
+    ]
+
+
 def test_a_hostile_hash_cannot_leave_the_landing_folder(landing, tmp_path):
     # A made-up hash that tries to climb out of the folder.
     hostile = "/../../../escaped"
@@ -132,6 +167,7 @@ def test_a_stopped_backfill_ends_like_a_single_ingest(spark, landing, tmp_path,
     backfill = Backfill(fetch, fixed_portions(0, 30, 20), landing, str(tmp_path / "backfill"))
     assert not backfill.run(max_portions=1)
     assert rows_of(backfill.progress(), "requested_number") == [(1,), (2,), (3,)]
+    assert (fetches, rows_of(landing.read(BLOCKS), "number")) == (["0-19"], [(2,), (3,)])
     finished_files = sorted(Path(landing.folder, "blocks/block_bucket=0").iterdir())
 
     write = Landing.write
@@ -146,7 +182,8 @@ def test_a_stopped_backfill_ends_like_a_single_ingest(spark, landing, tmp_path,
         backfill.run()
     assert backfill.run()
 
-    assert fetches == ["0-19", "20-29"]
+    assert fetches == ["0-19", "20-29", "20-29"]
+    assert spark.read.parquet(f"{backfill.folder}/stray_transactions").count() == len(strays)
     assert sorted(Path(landing.folder, "blocks/block_bucket=0").iterdir()) == finished_files
     assert rows_of(backfill.progress(), "requested_number", "state", "attempts", "run_id") == [
         (1, "rejected", 1, 1),

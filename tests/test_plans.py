@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from blockmill.entities import ENTITIES
+from blockmill.entities import BLOCKS, ENTITIES
 from blockmill.ingest import records, responses
 from blockmill.plans import analysis, auditing, loading
 from blockmill.sources.dataset import Dataset
-from tests.support.sessions import plan_of, spread_out
+from tests.support.chain import block, frame
+from tests.support.sessions import plan_of, rows_scanned, spread_out
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
@@ -25,6 +26,14 @@ def test_latest_rows_are_a_top_k_over_a_pruned_scan(spark, awkward_dir):
     assert not re.search("Exchange|logs", plan)
 
 
+def test_latest_blocks_read_only_the_top_buckets_that_they_need(spark, warehouse):
+    numbers = [*range(20), 31, 41, 42, 43, 44, 55, 71]
+    warehouse.copy_from({BLOCKS: frame(spark, "raw_blocks", [block(n) for n in numbers])})
+    latest = auditing.latest_blocks(spark, warehouse.folder)
+    assert [row.number for row in latest.collect()] == [71, 55, 44, 43, 42]
+    assert rows_scanned(latest) == 7
+
+
 def test_loading_one_entity_pushes_its_folder_into_the_scan(spark, awkward_dir):
     plan = plan_of(loading.scan_blocks_json(spark, awkward_dir))
     assert "StringStartsWith(file_path,blocks/)" in plan

@@ -1,27 +1,18 @@
 """Streams that are stopped after every delivery, get late rows, and repeat their last batch."""
 
-import random
-from collections.abc import Callable
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS
 from blockmill.ingest import indexer
-from blockmill.plans import streams
-from blockmill.sources import files
-from blockmill.sources.chain_head import HeadReader, head_runs
-from blockmill.sources.node import Node
 from blockmill.streaming import loading, outcomes
 from blockmill.streaming.bursts import BurstTracker
-from blockmill.streaming.follower import Follower, chain_state
 from blockmill.streaming.hours import HourlyTotals
 from blockmill.streaming.reorgs import ReorgMonitor
 from blockmill.streaming.replay import ReplayedDataset, replay_in_order
-from blockmill.streaming.runner import StreamSettings, start
+from blockmill.streaming.runner import start
 from tests.support import chain
 from tests.support.chain import (
     address,
@@ -35,46 +26,7 @@ from tests.support.chain import (
     response,
     transaction,
 )
-from tests.support.comparing import assert_same_table, rows_of
-from tests.support.fake_node import FakeNode
-
-
-class Inbox:
-    """Folders that streams watch, and the checkpoint of the job that reads them."""
-
-    def __init__(self, spark: SparkSession, folder: Path):
-        self.spark, self.folder = spark, folder
-        self.settings = StreamSettings(str(folder / "checkpoint"))
-
-    def stream(self, table: str) -> DataFrame:
-        (self.folder / table).mkdir(exist_ok=True)
-        return self.spark.readStream.schema(chain.SCHEMAS[table]).parquet(str(self.folder / table))
-
-    def deliver(self, table: str, rows: list[dict], job: Callable[[], StreamingQuery]) -> None:
-        (self.folder / table).mkdir(exist_ok=True)
-        name = f"{len(list((self.folder / table).iterdir()))}.parquet"
-        pq.write_table(chain.arrow_table(table, rows), self.folder / table / name)
-        job().awaitTermination()
-
-    def assert_replay_changes_nothing(
-        self, job: Callable[[], StreamingQuery], *tables: Callable[[], DataFrame]
-    ) -> None:
-        """Forget that the last batch was committed, as after a crash, and run the job again."""
-        before = [read().toArrow() for read in tables]
-        commits = Path(self.settings.checkpoint, "commits")
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink()
-        query = job()
-        query.awaitTermination()
-        assert query.recentProgress[0].batchId == last
-        for read, expected in zip(tables, before, strict=True):
-            assert_same_table(read().toArrow(), expected)
-
-
-@pytest.fixture
-def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path)
+from tests.support.comparing import rows_of
 
 
 def test_stored_tables_are_replayed_in_several_batches(spark, awkward_dir, inbox):
@@ -125,8 +77,7 @@ def test_a_bad_write_erases_nothing_and_is_quarantined(inbox, warehouse):
 def test_a_watched_landing_folder_is_loaded_as_it_fills(spark, inbox, landing, warehouse):
     def land_and_load(*responses: dict) -> None:
         indexer.land_responses(chain.frame(spark, "rpc_responses", list(responses)), landing, "job")
-        stream = files.watch_folder(spark, landing.folder)
-        loading.load_file_writes(stream, warehouse, inbox.settings).awaitTermination()
+        loading.load_folder(landing.folder, warehouse, inbox.settings).awaitTermination()
 
     land_and_load(response(1, 1, "0xstays", "0xmoves"))
     Path(landing.folder, "blocks", "block_5.json").write_text(landed_text(block(5)))
@@ -140,6 +91,43 @@ def test_a_watched_landing_folder_is_loaded_as_it_fills(spark, inbox, landing, w
     assert warehouse.quarantine.read().isEmpty()
 
 
+def test_a_watched_folder_loses_no_overwritten_old_or_empty_file(inbox, warehouse, tmp_path):
+    folder = tmp_path / "with space" / "blocks"
+    folder.mkdir(parents=True)
+
+    def job():
+        return loading.load_folder(str(folder.parent), warehouse, inbox.settings)
+
+    (folder / "block_7.json").write_text(landed_text(block(7)))
+    job().awaitTermination()
+    (folder / "block_7.json").write_text(landed_text(block(7), hash="0xc7"))
+    (folder / "block_2.json").write_text(landed_text(block(2)))
+    os.utime(folder / "block_2.json", (10**9, 10**9))
+    (folder / "block+9 .json").touch()
+    job().awaitTermination()
+    blocks, quarantine = warehouse.table(BLOCKS), warehouse.quarantine
+    assert rows_of(blocks.read(), "hash") == [("0xb2",), ("0xb7",), ("0xc7",)]
+    assert rows_of(quarantine.read(), "file_path", "problem") == [("blocks/block+9 .json", "empty")]
+    inbox.assert_replay_changes_nothing(job, blocks.read, quarantine.read)
+    job().awaitTermination()
+    assert quarantine.read().count() == 1
+
+
+def test_a_file_of_responses_counts_however_old_it_is(inbox):
+    heights = []
+
+    def job():
+        stream = inbox.stream("rpc_responses").select("requested_number")
+        return start(stream, lambda rows, _: heights.extend(rows_of(rows)), inbox.settings)
+
+    inbox.deliver("rpc_responses", [response(1, 1)], job)
+    backfill = inbox.folder / "rpc_responses" / "backfill.parquet"
+    pq.write_table(chain.arrow_table("rpc_responses", [response(1, 2)]), backfill)
+    os.utime(backfill, (10**9, 10**9))
+    job().awaitTermination()
+    assert heights == [(1,), (2,)]
+
+
 def test_hours_count_late_rows_and_repeats_once(spark, inbox, tmp_path):
     totals = HourlyTotals(spark, str(tmp_path / "totals"))
     table = totals.hours
@@ -171,6 +159,22 @@ def test_either_side_of_a_match_may_come_first(spark, inbox, tmp_path):
     inbox.deliver("raw_receipts", [receipt("0xt2", status=False)], job)
     assert rows_of(table.read(), "hash", "outcome") == [("0xt1", "succeeded"), ("0xt2", "failed")]
     inbox.assert_replay_changes_nothing(job, table.read)
+    assert not Path(inbox.settings.checkpoint, "state").exists()
+
+
+def test_a_match_reaches_into_the_next_week(spark, inbox, tmp_path):
+    table = outcomes.outcome_table(spark, str(tmp_path / "outcomes"))
+    new_week = -epoch_at(0) % (7 * 86_400)
+
+    def job():
+        streams = inbox.stream("raw_transactions"), inbox.stream("raw_receipts")
+        return outcomes.match_receipts(*streams, table, inbox.settings)
+
+    sent = [transaction(f"0xt{n}", datetime=at(new_week - n)) for n in (1, 2)]
+    inbox.deliver("raw_transactions", sent, job)
+    executed = [receipt(f"0xt{n}", datetime=at(new_week + 3599)) for n in (1, 2)]
+    inbox.deliver("raw_receipts", executed, job)
+    assert rows_of(table.read(), "hash", "outcome") == [("0xt1", "succeeded"), ("0xt2", "unmatched")]
 
 
 def test_a_late_run_moves_an_alert(spark, inbox, tmp_path):
@@ -208,67 +212,3 @@ def test_a_late_transaction_joins_two_bursts(spark, inbox, tmp_path):
     inbox.deliver("raw_transactions", sent(160, 161, 100), job)
     assert bursts() == [(0, 270, 7, 2), (331, 331, 1, 1), (10**8, 10**8, 1, 1)]
     inbox.assert_replay_changes_nothing(job, tracker.bursts.read)
-
-
-def test_a_replaced_block_takes_its_descendants_with_it(inbox, warehouse):
-    def job():
-        return Follower(warehouse).follow_responses(inbox.stream("rpc_responses"), inbox.settings)
-
-    inbox.deliver("rpc_responses", [response(0, n, f"0xt{n}") for n in (8, 9, 10)], job)
-    first_files = set(warehouse.table(RECEIPTS).read().inputFiles())
-    inbox.deliver("rpc_responses", [response(1, n, f"0xt{n}") for n in (10, 11, 20)], job)
-    assert first_files < set(warehouse.table(RECEIPTS).read().inputFiles())
-    mismatched = response(2, 10, receipts=[chain.wire_receipt("0xt9", 9)])
-    inbox.deliver("rpc_responses", [fork_response(2, 9, "0xnew", "0xb8", "0xt10"), mismatched], job)
-    assert rows_of(chain_state(warehouse)) == [
-        (8, "0xb8", "stored", 1, 1),
-        (9, "0xb9", "rolled_back", 1, 1),
-        (9, "0xnew", "stored", 1, 1),
-        (10, "0xb10", "rolled_back", 1, 1),
-        (11, "0xb11", "rolled_back", 1, 1),
-        (20, "0xb20", "stored", 1, 1),
-    ]
-    assert rows_of(warehouse.rejects.read(), "requested_number", "reason") == [(10, "other_block")]
-    inbox.assert_replay_changes_nothing(job, lambda: chain_state(warehouse))
-
-
-def test_after_many_reorganisations_the_warehouse_holds_the_nodes_chain(spark, tmp_path):
-    chance = random.Random(3)
-    current = [(f"0xb{number}", 0) for number in range(6)]
-    stored_before = [block(number) for number in range(6)] * 2
-    ever_seen, answers = dict(zip(current, range(6), strict=True)), []
-    for run_id in range(1, 25):
-        # The node drops up to three blocks, then builds on what is left; its chain may get shorter.
-        del current[max(len(current) - chance.choice([0, 0, 1, 3]), 1) :]
-        for _ in range(chance.randint(1, 3)):
-            number = len(current)
-            keys = [f"0xt{number}-{index}" for index in range(chance.randrange(3))]
-            new = fork_response(run_id, number, f"0x{run_id}-{number}", current[-1][0], *keys)
-            answers += [new, new, response(run_id, number + 100, block_error="timed out")]
-            current.append((f"0x{run_id}-{number}", len(keys)))
-            ever_seen[current[-1]] = number
-    folder = chain.write_dataset(tmp_path, raw_blocks=stored_before, rpc_responses=answers)
-    state = streams.follow_chain_head(spark, folder)
-    assert rows_of(state.where("state = 'stored'")) == [
-        (number, name, "stored", size, size) for number, (name, size) in enumerate(current)
-    ]
-    lost = sorted((number, entry[0]) for entry, number in ever_seen.items() if entry not in current)
-    assert rows_of(state.where("state = 'rolled_back'"), "number", "hash") == lost
-
-
-def test_following_a_node_through_a_reorganisation(spark, inbox, warehouse, tmp_path):
-    fake = FakeNode(tmp_path / "node")
-
-    def follow() -> None:
-        new_runs = head_runs(spark, HeadReader(fake.connect, start=1, recheck=2))
-        query = Follower(warehouse).follow_node(new_runs, Node(fake.connect, 2), inbox.settings)
-        query.awaitTermination()
-
-    fake.serve(response(0, 1), response(0, 2, "0xt2"), response(0, 3, "0xt3"))
-    follow()
-    fake.serve(fork_response(0, 3, "0xc3", "0xb2"), fork_response(0, 4, "0xc4", "0xc3", "0xt3"))
-    follow()
-    stored = warehouse.read()
-    assert rows_of(stored[BLOCKS], "hash") == [("0xb1",), ("0xb2",), ("0xc3",), ("0xc4",)]
-    assert rows_of(stored[TRANSACTIONS], "hash", "block_number") == [("0xt2", 2), ("0xt3", 4)]
-    assert [fake.calls(number) for number in (1, 2, 3, 4)] == [1, 2, 2, 1]

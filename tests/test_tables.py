@@ -10,11 +10,12 @@ import pytest
 from blockmill import scratch
 from blockmill.filesystem import OwnFolder, SharedPath
 from blockmill.session import SQL_DEFAULTS, configure, run_together
+from blockmill.sinks import key_index
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.table import BucketedTable, Buckets
 from tests.support.chain import frame
 from tests.support.comparing import rows_of
-from tests.support.sessions import plan_of, spread_out
+from tests.support.sessions import plan_of, rows_scanned, spread_out
 
 SCHEMA = "height bigint, key string, _arrival array<bigint>"
 
@@ -77,6 +78,41 @@ def test_keep_latest_ignores_late_older_rows_and_appends_new_keys(spark, table):
     assert content(table) == [(1, "a", 5), (32, "b", 2)]
 
 
+def test_a_merge_reads_and_rewrites_only_the_buckets_that_hold_its_keys(spark, table):
+    table.keep_latest(versions(spark, (1, "far", 1), (11, "moves", 1)), "key")
+    table.keep_latest(versions(spark, (91, "near", 1)), "key")
+    neighbours = files_in(table, 9)
+    # Damage made up for the test: reading this bucket would fail from here on.
+    files_in(table, 0)[0].write_text("not Parquet")
+    table.keep_latest(versions(spark, (92, "moves", 2)), "key")
+    table.upsert(versions(spark, (93, "new", 2)), "key")
+    assert rows_of(table.read([1, 9]), "height") == [(91,), (92,), (93,)]
+    assert set(neighbours) < set(files_in(table, 9))
+
+
+def test_the_index_misses_no_key_and_reads_little_for_a_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "_RUNS_PER_MERGE", 2)
+    index = key_index.KeyIndex(spark, str(tmp_path / "index"), "id")
+    for bucket in range(7):
+        index.add(spark.range(bucket * 10**5, (bucket + 1) * 10**5), f"{bucket}L")
+    assert len(list((tmp_path / "index").iterdir())) == 3
+    few = index.matches(spark.range(5, 10**6, 10**5))
+    assert {row.bucket for row in few.collect()} == set(range(7))
+    keys, runs = 10, 3
+    assert rows_scanned(few) <= keys * runs * key_index._PAGE_ROWS
+    assert rows_of(index.matches(spark.range(195_000, 205_000)).distinct()) == [(1,), (2,)]
+
+
+def test_a_rebuild_that_fails_leaves_the_old_table(spark, table):
+    table.overwrite(versions(spark, (1, "a", 1)))
+    failing = spark.range(4).selectExpr(
+        "id AS height", "IF(id = 3, raise_error('stopped'), 'b') AS key", "array(id) AS _arrival"
+    )
+    with pytest.raises(Exception, match="stopped"):
+        table.overwrite(failing)
+    assert rows_of(table.peek(), "key") == rows_of(table.read(), "key") == [("a",)]
+
+
 def test_a_change_that_stops_while_swapping_buckets_is_completed(spark, table, monkeypatch):
     table.overwrite(versions(spark, (1, "a", 1), (2, "bystander", 1), (11, "b", 1)))
 
@@ -122,6 +158,8 @@ def test_reading_from_a_height_skips_earlier_buckets(spark, table):
     table.overwrite(versions(spark, (1, "a", 1), (24, "b", 1), (25, "c", 1)))
     assert rows_of(table.read_from("25"), "key") == [("c",)]
     assert ">= 2)]" in plan_of(table.read_from("25")).split("PartitionFilters")[1]
+    assert rows_of(table.peek((20, 24)), "key") == [("b",)]
+    assert "<= 2)]" in plan_of(table.peek((20, 24))).split("PartitionFilters")[1]
 
 
 def test_a_journal_entry_replaces_only_itself(spark, tmp_path):
