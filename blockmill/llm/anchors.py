@@ -117,9 +117,9 @@ class Anchors:
         source_id = blocks.field("doc_id").to_numpy()[block]
         diagonals = [source_start - start, blocks.field("version").to_numpy()[block], source_id, text]
         leaders, end = _chains(np.stack(diagonals), first, end)
-        long_enough = np.flatnonzero(end - first[leaders] >= self.min_words)
-        in_order = long_enough[np.argsort(first[leaders[long_enough]], kind="stable")]
-        hit, end = leaders[in_order], end[in_order]
+        outermost = _outermost(first[leaders], end)
+        long_enough = outermost[(end - first[leaders])[outermost] >= self.min_words]
+        hit, end = leaders[long_enough], end[long_enough]
 
         offsets = both.offsets[: len(texts) + 1]
         removed = arrays.covered(first[hit], end, offsets[-1])
@@ -162,6 +162,12 @@ def _chains(
     return order[begins], np.maximum.reduceat(end, np.flatnonzero(begins))
 
 
+def _outermost(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The ranges that lie within no other, from left to right. Of equal ones, the first counts."""
+    order = np.lexsort([-end, first])
+    return order[np.diff(np.maximum.accumulate(end[order]), prepend=0) > 0]
+
+
 def _without(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:
     """The texts without these words and the white space that follows each of them."""
     bounds = words.text_offsets[: len(texts) + 1]

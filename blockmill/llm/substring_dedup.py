@@ -39,7 +39,7 @@ def remove_repeated_passages(
     A word goes if it lies in `min_words` consecutive words that a document with a smaller id holds
     too. Words are compared exactly, on the input, and go with the white space that follows them.
     Each of the `repeats` gives its `start` and `n_words`, and where it lies in which earlier
-    document. Repeats from different sources may overlap.
+    document. Repeats may overlap, but none lies within another.
 
     A null text stays null and has no words. Rows with a null id take no part and stay as they are.
     Rows that share an id, repeated or not, take nothing from each other.
@@ -96,18 +96,20 @@ def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors) -> DataFrame:
 def _seeds(texts: DataFrame, blocks: DataFrame, hits: DataFrame, anchors: Anchors) -> DataFrame:
     """What to extend: the `start` of a hit in a document, and the earlier `block` that it hit."""
     contested = hits.where("contested").select("anchor").distinct().hint("shuffle_hash")
-    rivals = lookup(blocks, contested, ["anchor"], "left_semi").select("doc_id", "number")
+    rivals = lookup(blocks, contested, ["anchor"], "left_semi").selectExpr(
+        "doc_id", "struct(version, number) AS rival"
+    )
     wanted = summarise(
         union_all([hits.selectExpr("doc_id", "struct(anchor, contested, block) AS hit"), rivals]),
         ["doc_id"],
         hits="collect_list(hit)",
-        rivals="collect_set(number)",
+        rivals="collect_set(rival)",
     )
     involved = lookup(texts, tasks.store(wanted).hint("shuffle_hash"), ["doc_id"], "inner")
-    inputs = [F.col(name) for name in ("text", "hits", "rivals")]
-    located = tasks.store(
-        tasks.with_computed(involved, anchors.locate, inputs, _LOCATED).drop("text", "hits", "rivals")
-    )
+    own_rivals = F.expr("filter(rivals, rival -> rival.version = version).number")
+    inputs = [F.col("text"), F.col("hits"), own_rivals]
+    located = tasks.with_computed(involved, anchors.locate, inputs, _LOCATED)
+    located = tasks.store(located.drop("text", "hits", "rivals"))
 
     earliest = summarise(
         located.selectExpr(*DOCUMENT_KEY, "inline(offered)"),
