@@ -40,7 +40,7 @@ def find_near_duplicates(
     id, which is kept and has a null component. Rows that share an id are judged by their own texts,
     and are all kept if that id is their component's. `shingles_per_block` only bounds a task.
     """
-    texts = tasks.identified(docs, doc_id, text).select("doc_id", "text")
+    texts = tasks.identified(docs, doc_id, text).drop("row")
     search = partial(_verdicts, texts, likeness, shingles_per_block)
     return tasks.store_outcome(docs.sparkSession, search)
 
@@ -55,6 +55,7 @@ def _verdicts(texts: DataFrame, likeness: Likeness, shingles_per_block: int) ->
             sketched.where(linkable),
             ["digest"],
             node="min(doc_id)",
+            version="min_by(version, doc_id)",
             **{name: f"first({name})" for name in ("n_shingles", "registers", "bands")},
         )
     )
@@ -97,8 +98,8 @@ def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
     sketches = tasks.store(nodes.join(sharing.hint("shuffle_hash"), "node"))
     by_node = texts.withColumnRenamed("doc_id", "node")
-    found = lookup(by_node, sketches.hint("shuffle_hash"), ["node"], "inner")
-    return tasks.store(found.dropDuplicates(["node", "digest", "text"]).drop("digest"))
+    found = lookup(by_node, sketches.hint("shuffle_hash"), ["node", "version"], "inner")
+    return tasks.store(found.dropDuplicates(["node", "version"]).drop("digest", "version"))
 
 
 def _follow_leaders(suspects: DataFrame, likeness: Likeness) -> DataFrame:
