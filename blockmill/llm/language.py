@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blockmill.llm import arrays, tasks
 from blockmill.llm.crf import forward_backward
-from blockmill.llm.sampling import sample_by_class
+from blockmill.llm.sampling import sample_by_class, texts_by_class
 from blockmill.llm.words import WHITE_SPACE, Spellings, Words, byte_set
 
 UNDETERMINED = "und"
@@ -148,7 +148,8 @@ def train(
     language at all, the model calls every text undetermined.
     """
     labelled = docs.select(tasks.named(lang).alias("label"), tasks.named(text).alias("text"))
-    return fit(sample_by_class(labelled, training.sample_bytes, training.max_languages), training)
+    sample = sample_by_class(labelled, training.sample_bytes, training.max_languages)
+    return fit(texts_by_class(sample.toArrow()), training)
 
 
 def fit(sample: dict[str, pa.Array], training: Training = Training()) -> LanguageModel:

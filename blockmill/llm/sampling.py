@@ -11,12 +11,12 @@ _ROW_OVERHEAD = 32
 _OVERSAMPLING = 4
 
 
-def sample_by_class(rows: DataFrame, max_bytes: int, max_classes: int) -> dict[object, pa.Array]:
+def sample_by_class(rows: DataFrame, max_bytes: int, max_classes: int) -> DataFrame:
     """For each non-null `label`, distinct values of `text`: at most `max_bytes` for all together.
 
-    Classes get equal shares of the bytes. Texts are never cut, so one that exceeds its class's share
-    is left out. They are drawn by their hash, which makes the sample independent of ids, order and
-    partitioning. More than `max_classes` labels raise a ValueError.
+    Classes get equal shares of the bytes. Texts are never cut, so one that exceeds its class's
+    share is left out. Their `draw` is their hash, which makes the sample independent of ids, order
+    and partitioning. More than `max_classes` labels raise a ValueError.
     """
     sized = rows.where("label IS NOT NULL AND text IS NOT NULL").selectExpr(
         "label",
@@ -28,21 +28,25 @@ def sample_by_class(rows: DataFrame, max_bytes: int, max_classes: int) -> dict[o
     if len(totals) > max_classes:
         raise ValueError(f"There are more than {max_classes} classes")
     if not totals:
-        return {}
+        return sized.select("label", "draw", "text").limit(0)
     share = max_bytes // len(totals)
-    rates = [F.lit(each) for label, size in totals for each in (label, _OVERSAMPLING * share / size)]
+    aim = _OVERSAMPLING * share
+    rates = [F.lit(each) for label, size in totals for each in (label, aim / size)]
     thinned = sized.where(
         (F.col("draw") < F.create_map(*rates)[F.col("label")]) & (F.col("size") <= share)
     )
     in_order = Window.partitionBy("label").orderBy("draw")
-    sample = (
+    return (
         thinned.distinct()
         .withColumn("filled", F.sum("size").over(in_order))
         .where(F.col("filled") <= share)
         .select("label", "draw", F.make_valid_utf8("text").alias("text"))
-        .toArrow()
-        .sort_by("draw")
     )
+
+
+def texts_by_class(sample: pa.Table) -> dict[object, pa.Array]:
+    """The texts of each label of a sample, in the order in which they were drawn."""
+    sample = sample.sort_by("draw")
     return {
         label: sample["text"].filter(pc.equal(sample["label"], label)).combine_chunks()
         for label in sorted(sample["label"].unique().to_pylist())

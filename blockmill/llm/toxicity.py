@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockmill.llm import arrays, tasks
-from blockmill.llm.sampling import sample_by_class
+from blockmill.llm.sampling import sample_by_class, texts_by_class
 from blockmill.llm.words import WHITE_SPACE, Spellings, Words, byte_set
 
 THRESHOLD = 0.5
@@ -97,6 +97,9 @@ class ToxicityModel:
         return {"score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32)}
 
 
+_UNTRAINED = ToxicityModel(np.zeros(0, np.uint64), np.array([-30.0, 0.0]))
+
+
 def train(
     toxic: DataFrame,
     unlabelled: DataFrame,
@@ -115,10 +118,20 @@ def train(
     both = toxic.select(F.lit(True).alias("label"), texts).union(
         unlabelled.select(F.lit(False), texts)
     )
-    sample = sample_by_class(both, training.sample_bytes, max_classes=2)
-    if len(sample) < 2 or prior == 0:
-        return ToxicityModel(np.zeros(0, np.uint64), np.array([-30.0, 0.0]))
-    return fit(sample[True], sample[False], prior, training)
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        classes, model = texts_by_class(sample), _UNTRAINED
+        if len(classes) == 2 and prior > 0:
+            model = fit(classes[True], classes[False], prior, training)
+        return pa.table({"cues": [model.cues.view(np.int64)], "parameters": [model.parameters]})
+
+    # Fitting takes about ten times the memory of the bounded sample, so an executor does it.
+    drawn = sample_by_class(both, training.sample_bytes, max_classes=2).groupBy()
+    fitted = drawn.applyInArrow(fit_sample, "cues array<long>, parameters array<double>").first()
+    if fitted is None:
+        return _UNTRAINED
+    cues = np.array(fitted.cues, np.int64).view(np.uint64)
+    return ToxicityModel(cues, np.array(fitted.parameters))
 
 
 def train_from_labels(

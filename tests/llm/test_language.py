@@ -7,7 +7,7 @@ import pytest
 from blockmill.llm import arrays, language, queries
 from blockmill.llm.corpus import Corpus
 from blockmill.llm.crf import forward_backward
-from blockmill.llm.sampling import sample_by_class
+from blockmill.llm.sampling import sample_by_class, texts_by_class
 from tests.llm.support import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support.comparing import rows_of
 
@@ -70,7 +70,8 @@ def test_a_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     rows = [("big", prose(20, n)) for n in range(900)] + [("small", "a copy")] * 300
     rows += [(None, "no label"), ("big", None)]
     labelled = spark.createDataFrame(rows, "label string, text string")
-    first, second = (sample_by_class(labelled.repartition(n), 20_000, 2) for n in (1, 5))
+    samples = (sample_by_class(labelled.repartition(n), 20_000, 2) for n in (1, 5))
+    first, second = (texts_by_class(sample.toArrow()) for sample in samples)
     assert first == second and first["small"].to_pylist() == ["a copy"]
     assert 7_000 < sum(len(text.encode()) for text in first["big"].to_pylist()) <= 10_000
     assert {("big", text) for text in first["big"].to_pylist()} <= set(rows)
