@@ -32,7 +32,11 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_words: int = 50,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    probe_passes: int = 2,
 ) -> DataFrame:
     """Take repeated passages out of each text, and add `n_words`, `n_removed` and `repeats`.
 
@@ -41,14 +45,18 @@ def remove_repeated_passages(
     Each of the `repeats` gives its `start` and `n_words`, and where it lies in which earlier
     document. Repeats may overlap, but none lies within another.
 
+    The probes, one for each word, are the largest shuffle. Each of `probe_passes` reads the texts
+    and looks up one share of the hashes, so more passes need less disk for the same result.
+
     A null text stays null and has no words. Rows with a null id take no part and stay as they are.
     Rows that share an id, repeated or not, take nothing from each other.
     """
-    if min_words < 1:
-        raise ValueError("A passage must have at least one word")
+    if min(min_words, probe_passes) < 1:
+        raise ValueError("A passage needs at least one word, and the probes at least one pass")
     anchors, keyed = Anchors(min_words), tasks.identified(docs, doc_id, text)
     texts = keyed.where("doc_id IS NOT NULL").drop("row")
-    excerpts = tasks.store_outcome(docs.sparkSession, partial(_search, texts, anchors))
+    search = partial(_search, texts, anchors, probe_passes)
+    excerpts = tasks.store_outcome(docs.sparkSession, search)
     extended = tasks.with_computed(
         tasks.with_findings(keyed, excerpts, "left"),
         anchors.extend,
@@ -59,9 +67,10 @@ def remove_repeated_passages(
     return tasks.restored(extended, {text: F.col("text"), **added})
 
 
-def _search(texts: DataFrame, anchors: Anchors) -> DataFrame:
+def _search(texts: DataFrame, anchors: Anchors, passes: int) -> DataFrame:
     blocks = _blocks(texts, anchors)
-    hits = tasks.store(_hits(texts, blocks, anchors))
+    shares = (f"pmod(anchor, {passes}) = {share}" for share in range(passes))
+    hits = union_all(tasks.store(_hits(texts, blocks, anchors, share)) for share in shares)
     return _excerpts(texts, tasks.store(_seeds(texts, blocks, hits, anchors)), anchors)
 
 
@@ -71,10 +80,10 @@ def _blocks(texts: DataFrame, anchors: Anchors) -> DataFrame:
     return stored.selectExpr(*DOCUMENT_KEY, "posexplode(anchors) AS (number, anchor)")
 
 
-def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors) -> DataFrame:
-    """Each anchor that a document shares with an earlier one, and the earliest block that has it."""
+def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors, share: str) -> DataFrame:
+    """Each anchor of `share` that an earlier document has too, and the earliest block with it."""
     index = summarise(
-        blocks,
+        blocks.where(share),
         ["anchor"],
         source_id="min(doc_id)",
         source_version="min_by(version, doc_id)",
@@ -83,7 +92,7 @@ def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors) -> DataFrame:
         alone_until=f"CASE count(*) WHEN 1 THEN {2**63 - 1} WHEN 2 THEN max(doc_id) END",
     )
     hashed = tasks.with_computed(texts, anchors.probes, [F.col("text")], "probes array<long>")
-    probes = hashed.selectExpr("doc_id", "explode(probes) AS anchor")
+    probes = hashed.selectExpr("doc_id", "explode(probes) AS anchor").where(share)
     met = lookup(probes, index.hint("shuffle_hash"), ["anchor"], "inner")
     return met.where("source_id < doc_id").selectExpr(
         "doc_id",

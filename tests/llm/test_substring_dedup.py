@@ -31,19 +31,19 @@ def brute_force(rows, width):
     return sorted(results)
 
 
-def assert_equals_brute_force(spark, rows, width):
-    found = remove_repeated_passages(documents(spark, rows), width).collect()
+def assert_equals_brute_force(spark, rows, width, **options):
+    found = remove_repeated_passages(documents(spark, rows), width, **options).collect()
     summary = [(row.doc_id, row.n_words, row.n_removed, split_words(row.text)) for row in found]
     assert sorted(summary) == brute_force(rows, width)
     return found
 
 
-@pytest.mark.parametrize("width", [1, 6, 9])
-def test_texts_of_few_distinct_words_equal_brute_force(spark, width):
+@pytest.mark.parametrize(("width", "passes"), [(1, 2), (6, 3), (9, 1)])
+def test_texts_of_few_distinct_words_equal_brute_force(spark, width, passes):
     chance = random.Random(width)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(60))) for _ in range(60)]
     rows = [(chance.randrange(-20, 30), text) for text in texts]
-    assert_equals_brute_force(spark, rows, width)
+    assert_equals_brute_force(spark, rows, width, probe_passes=passes)
 
 
 def test_boilerplate_is_extended_against_few_blocks(spark):
