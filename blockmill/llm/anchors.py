@@ -81,7 +81,9 @@ class Anchors:
             return passages[arrays.covered(earliest, positions + 1, len(owners))[passages]]
 
         numbers, rival_offsets = arrays.runs(rivals)
-        blocks = words.offsets[arrays.owners_of(rival_offsets)] + numbers.to_numpy() * self.block_words
+        blocks = (
+            words.offsets[arrays.owners_of(rival_offsets)] + numbers.to_numpy() * self.block_words
+        )
         offered = passages_before(blocks, self.block_words - 1)
         _, firsts = np.unique(_in_text(fingerprints[offered], owners[offered]), return_index=True)
         offered = offered[np.sort(firsts)]
@@ -115,7 +117,9 @@ class Anchors:
         end = here + _agreement(codes, here, there, room_after, 1)
 
         source_id = blocks.field("doc_id").to_numpy()[block]
-        diagonals = [source_start - start, blocks.field("version").to_numpy()[block], source_id, text]
+        diagonals = [
+            source_start - start, blocks.field("version").to_numpy()[block], source_id, text
+        ]
         leaders, end = _chains(np.stack(diagonals), first, end)
         outermost = _outermost(first[leaders], end)
         long_enough = outermost[(end - first[leaders])[outermost] >= self.min_words]

@@ -82,7 +82,9 @@ class _PairIndex:
         left, right, merged = self.table.rules[rank].tolist()
         listed = arrays.distinct(np.concatenate(self.occurrences.pop(rank)))
         # An entry is stale if an earlier merge took one of its two symbols.
-        at = listed[(self.symbols[listed] == left) & (self.symbols[self.following[listed]] == right)]
+        at = listed[
+            (self.symbols[listed] == left) & (self.symbols[self.following[listed]] == right)
+        ]
         if not len(at):
             return
         if left == right:

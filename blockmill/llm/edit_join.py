@@ -1,13 +1,13 @@
 """Finding the lines that lie within k edits of an earlier one, by segment partition.
 
 A line is cut into k + 1 segments, and k edits leave at least one of them untouched (Li et al.,
-Pass-Join, 2011). Every line *offers* its segments to an index, keyed by its length and the segment's
-number, and *asks* for the few substrings at which a segment of a line of similar length could lie.
-Lines that meet in a bucket of the index are verified.
+Pass-Join, 2011). Every line *offers* its segments to an index, keyed by its length and the
+segment's number, and *asks* for the few substrings at which a segment of a line of similar length
+could lie. Lines that meet in a bucket of the index are verified.
 
 Lines from one template share segments, so a bucket can hold any share of all lines. Such a crowded
-bucket isn't joined with itself. Its lines are first compared with its earliest one, and the rest are
-partitioned again on what still differs between them, until the buckets are small.
+bucket isn't joined with itself. Its lines are first compared with its earliest one, and the rest
+are partitioned again on what still differs between them, until the buckets are small.
 """
 
 import itertools
@@ -44,7 +44,9 @@ def _cuts(length: str, layout: str, edits: int) -> list[_Cut]:
     """
     cuts = []
     for segment in range(edits + 1):
-        start, end = (f"CAST({layout} * {n} DIV {edits + 1} AS INT)" for n in (segment, segment + 1))
+        start, end = (
+            f"CAST({layout} * {n} DIV {edits + 1} AS INT)" for n in (segment, segment + 1)
+        )
         anchored = start if segment <= edits - segment else f"{length} - {layout} + {start}"
         reach = min(segment, edits - segment)
         for shift in range(-reach, reach + 1):
@@ -58,7 +60,9 @@ def with_segment_keys(lines: DataFrame, edits: int, min_length: int) -> DataFram
     A line shorter than `min_length` has null instead.
     """
     step = _ROUNDING_PER_SEGMENT * (edits + 1)
-    own, below, above = (f"(length + {change}) DIV {step} * {step}" for change in (0, -edits, edits))
+    own, below, above = (
+        f"(length + {change}) DIV {step} * {step}" for change in (0, -edits, edits)
+    )
     measured = compute_once(lines, length="length(line)").selectExpr(
         "*", f"{own} AS own", f"IF({below} < {own}, {below}, {above}) AS other"
     )
@@ -127,7 +131,7 @@ def near_repeats(suspects: DataFrame, edits: int, pairs_per_entry: int) -> DataF
 
 
 def _crowds(entries: DataFrame, pairs_per_entry: int) -> DataFrame:
-    """The crowded buckets, with their earliest offer and what all their entries begin and end with."""
+    """The crowded buckets, with their earliest offer and the ends that all their entries share."""
     buckets = summarise(
         entries,
         ["bucket"],

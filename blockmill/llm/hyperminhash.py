@@ -1,7 +1,7 @@
 """Sets of word shingles, and their HyperMinHash sketches (Yu and Weber, 2017).
 
-A shingle's hash picks a bucket, and each bucket remembers its smallest hash in 16 bits: the count of
-its leading zeros, as in HyperLogLog, and the ten mantissa bits that follow the first one.
+A shingle's hash picks a bucket, and each bucket remembers its smallest hash in 16 bits: the count
+of its leading zeros, as in HyperLogLog, and the ten mantissa bits that follow the first one.
 """
 
 from __future__ import annotations

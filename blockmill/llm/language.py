@@ -229,8 +229,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     `lang_pred` is the language with the greatest expected share of the words, ties going to the
     first by name, and `score` is that share. A span is a run of words with the same likeliest
-    language, placed by UTF-8 bytes. A text that is null or has no letter is `und`, with a score of 0
-    and no spans. Rows are labelled one by one, from their text alone.
+    language, placed by UTF-8 bytes. A text that is null or has no letter is `und`, with a score of
+    0 and no spans. Rows are labelled one by one, from their text alone.
     """
     kernel = model.label if model.languages else _undetermined
     portion = _PORTION_CELLS // max(4, len(model.languages))

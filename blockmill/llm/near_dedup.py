@@ -2,8 +2,8 @@
 
 1. Documents with equal sets of shingles become one node. Nodes that agree in a band of registers
    share a bucket, and only those are compared.
-2. Each node is compared with one leader, the most central node of its buckets. That connects a group
-   of near copies of any size in linear time.
+2. Each node is compared with one leader, the most central node of its buckets. That connects a
+   group of near copies of any size in linear time.
 3. Buckets that still hold several groups are cut into tiles of bounded size. There, all pairs from
    different groups are compared, and only links that connect something new leave the task.
 
@@ -135,7 +135,10 @@ def _tiles(groups: DataFrame, shingles_per_block: int) -> DataFrame:
     largest group gets blocks of its own, which needn't meet each other.
     """
     entries = groups.selectExpr(
-        "node", "`group`", f"n_shingles + {_MEMBER_OVERHEAD} AS weight", "explode(buckets) AS bucket"
+        "node",
+        "`group`",
+        f"n_shingles + {_MEMBER_OVERHEAD} AS weight",
+        "explode(buckets) AS bucket",
     )
     mixed = summarise(
         summarise(entries, ["bucket", "group"], weight="sum(weight)"),

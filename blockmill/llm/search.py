@@ -94,7 +94,9 @@ def _blocks(rows: DataFrame, vec_id: str, vector: str, per_block: int) -> tuple[
     return stored.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
 
 
-def _search_cell(k: int, skip_own_id: bool, block_width: int, cell: pa.RecordBatch) -> tasks.Columns:
+def _search_cell(
+    k: int, skip_own_id: bool, block_width: int, cell: pa.RecordBatch
+) -> tasks.Columns:
     vectors, ids = _matrix(cell["vector"]), cell["id"].to_numpy()
     is_query = cell["is_query"].to_numpy(zero_copy_only=False)
     found = {"query_id": [], "vec_id": [], "score": []}

@@ -24,7 +24,9 @@ from blockmill.operators.frames import lookup, summarise, union_all
 
 _BLOCK = "struct<doc_id: long, version: int, number: int>"
 _PASSAGES = "array<struct<start: int, fingerprint: long>>"
-_LOCATED = f"seeds array<struct<start: int, block: {_BLOCK}>>, asked {_PASSAGES}, offered {_PASSAGES}"
+_LOCATED = (
+    f"seeds array<struct<start: int, block: {_BLOCK}>>, asked {_PASSAGES}, offered {_PASSAGES}"
+)
 _RESULT = (
     "text string, n_words long, n_removed long, "
     "repeats array<struct<start: int, n_words: int, source_id: long, source_start: int>>"

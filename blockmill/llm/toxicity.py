@@ -49,7 +49,7 @@ class Training:
 
 @dataclass(frozen=True)
 class CueCounts:
-    """A sparse matrix with a row for each text and a column for each cue, and the texts' lengths."""
+    """A sparse matrix with a row per text and a column per cue, and the texts' lengths."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -155,7 +155,7 @@ def train_from_labels(
 def fit(
     toxic: pa.Array, unlabelled: pa.Array, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Minimise the non-negative risk with Adam. Cues can only raise a score, and length lower it."""
+    """Minimise the non-negative risk with Adam. Cues only raise a score, and length lowers it."""
     cues = _select_cues(toxic, unlabelled, prior, training)
     positives, mixed = CueCounts.of(toxic, cues), CueCounts.of(unlabelled, cues)
     parameters = np.r_[-2.0, np.zeros(len(cues) + 1)]

@@ -41,7 +41,9 @@ def prose(count: int, seed: object, syllables: list[str] = SYLLABLES) -> str:
 def insulting(count: int, seed: object) -> str:
     """Prose with three made-up words that stand for insults."""
     chance = random.Random(str(seed))
-    mixed = words(count - 3, seed) + chance.sample(["grumph", "snarkle", "blorg", "fwip", "drek"], 3)
+    mixed = (
+        words(count - 3, seed) + chance.sample(["grumph", "snarkle", "blorg", "fwip", "drek"], 3)
+    )
     return " ".join(chance.sample(mixed, count))
 
 

@@ -65,7 +65,9 @@ def test_an_encoder_that_forgets_its_chunks_gives_the_same_ids(monkeypatch):
     expected = bpe.Encoder(vocabulary(FILES[0])).encode(texts)
     monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 20_000)
     encoder = bpe.Encoder(vocabulary(FILES[0]))
-    assert pa.concat_arrays(encoder.encode(texts[n : n + 40]) for n in range(0, 400, 40)) == expected
+    assert (
+        pa.concat_arrays(encoder.encode(texts[n : n + 40]) for n in range(0, 400, 40)) == expected
+    )
 
 
 def test_odd_rows_make_an_exact_round_trip(spark):

@@ -61,7 +61,9 @@ def test_a_shared_word_takes_the_language_of_its_neighbours(model):
 
 def test_held_out_documents_get_their_language(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    found = queries.document_languages(spark, folder).join(Corpus(spark, folder).documents, "doc_id")
+    found = (
+        queries.document_languages(spark, folder).join(Corpus(spark, folder).documents, "doc_id")
+    )
     judged = found.where("held_out AND lang_pred != 'und'")
     assert judged.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.93
 
@@ -92,9 +94,13 @@ def test_odd_rows(spark, model):
 
 
 @pytest.mark.parametrize(
-    "rows, learned", [([], "und"), ([("word", "aa"), ("1 2", "bb"), (None, "cc"), ("x", None)], "aa")]
+    "rows, learned", [
+        ([], "und"), ([("word", "aa"), ("1 2", "bb"), (None, "cc"), ("x", None)], "aa")
+    ]
 )
 def test_too_little_to_learn_from(spark, rows, learned):
     model = language.train(spark.createDataFrame(rows, "text string, lang string"), QUICK)
-    assert language.identify(documents(spark, [(1, "any text")]), model).first().lang_pred == learned
+    assert (
+        language.identify(documents(spark, [(1, "any text")]), model).first().lang_pred == learned
+    )
     assert language.identify(documents(spark, []), model).collect() == []

@@ -24,7 +24,9 @@ def is_within(first: str, second: str, edits: int) -> bool:
     if at is None:
         return True
     steps = ((1, 1), (1, 0), (0, 1))
-    return edits > 0 and any(is_within(first[at + a :], second[at + b :], edits - 1) for a, b in steps)
+    return edits > 0 and any(
+        is_within(first[at + a :], second[at + b :], edits - 1) for a, b in steps
+    )
 
 
 def brute_force(rows, edits=2, min_length=30):
@@ -85,7 +87,9 @@ def test_random_lines_equal_brute_force(spark, edits, min_length):
 def test_templates_are_partitioned_again_and_lose_no_match(spark, monkeypatch):
     chance, shared = random.Random(1), prose(25, "template")
     lines = [f"{shared} page {chance.randrange(10**7)}" for _ in range(300)]
-    lines += [f"user {chance.randrange(999)} {shared[:40]} {chance.randrange(999)}" for _ in range(200)]
+    lines += [
+        f"user {chance.randrange(999)} {shared[:40]} {chance.randrange(999)}" for _ in range(200)
+    ]
     lines += [edited(shared[::-1], chance.randrange(1, 5), chance) for _ in range(300)]
     rows = dealt_into_documents(lines, chance)
 

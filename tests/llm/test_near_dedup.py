@@ -23,7 +23,9 @@ def brute_force(rows):
     sets = {}
     for doc_id, text in rows:
         each = text.encode().lower().split()
-        sets[doc_id] = {tuple(each[n : n + 5]) for n in range(max(len(each) - 4, min(len(each), 1)))}
+        sets[doc_id] = {
+            tuple(each[n : n + 5]) for n in range(max(len(each) - 4, min(len(each), 1)))
+        }
     component = {doc_id: doc_id for doc_id in sets}
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):

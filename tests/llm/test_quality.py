@@ -88,7 +88,9 @@ def test_calibrated_bands_keep_good_documents_and_reject_bad_ones(spark, data_di
     corpus = Corpus(spark, str(data_dir / "sf0.1"))
     judged = judge(corpus.documents, calibrate(corpus.documents))
     assert "Exchange" not in plan_of(judged)
-    labelled = judged.where("NOT base_failed").select("doc_id", "kept").join(corpus.labels, "doc_id")
+    labelled = (
+        judged.where("NOT base_failed").select("doc_id", "kept").join(corpus.labels, "doc_id")
+    )
     kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.995 and kept[0] < 0.8
 

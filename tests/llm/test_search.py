@@ -32,7 +32,9 @@ def test_blocks_of_any_size_equal_brute_force(spark, largest):
 def test_bounds_spare_most_components_of_clustered_vectors():
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 64)) * 100
-    vectors = np.floor(centres[random.integers(40, size=4000)] + random.normal(size=(4000, 64)) * 10)
+    vectors = np.floor(
+        centres[random.integers(40, size=4000)] + random.normal(size=(4000, 64)) * 10
+    )
     block = VerticalBlock(np.arange(4000), vectors, 8)
     for query in vectors[:50]:
         scores = vectors @ query
