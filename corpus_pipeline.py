@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
-but the last return documents again: `doc_id`, `text`, `lang`, `source` and `n_chars`. Null and empty
-texts pass every stage, and get a row without a bin at the end.
+but the last return documents again: `doc_id`, `text`, `lang`, `source` and `n_chars`. Null and
+empty texts pass every stage, and get a row without a bin at the end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
