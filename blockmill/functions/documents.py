@@ -81,7 +81,7 @@ def as_bigint(value: str) -> str:
 
 
 def as_unsigned(value: str, token: str) -> str:
-    """A bare JSON integer from 0 to 2^64-1 as decimal(20,0); otherwise null. `token` is its text."""
+    """A bare JSON integer from 0 to 2^64-1 as decimal(20,0), or else null. `token` is its text."""
     number = f"try_cast({value} AS decimal(20,0))"
     # Integers beyond a bigint are parsed as decimals. So is `1.0`, which must not pass.
     return rf"""CASE

@@ -120,7 +120,9 @@ class Backfill:
         headers = records.block_headers(parsed)
         # An earlier answer about one of these heights gives its time to the records that name it.
         misplaced = self._headers.read().where(f"misplaced AND requested_number < {portion.first}")
-        borrowed = scratch.store(records.borrowed_among(union_all([headers, misplaced]), self.rules))
+        borrowed = scratch.store(
+            records.borrowed_among(union_all([headers, misplaced]), self.rules)
+        )
 
         def land(entity: Entity) -> None:
             typed = records.typed_records(parsed, entity, self.rules)
@@ -135,7 +137,9 @@ class Backfill:
             partial(self._headers.write, portion.name, marked),
             partial(self.landing.rejects.write, f"backfill-{portion.name}", rejects),
         ]
-        run_together(self.landing.spark, [*(partial(land, each) for each in ENTITIES), *side_records])
+        run_together(
+            self.landing.spark, [*(partial(land, each) for each in ENTITIES), *side_records]
+        )
         self._progress.write(portion.name, height_progress(parsed))
 
     def _land_strays(self) -> None:

@@ -10,7 +10,7 @@ FAULTS = "array<struct<entity: string, list_position: int, field_name: string, p
 
 
 def response_faults(may_omit: Callable[[Field], bool]) -> str:
-    """The `FAULTS` of both bodies of a response. A body without a result, or with an error, has none.
+    """The `FAULTS` of a response's bodies. A body with an error or without a result has none.
 
     A problem is 'missing', 'null', 'wrong_type' or 'out_of_range'. A record that isn't an object
     has an empty field name, and so have receipts that aren't a list, at position -1.
@@ -53,7 +53,9 @@ def _record_faults(
         WHEN {is_of_its_type} IS NOT TRUE THEN 'wrong_type'
         WHEN field.kind = '{Kind.POSITION.name}' AND {quantities.needs_top_bit(f"string({value})")}
             THEN 'out_of_range' END"""
-    judged = f"transform(array({fields}), field -> {_fault(entity, position, 'field.name', problem)})"
+    judged = (
+        f"transform(array({fields}), field -> {_fault(entity, position, 'field.name', problem)})"
+    )
     return let(
         "members",
         f"try_cast({record} AS map<string, variant>)",

@@ -20,7 +20,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     `similarity`. Equal sets are searched as one. Candidates share a band of MinHash values, which
     all but one in a thousand pairs at the threshold do.
     """
-    members = scratch.store(memberships.selectExpr("set_id", "xxhash64(member) AS member").distinct())
+    members = scratch.store(
+        memberships.selectExpr("set_id", "xxhash64(member) AS member").distinct()
+    )
     content = "struct(count(*) AS size, bit_xor(member) AS low, bit_xor(xxhash64(member)) AS high)"
     sets = scratch.store(
         summarise(members, ["set_id"], content=content).where(f"content.size >= {min_size}")
@@ -63,7 +65,9 @@ def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
         for row in range(_ROWS_PER_BAND)
     )
     banded = chunks.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    entries = scratch.store(summarise(banded, ["owner", "band"], bucket=f"xxhash64(band, {minima})"))
+    entries = scratch.store(
+        summarise(banded, ["owner", "band"], bucket=f"xxhash64(band, {minima})")
+    )
     small, large = (entries.selectExpr("bucket", f"owner AS {side}") for side in ("small", "large"))
     return (
         _salted_join(small, large, "bucket", min_rows=2)

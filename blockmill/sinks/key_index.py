@@ -32,7 +32,7 @@ class KeyIndex:
         return self._additions() > 0
 
     def add(self, rows: DataFrame, bucket: str) -> None:
-        """Write one more run. Every 16th takes in the 15 before it, whose folders are then reused."""
+        """Write one more run. Every 16th takes in the 15 before it, whose folders are reused."""
         number = self._additions() + 1
         entries = rows.selectExpr(self._digest, f"{bucket} AS bucket")
         level, slot = 0, number

@@ -92,7 +92,9 @@ class PackedReceipts(PackedRecords):
     def _parse(self, reader: DataFrameReader, folders: str) -> DataFrame:
         bucket = self.buckets.column
         lines = reader.schema(f"value string, {bucket} bigint").text(folders)
-        record = f"from_json(value, '{self._members}', map('mode', 'FAILFAST', {_JSON_OPTIONS_SQL}))"
+        record = (
+            f"from_json(value, '{self._members}', map('mode', 'FAILFAST', {_JSON_OPTIONS_SQL}))"
+        )
         logs = F.expr(record_text.log_texts("logs", "value"))
         parsed = compute_once(lines, record=record).select("record.*", bucket, "value")
         return parsed.withColumn("logs", logs).drop("value")

@@ -288,7 +288,9 @@ class BucketedTable:
             nothing = empty_frame(self.spark, self.schema)
             self._writer(nothing).mode("overwrite").save(self._folder(bucket))
         for bucket in filled - replaced:
-            source, target = (SharedPath(self.spark, each._folder(bucket)) for each in (staged, self))
+            source, target = (
+                SharedPath(self.spark, each._folder(bucket)) for each in (staged, self)
+            )
             target.make_folder()
             for name in source.names():
                 (source / name).rename(target / name)

@@ -79,7 +79,9 @@ def read_versions(folder: str, versions: DataFrame, line_per_record: bool = Fals
         likely = _entity_texts(spark, root, line_per_record, may_vanish=True).where(
             f"written BETWEEN {first} AND {last} AND {path_class} IN ({','.join(map(str, classes))})"
         )
-        texts.append(lookup(likely, versions, versions.columns, "left_semi").select(texts[0].columns))
+        texts.append(
+            lookup(likely, versions, versions.columns, "left_semi").select(texts[0].columns)
+        )
     return union_all(texts)
 
 

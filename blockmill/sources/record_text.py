@@ -78,7 +78,7 @@ def _exact_reading(entity: Entity, text: str) -> str:
 
 
 def _exact_value(field: Field, text: str) -> str:
-    """The variant that was `sent` as its column's type; null if it is missing or of another type."""
+    """The variant that was `sent` as its column's type; null if missing or of another type."""
     value = f"sent.`{field.landed}`"
     match field.kind:
         case Kind.TEXT:

@@ -36,7 +36,9 @@ class Follower:
     warehouse: Warehouse
     rules: DecodeRules = DEFAULT_RULES
 
-    def follow_node(self, reader: HeadReader, node: ResponseSource, settings: StreamSettings) -> None:
+    def follow_node(
+        self, reader: HeadReader, node: ResponseSource, settings: StreamSettings
+    ) -> None:
         """Fetch and apply new heights for good; without an interval, up to the present head."""
 
         def handle(runs: DataFrame, batch: str) -> None:
@@ -96,7 +98,9 @@ class Follower:
         parents = parsed.where(ACCEPTED).selectExpr(
             "run_id", "requested_number - 1 AS number", "block.parentHash AS hash"
         )
-        broken = parents.join(stored, "number", "left_semi").join(stored, stored.columns, "left_anti")
+        broken = (
+            parents.join(stored, "number", "left_semi").join(stored, stored.columns, "left_anti")
+        )
         ranges = broken.selectExpr(
             "run_id",
             f"greatest(number + 1 - {depth}, 0) AS start_number",
@@ -188,7 +192,9 @@ def _versions(entity: Entity, new: DataFrame, stored: DataFrame, removed: DataFr
 def _with_winners(entity: Entity, versions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Add `belongs`: whether this is its key's newest version in a block that isn't stale."""
     newness = f"IF(stale, NULL, struct(record.{ARRIVAL}, {entity.block_hash}))"
-    ranked = lookup(versions, verdicts, [entity.block_hash]).selectExpr("*", f"{newness} AS newness")
+    ranked = (
+        lookup(versions, verdicts, [entity.block_hash]).selectExpr("*", f"{newness} AS newness")
+    )
     winners = summarise(ranked, [entity.key], newest="max(newness)")
     return lookup(ranked, winners, [entity.key]).selectExpr(
         "record", "is_stored", "is_removed", "(newness = newest) IS TRUE AS belongs"

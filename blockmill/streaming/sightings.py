@@ -40,7 +40,9 @@ class Sightings:
     def verdicts(self, batch: str) -> DataFrame:
         """`number` and `hash` of the blocks that are `stale`, or that this batch has `changed`."""
         changed = F.col("changed_in").eqNullSafe(batch).alias("changed")
-        return self._table.read().select("number", "hash", "stale", changed).where("stale OR changed")
+        return (
+            self._table.read().select("number", "hash", "stale", changed).where("stale OR changed")
+        )
 
     def add(self, blocks: DataFrame, batch: str) -> bool:
         """Note blocks with their `run_id`, and judge all from the lowest on. False without any."""
@@ -67,7 +69,7 @@ class Sightings:
         return True
 
     def _with_replacements(self, blocks: DataFrame, lowest: int) -> DataFrame:
-        """All known blocks from `lowest` on. Those just below carry the doubts of their ancestors."""
+        """All known blocks from `lowest` on. Those just below carry their ancestors' doubts."""
         stored = self.warehouse.table(BLOCKS).read_from(lowest).where("hash IS NOT NULL")
         sources = [
             self._table.read_from(max(lowest - 1, 0)),
@@ -84,7 +86,9 @@ class Sightings:
         )
         sighted = known.where("last_run IS NOT NULL")
         latest = summarise(sighted, ["number"], latest="max(struct(last_run, hash))")
-        doubt = f"CASE WHEN number < {lowest} THEN doubted_in WHEN replaced THEN latest.last_run END"
+        doubt = (
+            f"CASE WHEN number < {lowest} THEN doubted_in WHEN replaced THEN latest.last_run END"
+        )
         return (
             lookup(known, latest, ["number"])
             .withColumn("replaced", F.expr("(hash != latest.hash) IS TRUE"))

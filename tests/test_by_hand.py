@@ -129,7 +129,9 @@ def test_a_fee_is_burnt_up_to_the_base_fee_and_the_rest_is_a_tip(run):
 
 def test_tip_percentiles_are_weighted_by_gas(run):
     gas_by_price = {6: 10, 8: 39, 9: 1, 20: 50, 99: 0}
-    receipts = [receipt(f"0x{p}", effective_gas_price=p, gas_used=g) for p, g in gas_by_price.items()]
+    receipts = [
+        receipt(f"0x{p}", effective_gas_price=p, gas_used=g) for p, g in gas_by_price.items()
+    ]
     found = run(analysis.block_tip_percentiles, raw_blocks=[block(1)], raw_receipts=receipts)
     assert found == [("0xb1", 1, 7, 4, -1, 2, 13)]
 
@@ -139,13 +141,17 @@ def test_only_later_transactions_call_a_new_contract(run):
         transaction("0xnew", 2, to_address=None, input="0x6080f"),
         *(transaction(f"0xt{n}", n, to_address="0xc", transaction_index=1) for n in (1, 2, 3)),
     ]
-    tables = {"raw_transactions": sent, "raw_receipts": [receipt("0xnew", 2, contract_address="0xC")]}
+    tables = {
+        "raw_transactions": sent, "raw_receipts": [receipt("0xnew", 2, contract_address="0xC")]
+    }
     columns = ("contract_address", "code_bytes", "calls", "callers")
     assert run(analysis.contract_deployments, *columns, **tables) == [("0xc", 2, 2, 1)]
 
 
 def test_the_gas_of_a_method_counts_only_successful_calls(run):
-    sent = [transaction(f"0xt{n}", input="0xA9059CBB00") for n in range(6)] + [transaction("0xplain")]
+    sent = (
+        [transaction(f"0xt{n}", input="0xA9059CBB00") for n in range(6)] + [transaction("0xplain")]
+    )
     receipts = [receipt(f"0xt{n}", gas_used=10 * n, status=n < 5) for n in range(1, 6)]
     found = run(analysis.method_call_stats, raw_transactions=sent, raw_receipts=receipts)
     assert found == [(TWO, "0xa9059cbb", 6, 1, 4, 1, 20, 40)]
@@ -198,7 +204,9 @@ def test_records_that_disagree_with_each_other_or_their_block(run):
 
 
 def test_latency_counts_only_answered_calls(run):
-    tries = [(1, 900, None, "timed out"), (1, 10, "é", None), (2, 30, "{}", None), (3, 20, "", None)]
+    tries = [
+        (1, 900, None, "timed out"), (1, 10, "é", None), (2, 30, "{}", None), (3, 20, "", None)
+    ]
     calls = [(n, 1, number, BLOCK_METHOD, at(n), *rest) for n, (number, *rest) in enumerate(tries)]
     found = run(fetching.rpc_call_report, rpc_calls=calls)
     assert found == [(date(2024, 3, 1), BLOCK_METHOD, 4, 1, 1, 4, 20, 30, 30)]

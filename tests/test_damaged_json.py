@@ -73,4 +73,6 @@ def test_a_number_with_a_fraction_is_no_integer_at_any_size(spark):
         for n, token in enumerate(tokens)
     ]
     parsed = parse_files(chain.frame(spark, "landing_files", rows)).orderBy("write_id").collect()
-    assert [row.problem for row in parsed] == [None if ok else "wrong_type" for ok in tokens.values()]
+    assert (
+        [row.problem for row in parsed] == [None if ok else "wrong_type" for ok in tokens.values()]
+    )

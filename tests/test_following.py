@@ -80,7 +80,9 @@ def test_records_are_found_at_any_height(spark, inbox, warehouse):
     blocks = frame(spark, "raw_blocks", [block(5), block(75)])
     warehouse.copy_from({BLOCKS: blocks, TRANSACTIONS: frame(spark, "raw_transactions", sent)})
     deliver(inbox, warehouse, [fork_response(1, 75, "0xnew", "0xb74", "0xmoves")])
-    assert rows_of(warehouse.table(TRANSACTIONS).read(), "hash", "block_number") == [("0xmoves", 75)]
+    assert (
+        rows_of(warehouse.table(TRANSACTIONS).read(), "hash", "block_number") == [("0xmoves", 75)]
+    )
     removed = warehouse.removed(TRANSACTIONS).read()
     assert rows_of(removed, "hash", "block_number") == [("0xmisfiled", 0), ("0xmoves", 5)]
 

@@ -173,5 +173,7 @@ def test_each_chain_has_its_own_nonces(spark, data_dir):
     on_two = sent("0xtwo", [(chain, nonce) for chain in (1, 2) for nonce in range(3)])
     data = Dataset(spark, str(data_dir / "sf0.01"))
     everything = data.transactions.unionByName(frame(spark, "raw_transactions", on_one + on_two))
-    scores = dict(senders.anomaly_scores(everything, data.receipts).select("sender", "score").collect())
+    scores = dict(
+        senders.anomaly_scores(everything, data.receipts).select("sender", "score").collect()
+    )
     assert scores["0xtwo"] == scores["0xone"]

@@ -174,7 +174,9 @@ def test_a_match_reaches_into_the_next_week(spark, inbox, tmp_path):
     inbox.deliver("raw_transactions", sent, job)
     executed = [receipt(f"0xt{n}", datetime=at(new_week + 3599)) for n in (1, 2)]
     inbox.deliver("raw_receipts", executed, job)
-    assert rows_of(table.read(), "hash", "outcome") == [("0xt1", "succeeded"), ("0xt2", "unmatched")]
+    assert (
+        rows_of(table.read(), "hash", "outcome") == [("0xt1", "succeeded"), ("0xt2", "unmatched")]
+    )
 
 
 def test_a_late_run_moves_an_alert(spark, inbox, tmp_path):
