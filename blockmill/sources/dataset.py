@@ -24,6 +24,12 @@ FILE_WRITE_SCHEMA = (
     "write_id bigint, run_id bigint, written_at timestamp, file_path string, file_text string"
 )
 GENESIS_SCHEMA = "address string, balance string"
+POLL_SCHEMA = "poll_id bigint, polled_at timestamp, poll_body string, poll_error string"
+POLLED_ANSWER_SCHEMA = (
+    "requested_number bigint, poll_id bigint, block_body string, block_error string, "
+    "receipts_body string, receipts_error string"
+)
+REVIEW_SCHEMA = "label_id bigint, address string, labelled_at timestamp, verdict string"
 
 
 class Dataset:
@@ -94,3 +100,18 @@ class Dataset:
     def genesis(self) -> DataFrame:
         """The accounts that were funded when the chain began."""
         return self._read("genesis_alloc", GENESIS_SCHEMA)
+
+    @property
+    def polls(self) -> DataFrame:
+        """One row per call that asked the node for its newest height."""
+        return self._read("head_polls", POLL_SCHEMA)
+
+    @property
+    def polled_answers(self) -> DataFrame:
+        """What the polled node answers for a height, from one poll on."""
+        return self._read("head_responses", POLLED_ANSWER_SCHEMA)
+
+    @property
+    def reviews(self) -> DataFrame:
+        """One row per verdict that a person gave on an address."""
+        return self._read("sender_labels", REVIEW_SCHEMA)

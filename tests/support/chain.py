@@ -25,6 +25,9 @@ SCHEMAS = {
     "rpc_calls": dataset.CALL_SCHEMA,
     "landing_files": dataset.FILE_WRITE_SCHEMA,
     "genesis_alloc": dataset.GENESIS_SCHEMA,
+    "head_polls": dataset.POLL_SCHEMA,
+    "head_responses": dataset.POLLED_ANSWER_SCHEMA,
+    "sender_labels": dataset.REVIEW_SCHEMA,
     **{entity.table: f"{entity.schema}, {INVOCATION} string" for entity in ENTITIES},
 }
 
