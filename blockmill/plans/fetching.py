@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockmill import scratch
 from blockmill.functions import quantities
-from blockmill.ingest import profiles, responses
+from blockmill.ingest import polls, profiles, responses
 from blockmill.sources import rpc, runs
 from blockmill.sources.dataset import Dataset
 from blockmill.sources.recorded import RecordedCalls
@@ -66,6 +66,17 @@ def rpc_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.call_report(Dataset(spark, data_dir).calls)
 
 
+def head_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each day the node's newest height was unavailable, stood still or fell back."""
+    return polls.poll_report(Dataset(spark, data_dir).polls)
+
+
+def head_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every block that a follower of the polled node gets, and the poll at which it first does."""
+    data = Dataset(spark, data_dir)
+    return polls.sighted_blocks(data.polls, data.polled_answers)
+
+
 def _fetch(calls: DataFrame) -> DataFrame:
     recording = RecordedCalls(calls)
     folder = scratch.new_path(calls.sparkSession, "answers")

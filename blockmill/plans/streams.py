@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockmill import scratch
 from blockmill.entities import ARRIVAL
+from blockmill.ingest.polls import seen_responses
 from blockmill.operators.frames import union_all
 from blockmill.sinks.warehouse import Warehouse
 from blockmill.sources.dataset import Dataset
@@ -37,10 +38,13 @@ def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_chain_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the recorded node into a copy of the tables; list stored and rolled-back blocks."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, scratch.new_path(spark, "warehouse")).copy_from(data.tables)
-    responses = replay_in_order(data.responses, "run_id")
-    Follower(warehouse).follow_responses(responses, _settings(spark)).awaitTermination()
-    return chain_state(warehouse)
+    return _follow(data, data.responses)
+
+
+def follow_polled_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the polled heads into a copy of the tables; list stored and rolled-back blocks."""
+    data = Dataset(spark, data_dir)
+    return _follow(data, seen_responses(data.polls, data.polled_answers))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,14 @@ def stream_sender_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.bursts.read()
 
 
+def _follow(data: Dataset, responses: DataFrame) -> DataFrame:
+    spark = data.spark
+    warehouse = Warehouse(spark, scratch.new_path(spark, "warehouse")).copy_from(data.tables)
+    stream = replay_in_order(responses, "run_id")
+    Follower(warehouse).follow_responses(stream, _settings(spark)).awaitTermination()
+    return chain_state(warehouse)
+
+
 def _settings(spark: SparkSession) -> StreamSettings:
     return StreamSettings(scratch.new_path(spark, "checkpoint"))
 

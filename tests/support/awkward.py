@@ -65,9 +65,41 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_blocks": _with_repeats(chance, blocks),
         "raw_transactions": _with_repeats(chance, transactions),
         "raw_receipts": _with_repeats(chance, receipts),
+        "head_polls": _polls(chance),
+        "head_responses": _with_repeats(chance, _polled_answers(chance)),
     }
 
 
+def _polls(chance: random.Random) -> list[dict]:
+    """A head that jumps up and down, between polls that fail in every way."""
+    odd_results = (None, 7, "", "0x", " 0x5", "0X5", "+a", ["0x5"], hex(2**63), hex(2**64))
+    bodies = [envelope(hex(chance.randrange(12))) for _ in range(40)] + [envelope(hex(HIGHEST))]
+    bodies += [*map(envelope, odd_results), None, "<html>", envelope("0x5")[:-1], "[1]"]
+    chance.shuffle(bodies)
+    return [
+        {
+            "poll_id": 1000 * number - 5000,
+            "polled_at": at(7001 * number),
+            "poll_body": body,
+            "poll_error": "timed out" if number % 9 == 0 else None,
+        }
+        for number, body in enumerate(bodies)
+    ]
+
+
+def _polled_answers(chance: random.Random) -> list[dict]:
+    faults = ({}, {}, {}, {"block_error": "reset"}, {"block_body": envelope(wire_block(99))})
+    return [
+        {
+            **fork_response(0, number, f"0x{number}-{poll_id}", "0xparent", f"0xt{number}"),
+            **chance.choice(faults),
+            "poll_id": poll_id,
+        }
+        for number in range(14)
+        for poll_id in chance.sample(range(-6000, 55_000, 500), 6)
+    ]
+
+
 def _with_repeats(chance: random.Random, rows: list[dict]) -> list[dict]:
     """A few rows twice, and one so often that its copies make up a third of the table."""
     repeated = rows + chance.sample(rows, len(rows) // 5) + [rows[0]] * (len(rows) * 3 // 5)
