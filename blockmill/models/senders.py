@@ -1,6 +1,7 @@
 """Unsupervised views of senders: behavioural segments, and senders that fit no usual pattern."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from blockmill import scratch
 from blockmill.analytics.columns import HAS_CALL_DATA, RECIPIENT, SELECTOR, SENDER
 from blockmill.functions import amounts, times
-from blockmill.operators.frames import distinct_by, summarise
+from blockmill.operators.frames import distinct_by, lookup, summarise
 
 _SEGMENT_FEATURES = {
     "volume": "log1p(count(*))",
@@ -21,7 +22,7 @@ _SEGMENT_FEATURES = {
     "call_share": "count_if(is_call) / count(*)",
 }
 
-_SIGNALS = {
+_FLOODING_SIGNALS = {
     "volume": "ln(transactions)",
     "peak_rate": "ln(busiest_minute)",
     "fan_out": "log1p(recipients)",
@@ -29,12 +30,32 @@ _SIGNALS = {
     "failures": "failed / (transactions + 5)",
     "replacements": "ln(transactions / nonces)",
 }
-# The 99.9th percentile of the length of a standard normal vector with six dimensions.
-_UNUSUAL_DISTANCE = 4.74
+SIGNALS = {
+    **_FLOODING_SIGNALS,
+    # Bots race for a place in the block, so they pay more than the others in it.
+    "overbidding": "greatest(premiums, 0) / (transactions + 1)",
+    # Near 1 for a throwaway account, which hands on what it got and is never used again.
+    "pass_through": "pow(least(paid, received) / greatest(paid, received, 1), 10) / transactions",
+}
 # Added to each variance, so that a signal most senders don't show at all can't dominate the score.
 _VARIANCE_FLOOR = 0.01
 
 
+class Norm(NamedTuple):
+    """A Gaussian over `signals`, refitted within each of `reaches`. Beyond `limit` is unusual."""
+
+    signals: Sequence[str]
+    reaches: Sequence[float]
+    limit: float
+
+
+# The distances are percentiles of the length of a standard normal vector: 99.9 in six dimensions,
+# and 50, 90 and 99.9 in eight.
+RARE_OUTLIERS = Norm(tuple(_FLOODING_SIGNALS), reaches=(4.74,), limit=4.74)
+# Many alike senders hide in a norm that includes them, so this one grows from the centre.
+WIDESPREAD_ABUSE = Norm(tuple(SIGNALS), reaches=(2.71, 3.66, 3.66), limit=5.11)
+
+
 def segments(transactions: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     """Cluster senders by k-means, giving each its `segment` and `distance` to that one's mean."""
     sent = distinct_by(
@@ -71,16 +92,19 @@ def _standardised(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     }
 
 
-def anomaly_scores(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+def anomaly_scores(
+    transactions: DataFrame, receipts: DataFrame, norm: Norm = RARE_OUTLIERS
+) -> DataFrame:
     """Score how far each sender is from normal, and name the signal that stands out most.
 
-    Normal behaviour is a Gaussian over six signals of automation and abuse, and the score is the
-    Mahalanobis distance from it. It is fitted a second time without the first fit's outliers, so
-    that bots don't widen the norm they are judged by.
+    Normal behaviour is a Gaussian over signals of automation and abuse, and the score is the
+    Mahalanobis distance from it. It is fitted again without the outliers of the fit before, so that
+    bots don't widen the norm they are judged by.
     """
-    senders = scratch.store(_signals(transactions, receipts))
-    rough_distance, _ = _fit_gaussian(senders)
-    distance, excesses = _fit_gaussian(senders.where(f"{rough_distance} <= {_UNUSUAL_DISTANCE}"))
+    senders = scratch.store(behaviour(transactions, receipts))
+    distance, excesses = _fit_gaussian(senders, norm.signals)
+    for reach in norm.reaches:
+        distance, excesses = _fit_gaussian(senders.where(f"{distance} <= {reach}"), norm.signals)
     signals = (f"struct({sql} AS excess, '{name}' AS signal)" for name, sql in excesses.items())
     return senders.selectExpr(
         "sender",
@@ -88,12 +112,13 @@ def anomaly_scores(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
         "failed",
         "busiest_minute",
         f"{distance} AS score",
-        f"score > {_UNUSUAL_DISTANCE} AS unusual",
+        f"score > {norm.limit} AS unusual",
         f"greatest({', '.join(signals)}).signal AS main_signal",
     )
 
 
-def _signals(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+def behaviour(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per `sender`, with its `SIGNALS` and the counts behind them."""
     failures = receipts.where("NOT status").selectExpr("transaction_hash AS hash", "true AS failed")
     sent = distinct_by(
         transactions,
@@ -103,34 +128,43 @@ def _signals(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
         f"xxhash64(lower(to_address), {SELECTOR}) AS called",
         "chain_id",
         "nonce",
+        "xxhash64(block_hash) AS block",
+        "log1p(gas_price) AS bid",
+        "double(value) AS amount",
         f"{times.period_number('datetime', 60)} AS minute",
     )
+    sent = scratch.store(sent.join(failures.dropDuplicates(["hash"]), "hash", "left").drop("hash"))
     habits = summarise(
-        sent.join(failures.dropDuplicates(["hash"]), "hash", "left"),
+        lookup(sent, summarise(sent, ["block"], usual_bid="avg(bid)"), ["block"]),
         ["sender"],
         transactions="count(*)",
         failed="count(failed)",
         recipients="count(DISTINCT recipient)",
         distinct_calls="count(DISTINCT called)",
         nonces="count(DISTINCT struct(chain_id, nonce))",
+        premiums="coalesce(sum(bid - usual_bid), 0)",
+        paid="coalesce(sum(IF(failed, NULL, amount)), 0)",
     )
+    payments = sent.where("failed IS NULL").selectExpr("recipient AS sender", "amount")
+    incomes = summarise(payments, ["sender"], received="sum(amount)")
     minutes = summarise(sent, ["sender", "minute"], sent="count(*)")
     peaks = summarise(minutes, ["sender"], busiest_minute="max(sent)")
-    signals = (f"{sql} AS {name}" for name, sql in _SIGNALS.items())
-    return habits.join(peaks, "sender").selectExpr("*", *signals)
+    signals = (f"{sql} AS {name}" for name, sql in SIGNALS.items())
+    counts = habits.join(peaks, "sender").join(incomes, "sender", "left").fillna({"received": 0})
+    return counts.selectExpr("*", *signals)
 
 
-def _fit_gaussian(senders: DataFrame) -> tuple[str, dict[str, str]]:
+def _fit_gaussian(senders: DataFrame, signals: Sequence[str]) -> tuple[str, dict[str, str]]:
     """SQL for the Mahalanobis distance, and for each signal's excess in standard deviations."""
-    averages = ", ".join(f"coalesce(avg({name}), 0D)" for name in _SIGNALS)
-    products = ", ".join(f"coalesce(covar_pop({a}, {b}), 0D)" for a in _SIGNALS for b in _SIGNALS)
+    averages = ", ".join(f"coalesce(avg({name}), 0D)" for name in signals)
+    products = ", ".join(f"coalesce(covar_pop({a}, {b}), 0D)" for a in signals for b in signals)
     means, flat = senders.selectExpr(f"array({averages})", f"array({products})").first()
     covariance = np.reshape(flat, (len(means), -1)) + _VARIANCE_FLOOR * np.eye(len(means))
-    centred = [f"({name} - {mean}D)" for name, mean in zip(_SIGNALS, means, strict=True)]
+    centred = [f"({name} - {mean}D)" for name, mean in zip(signals, means, strict=True)]
     whitened = (
         " + ".join(f"{weight}D * {value}" for weight, value in zip(row, centred, strict=True))
         for row in np.linalg.inv(np.linalg.cholesky(covariance)).tolist()
     )
     squares = " + ".join(f"pow({component}, 2)" for component in whitened)
-    scales = zip(_SIGNALS, centred, np.sqrt(np.diag(covariance)).tolist(), strict=True)
+    scales = zip(signals, centred, np.sqrt(np.diag(covariance)).tolist(), strict=True)
     return f"sqrt({squares})", {name: f"{value} / {scale}D" for name, value, scale in scales}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockmill.models import execution, fees, senders
+from blockmill.models import execution, fees, reviews, senders
 from blockmill.sources.dataset import Dataset
 
 
@@ -32,3 +32,15 @@ def unusual_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for how bot-like or abusive each sender is, against learnt normal behaviour."""
     data = Dataset(spark, data_dir)
     return senders.anomaly_scores(data.transactions, data.receipts)
+
+
+def suspect_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `unusual_senders`, for abuse that is common: overbidding bots and chains of mules."""
+    data = Dataset(spark, data_dir)
+    return senders.anomaly_scores(data.transactions, data.receipts, senders.WIDESPREAD_ABUSE)
+
+
+def classify_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender as normal, a bot or abusive, learnt from people's verdicts on some of them."""
+    data = Dataset(spark, data_dir)
+    return reviews.predicted_verdicts(data.transactions, data.receipts, data.reviews)

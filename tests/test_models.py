@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockmill.models import execution, fees, senders
+from blockmill.models import execution, fees, reviews, senders
 from blockmill.plans import learning
 from blockmill.sources.dataset import Dataset
 from tests.support.chain import address, at, block, frame, receipt, transaction
@@ -89,6 +89,8 @@ def test_a_fee_that_moves_without_any_cause_is_forecast_by_its_drift(spark):
         (learning.forecast_base_fee, "predicted_base_fee"),
         (learning.sender_segments, "distance"),
         (learning.unusual_senders, "score"),
+        (learning.suspect_senders, "score"),
+        (learning.classify_senders, "bot_probability"),
     ],
 )
 def test_odd_input_gives_finite_figures(spark, request, folder, query, column):
@@ -120,30 +122,78 @@ def test_identical_senders_share_one_segment(spark):
     assert rows_of(segments, "segment", "distance") == [(0, 0.0)] * 3
 
 
-def test_scores_are_distances_from_the_trimmed_norm(spark, data_dir):
+@pytest.mark.parametrize(
+    "query, dimensions, reaches",
+    [(learning.unusual_senders, 6, [4.74]), (learning.suspect_senders, 8, [2.71, 3.66, 3.66])],
+)
+def test_scores_are_distances_from_the_trimmed_norm(spark, data_dir, query, dimensions, reaches):
     folder = str(data_dir / "sf0.01")
     signals = duckdb_result(
         """WITH sent AS (
             SELECT *, lower(from_address) AS sender,
                 count(*) OVER (PARTITION BY sender, date_trunc('minute', datetime)) AS rate,
+                bid - avg(bid) OVER (PARTITION BY block_hash) AS premium,
+                IF(failed, 0, value::DOUBLE) AS moved
+            FROM (SELECT DISTINCT *, ln(1 + gas_price) AS bid,
                 hash IN (SELECT transaction_hash FROM raw_receipts WHERE NOT status) AS failed
-            FROM (SELECT DISTINCT * FROM raw_transactions))
+                FROM raw_transactions)),
+        flows AS (
+            SELECT sender, sum(moved) AS paid, (SELECT coalesce(sum(moved), 0) FROM sent
+                WHERE lower(to_address) = own.sender) AS got
+            FROM sent AS own GROUP BY sender)
         SELECT ln(count(*)), ln(max(rate)), ln(1 + count(DISTINCT lower(to_address))),
             ln(count(*) / count(DISTINCT (lower(to_address), lower(input[:10])))),
             count(*) FILTER (failed) / (count(*) + 5),
-            ln(count(*) / count(DISTINCT (chain_id, nonce)))
-        FROM sent GROUP BY sender ORDER BY sender""",
+            ln(count(*) / count(DISTINCT (chain_id, nonce))),
+            greatest(sum(premium), 0) / (count(*) + 1),
+            max(least(paid, got) / greatest(paid, got, 1)) ** 10 / count(*)
+        FROM sent JOIN flows USING (sender) GROUP BY sender ORDER BY sender""",
         folder,
     )
-    points = signals.to_pandas().to_numpy()
+    points = signals.to_pandas().to_numpy()[:, :dimensions]
 
     def distances(normal: np.ndarray) -> np.ndarray:
-        precision = np.linalg.inv(np.cov(normal.T, ddof=0) + 0.01 * np.eye(6))
+        precision = np.linalg.inv(np.cov(normal.T, ddof=0) + 0.01 * np.eye(dimensions))
         centred = points - normal.mean(axis=0)
         return np.sqrt((centred @ precision * centred).sum(axis=1))
 
-    scores = learning.unusual_senders(spark, folder).orderBy("sender").toPandas().score
-    assert np.allclose(scores, distances(points[distances(points) <= 4.74]))
+    scores = query(spark, folder).orderBy("sender").toPandas().score
+    expected = distances(points)
+    for reach in reaches:
+        expected = distances(points[expected <= reach])
+    assert np.allclose(scores, expected)
+
+
+def test_suspect_senders_are_those_that_people_call_bots_or_abusive(spark, large_dir):
+    verdicts = reviews.standing_verdicts(Dataset(spark, large_dir).reviews)
+    rows = learning.suspect_senders(spark, large_dir).join(verdicts, "sender").toPandas()
+    flagged = rows.groupby("verdict").unusual.mean()
+    assert flagged["abuse"] >= 0.8 and flagged["bot"] >= 0.5 and flagged["normal"] <= 0.02
+
+
+def test_held_out_verdicts_are_predicted_but_never_learned_from(spark, large_dir):
+    data = Dataset(spark, large_dir)
+    rows = learning.classify_senders(spark, large_dir).orderBy("sender").toPandas()
+    judged = rows[rows.held_out].dropna()
+    recall = (judged.predicted == judged.verdict).groupby(judged.verdict).mean()
+    assert recall["abuse"] >= 0.8 and recall["bot"] >= 0.7 and recall["normal"] >= 0.98
+
+    others = data.reviews.where(~F.lower("address").isin(list(judged.sender)))
+    without = reviews.predicted_verdicts(data.transactions, data.receipts, others)
+    assert np.allclose(without.orderBy("sender").toPandas().bot_probability, rows.bot_probability)
+
+
+def test_the_latest_verdict_on_an_address_stands(spark):
+    given = [("0xa", "bot"), ("0xA", "normal"), ("0xb", "abuse"), ("0xb", None), ("0xc", "unsure")]
+    rows = [(number, name, at(0), verdict) for number, (name, verdict) in enumerate(given)]
+    standing = reviews.standing_verdicts(frame(spark, "sender_labels", rows))
+    assert rows_of(standing) == [("0xa", "normal")]
+
+
+def test_without_verdicts_nobody_is_accused(spark):
+    sent = frame(spark, "raw_transactions", [transaction("0xt")])
+    receipts, labels = (frame(spark, name, []) for name in ("raw_receipts", "sender_labels"))
+    assert rows_of(reviews.predicted_verdicts(sent, receipts, labels), "predicted") == [("normal",)]
 
 
 def test_planted_bots_get_the_highest_scores(spark, data_dir):
