@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 
 from blockmill import scratch
-from blockmill.operators.frames import lookup, summarise, union_all
+from blockmill.operators.frames import lookup, never_broadcast, summarise, union_all
 
 _ITERATIONS_BEFORE_LEAPS = 8
 _CORRIDOR_WIDTH = 4
@@ -41,7 +41,7 @@ def forest_roots(parents: DataFrame) -> DataFrame:
 
 
 def _jump(nodes: DataFrame, jumps: DataFrame) -> DataFrame:
-    return lookup(nodes, jumps, ["root"], "inner").selectExpr(
+    return lookup(nodes, never_broadcast(jumps), ["root"], "inner").selectExpr(
         "node", "jump.root", "depth + jump.depth AS depth", "jump.arrived"
     )
 

@@ -6,6 +6,7 @@ from blockmill import scratch
 from blockmill.entities import ARRIVAL
 from blockmill.ingest.polls import seen_responses
 from blockmill.operators.frames import union_all
+from blockmill.sinks.table import RECORD_CODEC
 from blockmill.sinks.warehouse import Warehouse
 from blockmill.sources.dataset import Dataset
 from blockmill.streaming import loading, outcomes
@@ -44,7 +45,9 @@ def follow_chain_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_polled_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the polled heads into a copy of the tables; list stored and rolled-back blocks."""
     data = Dataset(spark, data_dir)
-    return _follow(data, seen_responses(data.polls, data.polled_answers))
+    # The replay reads its rows once for every batch, which would repeat the join of the answers.
+    seen = scratch.store(seen_responses(data.polls, data.polled_answers), compression=RECORD_CODEC)
+    return _follow(data, seen)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

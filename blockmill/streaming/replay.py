@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from blockmill import scratch
+from blockmill.sinks.table import RECORD_CODEC
 from blockmill.sources.dataset import Dataset
 from blockmill.streaming.runner import watch_parquet
 
@@ -40,7 +41,8 @@ def replay_in_order(rows: DataFrame, order: str, batches: int = DEFAULT_BATCHES)
     cuts = [low + (high + 1 - low) * batch // batches for batch in range(batches + 1)]
     # The file source takes files in the order they were written.
     for first, end in pairwise(cuts):
-        rows.where(f"{order} BETWEEN {first} AND {end - 1}").write.mode("append").parquet(folder)
+        part = rows.where(f"{order} BETWEEN {first} AND {end - 1}")
+        part.write.mode("append").parquet(folder, compression=RECORD_CODEC)
     return _stream_folder(rows.sparkSession, folder, rows.schema.toDDL(), batches)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from blockmill import scratch
 from blockmill.entities import BLOCKS
-from blockmill.operators.frames import lookup, summarise, union_all
+from blockmill.operators.frames import lookup, never_broadcast, summarise, union_all
 from blockmill.operators.graph import forest_roots
 from blockmill.sinks.table import BucketedTable, Buckets
 from blockmill.sinks.warehouse import Warehouse
-from blockmill.warehouse.forks import with_parent
+from blockmill.warehouse.forks import with_stretch
 
 _HEADER = ["number", "hash", "parent_hash"]
 _SCHEMA = (
@@ -55,7 +55,8 @@ class Sightings:
             f"struct(min(IF(doubted_in IS NULL, NULL, number)), {table.buckets.collected})",
         )
         if first_doubted is not None:
-            inherited = _inherited_doubts(judged.where(f"number >= {first_doubted}"))
+            above = judged.where(f"number >= {first_doubted}")
+            inherited = never_broadcast(_inherited_doubts(above))
             judged = judged.drop("doubted_in").join(inherited, ["number", "hash"], "left")
         unconfirmed = "doubted_in IS NOT NULL AND (last_run >= doubted_in) IS NOT TRUE"
         changed = F.expr("stale != was_stale OR (stale AND is_stored)")
@@ -90,17 +91,28 @@ class Sightings:
             f"CASE WHEN number < {lowest} THEN doubted_in WHEN replaced THEN latest.last_run END"
         )
         return (
-            lookup(known, latest, ["number"])
+            lookup(known, never_broadcast(latest), ["number"])
             .withColumn("replaced", F.expr("(hash != latest.hash) IS TRUE"))
             .withColumn("doubted_in", F.expr(doubt))
         )
 
 
 def _inherited_doubts(blocks: DataFrame) -> DataFrame:
-    """Each block with the `doubted_in` of the nearest one at or below it that has any."""
-    blocks = blocks.selectExpr("*", "struct(number, hash) AS node")
-    links = with_parent(blocks, "node").selectExpr(
-        "node", "IF(doubted_in IS NULL, parent.node, NULL) AS parent"
+    """Each block with the `doubted_in` of the nearest one at or below it that has any.
+
+    A block with a doubt of its own lies in a fork or at the lowest height, so it starts a stretch.
+    Doubts are therefore handed on from stretch to stretch, however long the chain between forks.
+    """
+    name = "struct(number, hash)"
+    placed = scratch.store(with_stretch(blocks.select(*_HEADER, "doubted_in"), name))
+    ends = summarise(placed, ["node"], top=f"max({name})").selectExpr(
+        "top.hash AS parent_hash", "try_add(top.number, 1) AS number", "node AS parent"
+    )
+    starts = placed.where("number = node.number")
+    links = lookup(starts, never_broadcast(ends), ["parent_hash", "number"]).selectExpr(
+        "node", "IF(doubted_in IS NULL, parent, NULL) AS parent"
     )
-    doubts = blocks.where("doubted_in IS NOT NULL").selectExpr("node AS root", "doubted_in")
-    return lookup(forest_roots(links), doubts, ["root"], "inner").select("node.*", "doubted_in")
+    doubts = starts.where("doubted_in IS NOT NULL").selectExpr("node AS root", "doubted_in")
+    doubted = lookup(forest_roots(links), never_broadcast(doubts), ["root"], "inner")
+    heirs = lookup(placed.drop("doubted_in"), never_broadcast(doubted), ["node"], "inner")
+    return heirs.select("number", "hash", "doubted_in")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from blockmill import scratch
-from blockmill.operators.frames import distinct_by, lookup, summarise
+from blockmill.operators.frames import distinct_by, lookup, never_broadcast, summarise
 from blockmill.operators.graph import subtree_maxima
 
 # A stretch ends at a multiple of this many heights at the latest, which bounds its window.
@@ -28,7 +28,7 @@ def fork_choice(blocks: DataFrame) -> DataFrame:
     stretches are collapsed to single nodes and only the tree of forks is searched.
     """
     headers = distinct_by(blocks, "hash", "number", "parent_hash", "datetime")
-    placed = scratch.store(_with_stretch(headers))
+    placed = scratch.store(with_stretch(headers))
     stretches = summarise(
         placed,
         ["node"],
@@ -51,8 +51,11 @@ def fork_choice(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretch(headers: DataFrame) -> DataFrame:
-    """Add `node`: the first hash of the block's unforked stretch, or its own hash in a fork."""
+def with_stretch(headers: DataFrame, name: str = "hash") -> DataFrame:
+    """Add `node`: the first block of the block's unforked stretch, or itself in a fork.
+
+    `name` is the SQL that names a block, over its `number` and `hash`.
+    """
     heights = summarise(
         headers, ["number"], forked="count(*) > 1", hash="min(hash)", parent_hash="min(parent_hash)"
     )
@@ -61,7 +64,7 @@ def _with_stretch(headers: DataFrame) -> DataFrame:
         AND below.number = number - 1 AND below.hash = parent_hash"""
     stretches = heights.selectExpr(
         "*", f"lag(struct(number, hash, forked)) {along} AS below"
-    ).selectExpr("number", "forked", f"last(IF({continues}, NULL, hash), true) {along} AS stretch")
-    return lookup(headers, stretches, ["number"], "inner").selectExpr(
-        *headers.columns, "forked", "IF(forked, hash, stretch) AS node"
+    ).selectExpr("number", "forked", f"last(IF({continues}, NULL, {name}), true) {along} AS first")
+    return lookup(headers, never_broadcast(stretches), ["number"], "inner").selectExpr(
+        *headers.columns, "forked", f"IF(forked, {name}, first) AS node"
     )

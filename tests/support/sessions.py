@@ -1,5 +1,7 @@
 """Running Spark as it would run on a cluster, and looking at the plans it picks."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +23,25 @@ def spread_out(spark: SparkSession, more: Mapping[str, str] | None = None) -> It
         yield
 
 
+@contextmanager
+def bytes_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the bytes that its tasks `shuffled`, and those `returned` as results."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = jvm_context.statusStore().lastStageAttempt(number)
+        moved.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; the final one if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -8,11 +8,13 @@ from blockmill.plans import streams
 from blockmill.sources.chain_head import HeadReader
 from blockmill.sources.node import Node
 from blockmill.streaming.follower import Follower, chain_state
+from blockmill.streaming.sightings import Sightings
 from tests.support import chain
 from tests.support.chain import block, fork_response, frame, response, transaction
 from tests.support.comparing import rows_of
 from tests.support.fake_node import FakeNode
 from tests.support.inbox import Inbox
+from tests.support.sessions import bytes_moved, spread_out
 
 
 def deliver(inbox: Inbox, warehouse, *batches: list[dict]) -> None:
@@ -28,6 +30,18 @@ def follow(fake: FakeNode, inbox: Inbox, warehouse, **options) -> None:
     Follower(warehouse).follow_node(reader, Node(fake.connect, 2), inbox.settings)
 
 
+def long_chain_with_a_new_start(spark, length: int):
+    """Made-up headers of one chain, whose block 1 is replaced in a later run."""
+    headers = spark.range(length).selectExpr(
+        "id AS number",
+        "sha2(string(id), 256) AS hash",
+        "sha2(string(id - 1), 256) AS parent_hash",
+        "1L AS run_id",
+    )
+    rival = headers.where("number = 1").selectExpr("number", "'0xnew'", "parent_hash", "2L")
+    return headers.union(rival)
+
+
 def test_a_replaced_block_takes_its_descendants_with_it(inbox, warehouse):
     def job():
         return Follower(warehouse).follow_responses(inbox.stream("rpc_responses"), inbox.settings)
@@ -75,6 +89,23 @@ def test_after_many_reorganisations_the_warehouse_holds_the_nodes_chain(spark, t
     assert rows_of(state.where("state = 'rolled_back'"), "number", "hash") == lost
 
 
+def test_a_long_chain_is_not_shuffled_once_for_every_jump_along_it(spark, warehouse):
+    length, sightings = 20_000, Sightings(replace(warehouse, heights_per_bucket=10_000))
+    with spread_out(spark), bytes_moved(spark) as moved:
+        sightings.add(long_chain_with_a_new_start(spark, length), "first")
+    stale = sightings.verdicts("first").where("stale")
+    assert rows_of(stale, "number") == [(number,) for number in range(1, length)]
+    assert 0 < moved["shuffled"] < 1_500 * length
+
+
+def test_judging_a_long_chain_does_not_collect_its_hashes(spark, warehouse):
+    length, sightings = 30_000, Sightings(replace(warehouse, heights_per_bucket=10_000))
+    with bytes_moved(spark) as moved:
+        sightings.add(long_chain_with_a_new_start(spark, length), "first")
+    assert sightings.verdicts("first").where("stale").count() == length - 1
+    assert 0 < moved["returned"] < 64 * length
+
+
 def test_records_are_found_at_any_height(spark, inbox, warehouse):
     sent = [transaction("0xmisfiled", 75, block_number=0), transaction("0xmoves", 5)]
     blocks = frame(spark, "raw_blocks", [block(5), block(75)])

@@ -15,7 +15,7 @@ from blockmill.sinks.journal import Journal
 from blockmill.sinks.table import BucketedTable, Buckets
 from tests.support.chain import frame
 from tests.support.comparing import rows_of
-from tests.support.sessions import plan_of, rows_scanned, spread_out
+from tests.support.sessions import bytes_moved, plan_of, rows_scanned, spread_out
 
 SCHEMA = "height bigint, key string, _arrival array<bigint>"
 
@@ -90,6 +90,42 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_that_hold_its_keys(spark, t
     assert set(neighbours) < set(files_in(table, 9))
 
 
+def test_keys_too_many_to_broadcast_do_not_shuffle_the_rows_at_other_heights(spark, table):
+    count, width = 20_000, 640
+    payload = ", ".join(f"sha2(concat(id, '-{part}'), 512)" for part in range(width // 128))
+    rows = spark.range(count).selectExpr(
+        "nullif(id div 500, 0) AS height",
+        "sha2(string(id), 256) AS key",
+        f"concat({payload}) AS text",
+    )
+    wide = replace(table, schema="height bigint, key string, text string")
+    wide.create(rows)
+    leaves = "(height IS NULL OR height % 10 = 5) AND key < '8'"
+    keys = scratch.store(rows.where(leaves).select("key"))
+    small_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+    with spread_out(spark, small_broadcasts), bytes_moved(spark) as moved:
+        matching = rows_of(wide.read_matching(keys))
+        wide.replace(keys)
+    assert matching == rows_of(rows.where(leaves))
+    assert rows_of(wide.read()) == rows_of(rows.where(f"NOT ({leaves})"))
+    assert 0 < moved["shuffled"] < count * width / 2
+
+
+def test_adding_finding_and_removing_a_batch_does_not_collect_its_keys(spark, table):
+    count = 100_000
+    rows = spark.range(count).selectExpr(
+        "id % 20 AS height", "sha2(string(id), 256) AS key", "array(id) AS _arrival"
+    )
+    table.create(versions(spark, (1, "stays", 1)))
+    keys = scratch.store(rows.select("key"))
+    with bytes_moved(spark) as moved:
+        table.append(rows)
+        assert table.read_matching(keys).count() == count
+        table.replace(keys)
+    assert content(table) == [(1, "stays", 1)]
+    assert 0 < moved["returned"] < 32 * count
+
+
 def test_the_index_misses_no_key_and_reads_little_for_a_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(key_index, "_RUNS_PER_MERGE", 2)
     index = key_index.KeyIndex(spark, str(tmp_path / "index"), "id")
