@@ -111,6 +111,17 @@ def test_keys_too_many_to_broadcast_do_not_shuffle_the_rows_at_other_heights(spa
     assert 0 < moved["shuffled"] < count * width / 2
 
 
+def test_replacing_a_row_does_not_index_the_rest_of_its_bucket_again(spark, table):
+    bystanders = [(1, f"stays-{number}", 1) for number in range(50)]
+    table.create(versions(spark, *bystanders, (2, "moves", 1)))
+    keys = frame(spark, "key string", [("moves",)])
+    table.replace(keys, versions(spark, (25, "moves", 2)))
+    entries = spark.read.parquet(f"{table.path}/_indexes/key/*")
+    assert entries.count() == len(bystanders) + 2
+    wanted = frame(spark, "key string", [("moves",), ("stays-7",)])
+    assert rows_of(table.read_matching(wanted), "height", "key") == [(1, "stays-7"), (25, "moves")]
+
+
 def test_adding_finding_and_removing_a_batch_does_not_collect_its_keys(spark, table):
     count = 100_000
     rows = spark.range(count).selectExpr(
