@@ -9,7 +9,7 @@ import pytest
 
 from blockmill import scratch
 from blockmill.filesystem import OwnFolder, SharedPath
-from blockmill.session import SQL_DEFAULTS, configure, run_together
+from blockmill.session import SQL_DEFAULTS, configure, run_together, temporary_settings
 from blockmill.sinks import key_index
 from blockmill.sinks.journal import Journal
 from blockmill.sinks.table import BucketedTable, Buckets
@@ -150,6 +150,27 @@ def test_the_index_misses_no_key_and_reads_little_for_a_few(spark, tmp_path, mon
     assert rows_of(index.matches(spark.range(195_000, 205_000)).distinct()) == [(1,), (2,)]
 
 
+def test_the_index_is_sorted_across_files_without_collecting_a_sample(spark, tmp_path):
+    count, index = 600_000, key_index.KeyIndex(spark, str(tmp_path), "id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        with bytes_moved(spark) as moved:
+            index.add(spark.range(count).union(spark.range(10)), "0L")
+    files = sorted(tmp_path.glob("*/part-*"))
+    digests = [digest for file in files for digest in pq.read_table(file)["digest"].to_pylist()]
+    assert len(files) > 1 and len(digests) == count
+    assert digests == sorted(digests)
+    assert 0 < moved["returned"] < count
+
+
+def test_listing_many_buckets_returns_little_for_each(spark, table):
+    count = 400
+    for bucket in range(count):
+        Path(table.path, f"block_bucket={bucket}").mkdir(parents=True)
+    with bytes_moved(spark) as moved:
+        table.read()
+    assert 0 < moved["returned"] < 500 * count
+
+
 def test_a_rebuild_that_fails_leaves_the_old_table(spark, table):
     table.overwrite(versions(spark, (1, "a", 1)))
     failing = spark.range(4).selectExpr(
