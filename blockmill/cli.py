@@ -142,7 +142,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the tables to another folder in the landing format."""
-    export.export_tables(Warehouse(spark, args.warehouse).read(), Landing(spark, args.target))
+    tables = Warehouse(spark, args.warehouse).read()
+    export.export_tables(tables, Landing(spark, args.target), args.compression)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -239,7 +240,7 @@ def _parser() -> ArgumentParser:
         _repair: [_warehouse_option, _repair_options, _output_option],
         _tidy: [_warehouse_option],
         _compact: [_landing_option, _layout_option, _target_option],
-        _export: [_warehouse_option, _target_option],
+        _export: [_warehouse_option, _target_option, _compression_option],
         _query: [_warehouse_option, _query_options, _output_option],
         _sql: [_warehouse_option, _sql_options, _output_option],
     }
@@ -335,6 +336,10 @@ def _target_option(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="new folder to write")
 
 
+def _compression_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--compression", default="gzip", help="codec of the files, or none")
+
+
 def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new Parquet folder for the result; else its top is shown")
 

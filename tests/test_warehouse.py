@@ -1,5 +1,6 @@
 """Loading folders, testing, exporting and repairing: what each job leaves on disk."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -128,6 +129,21 @@ def test_exported_and_packed_tables_load_back_unchanged(
         assert_same_table(restored.toArrow(), original.select(*entity.columns).distinct().toArrow())
 
 
+def test_an_export_holds_every_document_in_far_fewer_bytes(spark, landing, tmp_path):
+    sent = [transaction(f"0xt{number}", number % 20) for number in range(400)]
+    tables = {TRANSACTIONS: frame(spark, TRANSACTIONS.table, sent * 2)}
+    texts = [text for (text,) in rows_of(export.export_tables(tables, landing), "json_text")]
+    packed = [file.read_bytes() for file in Path(landing.folder).glob("transactions/*/part-*")]
+    assert len(texts) == len(sent)
+    assert sum(map(len, packed)) < sum(map(len, texts)) / 2
+    assert sorted(b"".join(map(gzip.decompress, packed)).decode().splitlines()) == sorted(texts)
+    assert rows_of(landing.read(TRANSACTIONS), "hash") == sorted((row["hash"],) for row in sent)
+
+    export.export_tables(tables, Landing(spark, str(tmp_path / "plain")), compression="none")
+    plain = "".join(file.read_text() for file in tmp_path.glob("plain/transactions/*/part-*"))
+    assert sorted(plain.splitlines()) == sorted(texts)
+
+
 def test_packing_keeps_the_order_of_writes(spark, landing, warehouse):
     writes = file_writes(transaction("0xt1", 31), transaction("0xt1", 2), transaction("0xt1", 15))
     writes.append(file_write(9, "blocks/a.json", ""))
