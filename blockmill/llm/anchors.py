Shuffle only the windows and texts that can share a passage

Symptom: passage_removals (remove_repeated_passages) shuffled ten times its input.
Evidence: On 0.51 GB, 122 million probes took 1,585 MB for 1.4 million hits, and all texts were shuffled three times, 565 MB each.
Fix: Narrow the search first by one minimum phrase hash per run of windows, which loses no hit, and keep the remaining texts bucketed by id for the later joins.
Effect: at 0.6 GB of input CPU 1772 -> 1089 s, shuffle 5.46 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.63 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 11922 -> 4695 s, shuffle 56.31 -> 33.95 GB, spill 0.62 -> 0.62 GB, read 41.47 -> 36.56 GB, longest task 66 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 1212 -> 1191 s, shuffle 2.04 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,6 +23,12 @@ def _in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return arrays.combine(owners.view(np.uint64), hashes.view(np.uint64))
 
 
+def _distinct_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    distinct = [arrays.distinct(each) for each in np.split(hashes, offsets[1:-1])]
+    lengths = np.array([len(each) for each in distinct])
+    return arrays.lists(np.concatenate(distinct), arrays.offsets_of(lengths))
+
+
 @dataclass(frozen=True)
 class Anchors:
     """Blocks of half `min_words`, so that every passage of that length holds a whole one."""
@@ -36,22 +42,39 @@ class Anchors:
     def _rolling(self, word_hashes: np.ndarray) -> np.ndarray:
         return arrays.hash_windows(word_hashes, self.block_words).view(np.int64)
 
+    def _marks(self, word_hashes: np.ndarray) -> np.ndarray:
+        """Of each window as long as a block, the least hash of a phrase that fills half of it."""
+        phrase_words = (self.block_words + 1) // 2
+        phrases = arrays.hash_windows(word_hashes, phrase_words).view(np.int64)
+        return arrays.least_in_windows(phrases, self.block_words - phrase_words + 1)
+
     def blocks(self, texts: pa.Array) -> tasks.Columns:
-        """`anchors`: the hash of each whole block of a text, in order."""
+        """The `anchor` and `mark` of a text's whole `blocks`, and the `marks` of all its windows.
+
+        Blocks stand in order. Each mark of the windows is listed once.
+        """
         words = Words.of(texts)
-        counts = words.counts // self.block_words
+        word_hashes, counts = words.hashes(), words.counts // self.block_words
         starts = np.repeat(words.offsets[:-1], counts) + arrays.ranges(0, counts) * self.block_words
-        hashes = self._rolling(words.hashes())[starts]
-        return {"anchors": arrays.lists(hashes, arrays.offsets_of(counts))}
+        hashes, marks = self._rolling(word_hashes)[starts], self._marks(word_hashes)
+        windows, offsets = words.windows(self.block_words)
+        return {
+            "blocks": _records(arrays.offsets_of(counts), anchor=hashes, mark=marks[starts]),
+            "marks": _distinct_lists(marks[windows], offsets),
+        }
 
-    def probes(self, texts: pa.Array) -> tasks.Columns:
-        """`probes`: the distinct hashes of a block's length of words, at every word of a text."""
+    def probes(self, texts: pa.Array, marks: pa.Array) -> tasks.Columns:
+        """`probes`: the distinct hashes of a text's windows that have one of its given `marks`."""
         words = Words.of(texts)
+        word_hashes = words.hashes()
         starts, offsets = words.windows(self.block_words)
-        hashes = self._rolling(words.hashes())[starts]
-        distinct = [arrays.distinct(each) for each in np.split(hashes, offsets[1:-1])]
-        offsets = arrays.offsets_of(np.array([len(each) for each in distinct]))
-        return {"probes": arrays.lists(np.concatenate(distinct), offsets)}
+        owners = arrays.owners_of(offsets)
+        given, given_offsets = arrays.runs(marks)
+        wanted = pa.array(_in_text(given.to_numpy(), arrays.owners_of(given_offsets)))
+        found = pc.is_in(_in_text(self._marks(word_hashes)[starts], owners), wanted)
+        kept = found.to_numpy(zero_copy_only=False)
+        hashes = self._rolling(word_hashes)[starts[kept]]
+        return {"probes": _distinct_lists(hashes, _offsets(owners[kept], len(texts)))}
 
     def locate(self, texts: pa.Array, hits: pa.Array, rivals: pa.Array) -> tasks.Columns:
         """Where a text's `hits` lie, and how to tell apart the blocks of a contested anchor.

@@ -91,6 +91,16 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values, found by doubling in log(width) passes."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
+
+
 def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Runs as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -6,11 +6,16 @@
 3. Extend: each hit is extended word by word in both directions, against the words of the block and
    its neighbours, and hits that run into each other join to one maximal exact repeat.
 
+Few windows hit an anchor, so those that can't are dropped before the shuffle. A window's *mark* is
+the least hash of the phrases in it. Equal words have equal marks, so a window can hit only if an
+earlier block has its mark. Neighbouring windows mostly share theirs, and one row asks for them all.
+
 Boilerplate puts one anchor into a large share of all documents, and extending a hit against each of
 them would take quadratic time. For such a *contested* anchor, a hit is extended only against the
 earliest block that goes on in the same way, for each way to go on. These are found by hash.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +27,7 @@ from blockmill.llm.tasks import DOCUMENT_KEY
 from blockmill.llm.words import WORD_PATTERN
 from blockmill.operators.frames import lookup, summarise, union_all
 
+_HASHED = "blocks array<struct<anchor: long, mark: long>>, marks array<long>"
 _BLOCK = "struct<doc_id: long, version: int, number: int>"
 _PASSAGES = "array<struct<start: int, fingerprint: long>>"
 _LOCATED = (
@@ -47,8 +53,8 @@ def remove_repeated_passages(
     Each of the `repeats` gives its `start` and `n_words`, and where it lies in which earlier
     document. Repeats may overlap, but none lies within another.
 
-    The probes, one for each word, are the largest shuffle. Each of `probe_passes` reads the texts
-    and looks up one share of the hashes, so more passes need less disk for the same result.
+    Marks and anchors are looked up in `probe_passes`, each for one share of the hashes, so more
+    passes need less disk and memory for the same result.
 
     A null text stays null and has no words. Rows with a null id take no part and stay as they are.
     Rows that share an id, repeated or not, take nothing from each other.
@@ -70,16 +76,45 @@ def remove_repeated_passages(
 
 
 def _search(texts: DataFrame, anchors: Anchors, passes: int) -> DataFrame:
-    blocks = _blocks(texts, anchors)
-    shares = (f"pmod(anchor, {passes}) = {share}" for share in range(passes))
-    hits = union_all(tasks.store(_hits(texts, blocks, anchors, share)) for share in shares)
+    def in_passes(key: str, step: Callable[[str], DataFrame]) -> DataFrame:
+        return union_all(tasks.store(step(f"pmod({key}, {passes}) = {n}")) for n in range(passes))
+
+    blocks, marks = _blocks(texts, anchors)
+    known = in_passes("mark", partial(_known_marks, marks, blocks))
+    texts, blocks = _candidates(texts, blocks, known)
+    hits = in_passes("anchor", partial(_hits, texts, blocks, anchors))
     return _excerpts(texts, tasks.store(_seeds(texts, blocks, hits, anchors)), anchors)
 
 
-def _blocks(texts: DataFrame, anchors: Anchors) -> DataFrame:
-    hashed = tasks.with_computed(texts, anchors.blocks, [F.col("text")], "anchors array<long>")
+def _blocks(texts: DataFrame, anchors: Anchors) -> tuple[DataFrame, DataFrame]:
+    """Every block with its `anchor` and `mark`, and each `mark` of a document's windows."""
+    hashed = tasks.with_computed(texts, anchors.blocks, [F.col("text")], _HASHED)
     stored = tasks.store(hashed.drop("text"))
-    return stored.selectExpr(*DOCUMENT_KEY, "posexplode(anchors) AS (number, anchor)")
+    blocks = stored.selectExpr(*DOCUMENT_KEY, "posexplode(blocks) AS (number, block)")
+    marks = stored.selectExpr("doc_id", "explode(marks) AS mark")
+    return blocks.select(*DOCUMENT_KEY, "number", "block.*"), marks
+
+
+def _known_marks(marks: DataFrame, blocks: DataFrame, share: str) -> DataFrame:
+    """Each document's marks of `share` that a block of an earlier document has too."""
+    index = summarise(blocks.where(share), ["mark"], source_id="min(doc_id)")
+    met = lookup(marks.where(share), index.hint("shuffle_hash"), ["mark"], "inner")
+    return met.where("source_id < doc_id").select("doc_id", "mark")
+
+
+def _candidates(
+    texts: DataFrame, blocks: DataFrame, known: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The texts and blocks that can be on either side of a hit. Texts get their known `marks`.
+
+    The texts are bucketed by id, so that later steps join them without shuffling them again.
+    """
+    wanted = known.select("mark").distinct().hint("shuffle_hash")
+    blocks = tasks.store(lookup(blocks, wanted, ["mark"], "left_semi").drop("mark"))
+    either_side = union_all([known, blocks.select("doc_id")])
+    involved = summarise(either_side, ["doc_id"], marks="collect_set(mark)")
+    texts = texts.join(involved.hint("shuffle_hash"), "doc_id")
+    return tasks.store_bucketed(texts, "doc_id"), blocks
 
 
 def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors, share: str) -> DataFrame:
@@ -93,7 +128,8 @@ def _hits(texts: DataFrame, blocks: DataFrame, anchors: Anchors, share: str) ->
         # Documents up to this one have only the earliest block before them.
         alone_until=f"CASE count(*) WHEN 1 THEN {2**63 - 1} WHEN 2 THEN max(doc_id) END",
     )
-    hashed = tasks.with_computed(texts, anchors.probes, [F.col("text")], "probes array<long>")
+    probing, inputs = texts.where("size(marks) > 0"), [F.col("text"), F.col("marks")]
+    hashed = tasks.with_computed(probing, anchors.probes, inputs, "probes array<long>")
     probes = hashed.selectExpr("doc_id", "explode(probes) AS anchor").where(share)
     met = lookup(probes, index.hint("shuffle_hash"), ["anchor"], "inner")
     return met.where("source_id < doc_id").selectExpr(
@@ -116,7 +152,7 @@ def _seeds(texts: DataFrame, blocks: DataFrame, hits: DataFrame, anchors: Anchor
         hits="collect_list(hit)",
         rivals="collect_set(rival)",
     )
-    involved = lookup(texts, tasks.store(wanted).hint("shuffle_hash"), ["doc_id"], "inner")
+    involved = texts.drop("marks").join(tasks.store(wanted).hint("shuffle_hash"), "doc_id")
     own_rivals = F.expr("filter(rivals, rival -> rival.version = version).number")
     inputs = [F.col("text"), F.col("hits"), own_rivals]
     located = tasks.with_computed(involved, anchors.locate, inputs, _LOCATED)
@@ -159,8 +195,14 @@ def _excerpts(texts: DataFrame, seeds: DataFrame, anchors: Anchors) -> DataFrame
             around.where("block.number >= 0"), [*DOCUMENT_KEY, "block"], starts="collect_set(start)"
         )
     )
-    by_source = summarise(needed.select("block.*"), DOCUMENT_KEY, numbers="collect_set(number)")
-    sources = tasks.with_findings(texts, by_source, "inner").dropDuplicates(list(DOCUMENT_KEY))
+    by_source = summarise(
+        needed.select("block.*"), ["doc_id"], blocks="collect_set(struct(version, number))"
+    )
+    sources = (
+        texts.join(by_source.hint("shuffle_hash"), "doc_id")
+        .withColumn("numbers", F.expr("filter(blocks, block -> block.version = version).number"))
+        .dropDuplicates(list(DOCUMENT_KEY))
+    )
     all_words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
     size = anchors.block_words
     words = (

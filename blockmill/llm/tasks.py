@@ -1,5 +1,6 @@
 """Running array code in Spark tasks, on portions small enough for a Python worker."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -19,6 +20,8 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 DOCUMENT_KEY = ("doc_id", "version")
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task that writes a single bucket never reaches this limit, and so doesn't sort its rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def quoted(name: str) -> str:
@@ -134,6 +137,22 @@ def store(rows: DataFrame) -> DataFrame:
         return scratch.store(rows)
 
 
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `store`, in a bucket per shuffle task, so a join on `key` moves only its other side.
+
+    Spark learns of buckets only from its catalog, so the table is listed there until it is opened.
+    """
+    spark, buckets = rows.sparkSession, shuffle_partitions(rows)
+    name, path = f"blockmill_{uuid.uuid4().hex}", scratch.new_path(spark, "bucketed")
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    try:
+        with temporary_settings(spark, _FREE_SHUFFLE_FILES | _WRITE_UNSORTED):
+            writer.saveAsTable(name, format="parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what `steps` gives, and remove all the tables that it stored on the way."""
     path = scratch.new_path(spark, "outcome")

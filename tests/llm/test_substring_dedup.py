@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from blockmill.llm import tasks
 from blockmill.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -12,6 +13,7 @@ from tests.llm.support import (
     words,
 )
 from tests.support.comparing import rows_of
+from tests.support.sessions import bytes_moved, plan_of
 
 
 def brute_force(rows, width):
@@ -100,5 +102,37 @@ def test_odd_rows(spark):
     ]
 
 
+def test_rows_that_share_an_id_give_and_lose_passages_each_on_their_own(spark):
+    first, second, third = (prose(80, seed) for seed in ("first", "second", "third"))
+    rows = [(1, first), (1, first), (1, second), (1, None), (1, f"{third} {first}")]
+    rows += [(2, f"own {second}"), (2, prose(80, "other")), (2, ""), (3, third), (3, third)]
+    found = assert_equals_brute_force(spark, rows, 50)
+    assert sum(row.n_removed for row in found) == 3 * 80
+
+
+def test_windows_that_cannot_hit_are_not_shuffled(spark):
+    count, length = 100, 2_000
+    rows = [(n, prose(length, n)) for n in range(count)] + [(count, prose(length, 0))]
+    docs = tasks.store(documents(spark, rows))
+    with bytes_moved(spark) as texts:
+        tasks.store(docs.repartition("doc_id"))
+    with bytes_moved(spark) as search:
+        result = remove_repeated_passages(docs)
+    assert rows_of(result.where("n_removed > 0"), "doc_id", "n_removed") == [(count, length)]
+    a_hash_per_word = 8 * count * length
+    assert 0 < search["shuffled"] < texts["shuffled"] + a_hash_per_word
+
+
+def test_a_bucketed_table_keeps_odd_keys_and_is_joined_where_it_lies(spark):
+    docs = documents(spark, [(None, "a"), (1, None), (2, "b"), (2, "b"), (3, "")])
+    listed = spark.catalog.listTables()
+    stored = tasks.store_bucketed(docs, "doc_id")
+    assert spark.catalog.listTables() == listed
+    assert rows_of(stored) == rows_of(docs)
+    joined = stored.join(spark.range(3).toDF("doc_id").hint("shuffle_hash"), "doc_id")
+    assert sorted(row.doc_id for row in joined.collect()) == [1, 2, 2]
+    assert plan_of(joined).count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
