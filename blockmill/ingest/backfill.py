Reuse what a backfill step already knows instead of reading it again

Symptom: resume_ingest read 1,187,390 rows to land 15,273 responses.
Evidence: Each merge read its batch again to count it, merging 350 stray records parsed 71,044 rewritten JSON rows twice to index them again, and the strays' times took six scans of the headers.
Fix: Count a batch while it is stored, index only the arrivals, and work out borrowed times once, with one aggregation for the first blocks of numbers and of runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2156 -> 2018 s, shuffle 1.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 6.30 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5980 -> 5009 s, shuffle 10.41 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 59.69 -> 39.28 GB, longest task 85 -> 80 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 1720 -> 1506 s, shuffle 1.65 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 6.30 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -143,13 +143,16 @@ class Backfill:
         self._progress.write(portion.name, height_progress(parsed))
 
     def _land_strays(self) -> None:
+        strays = {entity: self._strays(entity).read() for entity in (TRANSACTIONS, RECEIPTS)}
+        waiting = [entity for entity, rows in strays.items() if not rows.isEmpty()]
+        if not waiting:
+            return
+        borrowed = scratch.store(records.borrowed_among(self._headers.read(), self.rules))
+
         def land(entity: Entity) -> None:
-            strays = self._strays(entity).read()
-            if not strays.isEmpty():
-                borrowed = records.borrowed_among(self._headers.read(), self.rules)
-                self.landing.write(entity, records.with_borrowed_times(strays, borrowed))
+            self.landing.write(entity, records.with_borrowed_times(strays[entity], borrowed))
 
-        run_together(self.landing.spark, (partial(land, each) for each in (TRANSACTIONS, RECEIPTS)))
+        run_together(self.landing.spark, (partial(land, each) for each in waiting))
 
 
 def backfill_range(

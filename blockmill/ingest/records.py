@@ -101,8 +101,10 @@ def block_headers(parsed: DataFrame) -> DataFrame:
 def borrowed_among(headers: DataFrame, rules: DecodeRules = DEFAULT_RULES) -> DataFrame:
     """`borrowed_times`, from the `block_headers` of the responses."""
     first = "min(struct(requested_number, block_number, datetime))"
-    first_by_number = summarise(headers, ["run_id", "block_number"], first_named=first)
-    first_by_run = summarise(headers, ["run_id"], first_of_run=first)
+    # Every header has a number. Filtering as the first lookup does lets both share one shuffle.
+    numbered = headers.where("run_id IS NOT NULL AND block_number IS NOT NULL")
+    first_by_number = summarise(numbered, ["run_id", "block_number"], first_named=first)
+    first_by_run = summarise(first_by_number, ["run_id"], first_of_run="min(first_named)")
     mentions = headers.selectExpr(*RESPONSE_KEY, "explode(named) AS block_number")
     foreign = (
         lookup(mentions, first_by_number, ["run_id", "block_number"])

@@ -33,16 +33,20 @@ class KeyIndex:
     def exists(self) -> bool:
         return self._additions() > 0
 
-    def add(self, rows: DataFrame, bucket: str) -> None:
-        """Write one more run. Every 16th takes in the 15 before it, whose folders are reused."""
+    def add(self, rows: DataFrame, bucket: str, count: int | None = None) -> None:
+        """Write one more run. Every 16th takes in the 15 before it, whose folders are reused.
+
+        The rows are read twice unless their `count` is given.
+        """
         number = self._additions() + 1
         entries = rows.selectExpr(self._digest, f"{bucket} AS bucket")
         level, slot = 0, number
         while slot % _RUNS_PER_MERGE == 0:
-            entries = entries.union(self._runs(f"{level}-*"))
+            entries, count = entries.union(self._runs(f"{level}-*")), None
             level, slot = level + 1, slot // _RUNS_PER_MERGE
         run = SharedPath(self.spark, f"{self.path}/{level}-{slot % _RUNS_PER_MERGE}")
-        writer = _distinct_in_order(entries).write.mode("overwrite")
+        count = entries.count() if count is None else count
+        writer = _distinct_in_order(entries, count).write.mode("overwrite")
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(str(run))
         (run / f"_addition-{number}").touch()
 
@@ -69,8 +73,8 @@ class KeyIndex:
         return f"xxhash64(string({self.column})) AS digest"
 
 
-def _distinct_in_order(entries: DataFrame) -> DataFrame:
+def _distinct_in_order(entries: DataFrame, count: int) -> DataFrame:
     """Hashes are spread evenly, so equal ranges need no sample, which `orderBy` would collect."""
-    files = entries.count() // _FILE_ROWS + 1
+    files = count // _FILE_ROWS + 1
     file = F.expr(f"int((shiftright(digest, 32) + {2**31}) * {files} div {2**32})")
     return entries.distinct().repartitionById(files, file).sortWithinPartitions("digest")

@@ -179,7 +179,7 @@ class BucketedTable:
 
         The change takes effect as a whole.
         """
-        incoming, receiving = self._store_last_arrivals(rows, key)
+        incoming, receiving, _ = self._store_last_arrivals(rows, key)
         if receiving:
             holding, near, apart = self._survivors(incoming.select(key))
             self._change(union_all([apart, near, incoming]), holding, receiving)
@@ -193,12 +193,15 @@ class BucketedTable:
         if not self._open():
             self.append(last_per_key(self._conform(rows), [key], ARRIVAL))
             return
-        incoming, receiving = self._store_last_arrivals(rows, key)
+        incoming, receiving, count = self._store_last_arrivals(rows, key)
         if not receiving:
             return
-        searched = self._buckets_to_search(incoming.select(key))
+        tells_bucket = key == self.buckets.source
+        searched = receiving if tells_bucket else self._buckets_to_search(incoming.select(key))
+        # Stored rows keep their buckets, so only the arrivals need entries.
+        self._index(incoming, count)
         if not searched:
-            self.append(incoming)
+            self._add_files(incoming)
             return
         offers = incoming.selectExpr(key, f"{ARRIVAL} AS offered")
         contests, outdated = scratch.store_and_measure(
@@ -209,9 +212,9 @@ class BucketedTable:
         )
         winners = incoming.join(contests.where("stands").select(key).distinct(), key, "left_anti")
         if outdated:
-            self._exchange(set(outdated), winners.select(key), receiving, winners)
+            self._exchange(set(outdated), winners.select(key), receiving, winners, indexed=True)
         else:
-            self.append(winners)
+            self._add_files(winners)
 
     def merge_small_files(self, max_files: int = 16, small_bytes: int = 16 * 2**20) -> set[int]:
         """Rewrite, as one sorted run, each bucket that appends left with too many small files."""
@@ -227,10 +230,12 @@ class BucketedTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
-    def _store_last_arrivals(self, rows: DataFrame, key: str) -> tuple[DataFrame, set[int]]:
+    def _store_last_arrivals(self, rows: DataFrame, key: str) -> tuple[DataFrame, set[int], int]:
+        """The last arrival of each key, the buckets that these belong in, and how many they are."""
         last = last_per_key(self._conform(rows), [key], ARRIVAL)
-        stored, buckets = scratch.store_and_measure(last, self.buckets.collected)
-        return stored, set(buckets)
+        measures = f"struct({self.buckets.collected} AS buckets, count(*) AS row_count)"
+        stored, (buckets, count) = scratch.store_and_measure(last, measures)
+        return stored, set(buckets), count
 
     def _buckets_to_search(self, keys: DataFrame) -> set[int]:
         """The keys' own buckets where the keys tell them, or else those that an index names."""
@@ -270,17 +275,22 @@ class BucketedTable:
     def _key_index(self, column: str) -> KeyIndex:
         return KeyIndex(self.spark, f"{self.path}/_indexes/{column}", column)
 
-    def _index(self, rows: DataFrame) -> None:
+    def _index(self, rows: DataFrame, count: int | None = None) -> None:
         """Add rows that are about to be written to every index of the table."""
         columns = SharedPath(self.spark, f"{self.path}/_indexes").names()
         for index in filter(KeyIndex.exists, map(self._key_index, columns)):
-            index.add(rows, self.buckets.expression)
+            index.add(rows, self.buckets.expression, count)
 
     def _exchange(
-        self, holding: set[int], keys: DataFrame, receiving: set[int], rows: DataFrame
+        self,
+        holding: set[int],
+        keys: DataFrame,
+        receiving: set[int],
+        rows: DataFrame,
+        indexed: bool = False,
     ) -> None:
         kept = _join_keys(self.read(holding), keys, "left_anti")
-        self._change(kept.unionByName(self._conform(rows)), holding, receiving)
+        self._change(kept.unionByName(self._conform(rows)), holding, receiving, indexed=indexed)
 
     def _change(
         self,
@@ -288,10 +298,12 @@ class BucketedTable:
         replaced: set[int],
         extended: set[int] | None,
         settled: DataFrame | None = None,
+        indexed: bool = False,
     ) -> None:
         """Let `rows` replace some buckets and be added to others; to any if `extended` is None.
 
         `settled` are further rows that stay in their buckets, and so need no shuffle or indexing.
+        `indexed` says that the table's indexes already have an entry for each of `rows`.
 
         Spark swaps bucket folders one by one, so a stop in between could lose one. The rows are
         therefore staged in their final layout and marked ready first, and can be published again.
@@ -303,7 +315,8 @@ class BucketedTable:
                 staged.create(rows)
             else:
                 staged._add_files(rows)
-            self._index(staged.peek())
+            if not indexed:
+                self._index(staged.peek())
             if settled is not None:
                 staged._write(self._with_bucket(settled), "append")
             if extended is not None and not staged._bucket_folders() <= replaced | extended:

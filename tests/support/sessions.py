@@ -25,7 +25,7 @@ def spread_out(spark: SparkSession, more: Mapping[str, str] | None = None) -> It
 
 @contextmanager
 def bytes_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: the bytes that its tasks `shuffled`, and those `returned` as results."""
+    """After the block: the bytes that its tasks `shuffled` and `returned`, and the `rows_read`."""
     context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -40,6 +40,7 @@ def bytes_moved(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         stage = jvm_context.statusStore().lastStageAttempt(number)
         moved.update(shuffled=stage.shuffleWriteBytes(), returned=stage.resultSize())
+        moved.update(rows_read=stage.inputRecords())
 
 
 def plan_of(frame: DataFrame) -> str:

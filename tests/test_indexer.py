@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from blockmill import scratch
 from blockmill.entities import BLOCKS, ENTITIES, RECEIPTS, TRANSACTIONS
 from blockmill.ingest import indexer
 from blockmill.ingest.backfill import Backfill, fixed_portions
 from blockmill.ingest.indexer import IngestCounts
-from blockmill.ingest.responses import DecodeRules
+from blockmill.ingest.records import block_headers, borrowed_among
+from blockmill.ingest.responses import DecodeRules, parse_responses
 from blockmill.sinks.landing import Landing
 from blockmill.sources.node import Node
 from blockmill.sources.recorded import NOT_RECORDED, RecordedResponses
@@ -28,6 +30,7 @@ from tests.support.chain import (
 )
 from tests.support.comparing import assert_same_table, rows_of
 from tests.support.fake_node import FakeNode
+from tests.support.sessions import bytes_moved
 
 
 def land(landing: Landing, *responses: dict, **rules) -> IngestCounts:
@@ -203,3 +206,15 @@ def test_a_stopped_backfill_ends_like_a_single_ingest(spark, landing, tmp_path,
     ]
     with pytest.raises(ValueError, match="other portions"):
         replace(backfill, portions=fixed_portions(0, 30, 7)).run()
+
+
+def test_first_blocks_of_numbers_and_of_runs_share_one_scan(spark):
+    lost = wire_block(3, transactions=[wire_transaction("0xnowhere", 999)])
+    without_run = {**response(1, 4, "0xt4"), "run_id": None}
+    sent = [response(1, 2, "0xt2"), *[response(1, 3, block=lost)] * 2, without_run]
+    headers = scratch.store(block_headers(parse_responses(frame(spark, "rpc_responses", sent))))
+    with bytes_moved(spark) as moved:
+        borrowed = scratch.store(borrowed_among(headers))
+    columns = ("run_id", "block_number", "unix_seconds(borrowed_time)", "fallback_number")
+    assert rows_of(borrowed, *columns) == [(None, 4, None, None), (1, 999, epoch_at(4), 2)]
+    assert len(sent) < moved["rows_read"] <= 2 * len(sent)

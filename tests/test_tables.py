@@ -122,6 +122,25 @@ def test_replacing_a_row_does_not_index_the_rest_of_its_bucket_again(spark, tabl
     assert rows_of(table.read_matching(wanted), "height", "key") == [(1, "stays-7"), (25, "moves")]
 
 
+def test_keep_latest_indexes_only_the_arrivals(spark, table):
+    bystanders = [(1, f"stays-{number}", 1) for number in range(50)]
+    table.create(versions(spark, *bystanders, (2, "moves", 1), (3, None, 1)))
+    arrivals = [(25, "moves", 2), (25, "moves", 2), (None, "nowhere", 2), (4, None, 2)]
+    table.keep_latest(versions(spark, *arrivals), "key")
+    later = [(31, "moves", 3), (32, "nowhere", 3), (33, "stays-0", 3)]
+    table.keep_latest(versions(spark, *later), "key")
+    table.keep_latest(versions(spark), "key")
+    assert content(table) == [*sorted(bystanders[1:]), (4, None, 2), *later]
+    at_first, per_batch = len(bystanders) + 2, 3
+    assert spark.read.parquet(f"{table.path}/_indexes/key/*").count() == at_first + 2 * per_batch
+
+
+def test_the_index_reads_counted_rows_once(spark, tmp_path):
+    with bytes_moved(spark) as moved:
+        key_index.KeyIndex(spark, str(tmp_path), "id").add(spark.range(100), "0L", count=100)
+    assert moved["rows_read"] == 100
+
+
 def test_adding_finding_and_removing_a_batch_does_not_collect_its_keys(spark, table):
     count = 100_000
     rows = spark.range(count).selectExpr(
