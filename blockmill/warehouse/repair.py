@@ -19,8 +19,15 @@ def remove_repeats(warehouse: Warehouse) -> DataFrame:
 
     def repair(entity: Entity) -> DataFrame:
         table = warehouse.table(entity)
-        repeated = scratch.store(_repeated_keys(table.read(), entity))
-        table.upsert(table.read_matching(repeated.select(entity.key)), entity.key)
+        repeated, scattered = scratch.store_and_measure(
+            _repeated_keys(table.read(), entity), "count_if(NOT at_one_height)"
+        )
+        # Copies share their height, which tells their bucket. Only other keys need an index.
+        keys = repeated.selectExpr(entity.key, f"block_number AS {entity.height}")
+        if scattered:
+            keys = keys.drop(entity.height)
+        location = table.locate(keys)
+        table.upsert(table.read_matching(keys, location), entity.key, location)
         if not _repeated_keys(table.read(), entity).isEmpty():
             raise RuntimeError(f"{table.path} still repeats keys; is another job writing to it?")
         return repeated.selectExpr(
@@ -35,7 +42,14 @@ def remove_repeats(warehouse: Warehouse) -> DataFrame:
 
 def _repeated_keys(rows: DataFrame, entity: Entity) -> DataFrame:
     keyed = rows.where(f"{entity.key} IS NOT NULL")
-    counts = summarise(keyed, [entity.key], copies="count(*)", block_number=f"max({entity.height})")
+    highest, lowest = f"max({entity.height})", f"min(coalesce({entity.height}, -1))"
+    counts = summarise(
+        keyed,
+        [entity.key],
+        copies="count(*)",
+        block_number=highest,
+        at_one_height=f"{lowest} >= 0 AND {lowest} = {highest}",
+    )
     return counts.where("copies > 1")
 
 

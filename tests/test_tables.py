@@ -135,6 +135,14 @@ def test_keep_latest_indexes_only_the_arrivals(spark, table):
     assert spark.read.parquet(f"{table.path}/_indexes/key/*").count() == at_first + 2 * per_batch
 
 
+def test_upsert_indexes_only_the_arrivals(spark, table):
+    table.create(versions(spark, (1, "stays", 1), (2, "moves", 1)))
+    table.upsert(versions(spark, (25, "moves", 2)), "key")
+    assert spark.read.parquet(f"{table.path}/_indexes/key/*").count() == 3
+    table.upsert(versions(spark, (31, "moves", 3), (32, "stays", 3)), "key")
+    assert content(table) == [(31, "moves", 3), (32, "stays", 3)]
+
+
 def test_the_index_reads_counted_rows_once(spark, tmp_path):
     with bytes_moved(spark) as moved:
         key_index.KeyIndex(spark, str(tmp_path), "id").add(spark.range(100), "0L", count=100)

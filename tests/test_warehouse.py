@@ -25,6 +25,7 @@ from tests.support.chain import (
     transaction,
 )
 from tests.support.comparing import assert_same_table, rows_of
+from tests.support.sessions import bytes_moved
 
 
 def fill(warehouse: Warehouse, blocks=(), transactions=(), receipts=()) -> Warehouse:
@@ -161,6 +162,33 @@ def test_removing_repeats_keeps_one_unchanged_row(warehouse):
     assert repair.remove_repeats(warehouse).isEmpty()
 
 
+def test_removing_copies_searches_once_and_builds_no_index(spark, warehouse):
+    blocks = [block(number // 20, hash=f"0xb{number}") for number in range(400)]
+    fill(warehouse, [*blocks, blocks[0], blocks[-1]])
+    with bytes_moved(spark) as moved:
+        removed = repair.remove_repeats(warehouse)
+    assert rows_of(removed) == [("blocks", "0xb0", 0, 1), ("blocks", "0xb399", 19, 1)]
+    assert len(blocks) < moved["rows_read"] < 9 * len(blocks)
+    assert not Path(warehouse.table(BLOCKS).path, "_indexes").exists()
+
+
+def test_repeats_at_other_or_no_heights_go_and_rows_without_a_key_stay(warehouse):
+    keyless, unplaced = transaction(None), receipt("0xt2", block_number=None)
+    fill(
+        warehouse,
+        [block(1), block(25, hash="0xb1"), block(2)],
+        [transaction("0xt1"), transaction("0xt1", block_number=None), keyless, keyless],
+        [unplaced, unplaced],
+    )
+    assert rows_of(repair.remove_repeats(warehouse)) == [
+        ("blocks", "0xb1", 25, 1),
+        ("receipts", "0xt2", None, 1),
+        ("transactions", "0xt1", 1, 1),
+    ]
+    kept = [rows_of(rows, entity.key) for entity, rows in warehouse.read().items()]
+    assert kept == [[("0xb1",), ("0xb2",)], [(None,), (None,), ("0xt1",)], [("0xt2",)]]
+
+
 def test_restoring_times_changes_nothing_else(spark, warehouse):
     right, orphan = transaction("0xt1", 15), transaction("0xt2", 16, datetime=at(0))
     wrong = {**right, "block_number": 0, "datetime": at(0)}
